@@ -38,6 +38,8 @@ from tillwise.operators.promotions import is_unpromoted
 from tillwise.operators.rfm import rfm_averages, score_display
 from tillwise.star import StarSchema
 
+_COUPON_KEYS = ("household_key", "campaign")
+
 
 @dataclass
 class Aggregates:
@@ -59,9 +61,7 @@ class Aggregates:
 
     def baskets(self) -> DataFrame:
         """Distinct baskets, which cannot be added up from finer groups."""
-        selection = self.selection.within(SALES_ATTRIBUTES)
-        lines = star_slice(self.star, self.star.sales, selection)
-        return lines.groupBy(*selection.by).agg(F.countDistinct("basket_id").alias("baskets"))
+        return self._aggregate(self.star.sales, SALES_ATTRIBUTES, F.countDistinct("basket_id").alias("baskets"))
 
     def sales_of_all_segments(self) -> DataFrame:
         """Sales with the choice of segment lifted."""
@@ -109,44 +109,36 @@ class Aggregates:
 
     def statuses(self) -> DataFrame:
         """Households in each status, whichever status was chosen."""
-        selection = self.selection.within(HOUSEHOLD).without(["current_status"])
-        counts = star_slice(self.star, self.star.current, selection).groupBy(*selection.by).agg(*status_counts())
+        counts = self._aggregate(self.star.current, HOUSEHOLD - {"current_status"}, *status_counts())
         return counts.drop("households", "churn_rate")
 
     def shoppers(self) -> DataFrame:
         """The selected households that have a status."""
-        selection = self.selection.within(HOUSEHOLD)
-        households = star_slice(self.star, self.star.current, selection)
-        return households.groupBy(*selection.by).agg(F.count("*").alias("shoppers"))
+        return self._aggregate(self.star.current, HOUSEHOLD, F.count("*").alias("shoppers"))
 
     def scores(self) -> DataFrame:
         """Means and shared scores of the selected households, each counted once."""
-        selection = self.selection.within(HOUSEHOLD)
-        households = star_slice(self.star, self.star.rfm, selection)
-        return households.groupBy(*selection.by).agg(*rfm_averages(), score_display().alias("shared_scores"))
+        return self._aggregate(self.star.rfm, HOUSEHOLD, *rfm_averages(), score_display().alias("shared_scores"))
 
     def campaigns(self) -> DataFrame:
         """The number of selected campaigns."""
         return self.selection.within(CAMPAIGN).aggregate(campaign_attributes(self.star), F.count("*").alias("campaigns"))
 
-    def coupons(self) -> DataFrame:
-        """Coupons redeemed, and coupons sent: one per enrolment in a listed campaign."""
-        selection = self.selection.within(COUPON_ATTRIBUTES)
-        sent = self.star.enrollment.join(self.star.campaigns, "campaign", "left_semi")
-        coupons = stack(
-            [
-                sent.select("household_key", "campaign", F.lit(True).alias("sent")),
-                self.star.redemptions.select("household_key", "campaign", F.lit(True).alias("redeemed")),
-            ]
-        )
-        counts = [F.count(name).alias(name) for name in ("sent", "redeemed")]
-        return star_slice(self.star, coupons, selection).groupBy(*selection.by).agg(*counts)
+    def coupons_sent(self) -> DataFrame:
+        """One coupon per enrolment in a listed campaign."""
+        listed = self.star.enrollment.join(self.star.campaigns, "campaign", "left_semi")
+        return self._aggregate(listed.select(*_COUPON_KEYS), COUPON_ATTRIBUTES, F.count("*").alias("sent"))
+
+    def coupons_redeemed(self) -> DataFrame:
+        """All redemptions, on whatever date."""
+        redemptions = self.star.redemptions.select(*_COUPON_KEYS)
+        return self._aggregate(redemptions, COUPON_ATTRIBUTES, F.count("*").alias("redeemed"))
 
     def redeemer_sales(self) -> DataFrame:
         """Sales of the selected campaigns' redeemers before the first start and after the last end."""
         campaigns = self.selection.within(CAMPAIGN)
         span = F.struct(F.min("start_date").alias("start"), F.max("end_date").alias("end")).alias("span")
-        redemptions = star_slice(self.star, self.star.redemptions.select("household_key", "campaign"), campaigns)
+        redemptions = star_slice(self.star, self.star.redemptions.select(*_COUPON_KEYS), campaigns)
         redeemers = spread(
             redemptions.select("household_key", *campaigns.by).distinct(),
             campaigns.aggregate(campaign_attributes(self.star), span),
@@ -178,6 +170,10 @@ class Aggregates:
             return groups
         return groups.select("*", F.inline(self.period().agg(F.collect_list(F.struct(*periods))).scalar()))
 
+    def _aggregate(self, fact: DataFrame, reached_by: Collection[str], *aggregates: Column) -> DataFrame:
+        selection = self.selection.within(reached_by)
+        return star_slice(self.star, fact, selection).groupBy(*selection.by).agg(*aggregates)
+
     def _occurring_groups(self) -> DataFrame:
         by = self.selection.by
         if PRODUCT.issuperset(by):
@@ -192,7 +188,7 @@ class Aggregates:
         elif SALES_ATTRIBUTES.issuperset(by):
             rows = star_slice(self.star, self.star.sales, self.selection.within(by))
         else:
-            rows = self.coupons() if COUPON_ATTRIBUTES.issuperset(by) else self.redeemer_sales()
+            rows = self.coupons_sent() if COUPON_ATTRIBUTES.issuperset(by) else self.redeemer_sales()
         return rows.select(*by).distinct()
 
     @cached_property

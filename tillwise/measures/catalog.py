@@ -56,9 +56,9 @@ MEASURES = {
     "rfm_score_display": Measure(lambda: or_label("shared_scores", ""), [A.scores]),
     # Campaigns
     "total_campaigns": Measure(lambda: or_zero("campaigns"), [A.campaigns]),
-    "coupons_redeemed": Measure(lambda: or_zero("redeemed"), [A.coupons]),
-    "coupons_sent": Measure(lambda: or_zero("sent"), [A.coupons]),
-    "redemption_rate": Measure(lambda: ratio("redeemed", "sent"), [A.coupons]),
+    "coupons_redeemed": Measure(lambda: or_zero("redeemed"), [A.coupons_redeemed]),
+    "coupons_sent": Measure(lambda: or_zero("sent"), [A.coupons_sent]),
+    "redemption_rate": Measure(lambda: ratio("redeemed", "sent"), [A.coupons_redeemed, A.coupons_sent]),
     "redeemer_sales_pre": Measure(lambda: money("pre"), [A.redeemer_sales]),
     "redeemer_sales_post": Measure(lambda: money("post"), [A.redeemer_sales]),
     "redeemer_lift": Measure(lambda: growth("pre", "post"), [A.redeemer_sales]),

@@ -65,6 +65,11 @@ def campaign_pre_post(members: DataFrame, campaigns: DataFrame) -> DataFrame:
     return campaigns.select("campaign", campaign_type()).join(totals, "campaign", "left").fillna(0)
 
 
+def pooled_by_type(pre_post: DataFrame) -> DataFrame:
+    """The cohorts' sales before and after, summed over the campaigns of each type."""
+    return pre_post.groupBy("campaign_type").agg(*(total_money(name).alias(name) for name in COHORT_SALES))
+
+
 def did_net_lift(pre_post: DataFrame) -> DataFrame:
     """Add `net_lift`: treatment's change less control's change, over control's earlier sales.
 
@@ -83,8 +88,7 @@ def with_relative_lifts(totals: DataFrame) -> DataFrame:
 
 def did_lift_by_type(pre_post: DataFrame) -> DataFrame:
     """Relative lifts per campaign type, on pooled sales. A type is `cannibalized` if its control grew more."""
-    pooled = pre_post.groupBy("campaign_type").agg(*(total_money(name).alias(name) for name in COHORT_SALES))
-    return with_relative_lifts(pooled).withColumn("cannibalized", F.col("net_lift") < 0)
+    return with_relative_lifts(pooled_by_type(pre_post)).withColumn("cannibalized", F.col("net_lift") < 0)
 
 
 def redeemer_lift(

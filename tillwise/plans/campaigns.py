@@ -46,6 +46,11 @@ def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.did_net_lift(campaign_pre_post(spark, folder)).drop("campaign_type")
 
 
+def did_net_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the net lift of `campaign_attribution` for the pooled sales of each campaign type."""
+    return attribution.did_net_lift(attribution.pooled_by_type(campaign_pre_post(spark, folder)))
+
+
 def did_lift_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the growth of redeemers and control per campaign type, and flag types that cannibalize sales."""
     return attribution.did_lift_by_type(campaign_pre_post(spark, folder))

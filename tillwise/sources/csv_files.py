@@ -24,9 +24,9 @@ _DIALECT = {
 READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
 
-def sink_csv(frame: DataFrame, path: str) -> None:
-    """Write `frame` as headered CSV files in place of whatever was at `path`."""
-    frame.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+def sink_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write `frame` as headered CSV files, by default in place of an earlier export at `path`."""
+    frame.write.mode(mode).options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def scan_csv(
