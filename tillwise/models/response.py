@@ -9,7 +9,7 @@ from tillwise.config import ATTRIBUTION_DAYS
 from tillwise.frames.scratch import materialize
 from tillwise.frames.small import latest, stack
 from tillwise.functions.amounts import or_zero, total_money
-from tillwise.functions.labels import OTHER_CAMPAIGN_TYPE, UNKNOWN
+from tillwise.functions.labels import UNKNOWN
 from tillwise.models.history import LOOKBACKS, daily_spend, history_until, log_amount, missed_visits
 from tillwise.models.linear import fit_least_squares, fit_probability, varies, weighted_sum
 from tillwise.operators.attribution import in_post_window
@@ -22,7 +22,9 @@ TRAINING_END = date(2025, 6, 30)
 
 # Added to a household's usual monthly spend to make the unit its spend is measured in.
 _SMALL_SPEND = 10.0
-_MOST_AGE_BANDS = 8
+
+_SMALLEST_COHORT = 20
+_MOST_EFFECTS = 8
 
 
 def redemption_propensity(
@@ -50,8 +52,9 @@ def campaign_uplift(
 
     It is a partialling-out estimator on the campaigns whose after-period is complete. Spend is explained
     by a household's history and by redeeming *beyond its own propensity*, so keen shoppers who would have
-    bought anyway get no credit. The effect may differ by type, usual spend and age. As with any
-    estimate from observed behaviour, it is causal only as far as the history explains who redeems.
+    bought anyway get no credit. The effect may differ by type, usual spend and age; it is null for a type
+    with too few redeemers or controls to compare. As with any estimate from observed behaviour, it is
+    causal only as far as the history explains who redeems.
     """
     daily = materialize(daily_household_sales(fact))
     members = _with_campaign(cohorts, campaigns)
@@ -66,33 +69,35 @@ def campaign_uplift(
     outcome = F.col("post_sales") / unit
     still_shopping = F.exp(-missed_visits() / 6)
     rates = [daily_spend(days) * ATTRIBUTION_DAYS / unit for days in LOOKBACKS]
-    types = [_is("campaign_type", label) for label in (*CAMPAIGN_TYPE_LABELS.values(), OTHER_CAMPAIGN_TYPE)]
-    ages = [_is("age_desc", band) for band in _commonest_ages(past)]
+    measurable = _comparable_values(past, "campaign_type")
+    types = [_is("campaign_type", label) for label in measurable]
+    ages = [_is("age_desc", band) for band in _comparable_values(past, "age_desc") if band != UNKNOWN]
     modifiers = [*(is_type / unit for is_type in types), *(flag * rates[2] for flag in (*types, *ages))]
-    explanations = [*rates, *(rate * still_shopping for rate in rates), *modifiers]
+    explanations = [1 / unit, *rates, *(rate * still_shopping for rate in rates), *modifiers]
 
     chance = F.col("redemption_chance")
     propensity = fit_probability(past, _propensity_features(), is_treated())
     expected, uplift = rates[2], F.lit(0.0)
-    if varies(past, outcome):
+    if measurable and varies(past, outcome):
         surprise = is_treated().cast("double") - chance
         terms = [*explanations, *(surprise * modifier for modifier in modifiers)]
         fitted = fit_least_squares(past.withColumn("redemption_chance", propensity), terms, outcome, F.lit(1), ridge=0.01)
         expected, uplift = weighted_sum(fitted, explanations), weighted_sum(fitted[len(explanations) :], modifiers)
 
+    is_measurable = F.col("campaign_type").isin(measurable)
     offered = campaigns.agg(F.collect_set(campaign_type())).scalar()
     return (
         histories.filter(F.col("campaign").isNull())
         .withColumn("campaign_type", F.explode(offered))
-        .withColumns({"redemption_chance": propensity, "uplift": uplift * unit})
+        .withColumns({"redemption_chance": propensity, "uplift": F.when(is_measurable, uplift * unit)})
         .select(
             "household_key",
             "campaign_type",
             chance,
-            F.greatest(expected * unit - chance * F.col("uplift"), F.lit(0.0)).alias("baseline_spend"),
+            F.greatest(expected * unit - chance * or_zero("uplift"), F.lit(0.0)).alias("baseline_spend"),
             "uplift",
             (chance * F.col("uplift")).alias("expected_uplift"),
-            (F.col("uplift") > 0).alias("worth_targeting"),
+            (or_zero("uplift") > 0).alias("worth_targeting"),
         )
     )
 
@@ -143,9 +148,11 @@ def _propensity_features() -> list[Column]:
     ]
 
 
-def _commonest_ages(cases: DataFrame) -> list[str]:
-    bands = cases.filter(F.col("age_desc") != UNKNOWN).groupBy("age_desc").count()
-    return [row.age_desc for row in bands.orderBy(F.desc("count"), "age_desc").take(_MOST_AGE_BANDS)]
+def _comparable_values(members: DataFrame, column: str) -> list[str]:
+    """The commonest values of `column` that have enough members in both cohorts to get an effect of their own."""
+    smaller_cohort = F.least(F.count_if(is_treated()), F.count_if(~is_treated())).alias("size")
+    values = members.dropna(subset=column).groupBy(column).agg(smaller_cohort).filter(F.col("size") >= _SMALLEST_COHORT)
+    return [value for value, _ in values.orderBy(F.desc("size"), column).take(_MOST_EFFECTS)]
 
 
 def _is(column: str, value: str) -> Column:
