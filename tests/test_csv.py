@@ -107,9 +107,9 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 def test_exports_can_be_loose_files(spark, tmp_path):
     (tmp_path / "transaction_files").mkdir()
-    (tmp_path / "transaction_files" / "till 1.csv").write_text(f"{KEYS}\n1,2,3,4,5,6\n")
+    (tmp_path / "transaction_files" / "till 1+2 100%.csv").write_text(f"{KEYS}\n1,2,3,4,5,6\n")
     result = exchange.ingest_transaction_files(spark, str(tmp_path))
-    assert rows_of(result, "file_name", "accepted", "week_no") == [("till 1.csv", True, 6)]
+    assert rows_of(result, "file_name", "accepted", "week_no") == [("till 1+2 100%.csv", True, 6)]
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))

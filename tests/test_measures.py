@@ -67,9 +67,10 @@ def test_all_measures_without_a_selection(star):
         "coupons_redeemed": 2,
         "coupons_sent": 4,
         "redemption_rate": 0.5,
-        "redeemer_sales_pre": 10,
+        # All campaigns together start on day 1, before which nothing was sold.
+        "redeemer_sales_pre": 0,
         "redeemer_sales_post": 30,
-        "redeemer_lift": 2,
+        "redeemer_lift": 0,
         "gross_sales_yoy": 85,
         "gross_sales_yoy_pct": 85 / 15,
         "gross_sales_ltm": 85,
@@ -101,6 +102,13 @@ def test_all_measures_without_a_selection(star):
             [(1, 2, 2)],
             id="products and dates do not reach households or coupons",
         ),
+        pytest.param(
+            "redeemer_sales_pre redeemer_sales_post redeemer_lift",
+            "",
+            {"campaign": 1},
+            [(10, 30, 2)],
+            id="a campaign sets its own windows",
+        ),
         pytest.param(
             "total_gross_sales coupons_sent redeemer_lift",
             "",

@@ -29,7 +29,8 @@ def household_clusters(rfm: DataFrame, k: int = len(SEGMENTS)) -> DataFrame:
     # The seeded start of k-means depends on the layout of the rows, so the layout is made from the data alone.
     laid_out = points.repartition(math.ceil(size / _POINTS_PER_TASK), "household_key").sortWithinPartitions("household_key")
     vectors = materialize(laid_out.select(array_to_vector("point").alias("features")))
-    model = KMeans(k=k, seed=1, maxIter=60, tol=0.005).fit(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=1, maxIter=60, tol=0.005, solver="row").fit(vectors)
     centres = _fill_empty_clusters(points, [centre.tolist() for centre in model.clusterCenters()], k)
     return points.select("household_key", "rfm_segment", _nearest(sorted(centres)).cluster.alias("cluster"))
 

@@ -21,12 +21,12 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE + 1 / total)
-    model = learner.fit(_training_set(examples, features, outcome, F.lit(1)))
+    model = learner.fit(_training_set(examples, features, outcome, 1))
     return 1 / (1 + F.exp(-(weighted_sum(model.coefficients, features) + model.intercept)))
 
 
 def fit_least_squares(
-    examples: DataFrame, features: Sequence[Column], target: Column, weight: Column, ridge: float = _RIDGE
+    examples: DataFrame, features: Sequence[Column], target: Column, weight: Column | int = 1, ridge: float = _RIDGE
 ) -> list[float]:
     """The coefficients of a weighted least-squares fit without intercept. `target` must vary."""
     learner = GeneralizedLinearRegression(fitIntercept=False, weightCol="weight", regParam=ridge)
@@ -51,6 +51,6 @@ def weighted_sum(coefficients: Sequence[float], features: Sequence[Column]) -> C
     return sum(feature.cast("double") * float(coefficient) for coefficient, feature in zip(coefficients, features))
 
 
-def _training_set(examples: DataFrame, features: Sequence[Column], target: Column, weight: Column) -> DataFrame:
+def _training_set(examples: DataFrame, features: Sequence[Column], target: Column, weight: Column | int) -> DataFrame:
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    return examples.select(vector.alias("features"), target.cast("double").alias("label"), weight.alias("weight"))
+    return examples.select(vector, target.cast("double"), F.lit(weight)).toDF("features", "label", "weight")

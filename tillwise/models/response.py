@@ -23,6 +23,9 @@ TRAINING_END = date(2025, 6, 30)
 # Added to a household's usual monthly spend to make the unit its spend is measured in.
 _SMALL_SPEND = 10.0
 
+# Spending rates over several lookbacks nearly repeat each other, so their fit needs some shrinkage.
+_RIDGE = 0.01
+
 _SMALLEST_COHORT = 20
 _MOST_EFFECTS = 8
 
@@ -53,8 +56,8 @@ def campaign_uplift(
     It is a partialling-out estimator on the campaigns whose after-period is complete. Spend is explained
     by a household's history and by redeeming *beyond its own propensity*, so keen shoppers who would have
     bought anyway get no credit. The effect may differ by type, usual spend and age; it is null for a type
-    with too few redeemers or controls to compare. As with any estimate from observed behaviour, it is
-    causal only as far as the history explains who redeems.
+    with too few redeemers or controls to compare. The baseline is then fitted on spend less that effect.
+    As with any estimate from observed behaviour, it is causal only as far as the history explains who redeems.
     """
     daily = materialize(daily_household_sales(fact))
     members = _with_campaign(cohorts, campaigns)
@@ -73,16 +76,16 @@ def campaign_uplift(
     types = [_is("campaign_type", label) for label in measurable]
     ages = [_is("age_desc", band) for band in _comparable_values(past, "age_desc") if band != UNKNOWN]
     modifiers = [*(is_type / unit for is_type in types), *(flag * rates[2] for flag in (*types, *ages))]
-    explanations = [1 / unit, *rates, *(rate * still_shopping for rate in rates), *modifiers]
+    habits = [1 / unit, *rates, *(rate * still_shopping for rate in rates)]
 
-    chance = F.col("redemption_chance")
+    chance, redeemed = F.col("redemption_chance"), is_treated().cast("double")
     propensity = fit_probability(past, _propensity_features(), is_treated())
-    expected, uplift = rates[2], F.lit(0.0)
+    baseline, uplift = rates[2], F.lit(0.0)
     if measurable and varies(past, outcome):
-        surprise = is_treated().cast("double") - chance
-        terms = [*explanations, *(surprise * modifier for modifier in modifiers)]
-        fitted = fit_least_squares(past.withColumn("redemption_chance", propensity), terms, outcome, F.lit(1), ridge=0.01)
-        expected, uplift = weighted_sum(fitted, explanations), weighted_sum(fitted[len(explanations) :], modifiers)
+        terms = [*habits, *modifiers, *((redeemed - chance) * modifier for modifier in modifiers)]
+        fitted = fit_least_squares(past.withColumn("redemption_chance", propensity), terms, outcome, ridge=_RIDGE)
+        uplift = weighted_sum(fitted[-len(modifiers) :], modifiers)
+        baseline = weighted_sum(fit_least_squares(past, habits, outcome - redeemed * uplift, ridge=_RIDGE), habits)
 
     is_measurable = F.col("campaign_type").isin(measurable)
     offered = campaigns.agg(F.collect_set(campaign_type())).scalar()
@@ -94,7 +97,7 @@ def campaign_uplift(
             "household_key",
             "campaign_type",
             chance,
-            F.greatest(expected * unit - chance * or_zero("uplift"), F.lit(0.0)).alias("baseline_spend"),
+            F.greatest(baseline * unit, F.lit(0.0)).alias("baseline_spend"),
             "uplift",
             (chance * F.col("uplift")).alias("expected_uplift"),
             (or_zero("uplift") > 0).alias("worth_targeting"),

@@ -20,8 +20,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with another header, or a value that does not fit its type, fails the job instead of becoming null.
-READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+READ_OPTIONS = {
+    **_DIALECT,
+    # A file with another header, or a value that does not fit its type, fails the job instead of becoming null.
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # By default the parser gives this role to the NUL character, and then drops it from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def sink_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:

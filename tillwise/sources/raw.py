@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.frames.concurrency import for_each
@@ -50,8 +51,9 @@ class RawFolder:
         loose = f"{self.folder}/{TRANSACTION_FILES.name}"
         if not files.exists(self.spark, loose):
             return self.read(TRANSACTION_FILES)
-        texts = self.spark.read.text(loose, wholetext=True)
-        return texts.select("_metadata.file_name", "value").toDF(*TRANSACTION_FILES.columns)
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        return self.spark.read.text(loose, wholetext=True).select(name, "value").toDF(*TRANSACTION_FILES.columns)
 
     def as_delivered(self, *tables: Table) -> dict[str, DataFrame]:
         """`tables` by name, with the columns that their files really have, declared or not."""
