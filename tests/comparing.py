@@ -32,6 +32,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. Unlike `explain`, this prints nothing, so threads can share it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any order of rows. Only floats may differ, by `tolerance`."""
     actual, expected = _arrow(actual), _arrow(expected)

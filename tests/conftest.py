@@ -10,10 +10,18 @@ from pyspark.sql import SparkSession
 from tests.deliveries import deliver, odd_rows
 from tillwise.session import build_session
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs never repay the work of the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -35,7 +43,7 @@ def settings(spark: SparkSession) -> Iterator:
 @pytest.fixture
 def as_on_a_cluster(settings) -> None:
     """Make small inputs behave like large ones: many partitions and no automatic broadcast."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="session")

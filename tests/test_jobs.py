@@ -10,6 +10,7 @@ from tests.comparing import assert_same, defined, rows_of
 from tests.deliveries import arrow_table, deliver, line
 from tests.stops import Stop, stopping
 from tillwise import cli
+from tillwise.config import Rules
 from tillwise.plans import campaigns, churn, lifecycle, loads, quality, segments
 from tillwise.plans.refresh import refresh_star_schema
 from tillwise.sources import tables
@@ -131,6 +132,27 @@ def test_conforming_accounts_for_every_line(spark, tmp_path, output, job_log):
     assert "Loaded 3 lines, quarantined 7 and dropped 2 copies" in job_log.text
 
 
+def test_reconciling_finds_the_households_for_which_a_table_is_stale(spark, tmp_path, output):
+    def failures():
+        checks = quality.reconcile_star_schema(spark, output).filter("NOT passed")
+        return dict(rows_of(checks, "check_name", "failing_households"))
+
+    refresh_star_schema(spark, deliver(tmp_path / "old", transaction_data=[line(1, 1, 2), line(2, 1, 3)]), output)
+    assert failures() == {}
+
+    # Two households trade their spend, and a third gets in under a higher quantity cap.
+    new = deliver(tmp_path / "new", transaction_data=[line(1, 1, 3), line(2, 1, 2), line(3, 1, 0, quantity=200)])
+    loads.clean_transactions(spark, new, output, Rules(quantity_cap=500))
+    loads.build_customer_current(spark, output)
+    assert failures() == {
+        "sales_are_clean": 1,
+        "household_is_listed": 1,
+        "rfm_spend_equals_sales": 3,
+        "snapshot_spend_equals_sales": 3,
+        "recency_equals_lapse": 1,
+    }
+
+
 def test_the_command_line_loads_and_reports(spark, tmp_path, output, capsys):
     raw = deliver(tmp_path / "raw", transaction_data=[line(1, 1, 2), line(2, 2, 3, store_id=5), line(3, 40, 4)])
     cli.main(["clean_transactions", raw, "--output", output, "--cutoff", "2024-01-31"])

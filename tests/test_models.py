@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import deliver, line, odd_rows
-from tillwise.frames.concurrency import for_each
+from tillwise.frames.concurrency import for_each, together
 from tillwise.plans import learning
 
 
@@ -91,6 +91,32 @@ def test_predictions_do_not_depend_on_what_happens_later(spark, tmp_path, query,
     assert_same(original.select(columns), changed.select(columns))
 
 
+@pytest.mark.parametrize(
+    ("live", "backtest", "origin", "column"),
+    [
+        (learning.intervention_list, learning.churn_prediction, 669, "churn_probability"),
+        (learning.spend_outlook, learning.spend_forecast, 610, "predicted_sales"),
+    ],
+)
+def test_a_forecast_made_today_is_the_one_that_is_tested_later(spark, tmp_path, live, backtest, origin, column):
+    lines = [*odd_rows()["transaction_data"], line(1, origin), line(1, 700)]
+    today = deliver(tmp_path / "today", transaction_data=[sold for sold in lines if sold["day_no"] <= origin])
+    later = deliver(tmp_path / "later", transaction_data=lines)
+    made, tested = together(spark, lambda: live(spark, today).toArrow(), lambda: backtest(spark, later).toArrow())
+    assert_same(made.select(["household_key", column]), tested.select(["household_key", column]))
+
+
+def test_shoppers_with_equal_risk_are_called_in_order_of_spend(spark, tmp_path):
+    lines = [line(1, 100, 5), line(2, 80, 9), line(3, 100, -4), line(4, 70, 9)]
+    calls = learning.intervention_list(spark, deliver(tmp_path, transaction_data=lines))
+    assert rows_of(calls, "priority", "household_key", "current_status", "sales_at_stake") == [
+        (1, 2, "At-Risk", 4.5),
+        (2, 4, "At-Risk", 4.5),
+        (3, 1, "Active", 2.5),
+        (4, 3, "Active", 0),
+    ]
+
+
 def test_imputed_ages_beat_the_commonest_band(spark, large_folder):
     result = learning.demographic_imputation(spark, large_folder).toPandas()
     known = result.dropna(subset="known_age")

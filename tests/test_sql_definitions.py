@@ -1,12 +1,18 @@
-"""Every result that is stated in SQL equals that SQL, on ordinary, odd and empty deliveries."""
+"""Every result that is stated in SQL equals that SQL, on ordinary, odd and empty deliveries.
+
+On the way, no plan may pair all rows with all rows or call Python row by row.
+"""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.comparing import assert_same, defined
+from tests.comparing import assert_same, defined, plan_of
+from tests.conftest import CLUSTER_LIKE
 from tillwise.commands import COMMANDS
 from tillwise.plans import steps, tiles
 from tillwise.sql_definitions import has_definition
@@ -24,29 +30,48 @@ ON_EMPTY = """
     threshold_sensitivity upsert_fact_transactions
 """.split()
 
+# The results that are reached in another way once nothing is small enough to broadcast.
+WITHOUT_BROADCAST = """
+    at_risk_drillthrough conform_fact_transactions coupon_purchase_match matched_control_lift product_affinity
+    promotional_lift redeemer_sales_pre star_slice upsert_fact_transactions
+""".split()
+
 CASES = [
-    *((name, "odd_folder") for name in DEFINED),
-    *((name, "small_folder") for name in MAIN),
-    *((name, "empty_folder") for name in ON_EMPTY),
+    *((name, "odd_folder", True) for name in DEFINED),
+    *((name, "odd_folder", False) for name in WITHOUT_BROADCAST),
+    *((name, "small_folder", True) for name in MAIN),
+    *((name, "empty_folder", True) for name in ON_EMPTY),
 ]
 
 
+def checked(rows: DataFrame) -> DataFrame:
+    plan = plan_of(rows)
+    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")), plan
+    return rows
+
+
 @pytest.fixture(scope="module")
-def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def results(spark, request) -> Iterator[dict[tuple[str, str, bool], Future]]:
     """The selected cases, started a few at a time: on inputs this small a query is mostly waiting."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    parameters = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [(case["name"], case["delivery"], case["broadcast"]) for case in parameters]
+    cluster_like = spark.newSession()
+    for setting, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(setting, value)
 
-    def run(name: str, folder: str) -> pa.Table:
-        return COMMANDS[name](spark, folder).toArrow()
+    def run(name: str, folder: str, broadcast: bool) -> pa.Table:
+        return checked(COMMANDS[name](spark if broadcast else cluster_like, folder)).toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["delivery"]): pool.submit(run, case["name"], request.getfixturevalue(case["delivery"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    checkpoint = DataFrame.checkpoint
+    with patch.object(DataFrame, "checkpoint", lambda rows: checkpoint(checked(rows))):
+        pool = ThreadPoolExecutor(6)
+        yield {
+            (name, delivery, broadcast): pool.submit(run, name, request.getfixturevalue(delivery), broadcast)
+            for name, delivery, broadcast in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "delivery"), CASES)
-def test_query_equals_its_sql(results, request, name, delivery):
-    assert_same(results[name, delivery].result(), defined(request.getfixturevalue(delivery), name))
+@pytest.mark.parametrize(("name", "delivery", "broadcast"), CASES)
+def test_query_equals_its_sql(results, request, name, delivery, broadcast):
+    assert_same(results[name, delivery, broadcast].result(), defined(request.getfixturevalue(delivery), name))

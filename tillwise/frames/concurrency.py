@@ -16,3 +16,8 @@ def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different `actions` at once and return their results in the same order."""
+    return for_each(spark, lambda action: action(), actions)

@@ -1,41 +1,59 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillwise.frames.scratch import materialize
+from tillwise.frames.scratch import materialize_with
 
 # A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.0005
 
 # Hot keys are found in a sample. The sample decides only where rows are joined, never which rows.
 _PROBE_FRACTION = 0.01
+
+# A hot key is cut into slices this much smaller than a partition, so that several landing together do no harm.
+_SLICES_PER_PARTITION = 8
+
 _FIELD_BYTES = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+class Lookup(NamedTuple):
+    """A materialized table with its measured size, ready to be joined any number of times."""
+
+    rows: DataFrame
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Lookup":
+        """Compute and measure `frame`."""
+        return cls(*materialize_with(frame, total_bytes(frame)))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows` to a computed table whose size Spark cannot know in advance.
 
     The lookup is measured first. Within the session's broadcast threshold it is broadcast and `rows`
     are not shuffled at all. Beyond it, the rows of hot keys are spread over many tasks.
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= _broadcast_threshold(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    table, size = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if size <= _broadcast_threshold(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that splits each hot key in proportion to its share and repeats its lookup rows."""
     keys = list(keys)
-    hot = F.broadcast(materialize(_hot_keys(rows, keys)))
+    hot = F.broadcast(_hot_keys(rows, keys))
     slices = F.coalesce("_slices", F.lit(1))
-    # The partition number separates identical rows, and is the same when a lost task runs again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), slices)
+    # The partition number separates even identical rows, needs no column, and is the same when a task runs again.
+    salt = F.pmod(F.spark_partition_id(), slices)
     salted = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
     repeated = lookup.join(hot, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
@@ -56,20 +74,24 @@ def spread(rows: DataFrame, totals: DataFrame, labels: Sequence[str]) -> DataFra
     return rows.join(totals.withColumnsRenamed(renamed), same_labels, "left").drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    counts = materialize(rows.select(*keys).sample(_PROBE_FRACTION, seed=0).groupBy(*keys).count())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = counts.withColumn("_share", F.col("count") / counts.agg(F.sum("count")).scalar())
-    # Slices are a fraction of a partition, so that several of them landing together do no harm.
-    slices = F.ceil(F.col("_share") * partitions * 8).cast("int")
-    return shares.filter(F.col("_share") >= HOT_SHARE).select(*keys, slices.alias("_slices"))
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate over the rows of `frame`: about how much memory its columns take."""
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(frame.columns)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    sample = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
+    counts, sampled = materialize_with(sample.groupBy(*keys).count(), F.sum("count"))
+    share = F.col("count") / (sampled or 1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.ceil(share * partitions * _SLICES_PER_PARTITION).cast("int")
+    return counts.filter(share >= HOT_SHARE).select(*keys, slices.alias("_slices"))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The session's threshold in bytes; Spark accepts it as '-1', '10485760b', '10m' or '10MB'."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)(\w?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -3,11 +3,16 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
@@ -16,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillwise-")
     if context.getCheckpointDir() is None:
@@ -33,3 +38,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and checkpoint it, so that its several readers don't each repeat the work."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_with(frame: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized `frame`, followed by the values of `aggregates` over all its rows, taken in the same pass."""
+    named = {f"figure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    observation = Observation()
+    rows = materialize(frame.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    figures = observation.get
+    return rows, *(figures[name] for name in named)

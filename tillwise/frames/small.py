@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames.scratch import materialize_with
+
 
 def latest(frame: DataFrame, column: str = "date") -> Column:
     """The greatest value of a column, as a scalar subquery."""
@@ -17,6 +19,18 @@ def earliest(frame: DataFrame, column: str = "date") -> Column:
     return frame.agg(F.min(column)).scalar()
 
 
+def date_span(frame: DataFrame, column: str = "date") -> tuple[Column, Column]:
+    """The first and last date of a column as literals, null without rows. They are looked up now, once."""
+    first, last = frame.agg(F.min(column), F.max(column)).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
+
+
+def materialize_with_span(frame: DataFrame, column: str = "date") -> tuple[DataFrame, Column, Column]:
+    """The materialized `frame` and its `date_span`, found in the same pass."""
+    rows, first, last = materialize_with(frame, F.min(column).cast("string"), F.max(column).cast("string"))
+    return rows, F.lit(first).cast("date"), F.lit(last).cast("date")
+
+
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence]) -> DataFrame:
     """A few literal rows. Unlike `createDataFrame`, reading them starts no Python worker."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row))) for row in rows]

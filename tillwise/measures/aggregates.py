@@ -5,7 +5,6 @@ to each other. A method returns those attributes and its own value columns.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from tillwise.config import TRAILING_DAYS
 from tillwise.frames.joins import join_lookup, spread
 from tillwise.frames.scratch import materialize
-from tillwise.frames.small import stack
 from tillwise.functions.labels import AT_RISK, PRIVATE_BRAND
 from tillwise.measures.selection import (
     CALENDAR,
@@ -25,34 +23,30 @@ from tillwise.measures.selection import (
     PROMOTION,
     SALES_ATTRIBUTES,
     STORE,
+    Dimensions,
     Selection,
-    calendar_attributes,
-    campaign_attributes,
-    household_attributes,
     label_departments,
-    star_slice,
 )
 from tillwise.operators.attribution import in_post_window, in_pre_window
 from tillwise.operators.lifecycle import status_counts
-from tillwise.operators.promotions import is_unpromoted
+from tillwise.operators.promotions import is_unpromoted, tracked_sales
 from tillwise.operators.rfm import rfm_averages, score_display
-from tillwise.star import StarSchema
 
 _COUPON_KEYS = ("household_key", "campaign")
 
 
-@dataclass
 class Aggregates:
-    """Aggregates of `star` under `selection`.
+    """Aggregates of a star schema under `selection`.
 
-    Attributes:
-        overridden: the attributes on which some wanted measure lifts the selection or sets its own
-            condition. They are kept apart in one shared pass over the sales fact.
+    `overridden` are the attributes on which some wanted measure lifts the selection or sets its own
+    condition. They are kept apart in one shared pass over the sales fact.
     """
 
-    star: StarSchema
-    selection: Selection
-    overridden: Collection[str]
+    def __init__(self, dimensions: Dimensions, selection: Selection, overridden: Collection[str] = ()):
+        self.star = dimensions.star
+        self.dimensions = dimensions
+        self.selection = selection
+        self.overridden = overridden
 
     def sales(self) -> DataFrame:
         """The selected sales, lines and units, and the date of the last of them."""
@@ -77,12 +71,15 @@ class Aggregates:
 
     def unpromoted_units(self) -> DataFrame:
         """Units sold with a record of no display and no mailer, whichever promotion was chosen."""
-        return self._sales_without(PROMOTION, _sum_if("units", is_unpromoted()).alias("unpromoted"))
+        selection = self.selection.within(SALES_ATTRIBUTES - PROMOTION)
+        lines = self.dimensions.slice(self.star.sales, selection)
+        weeks = tracked_sales(lines, self.star.promotions.filter(is_unpromoted()), by=selection.by)
+        return weeks.groupBy(*selection.by).agg(F.sum("units").alias("unpromoted"))
 
     def period(self) -> DataFrame:
         """The first and last selected date."""
         bounds = F.min("date").alias("first_date"), F.max("date").alias("last_date")
-        return self.selection.within(CALENDAR).aggregate(self._calendar, *bounds)
+        return self.selection.within(CALENDAR).aggregate(self.dimensions.calendar, *bounds)
 
     def trailing_year(self) -> DataFrame:
         """Sales in the year up to the last selected date: of all households, and of those now at risk."""
@@ -100,7 +97,7 @@ class Aggregates:
         earlier = F.add_months("date", -12)
         closes_whole_month = (F.col("date") == F.last_day("date")) & (selected_days == F.dayofmonth("date"))
         dates = (
-            selection.filter(self._calendar)
+            selection.filter(self.dimensions.calendar)
             .withColumn("until", F.when(closes_whole_month, F.last_day(earlier)).otherwise(earlier))
             .select(*selection.by, F.explode(F.sequence(earlier, "until")).alias("sale_date"))
             .distinct()
@@ -122,7 +119,7 @@ class Aggregates:
 
     def campaigns(self) -> DataFrame:
         """The number of selected campaigns."""
-        return self.selection.within(CAMPAIGN).aggregate(campaign_attributes(self.star), F.count("*").alias("campaigns"))
+        return self.selection.within(CAMPAIGN).aggregate(self.dimensions.campaigns, F.count("*").alias("campaigns"))
 
     def coupons_sent(self) -> DataFrame:
         """One coupon per enrolment in a listed campaign."""
@@ -138,24 +135,21 @@ class Aggregates:
         """Sales of the selected campaigns' redeemers before the first start and after the last end."""
         campaigns = self.selection.within(CAMPAIGN)
         span = F.struct(F.min("start_date").alias("start"), F.max("end_date").alias("end")).alias("span")
-        redemptions = star_slice(self.star, self.star.redemptions.select(*_COUPON_KEYS), campaigns)
+        redemptions = self.dimensions.slice(self.star.redemptions.select(*_COUPON_KEYS), campaigns)
         redeemers = spread(
             redemptions.select("household_key", *campaigns.by).distinct(),
-            campaigns.aggregate(campaign_attributes(self.star), span),
+            campaigns.aggregate(self.dimensions.campaigns, span),
             campaigns.by,
         )
         undated = self.selection.within(SALES_ATTRIBUTES - CALENDAR)
-        daily = (
-            star_slice(self.star, self.star.sales, undated)
-            .groupBy(*dict.fromkeys(["household_key", "date", *undated.by]))
-            .agg(F.sum("sales_value").alias("sales"))
-        )
+        needed = dict.fromkeys(["household_key", "date", "sales_value", *undated.by])
+        lines = self.dimensions.slice(self.star.sales, undated).select(*needed)
         is_pre, is_post = in_pre_window(start="span.start"), in_post_window(end="span.end")
         return (
-            join_lookup(daily, redeemers, ["household_key"])
+            join_lookup(lines, redeemers, ["household_key"])
             .filter(is_pre | is_post)
             .groupBy(*campaigns.by, *undated.by)
-            .agg(_sum_if("sales", is_pre).alias("pre"), _sum_if("sales", is_post).alias("post"))
+            .agg(_sum_if("sales_value", is_pre).alias("pre"), _sum_if("sales_value", is_post).alias("post"))
         )
 
     def members(self) -> DataFrame:
@@ -164,7 +158,7 @@ class Aggregates:
         Within one dimension these are all its selected members. Across several they are the
         combinations that ever occur in a fact, since all combinations would be without bound.
         """
-        undated = Aggregates(self.star, self.selection.without(CALENDAR), ())
+        undated = Aggregates(self.dimensions, self.selection.without(CALENDAR))
         groups = undated._occurring_groups() if undated.selection.by else self.star.spark.range(1).select()
         if not (periods := self.selection.within(CALENDAR).by):
             return groups
@@ -172,29 +166,25 @@ class Aggregates:
 
     def _aggregate(self, fact: DataFrame, reached_by: Collection[str], *aggregates: Column) -> DataFrame:
         selection = self.selection.within(reached_by)
-        return star_slice(self.star, fact, selection).groupBy(*selection.by).agg(*aggregates)
+        return self.dimensions.slice(fact, selection).groupBy(*selection.by).agg(*aggregates)
 
     def _occurring_groups(self) -> DataFrame:
         by = self.selection.by
         if PRODUCT.issuperset(by):
             rows = self.selection.within(PRODUCT).filter(label_departments(self.star.products))
         elif CAMPAIGN.issuperset(by):
-            rows = self.selection.within(CAMPAIGN).filter(campaign_attributes(self.star))
+            rows = self.selection.within(CAMPAIGN).filter(self.dimensions.campaigns)
         elif HOUSEHOLD.issuperset(by):
             households = self.selection.within(HOUSEHOLD)
-            rows = households.filter(household_attributes(self.star, households.attributes))
+            rows = households.filter(self.dimensions.households(households.attributes).rows)
         elif STORE.issuperset(by):
             rows = self.selection.within(STORE).filter(self.star.sales)
         elif SALES_ATTRIBUTES.issuperset(by):
-            rows = star_slice(self.star, self.star.sales, self.selection.within(by))
+            rows = self.dimensions.slice(self.star.sales, self.selection.within(by))
         else:
             rows = self.coupons_sent() if COUPON_ATTRIBUTES.issuperset(by) else self.redeemer_sales()
         return rows.select(*by).distinct()
 
-    @cached_property
-    def _calendar(self) -> DataFrame:
-        return materialize(calendar_attributes(self.star))
-
     @cached_property
     def _totals(self) -> DataFrame:
         """Additive totals by the grouping and the overridden attributes, under all other filters."""
@@ -202,8 +192,9 @@ class Aggregates:
         by_date = "date" in self.overridden
         if by_date:
             selection = selection.without(CALENDAR)
-        fine = Selection(tuple(dict.fromkeys([*selection.by, *self.overridden])), selection.without(self.overridden).where)
-        totals = star_slice(self.star, self.star.sales, fine).groupBy(*fine.by).agg(
+        by = tuple(dict.fromkeys([*selection.by, *self.overridden]))
+        lines = self.dimensions.slice(self.star.sales, Selection(by, selection.without(self.overridden).where))
+        totals = lines.groupBy(*by).agg(
             F.sum("sales_value").alias("sales"),
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
@@ -214,15 +205,14 @@ class Aggregates:
     def _sales_without(self, lifted: Collection[str], *aggregates: Column) -> DataFrame:
         totals = self._totals
         if "date" in self.overridden:
-            totals = totals.join(F.broadcast(self._calendar), "date", "left")
+            totals = totals.join(self.dimensions.calendar, "date", "left")
         return self._still_to_apply().without(lifted).aggregate(totals, *aggregates)
 
     def _sales_on(self, dates: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate over the `sale_date`s that `dates` lists per period, in place of the selected dates."""
         selection = self._still_to_apply()
         daily = selection.without(CALENDAR).filter(self._totals).withColumnRenamed("date", "sale_date")
-        # At most a year of dates per calendar day.
-        return daily.join(F.broadcast(dates), "sale_date").groupBy(*selection.by).agg(*aggregates)
+        return daily.join(dates, "sale_date").groupBy(*selection.by).agg(*aggregates)
 
     def _still_to_apply(self) -> Selection:
         """The grouping, and the filters that the shared totals have left open."""

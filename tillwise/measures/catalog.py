@@ -9,15 +9,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.frames.concurrency import for_each
 from tillwise.frames.joins import spread
+from tillwise.frames.scratch import materialize
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import growth, money, or_zero, ratio
 from tillwise.functions.dates import date_range_label
 from tillwise.functions.labels import lifecycle_status, no_data_message, or_label
 from tillwise.measures.aggregates import Aggregates as A
-from tillwise.measures.selection import Filters, Selection
+from tillwise.measures.selection import Dimensions, Filters, Selection
 from tillwise.star import StarSchema
 
+# Spark plans a query anew after each stage, which takes longer than the stages once it has more parts than this.
+_MOST_PARTS_IN_ONE_PLAN = 3
+
 
 class Measure(NamedTuple):
     """A `formula` over the columns of the aggregates it `needs`, and the sales attributes it `overrides`."""
@@ -72,10 +77,8 @@ MEASURES = {
     ),
     "private_label_share": Measure(lambda: ratio("private", "sales"), [A.sales, A.private_label_sales], ["brand"]),
     # Promotions
-    "baseline_units": Measure(lambda: or_zero("unpromoted"), [A.unpromoted_units], ["display", "mailer"]),
-    "promotional_lift": Measure(
-        lambda: growth("unpromoted", "units"), [A.sales, A.unpromoted_units], ["display", "mailer"]
-    ),
+    "baseline_units": Measure(lambda: or_zero("unpromoted"), [A.sales, A.unpromoted_units]),
+    "promotional_lift": Measure(lambda: growth("unpromoted", "units"), [A.sales, A.unpromoted_units]),
     # Captions
     "selected_date_range": Measure(lambda: date_range_label("first_date", "last_date"), [A.period]),
     "no_data_flag": Measure(lambda: no_data_message(F.col("sales")), [A.sales, A.members]),
@@ -94,16 +97,19 @@ def evaluate(
         raise ValueError(f"Not measures of the report: {', '.join(unknown)}")
     wanted = {name: MEASURES[name] for name in measures}
     selection = Selection.of(by, where)
-    aggregates = A(star, selection, sorted({name for measure in wanted.values() for name in measure.overrides}))
-    parts = [compute(aggregates) for compute in dict.fromkeys(need for measure in wanted.values() for need in measure.needs)]
-
-    def reaching(part: DataFrame) -> tuple[str, ...]:
-        return selection.within(part.columns).by
-
-    cells = _side_by_side([part for part in parts if reaching(part) == selection.by] or [aggregates.members()], selection.by)
+    overridden = sorted({name for measure in wanted.values() for name in measure.overrides})
+    aggregates = A(Dimensions(star), selection, overridden)
+    needs = dict.fromkeys(need for measure in wanted.values() for need in measure.needs)
+    parts = [compute(aggregates) for compute in needs]
+    if len(parts) > _MOST_PARTS_IN_ONE_PLAN:
+        parts = for_each(star.spark, materialize, parts)
+
+    by_reach: dict[tuple[str, ...], list[DataFrame]] = {}
     for part in parts:
-        if reaching(part) != selection.by:
-            cells = spread(cells, part, reaching(part))
+        by_reach.setdefault(selection.within(part.columns).by, []).append(part)
+    cells = _side_by_side(by_reach.pop(selection.by, None) or [aggregates.members()], selection.by)
+    for labels, coarser in by_reach.items():
+        cells = spread(cells, _side_by_side(coarser, labels), labels)
     return cells.select(*selection.by, *(measure.formula().alias(name) for name, measure in wanted.items()))
 
 

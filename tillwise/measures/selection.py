@@ -7,16 +7,17 @@ not the households or the coupons.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.joins import join_lookup
+from tillwise.frames.joins import Lookup, join_lookup
+from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
 from tillwise.functions.labels import UNKNOWN_CATEGORY
-from tillwise.operators.dimensions import campaign_type
+from tillwise.operators.dimensions import campaign_type, with_promotion_key
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -76,46 +77,58 @@ class Selection:
         return self.filter(rows).groupBy(*self.by).agg(*aggregates)
 
 
-def star_slice(star: StarSchema, fact: DataFrame, selection: Selection) -> DataFrame:
-    """The selected rows of `fact`, labelled with the selection's attributes.
-
-    Only the dimensions that the selection names are joined, each many to one, so no row is multiplied.
-    A row whose key a dimension does not list has null attributes there, or the department 'UNKNOWN'.
-    """
-    rows = selection.within(fact.columns).filter(fact)
-    wanted = selection.without(fact.columns)
-    # The small dimensions come first, so that their filters thin the rows before any shuffle.
-    if names := wanted.within(CALENDAR).attributes:
-        rows = rows.join(calendar_attributes(star).select("date", *names), "date", "left")
-    if names := wanted.within(CAMPAIGN).attributes:
-        rows = rows.join(campaign_attributes(star).select("campaign", *names), "campaign", "left")
-    if names := wanted.within(PRODUCT).attributes:
-        rows = label_departments(rows.join(star.products.select("product_id", *names), "product_id", "left"))
-    rows = wanted.within(rows.columns).filter(rows)
-    if names := wanted.within(HOUSEHOLD).attributes:
-        rows = join_lookup(rows, household_attributes(star, names), ["household_key"], "left")
-        rows = wanted.within(names).filter(rows)
-    if names := wanted.within(PROMOTION).attributes:
-        key = tables.DIM_PROMOTION.key
-        rows = wanted.within(names).filter(join_lookup(rows, star.promotions.select(*key, *names), key, "left"))
-    return rows
-
-
-def calendar_attributes(star: StarSchema) -> DataFrame:
-    """The calendar with all its selectable attributes."""
-    return star.calendar.select("*", month_start())
-
-
-def campaign_attributes(star: StarSchema) -> DataFrame:
-    """The campaigns with all their selectable attributes."""
-    return star.campaigns.select("*", campaign_type())
-
-
-def household_attributes(star: StarSchema, names: Sequence[str]) -> DataFrame:
-    """Households with the attributes `names`, from only those of the three household tables that hold them."""
-    names = [name for name in names if name != "household_key"]
-    needed = [star.table(table) for table in _HOUSEHOLD_TABLES if table.columns.keys() & names] or [star.households]
-    return reduce(lambda left, right: left.join(right, "household_key", "full"), needed).select("household_key", *names)
+class Dimensions:
+    """The selectable attributes of a star schema. Each dimension is prepared once, however many facts it slices."""
+
+    def __init__(self, star: StarSchema):
+        self.star = star
+        self._households: dict[frozenset[str], Lookup] = {}
+
+    def slice(self, fact: DataFrame, selection: Selection) -> DataFrame:
+        """The selected rows of `fact`, labelled with the selection's attributes.
+
+        Only the dimensions that the selection names are joined, each many to one, so no row is multiplied.
+        A row whose key a dimension does not list has null attributes there, or the department 'UNKNOWN'.
+        """
+        rows = selection.within(fact.columns).filter(fact)
+        wanted = selection.without(fact.columns)
+        # The small dimensions come first, so that their filters thin the rows before any shuffle.
+        if names := wanted.within(CALENDAR).attributes:
+            rows = rows.join(self.calendar.select("date", *names), "date", "left")
+        if names := wanted.within(CAMPAIGN).attributes:
+            rows = rows.join(self.campaigns.select("campaign", *names), "campaign", "left")
+        if names := wanted.within(PRODUCT).attributes:
+            rows = label_departments(rows.join(self.star.products.select("product_id", *names), "product_id", "left"))
+        rows = wanted.within(rows.columns).filter(rows)
+        if names := wanted.within(HOUSEHOLD).attributes:
+            rows = wanted.within(names).filter(join_lookup(rows, self.households(names), ["household_key"], "left"))
+        if promoted := wanted.within(PROMOTION).attributes:
+            rows = join_lookup(with_promotion_key(rows), self._promotions, tables.DIM_PROMOTION.key, "left")
+            rows = wanted.within(promoted).filter(rows)
+        return rows.select(*fact.columns, *(name for name in wanted.attributes if name in rows.columns))
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The calendar with all its selectable attributes. With one row per day, it is always broadcast."""
+        return F.broadcast(materialize(self.star.calendar.select("*", month_start())))
+
+    @cached_property
+    def campaigns(self) -> DataFrame:
+        """The campaigns with all their selectable attributes."""
+        return self.star.campaigns.select("*", campaign_type())
+
+    def households(self, attributes: Collection[str]) -> Lookup:
+        """Households with `attributes`, from only those of the three household tables that hold them."""
+        names = frozenset(attributes) - {"household_key"}
+        if names not in self._households:
+            needed = [table for table in _HOUSEHOLD_TABLES if table.columns.keys() & names] or [tables.DIM_HOUSEHOLD]
+            joined = reduce(lambda left, right: left.join(right, "household_key", "full"), map(self.star.table, needed))
+            self._households[names] = Lookup.of(joined.select("household_key", *sorted(names)))
+        return self._households[names]
+
+    @cached_property
+    def _promotions(self) -> Lookup:
+        return Lookup.of(self.star.promotions)
 
 
 def label_departments(rows: DataFrame) -> DataFrame:

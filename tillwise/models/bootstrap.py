@@ -23,9 +23,8 @@ def bootstrap_lift_interval(
     replicates stays fixed. Draws are hashes, which makes them the same in every run and retry.
     """
     bundle = F.pmod(F.xxhash64("household_key"), F.lit(bundles)).alias("bundle")
-    bundled = materialize(
-        members.groupBy("campaign_type", bundle).agg(F.countDistinct("household_key").alias("households"), *cohort_sales())
-    )
+    households = F.countDistinct("household_key").alias("households")
+    bundled = materialize(members.groupBy("campaign_type", bundle).agg(households, *cohort_sales()))
     observed = bundled.groupBy("campaign_type").agg(
         F.sum("households").alias("households"), *(total_money(name).alias(name) for name in COHORT_SALES)
     )

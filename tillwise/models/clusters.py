@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize
+from tillwise.frames.scratch import materialize, materialize_with
 from tillwise.models.history import log_amount
 from tillwise.operators.rfm import SEGMENTS
 
@@ -20,14 +20,18 @@ Point = Sequence[float]
 
 def household_clusters(rfm: DataFrame, k: int = len(SEGMENTS)) -> DataFrame:
     """Each household's segment and its `cluster` among the standardized logarithms of its three measures."""
-    rfm = materialize(rfm.select("household_key", "rfm_segment", *(log_amount(name).alias(name) for name in _MEASURES)))
-    size, *moments = rfm.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev(name)) for name in _MEASURES)).first()
+    rfm, size, *moments = materialize_with(
+        rfm.select("household_key", "rfm_segment", *(log_amount(name).alias(name) for name in _MEASURES)),
+        F.count("*"),
+        *(F.struct(F.avg(name), F.stddev(name)) for name in _MEASURES),
+    )
     if size == 0:
         return rfm.select("household_key", "rfm_segment", F.lit(0).alias("cluster"))
     points = rfm.withColumn("point", F.array(*(_standardized(name, *pair) for name, pair in zip(_MEASURES, moments))))
 
     # The seeded start of k-means depends on the layout of the rows, so the layout is made from the data alone.
-    laid_out = points.repartition(math.ceil(size / _POINTS_PER_TASK), "household_key").sortWithinPartitions("household_key")
+    tasks = math.ceil(size / _POINTS_PER_TASK)
+    laid_out = points.repartition(tasks, "household_key").sortWithinPartitions("household_key")
     vectors = materialize(laid_out.select(array_to_vector("point").alias("features")))
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=k, seed=1, maxIter=60, tol=0.005, solver="row").fit(vectors)

@@ -100,7 +100,11 @@ def _naive_bayes(evidence: DataFrame, vocabulary: Column) -> DataFrame:
     habit, total = F.col("habit"), F.col("total")
     place = F.row_number().over(Window.partitionBy("fold").orderBy(total.desc(), "age"))
     bands = totals.filter(habit == _PRIOR).withColumn("place", place).filter(F.col("place") <= _MOST_AGE_BANDS)
-    coefficient = F.when(habit == _PRIOR, F.log(total)).when(habit == _VOLUME, -F.log(total + vocabulary)).otherwise(F.log1p(total))
+    coefficient = (
+        F.when(habit == _PRIOR, F.log(total))
+        .when(habit == _VOLUME, -F.log(total + vocabulary))
+        .otherwise(F.log1p(total))
+    )
     return totals.join(F.broadcast(bands), ["fold", "age"], "left_semi").select(
         "fold", "age", "habit", _scaled(coefficient).alias("coefficient")
     )

@@ -1,23 +1,64 @@
-"""Forecasts of a household's churn and spend, each made in the past and set beside what then happened."""
+"""Forecasts of a household's churn and spend: from today, or from the past beside what then happened."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS
-from tillwise.models.history import LOOKBACKS, backtest_origins, daily_spend, days_observed, log_amount, missed_visits
+from tillwise.frames.ordering import with_rank
+from tillwise.functions.labels import lifecycle_status
+from tillwise.models.history import (
+    LOOKBACKS,
+    daily_spend,
+    days_observed,
+    histories_at_origins,
+    log_amount,
+    missed_visits,
+)
 from tillwise.models.linear import fit_median, fit_probability, varies
 
+# The days ahead over which churn and spend are forecast.
+CHURN_HORIZON = CHURN_DAYS + 1
 SPEND_HORIZON = 90
 
 
+def intervention_list(fact: DataFrame) -> DataFrame:
+    """Today's current shoppers by `priority`: their chance of churning times what they spent in the last year."""
+    shoppers = _with_churn_probability(fact, days_back=0).select(
+        "household_key",
+        F.col("recency").alias("recency_days"),
+        lifecycle_status(F.col("recency")).alias("current_status"),
+        F.col("spend_365").alias("last_year_sales"),
+        "churn_probability",
+        (F.col("churn_probability") * F.greatest("spend_365", F.lit(0))).alias("sales_at_stake"),
+    )
+    ranked = with_rank(shoppers, [F.desc("sales_at_stake"), "household_key"])
+    return ranked.select(F.col("rank").alias("priority"), *shoppers.columns)
+
+
 def churn_prediction(fact: DataFrame) -> DataFrame:
-    """For those who were current shoppers 31 days ago: the chance, as seen then, of not buying since.
+    """For those who were current shoppers 31 days ago: the chance, as seen then, of not buying since."""
+    return _with_churn_probability(fact, days_back=CHURN_HORIZON).select(
+        "household_key",
+        F.col("recency").alias("recency_days"),
+        (F.col("next_visits") == 0).alias("churned"),
+        "churn_probability",
+    )
 
-    A logistic regression on recency and pace of visits, learned from the six months before.
-    """
-    horizon = CHURN_DAYS + 1
-    is_current, churned = F.col("recency") <= CHURN_DAYS, F.col("next_visits") == 0
-    past, present = backtest_origins(fact, horizon, [horizon * months for months in range(1, 7)])
+
+def spend_outlook(fact: DataFrame) -> DataFrame:
+    """Each household's spend in the last 90 days, and its forecast for the next 90."""
+    return _predicted_sales(fact, days_back=0).drop("actual_sales")
+
+
+def spend_forecast(fact: DataFrame) -> DataFrame:
+    """Each household's spend in the last 90 days as forecast before them, beside the earlier and the real one."""
+    return _predicted_sales(fact, days_back=SPEND_HORIZON)
+
+
+def _with_churn_probability(fact: DataFrame, days_back: int) -> DataFrame:
+    """A logistic regression on recency and pace of visits, learned from the six months before."""
+    training_origins = [CHURN_HORIZON * months for months in range(1, 7)]
+    past, present = histories_at_origins(fact, days_back, CHURN_HORIZON, training_origins)
     features = [
         F.col("recency") / CHURN_DAYS,
         log_amount(missed_visits()),
@@ -26,23 +67,19 @@ def churn_prediction(fact: DataFrame) -> DataFrame:
         log_amount("spend_90"),
         *(log_amount(f"visits_{days}") for days in LOOKBACKS),
     ]
-    probability = fit_probability(past.filter(is_current), features, churned)
-    return present.filter(is_current).select(
-        "household_key",
-        F.col("recency").alias("recency_days"),
-        churned.alias("churned"),
-        probability.alias("churn_probability"),
-    )
+    is_current = F.col("recency") <= CHURN_DAYS
+    probability = fit_probability(past.filter(is_current), features, F.col("next_visits") == 0)
+    return present.filter(is_current).withColumn("churn_probability", probability)
 
 
-def spend_forecast(fact: DataFrame) -> DataFrame:
-    """Each household's spend in the last 90 days as forecast before them, beside the earlier and the real one.
+def _predicted_sales(fact: DataFrame, days_back: int) -> DataFrame:
+    """A blend of past spending rates, fitted for least absolute error.
 
-    The forecast is a blend of past spending rates, fitted for least absolute error. Rates are discounted
-    for missed visits and for resting on few visits. Every term is proportional to the household's own
-    spend, so one model serves an occasional shopper and a card shared by a whole chain.
+    Rates are discounted for missed visits and for resting on few visits. Every term is proportional to
+    the household's own spend, so one model serves an occasional shopper and a card shared by a whole chain.
     """
-    past, present = backtest_origins(fact, SPEND_HORIZON, [SPEND_HORIZON + 45 * step for step in range(4)])
+    training_origins = [SPEND_HORIZON + 45 * step for step in range(4)]
+    past, present = histories_at_origins(fact, days_back, SPEND_HORIZON, training_origins)
     still_shopping = F.exp(-F.pow(missed_visits() / 6, 2))
     rates = [daily_spend(days) * SPEND_HORIZON * still_shopping for days in LOOKBACKS]
     uncertainty = 1 / F.sqrt(F.col("visits_180") + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.frames.scratch import materialize
-from tillwise.frames.small import latest
+from tillwise.frames.small import materialize_with_span
 from tillwise.functions.amounts import total_money
 from tillwise.operators.sales import daily_household_sales
 
@@ -23,27 +23,33 @@ def history_until(days_ago: Column) -> list[Column]:
     known = F.when(days_ago >= 0, days_ago)
     columns = [F.min(known).alias("recency"), F.max(known).alias("tenure")]
     for days in LOOKBACKS:
-        columns += [F.count_if(known < days).alias(f"visits_{days}"), total_money(where=known < days).alias(f"spend_{days}")]
+        columns.append(F.count_if(known < days).alias(f"visits_{days}"))
+        columns.append(total_money(where=known < days).alias(f"spend_{days}"))
     return columns
 
 
-def backtest_origins(fact: DataFrame, horizon: int, earlier_by: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+def histories_at_origins(
+    fact: DataFrame, days_back: int, horizon: int, earlier_by: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
     """Household histories to learn from and to score, each with the `next_visits` and `next_spend` that followed.
 
-    Scoring happens at the origin, `horizon` days before the latest date. The training origins lie
-    `earlier_by` at least another `horizon` days, so their outcomes are complete by the origin and
-    nothing dated after it can reach a model.
+    Scoring happens at the origin, `days_back` days before the latest date. The training origins lie
+    `earlier_by` at least `horizon` days, so their outcomes are complete by the origin and nothing
+    dated after it can reach a model.
     """
     if min(earlier_by) < horizon:
         raise ValueError("A training origin's outcome must end by the scoring origin")
-    daily = materialize(daily_household_sales(fact))
+    daily, _, today = materialize_with_span(daily_household_sales(fact))
     days_ago = F.col("days_ago")
     is_next = days_ago.between(-horizon, -1)
+    outcomes = F.count_if(is_next).alias("next_visits"), total_money(where=is_next).alias("next_spend")
     histories = materialize(
-        daily.withColumn("shift", F.explode(F.lit([0, *earlier_by])))
-        .withColumn("days_ago", F.datediff(latest(daily), "date") - horizon - F.col("shift"))
+        # A household has at most one row a day. Its rows are brought together before they are repeated per origin.
+        daily.repartition("household_key")
+        .withColumn("shift", F.explode(F.lit([0, *earlier_by])))
+        .withColumn("days_ago", F.datediff(today, "date") - days_back - F.col("shift"))
         .groupBy("household_key", "shift")
-        .agg(*history_until(days_ago), F.count_if(is_next).alias("next_visits"), total_money(where=is_next).alias("next_spend"))
+        .agg(*history_until(days_ago), *outcomes)
         .dropna(subset="recency")
     )
     return histories.filter(F.col("shift") > 0), histories.filter(F.col("shift") == 0)

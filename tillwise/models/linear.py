@@ -33,7 +33,9 @@ def fit_least_squares(
     return learner.fit(_training_set(examples, features, target, weight)).coefficients.toArray().tolist()
 
 
-def fit_median(examples: DataFrame, features: Sequence[Column], target: Column, guess: Column, passes: int = 6) -> Column:
+def fit_median(
+    examples: DataFrame, features: Sequence[Column], target: Column, guess: Column, passes: int = 6
+) -> Column:
     """A fit by least absolute error, found by reweighting least squares, starting from `guess`."""
     for _ in range(passes):
         weight = 1 / F.greatest(F.abs(target - guess), F.abs(guess) * 0.02, F.lit(1.0))

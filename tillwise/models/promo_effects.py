@@ -38,7 +38,8 @@ def promo_adjusted_effects(tracked: DataFrame, direct_limit: int = DIRECT_LIMIT)
     )
     effect = by_cell[_cell_label()]
     baseline = F.max(F.when(is_unpromoted(), effect)).over(Window.partitionBy())
-    return rows.groupBy("display", "mailer").agg(F.sum("lines").alias("lines")).withColumn("extra_units", effect - baseline)
+    cells = rows.groupBy("display", "mailer").agg(F.sum("lines").alias("lines"))
+    return cells.withColumn("extra_units", effect - baseline)
 
 
 def _solve_directly(rows: DataFrame, levels: list[str]) -> pd.Series:
@@ -91,7 +92,8 @@ def _explained_by_products(rows: DataFrame, index: pd.Index) -> DataFrame:
         for batch in batches:
             totals = np.zeros((len(batch), len(index)))
             owner = np.repeat(np.arange(len(batch)), batch["level"].map(len))
-            totals[owner, index.get_indexer(np.concatenate(batch["level"].tolist()))] = np.concatenate(batch["total"].tolist())
+            level = index.get_indexer(np.concatenate(batch["level"].tolist()))
+            totals[owner, level] = np.concatenate(batch["total"].tolist())
             explained += (totals.T / batch["lines"].to_numpy()) @ totals
         row, column = explained.nonzero()
         yield pd.DataFrame({"row": index[row], "column": index[column], "explained": explained[row, column]})
@@ -100,9 +102,8 @@ def _explained_by_products(rows: DataFrame, index: pd.Index) -> DataFrame:
 
 
 def _solve_iteratively(rows: DataFrame) -> pd.Series:
-    rows = rows.select(
-        F.array_append("levels", _label("product_id")).alias("levels"), "lines", (F.col("units") / F.col("lines")).alias("label")
-    )
+    levels = F.array_append("levels", _label("product_id"))
+    rows = rows.select(levels.alias("levels"), "lines", (F.col("units") / F.col("lines")).alias("label"))
     encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1).fit(rows)
     model = LinearRegression(weightCol="lines", solver="l-bfgs", tol=1e-15, maxIter=1000).fit(encoder.transform(rows))
     return pd.Series(model.coefficients.toArray(), encoder.vocabulary)

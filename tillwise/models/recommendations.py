@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.frames.joins import join_lookup
+from tillwise.frames.joins import Lookup, join_lookup
 from tillwise.frames.ordering import with_rank
-from tillwise.frames.scratch import materialize
+from tillwise.frames.scratch import materialize_with
 from tillwise.operators.cleaning import with_category
 
 # A household's taste in departments is mixed with everyone's, which weighs as this many products.
@@ -23,10 +23,11 @@ def recommend_products(history: DataFrame, product: DataFrame, count: int = 10)
     down. So the best products of the whole range are exactly found among the first unowned ones of each
     department the household shops in and of the store as a whole; no other pair needs a score.
     """
-    owned = materialize(history.select("household_key", "product_id").distinct())
-    shelves = materialize(_shelves(owned, product))
+    owned, purchases = materialize_with(history.select("household_key", "product_id").distinct(), F.count("*"))
+    shelves = Lookup.of(_shelves(owned, purchases, product))
     taken = (
-        join_lookup(owned, shelves.select("product_id", "shelf", "rank"), ["product_id"])
+        # A household has at most one row per product, and all that follows is per household.
+        join_lookup(owned.repartition("household_key"), shelves, ["product_id"])
         .groupBy("household_key", "shelf")
         .agg(F.collect_list("rank").alias("ranks"))
         .withColumn("owned", F.size("ranks").cast("long"))
@@ -34,7 +35,8 @@ def recommend_products(history: DataFrame, product: DataFrame, count: int = 10)
     first_free = F.slice(F.array_except(F.sequence(F.lit(1), F.col("owned") + count), "ranks"), 1, count)
     candidates = taken.select("household_key", "shelf", "owned", F.explode(first_free).alias("rank"))
 
-    taste = F.when(F.col("shelf") != _WHOLE_STORE, F.col("owned") / (_PRIOR_PRODUCTS * F.col("shelf_share"))).otherwise(0)
+    usually_owned = _PRIOR_PRODUCTS * F.col("shelf_share")
+    taste = F.when(F.col("shelf") != _WHOLE_STORE, F.col("owned") / usually_owned).otherwise(0)
     best_first = Window.partitionBy("household_key").orderBy(F.desc("score"), "product_id")
     return (
         join_lookup(candidates, shelves, ["shelf", "rank"])
@@ -45,13 +47,13 @@ def recommend_products(history: DataFrame, product: DataFrame, count: int = 10)
     )
 
 
-def _shelves(owned: DataFrame, product: DataFrame) -> DataFrame:
+def _shelves(owned: DataFrame, purchases: int, product: DataFrame) -> DataFrame:
     """Each product's `rank` by buyers in its department and in the store, with its and the shelf's share."""
     buyers = with_category(owned.groupBy("product_id").agg(F.count("*").alias("buyers")), product, "department")
     shelf = F.explode(F.array(F.lit(_WHOLE_STORE), F.concat(F.lit("department "), "department")))
-    ranked = with_rank(buyers.select("product_id", "buyers", shelf.alias("shelf")), [F.desc("buyers"), "product_id"], ["shelf"])
-    purchases = owned.agg(F.count("*")).scalar()
+    shelved = buyers.select("product_id", "buyers", shelf.alias("shelf"))
+    ranked = with_rank(shelved, [F.desc("buyers"), "product_id"], ["shelf"])
     shares = ranked.groupBy("shelf").agg((F.sum("buyers") / purchases).alias("shelf_share"))
-    return ranked.join(F.broadcast(shares), "shelf").select(
+    return ranked.join(shares, "shelf").select(
         "shelf", "rank", "product_id", (F.col("buyers") / purchases).alias("share"), "shelf_share"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import ATTRIBUTION_DAYS
 from tillwise.frames.scratch import materialize
-from tillwise.frames.small import latest, stack
+from tillwise.frames.small import materialize_with_span, stack
 from tillwise.functions.amounts import or_zero, total_money
 from tillwise.functions.labels import UNKNOWN
 from tillwise.models.history import LOOKBACKS, daily_spend, history_until, log_amount, missed_visits
@@ -34,7 +34,7 @@ def redemption_propensity(
     fact: DataFrame, redemptions: DataFrame, cohorts: DataFrame, campaigns: DataFrame, training_end: date = TRAINING_END
 ) -> DataFrame:
     """For each enrolment in a later campaign, the chance of a redemption as seen before its start, and the outcome."""
-    enrolments = _with_campaign(cohorts.filter("enrolled"), campaigns)
+    enrolments = materialize(_with_campaign(cohorts.filter("enrolled"), campaigns))
     is_past, is_future = F.col("end_date") <= training_end, F.col("start_date") > training_end
     histories = _histories(enrolments.filter(is_past | is_future), daily_household_sales(fact), redemptions, enrolments)
     length = log_amount(F.datediff("end_date", "start_date"))
@@ -59,10 +59,10 @@ def campaign_uplift(
     with too few redeemers or controls to compare. The baseline is then fitted on spend less that effect.
     As with any estimate from observed behaviour, it is causal only as far as the history explains who redeems.
     """
-    daily = materialize(daily_household_sales(fact))
-    members = _with_campaign(cohorts, campaigns)
-    finished = members.filter(F.date_add("end_date", ATTRIBUTION_DAYS) <= latest(daily))
-    prospects = daily.select("household_key").distinct().withColumn("start_date", F.date_add(latest(daily), 1))
+    daily, _, today = materialize_with_span(daily_household_sales(fact))
+    members = materialize(_with_campaign(cohorts, campaigns))
+    finished = members.filter(F.date_add("end_date", ATTRIBUTION_DAYS) <= today)
+    prospects = daily.select("household_key").distinct().withColumn("start_date", F.date_add(today, 1))
     cases = stack([finished, prospects]).join(households.select("household_key", "age_desc"), "household_key", "left")
     histories = _histories(cases, daily, redemptions, members.filter("enrolled")).dropna(subset="recency")
     past = histories.dropna(subset="campaign")
@@ -124,7 +124,9 @@ def _histories(cases: DataFrame, daily_sales: DataFrame, redemptions: DataFrame,
         ]
     )
     days_ago = F.datediff("start_date", "date") - 1
-    counts = [or_zero(F.sum(F.when(days_ago >= 0, F.col(name)))).alias(name) for name in ("coupons", "responses", "offers")]
+    counts = [
+        or_zero(F.sum(F.when(days_ago >= 0, F.col(name)))).alias(name) for name in ("coupons", "responses", "offers")
+    ]
     return materialize(
         cases.join(events, "household_key", "left")
         .groupBy(*cases.columns)

@@ -2,7 +2,7 @@
 
 Counting is exact, yet no basket is joined to itself:
 
-* A product in too few baskets cannot be part of a frequent pair, and is removed first.
+* A product on too few lines cannot be part of a frequent pair, and is removed first.
 * A frequent pair shares at least `support` baskets, so it is still found with the `support - 1` widest
   baskets set aside. Those are never expanded; a bit mask per product adds their part afterwards.
 * Any other wide basket is cut into strips that are spread over the cluster.
@@ -11,8 +11,8 @@ Counting is exact, yet no basket is joined to itself:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.frames.joins import join_lookup
-from tillwise.frames.scratch import materialize
+from tillwise.frames.joins import Lookup, join_lookup
+from tillwise.frames.scratch import materialize, materialize_with
 from tillwise.functions.amounts import or_zero
 
 # A basket with more frequent products than this is wide.
@@ -28,30 +28,22 @@ def product_affinity(
 
     Lift is how many times more often the two meet than they would by chance.
     """
-    items = materialize(fact.select("basket_id", "product_id").distinct())
-    all_baskets = items.select("basket_id").distinct().count()
+    all_baskets = fact.select("basket_id").distinct().count()
     support = max(min_baskets, -(-all_baskets // one_in))
-    frequent = materialize(
-        items.groupBy("product_id").agg(F.count("*").alias("baskets")).filter(F.col("baskets") >= support)
-    )
-    baskets = materialize(
-        join_lookup(items, frequent.select("product_id"), ["product_id"], "left_semi")
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .filter(F.size("products") > 1)
-    )
-    set_aside = materialize(_widest(baskets, min(support - 1, _MASK_BITS), strip_width))
-    masks = (
-        set_aside.select(F.explode("products").alias("product_id"), "bit")
+    baskets = materialize(_baskets(fact, support))
+    set_aside, aside_count = materialize_with(_widest(baskets, min(support - 1, _MASK_BITS), strip_width), F.count("*"))
+    baskets = baskets.join(F.broadcast(set_aside), "basket_id", "left")
+    products, size = Lookup.of(
+        baskets.select(F.explode("products").alias("product_id"), "bit")
         .groupBy("product_id")
-        .agg(F.bit_or("bit").alias("mask"))
+        .agg(F.count("*").alias("baskets"), or_zero(F.bit_or("bit")).alias("mask"))
     )
-    products = frequent.join(masks, "product_id", "left").select("product_id", "baskets", or_zero("mask"))
 
-    pairs = _shared_baskets(baskets.join(F.broadcast(set_aside.select("basket_id")), "basket_id", "left_anti"), strip_width)
-    pairs = materialize(pairs.filter(F.col("shared") >= support - set_aside.count()))
+    pairs = _shared_baskets(baskets.filter(F.col("bit").isNull()), strip_width)
+    pairs = materialize(pairs.filter(F.col("shared") >= support - aside_count))
     for side in "ab":
-        pairs = join_lookup(pairs, products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}"), [f"product_{side}"])
+        as_side = products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}")
+        pairs = join_lookup(pairs, Lookup(as_side, size), [f"product_{side}"])
     together = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     lift = together.cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.filter(together >= support).select(
@@ -59,11 +51,22 @@ def product_affinity(
     )
 
 
+def _baskets(fact: DataFrame, support: int) -> DataFrame:
+    """Each basket's sorted `products`, of those on at least `support` lines. That also bounds a basket's width."""
+    candidates = fact.groupBy("product_id").count().filter(F.col("count") >= support).select("product_id")
+    return (
+        join_lookup(fact.select("basket_id", "product_id"), candidates, ["product_id"], "left_semi")
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    )
+
+
 def _widest(baskets: DataFrame, count: int, strip_width: int) -> DataFrame:
     """Up to `count` of the widest baskets, each with a `bit` of its own."""
-    widest = baskets.filter(F.size("products") > strip_width).orderBy(F.size("products").desc(), "basket_id").limit(count)
+    wide = baskets.select("basket_id", F.size("products").alias("width")).filter(F.col("width") > strip_width)
+    widest = wide.orderBy(F.desc("width"), "basket_id").limit(count)
     numbered = widest.withColumn("number", F.row_number().over(Window.orderBy("basket_id")))
-    return numbered.withColumn("bit", F.expr("shiftleft(1L, number - 1)"))
+    return numbered.select("basket_id", F.expr("shiftleft(1L, number - 1)").alias("bit"))
 
 
 def _shared_baskets(baskets: DataFrame, strip_width: int) -> DataFrame:

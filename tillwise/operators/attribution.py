@@ -5,6 +5,8 @@ difference in differences takes the control group's change off. The windows leav
 days and are not rescaled where they reach beyond the data. A sale may count for several campaigns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from tillwise.frames.joins import join_lookup, spread
 from tillwise.frames.ordering import QUARTILES, describe, neighbours
 from tillwise.frames.scratch import materialize
 from tillwise.functions.amounts import MONEY, growth, money, or_zero, ratio, total_money
-from tillwise.operators.campaigns import is_treated
+from tillwise.operators.campaigns import is_treated, promoted_skus
 from tillwise.operators.dimensions import campaign_type
 from tillwise.operators.sales import daily_household_sales
 
 COHORT_SALES = ("treatment_pre", "treatment_post", "control_pre", "control_post")
 
+# Window lengths in days, from half the usual one to a quarter of a year.
+CANDIDATE_WINDOWS = (15, ATTRIBUTION_DAYS, 60, 90)
+
 
 def window_sales(households: DataFrame, daily_sales: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Add to distinct rows of `households` their `pre_sales` before `start_date` and `post_sales` after `end_date`."""
@@ -30,12 +35,12 @@ def window_sales(households: DataFrame, daily_sales: DataFrame, days: int = ATTR
     )
 
 
-def in_pre_window(days: int = ATTRIBUTION_DAYS, start: str = "start_date") -> Column:
+def in_pre_window(days: Column | int = ATTRIBUTION_DAYS, start: str = "start_date") -> Column:
     """Whether `date` is one of the `days` days before `start`."""
     return F.datediff(start, "date").between(1, days)
 
 
-def in_post_window(days: int = ATTRIBUTION_DAYS, end: str = "end_date") -> Column:
+def in_post_window(days: Column | int = ATTRIBUTION_DAYS, end: str = "end_date") -> Column:
     """Whether `date` is one of the `days` days after `end`."""
     return F.datediff("date", end).between(1, days)
 
@@ -91,6 +96,47 @@ def did_lift_by_type(pre_post: DataFrame) -> DataFrame:
     return with_relative_lifts(pooled_by_type(pre_post)).withColumn("cannibalized", F.col("net_lift") < 0)
 
 
+def campaign_efficiency(pre_post: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Each campaign's gain against the work it causes in stores, which is measured in coupon codes.
+
+    `incremental_sales` is the relative net lift applied to the redeemers' earlier sales.
+    """
+    incremental = F.col("net_lift") * F.col("treatment_pre")
+    return (
+        with_relative_lifts(pre_post)
+        .join(promoted_skus(redemptions), "campaign", "left")
+        .select(
+            "campaign",
+            "campaign_type",
+            or_zero("promoted_skus").alias("promoted_skus"),
+            "net_lift",
+            incremental.alias("incremental_sales"),
+            ratio(incremental, "promoted_skus").alias("sales_per_sku"),
+        )
+    )
+
+
+def attribution_window_sensitivity(
+    fact: DataFrame, cohorts: DataFrame, campaigns: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS
+) -> DataFrame:
+    """The relative lifts of each campaign type for several lengths of the windows, from one pass over the sales."""
+    longest = max(windows)
+    members = cohorts.select("campaign", "household_key", "cohort").join(_dated(campaigns), "campaign")
+    sales = _join_sales(members, daily_household_sales(fact), in_pre_window(longest) | in_post_window(longest), "inner")
+    by_day = sales.groupBy("campaign", "cohort", "date").agg(F.sum("sales_value").alias("sales_value"))
+    days, amount = F.col("window_days"), F.col("sales_value")
+    totals = (
+        _dated(campaigns)
+        .join(by_day, "campaign", "left")
+        .withColumn("window_days", F.explode(F.lit(sorted(set(windows)))))
+        .withColumn("pre_sales", F.when(in_pre_window(days), amount))
+        .withColumn("post_sales", F.when(in_post_window(days), amount))
+        .groupBy("campaign_type", "window_days")
+        .agg(*cohort_sales())
+    )
+    return with_relative_lifts(totals).drop(*COHORT_SALES)
+
+
 def redeemer_lift(
     fact: DataFrame, redemptions: DataFrame, campaigns: DataFrame, days: int = ATTRIBUTION_DAYS
 ) -> DataFrame:

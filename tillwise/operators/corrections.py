@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.changes import DELETE, UPDATE
-from tillwise.frames.joins import join_lookup
-from tillwise.frames.scratch import materialize
+from tillwise.frames.joins import Lookup, join_lookup
 from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.rfm import household_totals
 from tillwise.operators.snapshots import shopping_months, snapshots_from_activity
@@ -40,13 +39,13 @@ def fact_changes(updates: DataFrame, product: DataFrame, rules: Rules = DEFAULT_
 
 def touched_by(changes: DataFrame, fact: DataFrame) -> Touched:
     """What `changes` touch in the `fact` they have not yet been merged into. A line can change households."""
-    keys = changes.select(*LINE_KEY)
+    keys = Lookup.of(changes.select(*LINE_KEY))
     losers = join_lookup(fact.select(*LINE_KEY, "household_key"), keys, LINE_KEY, "left_semi")
-    households = materialize(losers.select("household_key").union(changes.select("household_key")).distinct())
+    households = Lookup.of(losers.select("household_key").union(changes.select("household_key")).distinct())
     needed = [*LINE_KEY, "household_key", "date", "sales_value"]
     their_lines = join_lookup(fact.select(*needed), households, ["household_key"], "left_semi")
     added = changes.filter(F.col("change") != DELETE).select(*needed)
-    return Touched(households, join_lookup(their_lines, keys, LINE_KEY, "left_anti").unionByName(added))
+    return Touched(households.rows, join_lookup(their_lines, keys, LINE_KEY, "left_anti").unionByName(added))
 
 
 def corrected_totals(rfm: DataFrame, current: DataFrame, touched: Touched) -> DataFrame:

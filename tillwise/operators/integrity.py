@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.frames.joins import join_lookup
-from tillwise.frames.scratch import materialize
-from tillwise.frames.small import constant_rows, stack
+from tillwise.frames.scratch import materialize, materialize_with
+from tillwise.frames.small import stack
 from tillwise.functions.amounts import or_zero
 from tillwise.sources.tables import Table
 
@@ -24,11 +24,11 @@ class ForeignKeys(NamedTuple):
 
 
 class Conformed(NamedTuple):
-    """The rows to load, the rows to quarantine with their `broken_rule`, and one row counting the dropped copies."""
+    """The rows to load, the rows to quarantine with their `broken_rule`, and the number of dropped copies."""
 
     loaded: DataFrame
     quarantined: DataFrame
-    dropped_copies: DataFrame
+    dropped_copies: int
 
 
 def conform_schema(rows: DataFrame, table: Table) -> DataFrame:
@@ -52,12 +52,14 @@ def enforce_constraints(rows: DataFrame, table: Table) -> Conformed:
     suspects = materialize(marked.filter(is_suspect).select(*table.columns))
     conflicts = _repeated_keys(suspects.filter(missing.isNull()).distinct(), table)
     broken_rule = F.coalesce(F.concat(F.lit("null_"), missing), F.when(F.col("_repeated"), CONFLICTING_KEY))
-    judged = join_lookup(suspects, conflicts, table.key, "left").select(*table.columns, broken_rule.alias("broken_rule"))
-    copies = judged.filter(F.col("broken_rule").isNull()).groupBy(*table.columns).count()
+    judged = join_lookup(suspects, conflicts, table.key, "left").withColumn("broken_rule", broken_rule)
+    originals, dropped_copies = materialize_with(
+        judged.filter(F.col("broken_rule").isNull()).groupBy(*table.columns).count(), or_zero(F.sum(F.col("count") - 1))
+    )
     return Conformed(
-        loaded=marked.filter(~is_suspect).select(*table.columns).union(copies.drop("count")),
-        quarantined=judged.dropna(subset="broken_rule"),
-        dropped_copies=copies.agg(or_zero(F.sum(F.col("count") - 1)).alias("dropped_copies")),
+        loaded=marked.filter(~is_suspect).select(*table.columns).union(originals.drop("count")),
+        quarantined=judged.dropna(subset="broken_rule").select(*table.columns, "broken_rule"),
+        dropped_copies=dropped_copies,
     )
 
 
@@ -80,28 +82,20 @@ def orphan_check(facts: Sequence[ForeignKeys], dimensions: Mapping[str, DataFram
 
     `dimensions` maps each key column to the table that lists its values, each once.
     """
-    check = ["fact_table", "key_column"]
-    pointers = stack(
-        [
-            rows.unpivot([], list(columns), "key_column", "key").withColumn("fact_table", F.lit(name))
-            for name, rows, columns in facts
-        ]
-    )
-    known = stack([rows.unpivot([], column, "key_column", "key") for column, rows in dimensions.items()])
     is_orphan = F.col("_known").isNull()
-    found = (
-        pointers.groupBy(*check, "key")
-        .count()
-        .join(known.withColumn("_known", F.lit(True)), ["key_column", "key"], "left")
-        .groupBy(*check)
-        .agg(
-            F.sum("count").alias("checked_rows"),
-            F.sum(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+
+    def check(fact: ForeignKeys, column: str) -> DataFrame:
+        known = dimensions[column].select(column, F.lit(True).alias("_known"))
+        keys = fact.rows.groupBy(column).count().join(known, column, "left")
+        return keys.agg(
+            F.lit(fact.fact_table).alias("fact_table"),
+            F.lit(column).alias("key_column"),
+            or_zero(F.sum("count")).alias("checked_rows"),
+            or_zero(F.sum(F.when(is_orphan, F.col("count")))).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_keys"),
         )
-    )
-    wanted = [(fact.fact_table, column) for fact in facts for column in fact.columns]
-    return constant_rows(found.sparkSession, check, wanted).join(found, check, "left").fillna(0)
+
+    return stack([check(fact, column) for fact in facts for column in fact.columns])
 
 
 def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS
 from tillwise.frames.ordering import QUARTILES
-from tillwise.frames.scratch import materialize
-from tillwise.frames.small import latest
+from tillwise.frames.small import materialize_with_span
 from tillwise.functions.amounts import or_zero
 
 GAP_PERCENTILES = {**QUARTILES, "p90": 0.9, "p95": 0.95, "p99": 0.99}
@@ -27,13 +26,8 @@ FENCE_FACTOR = 1.5
 
 def visits(fact: DataFrame) -> DataFrame:
     """Each household's shopping dates, with the `next_date` on which it came back, if it did."""
-    return link_visits(fact.select("household_key", "date").distinct())
-
-
-def link_visits(shopping_dates: DataFrame) -> DataFrame:
-    """Add `next_date` to distinct pairs of household and date."""
     in_time = Window.partitionBy("household_key").orderBy("date")
-    return shopping_dates.withColumn("next_date", F.lead("date").over(in_time))
+    return fact.select("household_key", "date").distinct().withColumn("next_date", F.lead("date").over(in_time))
 
 
 def purchase_intervals(fact: DataFrame) -> DataFrame:
@@ -59,7 +53,8 @@ def interval_stats(frequencies: DataFrame) -> DataFrame:
     """One row: number, mean, sample deviation, extremes and exact percentiles of the gaps."""
     days, weight = F.col("days_between"), F.col("intervals")
     # Wide decimals keep the sums exact, so the one-pass variance loses nothing to cancellation.
-    count, total, squares = (F.sum(weight.cast("decimal(19,0)") * power) for power in (1, days, days.cast("long") * days))
+    powers = (1, days, days.cast("long") * days)
+    count, total, squares = (F.sum(weight.cast("decimal(19,0)") * power) for power in powers)
     variance = F.try_divide((count * squares - total * total).cast("double"), (count * (count - 1)).cast("double"))
     return frequencies.agg(
         or_zero(F.sum(weight)).alias("intervals"),
@@ -91,11 +86,8 @@ def interval_histogram(frequencies: DataFrame, bins: int = 60, bin_days: int = 2
     )
     empty = frequencies.sparkSession.range(1, bins + 1, numPartitions=1).select("id", F.lit(0))
     number = F.col("bin").cast("int")
-    return (
-        binned.union(empty)
-        .groupBy(number.alias("bin"), ((number - 1) * bin_days).alias("from_days"), (number * bin_days).alias("to_days"))
-        .agg(F.sum("intervals").alias("intervals"))
-    )
+    edges = ((number - 1) * bin_days).alias("from_days"), (number * bin_days).alias("to_days")
+    return binned.union(empty).groupBy(number.alias("bin"), *edges).agg(F.sum("intervals").alias("intervals"))
 
 
 def threshold_sensitivity(
@@ -116,14 +108,14 @@ def threshold_sensitivity(
 
 def household_cadence(fact: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     """Each returning household's own gap quartiles and fence, and whether its silence is past that fence."""
-    rhythms = materialize(
+    rhythms, _, today = materialize_with_span(
         visits(fact)
         .groupBy("household_key")
         .agg(F.count("next_date").alias("intervals"), *_percentiles(_gap(), QUARTILES), F.max("date").alias("date"))
     )
     return (
         rhythms.filter(F.col("intervals") > 0)
-        .withColumns({"upper_fence": _upper_fence(factor), "lapsed_days": F.datediff(latest(rhythms), "date")})
+        .withColumns({"upper_fence": _upper_fence(factor), "lapsed_days": F.datediff(today, "date")})
         .withColumn("overdue", F.col("lapsed_days") > F.col("upper_fence"))
         .drop("date")
     )
@@ -136,8 +128,9 @@ def return_curve(fact: DataFrame) -> DataFrame:
     censored at the latest date, so those who never came back are not ignored as they are in the gaps.
     """
     open_since = F.when(F.col("next_date").isNull(), F.col("date"))
-    spells = materialize(visits(fact).groupBy(_gap().alias("gap"), open_since.alias("open_since")).count())
-    length = F.coalesce("gap", F.datediff(latest(spells, "open_since"), "open_since"))
+    spells = visits(fact).groupBy(_gap().alias("gap"), open_since.alias("open_since")).count()
+    spells, _, today = materialize_with_span(spells, "open_since")
+    length = F.coalesce("gap", F.datediff(today, "open_since"))
     days = (
         spells.withColumn("length", length)
         .filter(F.col("length") > 0)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import ACTIVE_DAYS, CHURN_DAYS, TRAILING_DAYS
 from tillwise.frames.joins import join_lookup
-from tillwise.frames.scratch import materialize
-from tillwise.frames.small import latest
+from tillwise.frames.small import date_span, latest, materialize_with_span
 from tillwise.functions.amounts import ratio, total_money
 from tillwise.functions.dates import in_trailing_days
 from tillwise.functions.labels import ACTIVE, AT_RISK, CHURNED, UNKNOWN, lifecycle_status
@@ -32,8 +31,9 @@ def customer_current(fact: DataFrame, as_of: date | None = None) -> DataFrame:
 def with_current_status(households: DataFrame, as_of: date | None = None) -> DataFrame:
     """Add `current_lapsed_days` and `current_status` to households with a `last_purchase_date`."""
     if as_of is None:
-        households = materialize(households)
-    today = F.lit(as_of) if as_of else latest(households, "last_purchase_date")
+        households, _, today = materialize_with_span(households, "last_purchase_date")
+    else:
+        today = F.lit(as_of)
     lapsed = households.withColumn("current_lapsed_days", F.datediff(today, "last_purchase_date"))
     return lapsed.withColumn("current_status", lifecycle_status(F.col("current_lapsed_days"), UNKNOWN))
 
@@ -41,8 +41,8 @@ def with_current_status(households: DataFrame, as_of: date | None = None) -> Dat
 def churn_flag(current: DataFrame, threshold: int = CHURN_DAYS) -> DataFrame:
     """The two-state view: churned after more than `threshold` days of silence, else active."""
     lapsed = F.col("current_lapsed_days")
-    status = F.when(lapsed > threshold, CHURNED).otherwise(ACTIVE)
-    return current.select("household_key", "last_purchase_date", lapsed.alias("days_since_prior"), status.alias("status"))
+    status = F.when(lapsed > threshold, CHURNED).otherwise(ACTIVE).alias("status")
+    return current.select("household_key", "last_purchase_date", lapsed.alias("days_since_prior"), status)
 
 
 def status_counts() -> list[Column]:
@@ -64,12 +64,13 @@ def lifecycle_kpis(current: DataFrame, households: DataFrame) -> DataFrame:
 
 def at_risk_gross_sales(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row: the households at risk today, and their sales in the year up to the calendar's last date."""
-    in_last_year = in_trailing_days(F.col("date"), latest(calendar), TRAILING_DAYS)
+    _, as_of = date_span(calendar)
+    in_last_year = in_trailing_days(F.col("date"), as_of, TRAILING_DAYS)
     households = fact.groupBy("household_key").agg(
         F.max("date").alias("last_purchase_date"), total_money(where=in_last_year).alias("last_year_sales")
     )
     return _at_risk(with_current_status(households)).agg(
-        latest(calendar).alias("as_of_date"),
+        as_of.alias("as_of_date"),
         F.count("*").alias("at_risk_households"),
         total_money("last_year_sales").alias("at_risk_sales"),
     )
@@ -126,18 +127,15 @@ def status_history(fact: DataFrame) -> DataFrame:
         _event(_lapse_date(CHURN_DAYS), CHURNED),
         _event(F.when(_lapse_date(ACTIVE_DAYS).isNotNull(), F.col("next_date")), ACTIVE),
     )
-    periods = materialize(changes.withColumn("until", F.lead("event_date").over(household.orderBy("event_date")) - 1))
-    valid_to = F.least("until", "today")
-    return (
-        periods.withColumn("today", latest(periods))
-        .filter(F.col("event_date") <= F.col("today"))
-        .select(
-            "household_key",
-            F.col("event_date").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            F.col("event").alias("status"),
-            (valid_to == F.col("today")).alias("is_current"),
-        )
+    until = F.lead("event_date").over(household.orderBy("event_date")) - 1
+    periods, _, today = materialize_with_span(changes.withColumn("until", until))
+    valid_to = F.least("until", today)
+    return periods.filter(F.col("event_date") <= today).select(
+        "household_key",
+        F.col("event_date").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        F.col("event").alias("status"),
+        (valid_to == today).alias("is_current"),
     )
 
 

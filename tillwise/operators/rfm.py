@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.ordering import QUARTILES, describe, with_rank
 from tillwise.frames.scratch import materialize
-from tillwise.frames.small import latest
+from tillwise.frames.small import date_span, materialize_with_span
 from tillwise.functions.amounts import ratio, total_money
 from tillwise.functions.labels import ACTIVE, AT_RISK, CHURNED
 
@@ -44,9 +44,8 @@ def household_totals(fact: DataFrame) -> DataFrame:
 
 def rfm_metrics(totals: DataFrame, as_of: date | None = None) -> DataFrame:
     """The three measures from `household_totals`. Recency counts to `as_of`, by default the latest purchase."""
-    totals = materialize(totals)
-    today = F.lit(as_of) if as_of else latest(totals, "last_purchase_date")
-    recency = F.datediff(today, "last_purchase_date").alias("recency_days")
+    totals, _, today = materialize_with_span(totals, "last_purchase_date")
+    recency = F.datediff(F.lit(as_of) if as_of else today, "last_purchase_date").alias("recency_days")
     return totals.select("household_key", recency, "frequency", "monetary")
 
 
@@ -169,8 +168,8 @@ def segment_scorecard(rfm: DataFrame) -> DataFrame:
 
 def segment_migration(fact: DataFrame, days: int = 90) -> DataFrame:
     """Households and their lifetime spend by the segment they had `days` ago and the one they have now."""
-    last_date = fact.agg(F.max("date")).first()[0]
-    is_early = F.col("date") <= F.date_sub(F.lit(last_date).cast("date"), days)
+    _, today = date_span(fact)
+    is_early = F.col("date") <= F.date_sub(today, days)
     baskets = fact.groupBy("household_key", "basket_id").agg(
         F.max("date").alias("now_date"),
         F.sum("sales_value").alias("now_sales"),

@@ -1,13 +1,12 @@
 """Sales reports by basket, store, department and period."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS, TRAILING_DAYS
 from tillwise.frames.ordering import QUARTILES
-from tillwise.frames.scratch import materialize
 from tillwise.frames.series import fill_days, fill_months
-from tillwise.frames.small import earliest, latest
+from tillwise.frames.small import date_span, earliest, latest, materialize_with_span
 from tillwise.functions.amounts import growth, money, or_zero, ratio, total_money
 from tillwise.functions.dates import date_range_label, month_start, valid_till_time
 from tillwise.functions.labels import PRIVATE_BRAND, UNKNOWN_CATEGORY, no_data_message, or_label
@@ -36,7 +35,8 @@ def daily_household_sales(fact: DataFrame) -> DataFrame:
 def sales_kpi_cube(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Sales, lines, exact baskets and order value for every combination of month, store and department.
 
-    A column is null in the totals over it. Baskets do not add up, since one spans several departments.
+    A column is null in the totals over it. A distinct count in a cube would shuffle every basket eight times.
+    But a basket that stays in one month and store adds up over those, so only the others keep their identity.
     """
     axes = ["month_start", "store_id", "department"]
     basket_parts = (
@@ -44,20 +44,45 @@ def sales_kpi_cube(fact: DataFrame, product: DataFrame) -> DataFrame:
         .groupBy("basket_id", month_start(), "store_id", "department")
         .agg(F.sum("sales_value").alias("sales_value"), F.count("*").alias("lines"))
     )
-    cube = basket_parts.cube(*axes).agg(
+    # A basket has at most one part per cell of the result.
+    in_order = Window.partitionBy("basket_id").orderBy("month_start", "store_id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    other_month, other_store = (F.min(axis).over(whole) < F.max(axis).over(whole) for axis in axes[:2])
+    cells = (
+        basket_parts.withColumns(
+            {
+                "is_first_part": F.row_number().over(in_order) == 1,
+                "split_basket": F.when(other_month | other_store, F.col("basket_id")),
+            }
+        )
+        .groupBy(*axes, "split_basket")
+        .agg(
+            F.sum("sales_value").alias("sales_value"),
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("parts"),
+            F.count_if("is_first_part").alias("first_parts"),
+        )
+    )
+
+    def unsplit(parts: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("split_basket").isNull(), F.col(parts))))
+
+    unsplit_baskets = F.when(F.grouping("department") == 1, unsplit("first_parts")).otherwise(unsplit("parts"))
+    cube = cells.cube(*axes).agg(
         total_money().alias("gross_sales"),
         F.sum("lines").alias("transactions"),
-        F.countDistinct("basket_id").alias("baskets"),
+        (unsplit_baskets + F.countDistinct("split_basket")).alias("baskets"),
     )
     return cube.withColumn("average_order_value", ratio("gross_sales", "baskets"))
 
 
 def department_sales_share(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per month and department: sales, share of the month's sales, and the part that is private label."""
+    is_private = F.col("brand") == PRIVATE_BRAND
     departments = (
         fact.join(product, "product_id", "left")
         .groupBy(month_start(), or_label("department", UNKNOWN_CATEGORY))
-        .agg(total_money().alias("gross_sales"), total_money(where=F.col("brand") == PRIVATE_BRAND).alias("private_sales"))
+        .agg(total_money().alias("gross_sales"), total_money(where=is_private).alias("private_sales"))
     )
     return departments.select(
         "month_start",
@@ -75,7 +100,7 @@ def gross_sales_yoy(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     A whole month is compared with the whole earlier month, leap day included, and the unfinished
     last month day for day.
     """
-    first, last = (F.lit(day).cast("date") for day in calendar.agg(F.min("date"), F.max("date")).first())
+    first, last = date_span(calendar)
     has_counterpart = F.add_months("date", 12) <= last
     months = fact.groupBy("store_id", month_start()).agg(
         total_money().alias("sales"), total_money(where=has_counterpart).alias("comparable_sales")
@@ -123,12 +148,12 @@ def approx_active_households(fact: DataFrame, lookback_days: int = CHURN_DAYS, p
     Each store day becomes one HyperLogLog sketch of 2^`precision` registers (standard error 0.8% at 14),
     and the sliding window merges sketches, so no household is shuffled.
     """
-    daily = materialize(
+    daily, first, last = materialize_with_span(
         fact.groupBy("store_id", "date").agg(F.hll_sketch_agg("household_key", precision).alias("sketch"))
     )
     recent = Window.partitionBy("store_id").orderBy("date").rowsBetween(-lookback_days, Window.currentRow)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent))
-    every_day = fill_days(daily, ["store_id"], earliest(daily), latest(daily))
+    every_day = fill_days(daily, ["store_id"], first, last)
     return every_day.select("store_id", "date", estimate.alias("households"))
 
 

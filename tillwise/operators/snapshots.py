@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.config import NO_PURCHASE_DAYS
-from tillwise.frames.scratch import materialize
 from tillwise.frames.series import fill_months
-from tillwise.frames.small import earliest, latest
+from tillwise.frames.small import materialize_with_span
 from tillwise.functions.amounts import money, or_zero, ratio, total_money
 from tillwise.functions.dates import month_start, months_from
 from tillwise.functions.labels import ACTIVE, AT_RISK, NOT_YET_SHOPPING, lifecycle_status
@@ -47,8 +46,8 @@ def snapshots_from_activity(months: DataFrame) -> DataFrame:
 
 def customer_month_spine(months: DataFrame) -> DataFrame:
     """Extend rows per household and month to all months of the overall range, even before a first purchase."""
-    months = materialize(months)
-    return fill_months(months, ["household_key"], earliest(months, "month_start"), latest(months, "month_start"))
+    months, first, last = materialize_with_span(months, "month_start")
+    return fill_months(months, ["household_key"], first, last)
 
 
 def monthly_activity(months: DataFrame) -> DataFrame:
@@ -111,14 +110,15 @@ def spend_decline_alerts(snapshots: DataFrame) -> DataFrame:
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Households grouped by the month of their first purchase: how many shop in each later month, for how much."""
     months = fact.groupBy("household_key", month_start()).agg(F.sum("sales_value").alias("sales_value"))
-    cells = materialize(
+    cells = (
         months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("household_key")))
         .groupBy("cohort_month", "month_start")
         .agg(F.count("*").alias("shoppers"), total_money().alias("gross_sales"))
     )
+    cells, _, last_month = materialize_with_span(cells, "month_start")
     # Everyone shops in the cohort's first month, so its busiest month gives its size.
     size = F.max("shoppers").over(Window.partitionBy("cohort_month"))
-    return fill_months(cells, ["cohort_month"], F.col("cohort_month"), latest(cells, "month_start")).select(
+    return fill_months(cells, ["cohort_month"], F.col("cohort_month"), last_month).select(
         "cohort_month",
         months_from("cohort_month", "month_start").alias("months_since"),
         size.alias("cohort_households"),

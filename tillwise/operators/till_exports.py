@@ -77,12 +77,14 @@ def _place(column: str) -> Column:
 def _split_fields(line: Column) -> Column:
     """The fields of a line without their enclosing quotes; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    unquoted = F.transform(
-        fields, lambda field: F.when(field.startswith('"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
-    )
+    unquoted = F.transform(fields, _unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), unquoted)
 
 
+def _unquote(field: Column) -> Column:
+    return F.when(field.startswith('"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+
+
 def _typed(column: str) -> Column:
     sql_type = LINE_COLUMNS[column]
     text = F.col(column)

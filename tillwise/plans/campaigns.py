@@ -56,6 +56,17 @@ def did_lift_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.did_lift_by_type(campaign_pre_post(spark, folder))
 
 
+def campaign_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Set each campaign's extra sales against its number of coupon codes, to see whether complexity pays."""
+    return attribution.campaign_efficiency(campaign_pre_post(spark, folder), StarSchema(spark, folder).redemptions)
+
+
+def attribution_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each campaign type's lifts over 15, 30, 60 and 90 days, to see whether its verdict rests on the window."""
+    star = StarSchema(spark, folder)
+    return attribution.attribution_window_sensitivity(star.sales, star.cohorts, star.campaigns)
+
+
 def redeemer_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Compare redeemers' sales before and after each campaign and each type, without a control group."""
     star = StarSchema(spark, folder)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.frames.concurrency import together
 from tillwise.frames.scratch import materialize
-from tillwise.operators import intervals
-from tillwise.plans.segments import segment_validation
+from tillwise.operators import intervals, rfm
 from tillwise.plans.support import ensure_stored, open_job, publish_reports
 from tillwise.sources.tables import DIM_CUSTOMER_CURRENT
 from tillwise.star import StarSchema
@@ -20,13 +20,18 @@ def churn_threshold_study(
     """
     star = open_job(spark, folder, output, rules)
     ensure_stored(star)
-    frequencies = materialize(_gap_frequencies(star))
+    frequencies, metrics = together(
+        spark,
+        lambda: materialize(_gap_frequencies(star)),
+        lambda: rfm.rfm_metrics(rfm.household_totals(star.sales)),
+    )
+    lapses = metrics.select(metrics.recency_days.alias("current_lapsed_days"))
     publish_reports(
         star.warehouse,
         {
             "interval_histogram": lambda: intervals.interval_histogram(frequencies).orderBy("bin"),
-            "threshold_sensitivity": lambda: intervals.threshold_sensitivity(star.derive(DIM_CUSTOMER_CURRENT)),
-            "segment_validation": lambda: segment_validation(spark, star.warehouse.folder),
+            "threshold_sensitivity": lambda: intervals.threshold_sensitivity(lapses),
+            "segment_validation": lambda: rfm.segment_validation(rfm.rfm_active_scores(metrics)),
         },
     )
     return intervals.interval_fence(intervals.interval_stats(frequencies))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.changes import SAME, compare_versions
-from tillwise.frames.concurrency import for_each
+from tillwise.frames.concurrency import for_each, together
 from tillwise.frames.scratch import materialize
 from tillwise.operators.corrections import Touched, corrected_snapshots, corrected_totals, fact_changes, touched_by
 from tillwise.operators.lifecycle import with_current_status
@@ -35,9 +35,8 @@ def upsert_fact_transactions(
     shows which household a corrected line was taken from.
     """
     star, changes = _open(spark, folder, output, rules)
-    has = star.warehouse.has
-    dependents = {_merge_scores: has(DIM_RFM) or has(DIM_CUSTOMER_CURRENT), _merge_snapshots: has(FACT_MONTHLY_SNAPSHOTS)}
-    if merges := [merge for merge, is_stored in dependents.items() if is_stored]:
+    dependents = {_merge_scores: (DIM_RFM, DIM_CUSTOMER_CURRENT), _merge_snapshots: (FACT_MONTHLY_SNAPSHOTS,)}
+    if merges := [merge for merge, tables in dependents.items() if any(map(star.warehouse.has, tables))]:
         touched = touched_by(changes, star.sales)
         for_each(spark, lambda merge: merge(star, touched), merges)
     star.warehouse.merge(FACT_TRANSACTIONS, changes)
@@ -74,24 +73,21 @@ def _merge_scores(star: StarSchema, touched: Touched) -> DataFrame:
     ensure_stored(star, DIM_RFM, DIM_CUSTOMER_CURRENT)
     totals = materialize(corrected_totals(star.rfm, star.current, touched))
 
-    def compare(table: Table) -> DataFrame:
-        if table is DIM_RFM:
-            return compare_versions(star.rfm, score_households(totals), table.key, {"previous_segment": "rfm_segment"})
-        return compare_versions(star.current, with_current_status(totals).select(*table.columns), table.key)
+    def merge_rfm() -> DataFrame:
+        scores = score_households(totals)
+        changes = compare_versions(star.rfm, scores, DIM_RFM.key, {"previous_segment": "rfm_segment"})
+        return star.warehouse.merge(DIM_RFM, changes)
 
-    scores, _ = for_each(star.spark, lambda table: _merge(star, table, compare(table)), [DIM_RFM, DIM_CUSTOMER_CURRENT])
-    return scores
+    def merge_current() -> None:
+        current = with_current_status(totals).select(*DIM_CUSTOMER_CURRENT.columns)
+        star.warehouse.merge(DIM_CUSTOMER_CURRENT, compare_versions(star.current, current, DIM_CUSTOMER_CURRENT.key))
+
+    score_changes, _ = together(star.spark, merge_rfm, merge_current)
+    return score_changes
 
 
 def _merge_snapshots(star: StarSchema, touched: Touched) -> DataFrame:
     ensure_stored(star, FACT_MONTHLY_SNAPSHOTS)
     restated = corrected_snapshots(star.snapshots, touched)
     changes = compare_versions(star.snapshots, restated, FACT_MONTHLY_SNAPSHOTS.key, {"previous_status": "status"})
-    return _merge(star, FACT_MONTHLY_SNAPSHOTS, changes.filter(F.col("change") != SAME))
-
-
-def _merge(star: StarSchema, table: Table, changes: DataFrame) -> DataFrame:
-    # The changes are computed from files that the merge replaces.
-    changes = materialize(changes)
-    star.warehouse.merge(table, changes)
-    return changes
+    return star.warehouse.merge(FACT_MONTHLY_SNAPSHOTS, changes.filter(F.col("change") != SAME))

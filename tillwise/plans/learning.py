@@ -11,6 +11,16 @@ from tillwise.sources.tables import HH_DEMOGRAPHIC
 from tillwise.star import StarSchema
 
 
+def intervention_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank today's current shoppers by the sales that their churn would put at stake, so stores know whom to call."""
+    return forecasts.intervention_list(StarSchema(spark, folder).sales)
+
+
+def spend_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast what each household will spend in the coming 90 days."""
+    return forecasts.spend_outlook(StarSchema(spark, folder).sales)
+
+
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate which of last month's current shoppers would churn, beside whether they did."""
     return forecasts.churn_prediction(StarSchema(spark, folder).sales)

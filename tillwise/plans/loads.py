@@ -61,7 +61,9 @@ def build_dimensions(
     return stack([summary(table) for table in _DATE_COLUMNS])
 
 
-def build_dim_rfm(spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def build_dim_rfm(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write every household's recency, frequency and spend scores with its segment and lifecycle stage."""
     star = open_job(spark, folder, output, rules)
     ensure_stored(star)
@@ -93,7 +95,9 @@ def build_monthly_snapshots(
     return star.snapshots
 
 
-def status_history(spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def status_history(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write each household's status as dated periods, in which any past day can be looked up."""
     star = open_job(spark, folder, output, rules)
     store(star, tables.DIM_STATUS_HISTORY)
@@ -113,7 +117,7 @@ def build_dim_promotion(spark: SparkSession, folder: str, output: str | None = N
     star = open_job(spark, folder, output, DEFAULT_RULES)
     star.raw.require(tables.CAUSAL_DATA)
     store(star, tables.DIM_PROMOTION)
-    return star.promotions
+    return star.promotions.drop("key_hash")
 
 
 def conform_fact_transactions(
@@ -129,5 +133,5 @@ def conform_fact_transactions(
         return star.table(table).count()
 
     counts = for_each(spark, write_and_count, outputs)
-    log.info("Loaded %d lines, quarantined %d and dropped %d copies", *counts, *conformed.dropped_copies.first())
+    log.info("Loaded %d lines, quarantined %d and dropped %d copies", *counts, conformed.dropped_copies)
     return star.table(tables.FACT_TRANSACTIONS_CONFORMED)

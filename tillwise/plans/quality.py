@@ -4,9 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.frames.concurrency import for_each
 from tillwise.frames.small import stack
 from tillwise.operators import cleaning, integrity, profiling
 from tillwise.operators.integrity import ForeignKeys
+from tillwise.operators.reconciliation import reconcile
 from tillwise.plans.support import publish_reports
 from tillwise.sources import tables
 from tillwise.sources.raw import RawFolder
@@ -116,3 +119,10 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count what would violate the declared primary keys and required columns of the six base tables."""
     star = StarSchema(spark, folder)
     return stack([integrity.constraint_audit(star.table(table), table) for table in tables.BASE_TABLES])
+
+
+def reconcile_star_schema(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Check household by household that the sales fact is clean and that scores, state and snapshots agree with it."""
+    star = StarSchema(spark, folder, rules)
+    derived = for_each(spark, star.table, [tables.DIM_HOUSEHOLD, *tables.CUSTOMER_TABLES])
+    return reconcile(cleaning.label_rejects(star.sales, star.products, rules), *derived)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import total_money
 from tillwise.functions.labels import ACTIVE, AT_RISK, PRIVATE_BRAND
-from tillwise.measures import selection
 from tillwise.measures.catalog import MEASURES, evaluate
-from tillwise.measures.selection import Filters, Selection
+from tillwise.measures.selection import Dimensions, Filters, Selection
 from tillwise.star import StarSchema
 
 WEEKEND_PRIVATE_LABEL = {"year": 2025, "is_weekend": True, "brand": PRIVATE_BRAND, "lifecycle_stage": (ACTIVE, AT_RISK)}
@@ -34,7 +33,8 @@ def star_slice(
 ) -> DataFrame:
     """Total a slice of the sales; by default what current shoppers bought of the own brand on weekends of 2025."""
     star, chosen = StarSchema(spark, folder), Selection.of(by, where)
-    return selection.star_slice(star, star.sales, chosen).groupBy(*chosen.by).agg(
+    lines = Dimensions(star).slice(star.sales, chosen)
+    return lines.groupBy(*chosen.by).agg(
         F.count("*").alias("transactions"),
         total_money().alias("gross_sales"),
         F.countDistinct("basket_id").alias("baskets"),

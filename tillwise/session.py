@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full load compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds JARs to its session, and with a class loader per session every stream compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan again after each adaptive step; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -166,7 +166,11 @@ DIM_CALENDAR = Table(
     },
     key=("date",),
 )
-DIM_PROMOTION = Table("dim_promotion", CAUSAL_DATA.columns, key=("product_id", "store_id", "week_no"))
+DIM_PROMOTION = Table(
+    "dim_promotion",
+    {**CAUSAL_DATA.columns, "key_hash": "bigint"},
+    key=("key_hash", "product_id", "store_id", "week_no"),
+)
 DIM_RFM = Table(
     "dim_rfm",
     {

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.frames.changes import DELETE, SAME
-from tillwise.frames.joins import join_lookup
-from tillwise.frames.scratch import materialize, new_folder
+from tillwise.frames.joins import Lookup, join_lookup, total_bytes
+from tillwise.frames.scratch import materialize_with, new_folder
 from tillwise.sources import files
 from tillwise.sources.tables import Table
 
@@ -80,31 +80,29 @@ class Warehouse:
         if self._pending_merge(table):
             files.write_note(self.spark, self._journal(table), "")
 
-    def merge(self, table: Table, changes: DataFrame) -> None:
+    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
         """Apply rows marked with a `change`: each replaces or deletes all stored rows of its key.
 
         Only the months that hold a changed key are read and rewritten. Their new content is staged
         in full and noted in a journal before the table is touched, so a merge that stops at any
         point loses nothing and is completed by the next one. Merging twice equals merging once.
+        Returns the changes in a form that stays readable even if they were computed from `table`.
         """
         if self._has_marker(table, _STREAM_LOG):
             raise ValueError(f"{table.name} belongs to an appending stream and cannot be merged into")
         self.recover(table)
-        changes = materialize(with_month(table, changes.filter(F.col("change") != SAME), "change"))
-        stored = self._scan(table)
-        months = []
-        if table.month_of:
-            months = _months(changes)
-            stored = stored.filter(F.col(MONTH).isin(months))
-        if not months and changes.isEmpty():
-            return
-        kept = join_lookup(stored, changes.select(*table.key), table.key, "left_anti")
-        staging = f"_merges/{table.name}-{uuid.uuid4().hex}"
-        merged = kept.unionByName(changes.filter(F.col("change") != DELETE).drop("change"))
-        merged.write.parquet(f"{self.folder}/{staging}")
-        files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "months": months}))
-        self._publish(table, staging, months)
-        files.remove_own_folder(self.spark, f"{self.folder}/{staging}")
+        is_change = F.col("change") != SAME
+        month = _month(table) if table.month_of else F.lit(None)
+        changes, changed, key_bytes, months = materialize_with(
+            changes,
+            F.count_if(is_change),
+            total_bytes(changes.select(*table.key)),
+            F.concat_ws(" ", F.collect_set(F.when(is_change, month.cast("string")))),
+        )
+        if changed:
+            keys = Lookup(changes.filter(is_change).select(*table.key), key_bytes)
+            self._replace(table, months.split(), keys, changes.filter(is_change & (F.col("change") != DELETE)))
+        return changes
 
     def recover(self, table: Table) -> None:
         """Complete a merge into `table` that stopped after its rows were staged."""
@@ -112,6 +110,15 @@ class Warehouse:
             log.warning("Completing an interrupted merge into %s from %s", table.name, pending["staging"])
             self._publish(table, **pending)
 
+    def _replace(self, table: Table, months: list[str], keys: Lookup, new_rows: DataFrame) -> None:
+        stored = self._scan(table).filter(F.col(MONTH).isin(months)) if table.month_of else self._scan(table)
+        merged = join_lookup(stored, keys, table.key, "left_anti").unionByName(with_month(table, new_rows))
+        staging = f"_merges/{table.name}-{uuid.uuid4().hex}"
+        merged.write.parquet(f"{self.folder}/{staging}")
+        files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "months": months}))
+        self._publish(table, staging, months)
+        files.remove_own_folder(self.spark, f"{self.folder}/{staging}")
+
     def _publish(self, table: Table, staging: str, months: list[str]) -> None:
         staged = self.spark.read.schema(_stored_schema(table)).parquet(f"{self.folder}/{staging}")
         _overwriter(table, staged).option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
@@ -139,9 +146,9 @@ class Warehouse:
             return None
 
 
-def with_month(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
-    """The declared columns of `rows`, any `extra` ones, and the folder column if `table` has one."""
-    return rows.select(*table.columns, *extra, *([_month(table)] if table.month_of else []))
+def with_month(table: Table, rows: DataFrame) -> DataFrame:
+    """The declared columns of `rows`, and the folder column if `table` has one."""
+    return rows.select(*table.columns, *([_month(table)] if table.month_of else []))
 
 
 def _month(table: Table) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.changes import compare_versions
+from tillwise.frames.copies import thin_copies
 from tillwise.frames.small import latest, stack
 from tillwise.functions.amounts import ratio, total_money
 from tillwise.operators.cleaning import label_rejects
@@ -44,7 +45,8 @@ def stream_clean_transactions(
     """Append arriving lines to the sales fact or, with the rule they fail, to a quarantine; return both."""
     runner = StreamRunner(spark, folder, output, pace)
     labelled = label_rejects(runner.source(TRANSACTION_DATA), runner.raw.read(PRODUCT), rules)
-    outputs = {FACT_TRANSACTIONS: runner.clean_lines(rules), CLEANING_QUARANTINE: labelled.dropna(subset="reject_reason")}
+    is_clean = F.col("reject_reason").isNull()
+    outputs = {FACT_TRANSACTIONS: labelled.filter(is_clean), CLEANING_QUARANTINE: labelled.filter(~is_clean)}
     runner.append(outputs)
     return stack([runner.result(table) for table in outputs])
 
@@ -118,11 +120,13 @@ def stream_redemption_sales(
     return runner.result(REDEMPTION_SALES)
 
 
-def stream_latest_updates(spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_latest_updates(
+    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the current version of each corrected line, however often and in whatever order its updates come."""
     runner = StreamRunner(spark, folder, output, pace)
     current = (
-        runner.source(TRANSACTION_UPDATES)
+        thin_copies(runner.source(TRANSACTION_UPDATES))
         .dropDuplicates(["update_id"])
         .groupBy(*LINE_KEY)
         .agg(winning_update().alias("winner"), F.count("*").alias("versions"))
@@ -138,7 +142,7 @@ def _with_new_baskets(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     A stream cannot count distinct values. Markers give the exact count from one small state entry per
     basket, spread over the cluster, where a set of baskets per key would pile up under a busy one.
     """
-    first_sightings = lines.select(*key, "basket_id").distinct().withColumn("is_new_basket", F.lit(True))
+    first_sightings = thin_copies(lines.select(*key, "basket_id")).distinct().withColumn("is_new_basket", F.lit(True))
     return stack([lines.withColumn("is_line", F.lit(True)), first_sightings])
 
 

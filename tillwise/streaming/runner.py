@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.config import Rules
 from tillwise.frames.changes import DELETE, UPDATE
-from tillwise.frames.scratch import materialize
+from tillwise.frames.scratch import materialize, on_one_machine
 from tillwise.frames.small import stack
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.sources import files
@@ -29,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A cluster that is still growing when a stream first starts gets at least this many state partitions.
+_FEWEST_CLUSTER_PARTITIONS = 200
+
 # A backlog is worked off in batches of this much input per core.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -62,7 +65,9 @@ class Batch:
         """What earlier batches left in `table`, if asked only in the months that some rows fall in."""
         if self.is_first:
             return _no_rows(self.warehouse.spark, table)
-        return self.warehouse.read(table) if in_months_of is None else self.warehouse.read_months_of(table, in_months_of)
+        if in_months_of is None:
+            return self.warehouse.read(table)
+        return self.warehouse.read_months_of(table, in_months_of)
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply rows marked with a `change`. A stream's first batch replaces whatever the table held."""
@@ -98,13 +103,14 @@ class StreamRunner:
 
     def append(self, streams: Mapping[Table, DataFrame]) -> None:
         """Append each stream to its table through Spark's file sink, which commits every batch once."""
-        queries = []
+        writers = []
         for table, rows in streams.items():
+            path = self.warehouse.path(table)
             if self.warehouse.has(table) and not files.exists(self.spark, self._checkpoint(table)):
-                raise ValueError(f"{self.warehouse.path(table)} was not written by this stream; use another folder")
-            writer = self._paced(with_month(table, rows), table).format("parquet")
-            queries.append((writer.partitionBy(MONTH) if table.month_of else writer).option("path", self.warehouse.path(table)))
-        self._run(queries)
+                raise ValueError(f"{path} was not written by this stream; use another folder")
+            writer = self._paced(with_month(table, rows), table).format("parquet").option("path", path)
+            writers.append(writer.partitionBy(MONTH) if table.month_of else writer)
+        self._run(writers)
 
     def maintain(self, tables: Sequence[Table], aggregates: DataFrame, apply: Callable[[Batch], None]) -> None:
         """Hand each batch's changed `aggregates` to `apply`, which keeps `tables` in step with them."""
@@ -127,13 +133,21 @@ class StreamRunner:
 
     def _paced(self, rows: DataFrame, table: Table) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self._checkpoint(table))
-        return writer.trigger(processingTime=self.pace.interval) if self.pace.interval else writer.trigger(availableNow=True)
+        if self.pace.interval:
+            return writer.trigger(processingTime=self.pace.interval)
+        return writer.trigger(availableNow=True)
+
+    def _state_settings(self) -> dict[str, str]:
+        """A stream keeps its first number of partitions for good, so that number follows the cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = cores if on_one_machine(self.spark) else max(cores, _FEWEST_CLUSTER_PARTITIONS)
+        return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
     def _run(self, writers: Sequence[DataStreamWriter]) -> None:
         """Run the queries to their end. The first failure stops the others and is raised."""
         queries: list[StreamingQuery] = []
         try:
-            with _default_settings(self.spark, _STATE_SETTINGS):
+            with _default_settings(self.spark, self._state_settings()):
                 queries.extend(writer.start() for writer in writers)
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
