@@ -119,23 +119,18 @@ def parse_trans_time(rows: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_totals() -> list[Column]:
-    """Aggregates over labelled lines that account for every line and for the revenue kept."""
+def cleaning_report(lines: DataFrame, product: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row: lines read, lines removed by each rule, lines kept and the share of revenue kept."""
     reason = F.col("reject_reason")
     sales_in, sales_out = total_money(), total_money(where=reason.isNull())
-    return [
+    return label_rejects(lines, product, rules).agg(
         F.count("*").alias("rows_in"),
         *(F.count_if(reason == name).alias(f"{name}_rows") for name in REJECT_REASONS),
         F.count_if(reason.isNull()).alias("rows_out"),
         sales_in.alias("sales_in"),
         sales_out.alias("sales_out"),
         ratio(sales_out * 100, sales_in).alias("revenue_kept_pct"),
-    ]
-
-
-def cleaning_report(lines: DataFrame, product: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: lines read, lines removed by each rule, lines kept and the share of revenue kept."""
-    return label_rejects(lines, product, rules).agg(*cleaning_totals())
+    )
 
 
 def basket_value_distortion(lines: DataFrame, product: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

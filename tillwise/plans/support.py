@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
-from tillwise.operators.cleaning import cleaning_totals, label_rejects
+from tillwise.functions.amounts import ratio
+from tillwise.operators.cleaning import label_rejects
 from tillwise.sources.tables import FACT_TRANSACTIONS, PRODUCT, TRANSACTION_DATA, Table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.star import StarSchema
@@ -63,14 +64,18 @@ def publish_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], Dat
 def _store_sales(star: StarSchema) -> None:
     """Write the sales fact, and count what cleaning removes in the same pass over the log."""
     star.raw.require(TRANSACTION_DATA, PRODUCT)
-    totals = Observation()
-    labelled = label_rejects(star.lines, star.raw.read(PRODUCT), star.rules).observe(totals, *cleaning_totals())
-    star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(F.col("reject_reason").isNull()), in_date_order=True)
-    report = totals.get
+    lines, totals = star.lines, Observation()
+    is_kept, sales = F.col("reject_reason").isNull(), F.col("sales_value").cast("double")
+    labelled = label_rejects(lines, star.raw.read(PRODUCT), star.rules).observe(
+        totals,
+        F.count("*").alias("read"),
+        F.count_if(is_kept).alias("kept"),
+        ratio(100 * F.sum(F.when(is_kept, sales)), F.sum(sales)).alias("percent"),
+    )
+    # The log comes roughly in date order. It is shuffled only if it is too small to keep all cores writing.
+    fills_all_cores = lines.rdd.getNumPartitions() >= star.spark.sparkContext.defaultParallelism
+    star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(is_kept), rebalance=not fills_all_cores)
+    read, kept, percent = totals.get.values()
     log.info(
-        "Cleaning read %d lines, removed %d and kept %d, with %.2f%% of the revenue",
-        report["rows_in"],
-        report["rows_in"] - report["rows_out"],
-        report["rows_out"],
-        report["revenue_kept_pct"],
+        "Cleaning read %d lines, removed %d and kept %d, with %.2f%% of the revenue", read, read - kept, kept, percent
     )

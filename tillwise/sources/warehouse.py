@@ -67,14 +67,14 @@ class Warehouse:
         months = _months(rows.select(_month(table)))
         return self._scan(table).filter(F.col(MONTH).isin(months)).select(*table.columns)
 
-    def write(self, table: Table, rows: DataFrame, *, in_date_order: bool = False) -> None:
+    def write(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace `table` with `rows`.
 
         Rows for a table stored by month are first shuffled by month, to get few and large files.
-        Rows that come roughly `in_date_order`, as the till log does, need no such shuffle.
+        Rows that already come roughly in date order can do without that `rebalance`.
         """
         rows = with_month(table, rows)
-        if table.month_of and not in_date_order:
+        if table.month_of and rebalance:
             rows = rows.hint("rebalance", MONTH)
         _overwriter(table, rows).option("partitionOverwriteMode", "static").parquet(self.path(table))
         if self._pending_merge(table):
