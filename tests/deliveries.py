@@ -124,13 +124,22 @@ def odd_rows(seed: int = 0, size: int = 900) -> dict[str, list]:
             store_id=rng.randint(1, 3),
         )
 
+    def with_key_of(other: dict) -> dict:
+        return {**odd_line(), **{name: other[name] for name in tables.LINE_KEY}}
+
+    def redemption_day(start: int, end: int) -> int:
+        return usually(range(start, max(start, end) + 1, 5), start - 1, end, end + 1)
+
+    def promotion_codes() -> tuple:
+        return usually("001", "A", None), usually("00D", "H", None)
+
     lines = [odd_line() for _ in range(size)]
-    lines += [{**odd_line(), **{name: other[name] for name in tables.LINE_KEY}} for other in rng.choices(lines, k=30)]
+    lines += [with_key_of(other) for other in rng.choices(lines, k=30)]
     lines += [{**other, "product_id": rng.randint(1, 9)} for other in rng.choices(lines, k=size // 3)]
     lines += rng.choices(lines, k=40)
     lines += [line(90, -298), line(91, -299), line(92, 705), line(93, 400, product_id=6), line(94, 650, None)]
 
-    corrected = [{**odd_line(), **{name: old[name] for name in tables.LINE_KEY}} for old in rng.choices(lines[:40], k=25)]
+    corrected = [with_key_of(old) for old in rng.choices(lines[:40], k=25)]
     corrected += [odd_line(), line(95, 699), line(94, 650, retail_disc=1), line(96, -298, basket_id=899_702)]
     updates = [update(number, rng.randint(0, 2), new) for number, new in enumerate(corrected)]
 
@@ -145,7 +154,7 @@ def odd_rows(seed: int = 0, size: int = 900) -> dict[str, list]:
         (8, "TypeC", 360, 380),
     ]
     redemptions = [
-        (usually([household()], 999), usually(range(start, max(start, end) + 1, 5), start - 1, end, end + 1), rng.randint(1, 4), number)
+        (usually([household()], 999), redemption_day(start, end), rng.randint(1, 4), number)
         for number, _, start, end in rng.choices([*campaigns[:-1], (77, None, 400, 450)], k=size // 6)
     ]
     return {
@@ -175,7 +184,7 @@ def odd_rows(seed: int = 0, size: int = 900) -> dict[str, list]:
         "coupon_redempt": redemptions + rng.choices(redemptions, k=10),
         "coupon": [(rng.randint(1, 3), usually(range(1, 6), None, 404), usually(range(1, 7), None)) for _ in range(45)],
         "causal_data": [
-            (sold["product_id"], sold["store_id"], sold["week_no"], usually("001", "A", None), usually("00D", "H", None))
+            (sold["product_id"], sold["store_id"], sold["week_no"], *promotion_codes())
             for sold in rng.choices(lines, k=size // 2)
         ],
     }

@@ -64,8 +64,8 @@ def test_filtering_keeps_exactly_the_unlabelled_lines(spark, product):
 
 def test_other_rules_move_every_limit(spark, product):
     rules = Rules(date(2020, 2, 28), date(2020, 3, 1), ("a.b", "S.UP"), Decimal("0.50"), quantity_cap=2)
-    variants = [{"day": 3, "product_id": 2}, {"day": 4}, {"product_id": 7}, {"sales": 0.49}, {"sales": 9, "quantity": 3}]
-    kept = cleaning.clean_transactions(numbered(spark, variants), product, rules)
+    spoiled = [{"day": 4}, {"product_id": 7}, {"sales": 0.49}, {"sales": 9, "quantity": 3}]
+    kept = cleaning.clean_transactions(numbered(spark, [{"day": 3, "product_id": 2}, *spoiled]), product, rules)
     assert rows_of(kept, "basket_id", "date") == [(0, date(2020, 3, 1))]
 
 

@@ -12,7 +12,11 @@ from tillwise.plans.refresh import refresh_star_schema
 from tillwise.sources.tables import DIM_CUSTOMER_CURRENT, DIM_RFM, FACT_MONTHLY_SNAPSHOTS, FACT_TRANSACTIONS
 from tillwise.sources.warehouse import UnfinishedTable, Warehouse
 
-DEFINITIONS = {DIM_RFM: "dim_rfm", DIM_CUSTOMER_CURRENT: "customer_current", FACT_MONTHLY_SNAPSHOTS: "monthly_snapshots"}
+DEFINITIONS = {
+    DIM_RFM: "dim_rfm",
+    DIM_CUSTOMER_CURRENT: "customer_current",
+    FACT_MONTHLY_SNAPSHOTS: "monthly_snapshots",
+}
 
 
 @pytest.fixture
@@ -89,9 +93,8 @@ def test_a_merge_that_stops_with_a_month_half_replaced_is_completed(spark, shift
     with pytest.raises(UnfinishedTable):
         Warehouse(spark, output).read(FACT_TRANSACTIONS)
 
+    sold = [(40, 2, 1), (45, 2, 6), (70, 4, 1), (100, 4, 7), (130, 5, 8)]
     for _ in range(2):
         merged = corrections.upsert_fact_transactions(spark, shifting_folder, output)
-        assert rows_of(merged, "date", "household_key", "sales_value") == [
-            (date_of(day), who, spend) for day, who, spend in [(40, 2, 1), (45, 2, 6), (70, 4, 1), (100, 4, 7), (130, 5, 8)]
-        ]
+        assert rows_of(merged, "date", "household_key", "sales_value") == [(date_of(day), *rest) for day, *rest in sold]
     assert untouched_march and untouched_march == list(stored.glob("*=2024-03-01/*.parquet"))

@@ -41,7 +41,9 @@ LINES = {
     "1,2,3, 4,5,6,1,": "bad_product_id",
     "1,2,3,4,+5,6,1,": "bad_store_id",
     "1,2,3,4,5,٦,1,": "bad_week_no",
-    **{f"1,2,3,4,5,6,{money},": "bad_sales_value" for money in ("1.005", "1.", ".5", "1e2", "100000000", '"4,20"', "-")},
+    **{
+        f"1,2,3,4,5,6,{money},": "bad_sales_value" for money in ("1.005", "1.", ".5", "1e2", "100000000", '"4,20"', "-")
+    },
     f"{KEYS},SALES_VALUE,NOTE": "bad_household_key",
 }
 
@@ -57,7 +59,8 @@ def read_by_hand(file_name, text):
     names = [csv_files.column_name(name) for name in header]
 
     def typed(value, sql_type):
-        pattern, limit = {"bigint": (r"-?\d+", 2**63), "int": (r"-?\d+", 2**31)}.get(sql_type, (r"-?\d+(\.\d\d?)?", 10**8))
+        pattern = r"-?\d+(\.\d\d?)?" if sql_type == tables.AMOUNT else r"-?\d+"
+        limit = {"bigint": 2**63, "int": 2**31, tables.AMOUNT: 10**8}[sql_type]
         if value and not (re.fullmatch(pattern, value, re.ASCII) and abs(Decimal(value)) < limit):
             raise ValueError(value)
         return Decimal(value) if value else None

@@ -78,7 +78,8 @@ def test_current_status_at_its_edges(spark):
         **dict.fromkeys((31, 998), "Churned"),
         999: "Unknown",
     }
-    assert rows_of(lifecycle.churn_flag(current).filter("status = 'Churned'"), "household_key") == [(31,), (998,), (999,)]
+    churned = lifecycle.churn_flag(current).filter("status = 'Churned'")
+    assert rows_of(churned, "household_key") == [(31,), (998,), (999,)]
 
 
 def test_today_can_be_given(spark):

@@ -53,12 +53,14 @@ def test_basket_quantiles_are_within_one_percent_in_rank(spark, folder):
 
 def test_approximate_scores_are_cut_near_the_quartiles(spark, folder):
     scored = segments.approx_fm_scores(spark, folder).toArrow()
-    assert_same(scored.drop_columns(["f_score", "m_score"]), defined(folder, "rfm_metrics").drop_columns("recency_days"))
+    exact = defined(folder, "rfm_metrics").drop_columns("recency_days")
+    assert_same(scored.drop_columns(["f_score", "m_score"]), exact)
     scored = scored.to_pandas().astype(float)
     for measure, score in (("frequency", "f_score"), ("monetary", "m_score")):
         for quartile in (1, 2, 3):
             lowest, highest = bracket(scored[measure], quartile / 4, 0.005)
-            below, above = scored[measure][scored[score] <= quartile].max(), scored[measure][scored[score] > quartile].min()
+            below = scored[measure][scored[score] <= quartile].max()
+            above = scored[measure][scored[score] > quartile].min()
             assert below < above and below <= highest and above > lowest
 
 

@@ -1,5 +1,6 @@
 """The general DataFrame tools against brute force, with the rows spread over several partitions."""
 
+from collections import Counter
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, rows_of
 from tests.deliveries import frame
 from tillwise.frames.changes import compare_versions
+from tillwise.frames.codes import greatest_codes
 from tillwise.frames.joins import join_lookup
 from tillwise.frames.ordering import describe, neighbours, with_rank
 from tillwise.frames.scratch import shared_folder
@@ -24,7 +26,9 @@ VALUES = Table("values", {"id": "bigint", "team": "int", "amount": TOTAL})
 # Amounts that tie, that sit on either side of a band's edge, and that lie many bands apart.
 cents = st.one_of(st.sampled_from([0, 0, 0, -1, 99_999, 100_000]), st.integers(-10**7, 10**7))
 teams = st.lists(st.tuples(st.integers(1, 2), cents.map(lambda value: Decimal(value) / 100)), min_size=1, max_size=60)
-a_few_cases = settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+a_few_cases = settings(
+    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def values(spark, rows):
@@ -34,7 +38,8 @@ def values(spark, rows):
 @a_few_cases
 @given(teams)
 def test_ranks_equal_those_of_a_local_sort(spark, rows):
-    ranked = rows_of(with_rank(values(spark, rows), ["amount", "id"], ["team"]), "team", "amount", "id", "rank", "group_size")
+    result = with_rank(values(spark, rows), ["amount", "id"], ["team"])
+    ranked = rows_of(result, "team", "amount", "id", "rank", "group_size")
     for team in (1, 2):
         places = [row[3:] for row in ranked if row[0] == team]
         assert places == [(rank + 1, len(places)) for rank in range(sum(row[0] == team for row in rows))]
@@ -78,10 +83,18 @@ def test_a_lookup_too_large_to_broadcast_joins_like_a_plain_one(spark, skewed, h
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed):
     joined = join_lookup(skewed, spark.range(30_000).toDF("key"), ["key"])
-    rows_per_task = [count for _, count in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    rows_per_task = Counter(rows_of(joined.select(F.spark_partition_id()))).values()
     assert max(rows_per_task) < 0.25 * sum(rows_per_task)
 
 
+@pytest.mark.parametrize("most", [2, 100])
+def test_the_greatest_code_is_taken_in_byte_order_whether_codes_are_few_or_many(spark, most):
+    texts = [(1, "10"), (1, "9"), (2, "a"), (2, "Z"), (3, "\uffff"), (3, "😀"), (4, ""), (4, None), (5, None)]
+    rows = frame(spark, Table("codes", {"id": "int", "code": "string"}), texts)
+    greatest = rows.groupBy("id").agg(*greatest_codes(rows, ["code"], most))
+    assert rows_of(greatest) == [(1, "9"), (2, "a"), (3, "😀"), (4, ""), (5, None)]
+
+
 def test_versions_are_compared_with_nulls_equal(spark):
     old = frame(spark, VALUES, [(1, None, None), (2, 1, None), (3, 1, 1)])
     new = frame(spark, VALUES, [(1, None, None), (2, 1, 0), (4, None, None)])

@@ -88,12 +88,22 @@ def test_all_measures_without_a_selection(star):
     [
         pytest.param("category_sales_share", "", {"department": "PANTRY"}, [(0.3,)], id="share lifts its own filter"),
         pytest.param(
-            "category_sales_share", "", {"department": "PANTRY", "year": 2025}, [(1 / 3,)], id="share keeps other filters"
+            "category_sales_share",
+            "",
+            {"department": "PANTRY", "year": 2025},
+            [(1 / 3,)],
+            id="share keeps other filters",
         ),
         pytest.param("segment_sales_contribution", "", {"rfm_segment": "Lost"}, [(0.4,)], id="segment share"),
-        pytest.param("private_label_share", "", {"brand": "National"}, [(1.5,)], id="own brand replaces the chosen one"),
         pytest.param(
-            "active_households churn_rate", "", {"current_status": "At-Risk"}, [(1, 1)], id="own status replaces the chosen one"
+            "private_label_share", "", {"brand": "National"}, [(1.5,)], id="own brand replaces the chosen one"
+        ),
+        pytest.param(
+            "active_households churn_rate",
+            "",
+            {"current_status": "At-Risk"},
+            [(1, 1)],
+            id="own status replaces the chosen one",
         ),
         pytest.param(
             "churned_households avg_frequency coupons_redeemed",
@@ -117,20 +127,36 @@ def test_all_measures_without_a_selection(star):
             id="campaigns reach sales only through redeemers",
         ),
         pytest.param(
-            "total_gross_sales coupons_sent churn_rate", "", {"age_desc": "65+"}, [(88, 3, 0.5)], id="households reach all facts"
+            "total_gross_sales coupons_sent churn_rate",
+            "",
+            {"age_desc": "65+"},
+            [(88, 3, 0.5)],
+            id="households reach all facts",
         ),
         pytest.param(
-            "gross_sales_yoy gross_sales_ltm", "", {"year_month": "2025-02"}, [(2, 57)], id="periods look beyond the filter"
+            "gross_sales_yoy gross_sales_ltm",
+            "",
+            {"year_month": "2025-02"},
+            [(2, 57)],
+            id="periods look beyond the filter",
         ),
         pytest.param("gross_sales_yoy_pct", "", {"year": 2024}, [(0,)], id="no growth without a prior year"),
         pytest.param(
-            "baseline_units promotional_lift", "display", {"display": "1"}, [("1", 8, 0.25)], id="baseline ignores the display"
+            "baseline_units promotional_lift",
+            "display",
+            {"display": "1"},
+            [("1", 8, 0.25)],
+            id="baseline ignores the display",
         ),
         pytest.param(
             "days_since_last_purchase lifecycle_stage_dynamic no_data_flag",
             "department",
             {},
-            [("DAIRY", 0, "Active", None), ("PANTRY", 21, "At-Risk", None), ("TOYS", None, None, "No data for selected filters")],
+            [
+                ("DAIRY", 0, "Active", None),
+                ("PANTRY", 21, "At-Risk", None),
+                ("TOYS", None, None, "No data for selected filters"),
+            ],
             id="a member without sales has no stage",
         ),
         pytest.param(
@@ -170,9 +196,17 @@ def test_a_measure_has_the_same_values_alone_and_among_all(spark, star):
 @pytest.mark.parametrize(
     ("report", "by", "columns"),
     [
-        ("gross_sales_yoy", ["store_id", "month_start"], {"gross_sales_yoy": "yoy_change", "selected_date_range": "date_range"}),
+        (
+            "gross_sales_yoy",
+            ["store_id", "month_start"],
+            {"gross_sales_yoy": "yoy_change", "selected_date_range": "date_range"},
+        ),
         ("gross_sales_ltm", ["store_id", "date"], {"total_gross_sales": "gross_sales", "gross_sales_ltm": "ltm_sales"}),
-        ("at_risk_gross_sales", [], {"at_risk_households": "at_risk_households", "at_risk_gross_sales": "at_risk_sales"}),
+        (
+            "at_risk_gross_sales",
+            [],
+            {"at_risk_households": "at_risk_households", "at_risk_gross_sales": "at_risk_sales"},
+        ),
     ],
 )
 def test_measures_agree_with_the_fixed_reports(spark, odd_folder, report, by, columns):

@@ -42,7 +42,7 @@ def test_churn_model_beats_recency_alone(spark, large_folder):
 def test_spend_forecast_beats_repeating_the_last_quarter(spark, large_folder):
     result = learning.spend_forecast(spark, large_folder).toPandas().astype(float)
     assert (result.predicted_sales >= 0).all()
-    model, naive = ((result[guess] - result.actual_sales).abs().mean() for guess in ("predicted_sales", "previous_sales"))
+    model, naive = result[["predicted_sales", "previous_sales"]].sub(result.actual_sales, axis=0).abs().mean()
     assert model < 0.95 * naive
 
 
@@ -61,8 +61,9 @@ def test_propensity_beats_counting_earlier_coupons(spark, large_folder):
     result = learning.redemption_propensity(spark, large_folder).toPandas().merge(earlier.to_pandas(), how="left")
     assert_beats(result.redeemed, result.propensity, result.coupons.fillna(0))
 
-    members = defined(large_folder, "campaign_cohorts").to_pandas().merge(defined(large_folder, "dim_campaign").to_pandas())
-    expected = members.query("enrolled and start_day > 547").set_index(["campaign", "household_key"]).cohort == "Treatment"
+    cohorts, campaigns = (defined(large_folder, name).to_pandas() for name in ("campaign_cohorts", "dim_campaign"))
+    members = cohorts.merge(campaigns).query("enrolled and start_day > 547")
+    expected = members.set_index(["campaign", "household_key"]).cohort == "Treatment"
     assert result.set_index(["campaign", "household_key"]).redeemed.to_dict() == expected.to_dict()
 
 
@@ -127,7 +128,8 @@ def test_imputed_ages_beat_the_commonest_band(spark, large_folder):
 
 def test_a_known_age_does_not_inform_its_own_prediction(spark, tmp_path):
     rows = odd_rows()
-    results = on_both(spark, tmp_path, learning.demographic_imputation, rows, hh_demographic=[(1, "0-9"), *rows["hh_demographic"][1:]])
+    other_age = [(1, "0-9"), *rows["hh_demographic"][1:]]
+    results = on_both(spark, tmp_path, learning.demographic_imputation, rows, hh_demographic=other_age)
     original, changed = (rows_of(result)[0] for result in results)
     assert changed[:2] == (1, "0-9") and changed[2] == original[2] is not None
 
@@ -137,7 +139,9 @@ def test_clusters_are_tighter_than_the_segments_and_repeatable(spark, medium_fol
     households = result.to_pandas().merge(defined(medium_folder, "dim_rfm").to_pandas())
     points = np.log1p(households[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std()
-    by_cluster, by_segment = (points - points.groupby(households[name]).transform("mean") for name in ("cluster", "rfm_segment"))
+    by_cluster, by_segment = (
+        points - points.groupby(households[name]).transform("mean") for name in ("cluster", "rfm_segment")
+    )
     assert (by_cluster**2).to_numpy().sum() < (by_segment**2).to_numpy().sum()
 
     means = points.groupby(households.cluster).mean()
@@ -151,7 +155,7 @@ def test_clusters_are_tighter_than_the_segments_and_repeatable(spark, medium_fol
 @pytest.mark.parametrize("spends", [[5], [1, 2, 3], [1, 50, 900, 9000, 9000.01, 9000.02]])
 def test_up_to_six_distinct_points_each_get_a_cluster(spark, tmp_path, spends):
     folder = deliver(tmp_path, transaction_data=[line(who, sales=spend) for who, spend in enumerate(spends * 20)])
-    clusters = [cluster for _, cluster in rows_of(learning.household_clusters(spark, folder), "household_key", "cluster")]
+    clusters = [cluster for *_, cluster in rows_of(learning.household_clusters(spark, folder))]
     assert clusters == clusters[: len(spends)] * 20 and set(clusters) == set(range(len(spends)))
 
 
@@ -179,7 +183,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_folder):
     is_later = lines.pop("day_no") > 610
     history, later = lines[~is_later].drop_duplicates(), lines[is_later].drop_duplicates()
     best_sellers = history.groupby("product_id").size().sort_values(ascending=False, kind="stable").index
-    plain = history.groupby("household_key").product_id.apply(lambda owned: list(best_sellers[~best_sellers.isin(owned)][:10]))
+    purchases = history.groupby("household_key").product_id
+    plain = purchases.apply(lambda owned: list(best_sellers[~best_sellers.isin(owned)][:10]))
     plain_hits = len(plain.explode().astype("int64").reset_index().merge(later))
     assert len(learning.product_recommendations(spark, large_folder).toPandas().merge(later)) > plain_hits
 

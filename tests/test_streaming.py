@@ -37,13 +37,16 @@ def arrivals(tmp_path):
         (jobs.stream_latest_updates, "_publish", tables.LATEST_UPDATES, True),
     ],
 )
-def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, arrivals, job, stop_in, table, afterwards):
+def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
+    spark, tmp_path, arrivals, job, stop_in, table, afterwards
+):
     output = str(tmp_path / "processed")
     raw = next(arrivals)
     assert_same(job(spark, raw, output), defined(raw, job.__name__))
 
     next(arrivals)
-    with stopping(Warehouse, stop_in, table, afterwards=afterwards), pytest.raises(StreamingQueryException, match="stopped"):
+    stop = stopping(Warehouse, stop_in, table, afterwards=afterwards)
+    with stop, pytest.raises(StreamingQueryException, match="stopped"):
         job(spark, raw, output)
 
     next(arrivals)

@@ -1,0 +1,21 @@
+"""Aggregating text columns that hold a few short codes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MOST_COMBINATIONS = 200
+
+
+def greatest_codes(rows: DataFrame, columns: Sequence[str], most: int = MOST_COMBINATIONS) -> list[Column]:
+    """Aggregates over `rows`: the greatest text of each of `columns`, in byte order.
+
+    To take the maximum of a text Spark sorts all rows, but for a number it needs only a hash table. So the
+    codes are looked up now and compared by their place, unless they occur in more than `most` combinations.
+    """
+    combinations = rows.select(*columns).distinct().take(most + 1)
+    if len(combinations) > most:
+        return [F.max(name).alias(name) for name in columns]
+    codes = F.lit(sorted({code for row in combinations for code in row} - {None})).cast("array<string>")
+    return [F.element_at(codes, F.max(F.array_position(codes, rows[name])).cast("int")).alias(name) for name in columns]

@@ -17,7 +17,7 @@ from tillwise.frames.joins import Lookup, join_lookup
 from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
 from tillwise.functions.labels import UNKNOWN_CATEGORY
-from tillwise.operators.dimensions import campaign_type, with_promotion_key
+from tillwise.operators.dimensions import campaign_type
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -102,10 +102,9 @@ class Dimensions:
         rows = wanted.within(rows.columns).filter(rows)
         if names := wanted.within(HOUSEHOLD).attributes:
             rows = wanted.within(names).filter(join_lookup(rows, self.households(names), ["household_key"], "left"))
-        if promoted := wanted.within(PROMOTION).attributes:
-            rows = join_lookup(with_promotion_key(rows), self._promotions, tables.DIM_PROMOTION.key, "left")
-            rows = wanted.within(promoted).filter(rows)
-        return rows.select(*fact.columns, *(name for name in wanted.attributes if name in rows.columns))
+        if names := wanted.within(PROMOTION).attributes:
+            rows = wanted.within(names).filter(join_lookup(rows, self._promotions, tables.DIM_PROMOTION.key, "left"))
+        return rows
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.frames.codes import greatest_codes
 from tillwise.functions.dates import date_of_day
 from tillwise.functions.labels import OTHER_CAMPAIGN_TYPE
 from tillwise.operators.cleaning import apply_cutoff, day_to_date
@@ -66,17 +67,9 @@ def dim_promotion(causal_data: DataFrame) -> DataFrame:
     Rows with a missing code are ignored. Where rows disagree, the greatest code wins for each of the
     two, so any promotion beats '0' for none.
     """
-    complete = with_promotion_key(causal_data.dropna(subset=["display", "mailer"]))
-    return complete.groupBy(*DIM_PROMOTION.key).agg(F.max("display").alias("display"), F.max("mailer").alias("mailer"))
-
-
-def with_promotion_key(rows: DataFrame) -> DataFrame:
-    """Add `key_hash`, which leads the key of the promotion dimension.
-
-    Spark sorts to take the maximum of a text and to join large tables, and sorts fast only while the
-    first column tells rows apart. Product, store and week each have few values; their hash has many.
-    """
-    return rows.withColumn("key_hash", F.xxhash64("product_id", "store_id", "week_no"))
+    codes = ["display", "mailer"]
+    complete = causal_data.dropna(subset=codes)
+    return complete.groupBy(*DIM_PROMOTION.key).agg(*greatest_codes(complete, codes))
 
 
 def fact_redemptions(coupon_redempt: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.amounts import growth, or_zero, ratio
 from tillwise.operators.cleaning import with_category
-from tillwise.operators.dimensions import with_promotion_key
 from tillwise.sources.tables import DIM_PROMOTION
 
 # The display or mailer code for "none".
@@ -29,7 +28,7 @@ def tracked_sales(
     """
     key = list(DIM_PROMOTION.key)
     weeks = (
-        with_promotion_key(fact.dropna(subset="quantity"))
+        fact.dropna(subset="quantity")
         .groupBy(*dict.fromkeys([*key, *by]))
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )

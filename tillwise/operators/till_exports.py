@@ -27,7 +27,7 @@ def parse_till_exports(exports: DataFrame) -> DataFrame:
     """
     lines = _data_lines(exports).withColumn("fields", _split_fields(F.col("raw_text")))
     texts = lines.withColumns(
-        {name: F.nullif(F.get("fields", F.col("places")[name]), F.lit("")) for name in LINE_COLUMNS}
+        {name: F.nullif(F.get("fields", F.col("places")[index]), F.lit("")) for index, name in enumerate(LINE_COLUMNS)}
     )
     typed = texts.withColumns({f"typed_{name}": _typed(name) for name in LINE_COLUMNS})
     faults = [
@@ -56,7 +56,7 @@ def _data_lines(exports: DataFrame) -> DataFrame:
         "lines",
         F.array_position("lines", F.col("header")).alias("header_no"),
         F.array_size("names").alias("width"),
-        F.struct(*(_place(name).alias(name) for name in LINE_COLUMNS)).alias("places"),
+        _places(F.col("names")).alias("places"),
     )
     return (
         bound.select("file_name", "header_no", "width", "places", F.posexplode("lines").alias("index", "raw_text"))
@@ -67,11 +67,11 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     )
 
 
-def _place(column: str) -> Column:
-    """The index of the first header name that stands for `column`, or null."""
-    spellings = [column, *(alias for alias, name in HEADER_ALIASES.items() if name == column)]
-    positions = F.array(*(F.array_position("names", spelling) for spelling in spellings))
-    return (F.array_min(F.array_remove(positions, 0)) - 1).cast("int")
+def _places(names: Column) -> Column:
+    """For each known column in order, the index of the first header name that stands for it, or -1."""
+    aliases = F.create_map(*(F.lit(text) for pair in HEADER_ALIASES.items() for text in pair))
+    columns = F.transform(names, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
+    return F.transform(F.lit(list(LINE_COLUMNS)), lambda wanted: F.array_position(columns, wanted).cast("int") - 1)
 
 
 def _split_fields(line: Column) -> Column:

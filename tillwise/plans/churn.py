@@ -7,7 +7,6 @@ from tillwise.frames.concurrency import together
 from tillwise.frames.scratch import materialize
 from tillwise.operators import intervals, rfm
 from tillwise.plans.support import ensure_stored, open_job, publish_reports
-from tillwise.sources.tables import DIM_CUSTOMER_CURRENT
 from tillwise.star import StarSchema
 
 

@@ -2,6 +2,7 @@
 
 Each first stores, from the log alone, the tables it needs that `output` does not hold yet. Each can be
 stopped and run again, and running it twice leaves the same tables as running it once.
+Add new updates to the earlier ones in `folder`, so that an old update that arrives late cannot win.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,6 @@ from tillwise.sources.tables import (
     FACT_MONTHLY_SNAPSHOTS,
     FACT_TRANSACTIONS,
     TRANSACTION_UPDATES,
-    Table,
 )
 from tillwise.star import StarSchema
 

@@ -39,7 +39,9 @@ def ensure_stored(star: StarSchema, *tables: Table) -> None:
 
     def complete(table: Table) -> None:
         star.warehouse.recover(table)
-        if not star.warehouse.is_finished(table):
+        if star.warehouse.is_finished(table):
+            log.info("Using the stored %s", star.warehouse.path(table))
+        else:
             store(star, table)
 
     complete(FACT_TRANSACTIONS)
