@@ -8,8 +8,16 @@ from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import date_of, deliver, line, update
 from tests.stops import Stop, stopping
 from tillwise.plans import corrections
+from tillwise.plans.quality import reconcile_star_schema
 from tillwise.plans.refresh import refresh_star_schema
-from tillwise.sources.tables import DIM_CUSTOMER_CURRENT, DIM_RFM, FACT_MONTHLY_SNAPSHOTS, FACT_TRANSACTIONS
+from tillwise.sources.tables import (
+    DIM_CALENDAR,
+    DIM_CUSTOMER_CURRENT,
+    DIM_HOUSEHOLD,
+    DIM_RFM,
+    FACT_MONTHLY_SNAPSHOTS,
+    FACT_TRANSACTIONS,
+)
 from tillwise.sources.warehouse import UnfinishedTable, Warehouse
 
 DEFINITIONS = {
@@ -78,8 +86,10 @@ def test_upserting_keeps_the_stored_customer_tables_in_step(spark, shifting_fold
     with stopping(Warehouse, "merge", DIM_CUSTOMER_CURRENT), pytest.raises(Stop):
         corrections.upsert_fact_transactions(spark, shifting_folder, output)
     corrections.upsert_fact_transactions(spark, shifting_folder, output)
-    for table, name in DEFINITIONS.items():
+    for table, name in {**DEFINITIONS, DIM_CALENDAR: "dim_calendar"}.items():
         assert_same(Warehouse(spark, output).read(table), defined(corrected, name))
+    assert rows_of(Warehouse(spark, output).read(DIM_HOUSEHOLD), "household_key") == [(1,), (2,), (3,), (4,), (5,)]
+    assert reconcile_star_schema(spark, output).filter("NOT passed").isEmpty()
 
 
 def test_a_merge_that_stops_with_a_month_half_replaced_is_completed(spark, shifting_folder, tmp_path):

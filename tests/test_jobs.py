@@ -90,6 +90,11 @@ def test_cleaning_again_replaces_all_months_and_reports_its_counts(spark, tmp_pa
     assert "read 2 lines, removed 1 and kept 1, with 75.00% of the revenue" in job_log.text
 
 
+def test_a_log_of_which_nothing_is_kept_still_gets_its_table_and_counts(spark, tmp_path, job_log):
+    assert loads.clean_transactions(spark, deliver(tmp_path, transaction_data=[line(day=701)])).isEmpty()
+    assert "read 1 lines, removed 1 and kept 0, with 0.00% of the revenue" in job_log.text
+
+
 def test_later_steps_and_reports_need_only_the_processed_folder(spark, odd_folder, output, written):
     for job in (loads.clean_transactions, loads.build_dimensions, loads.fact_campaign_enrollment):
         job(spark, odd_folder, output)

@@ -9,7 +9,7 @@ from tests.comparing import plan_of, rows_of
 from tillwise.frames.copies import thin_copies
 from tillwise.frames.joins import join_lookup
 from tillwise.operators.lifecycle import last_purchases
-from tillwise.plans import churn, promotions, sales
+from tillwise.plans import churn, promotions, report, sales
 from tillwise.star import StarSchema
 
 
@@ -34,6 +34,11 @@ def test_cleaning_filters_in_the_scan_and_shuffles_nothing(spark, small_folder):
     assert "LessThanOrEqual(retail_disc,0.00)" in plan_of(fact)
 
 
+def test_a_choice_of_dates_reaches_the_scan(spark, small_folder):
+    march = report.star_slice(spark, small_folder, by=["store_id"], where={"year_month": "2024-03"})
+    assert "GreaterThanOrEqual(day_no,61), LessThanOrEqual(day_no,91)" in plan_of(march)
+
+
 def test_only_the_columns_in_use_are_read(spark, small_folder):
     columns = log_columns_read(last_purchases(StarSchema(spark, small_folder).sales))
     assert columns == {"household_key", "day_no", "product_id", "quantity", "sales_value", "retail_disc"}

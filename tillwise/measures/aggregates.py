@@ -34,6 +34,9 @@ from tillwise.operators.rfm import rfm_averages, score_display
 
 _COUPON_KEYS = ("household_key", "campaign")
 
+# No measure looks further back from a selected date than a leap year.
+_LONGEST_LOOKBACK = 366
+
 
 class Aggregates:
     """Aggregates of a star schema under `selection`.
@@ -188,12 +191,12 @@ class Aggregates:
     @cached_property
     def _totals(self) -> DataFrame:
         """Additive totals by the grouping and the overridden attributes, under all other filters."""
-        selection = self.selection.within(SALES_ATTRIBUTES)
-        by_date = "date" in self.overridden
-        if by_date:
+        sales, selection = self.star.sales, self.selection.within(SALES_ATTRIBUTES)
+        if "date" in self.overridden:
+            sales = self.dimensions.in_period(sales, selection, days_before=_LONGEST_LOOKBACK)
             selection = selection.without(CALENDAR)
         by = tuple(dict.fromkeys([*selection.by, *self.overridden]))
-        lines = self.dimensions.slice(self.star.sales, Selection(by, selection.without(self.overridden).where))
+        lines = self.dimensions.slice(sales, Selection(by, selection.without(self.overridden).where))
         totals = lines.groupBy(*by).agg(
             F.sum("sales_value").alias("sales"),
             F.count("*").alias("lines"),

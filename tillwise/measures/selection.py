@@ -90,7 +90,7 @@ class Dimensions:
         Only the dimensions that the selection names are joined, each many to one, so no row is multiplied.
         A row whose key a dimension does not list has null attributes there, or the department 'UNKNOWN'.
         """
-        rows = selection.within(fact.columns).filter(fact)
+        rows = selection.within(fact.columns).filter(self.in_period(fact, selection))
         wanted = selection.without(fact.columns)
         # The small dimensions come first, so that their filters thin the rows before any shuffle.
         if names := wanted.within(CALENDAR).attributes:
@@ -106,6 +106,14 @@ class Dimensions:
             rows = wanted.within(names).filter(join_lookup(rows, self._promotions, tables.DIM_PROMOTION.key, "left"))
         return rows
 
+    def in_period(self, fact: DataFrame, selection: Selection, days_before: int = 0) -> DataFrame:
+        """`fact` from `days_before` the first selected date to the last, as a range by which a scan can skip files."""
+        dates = selection.within(CALENDAR)
+        if not dates.where:
+            return fact
+        first, last = dates.filter(self.calendar).agg(F.min("day_no") - days_before, F.max("day_no")).first()
+        return fact.filter(F.col("day_no").between(first, last))
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar with all its selectable attributes. With one row per day, it is always broadcast."""

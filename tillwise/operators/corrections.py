@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.changes import DELETE, UPDATE
 from tillwise.frames.joins import Lookup, join_lookup
+from tillwise.frames.small import date_span
 from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.rfm import household_totals
 from tillwise.operators.snapshots import shopping_months, snapshots_from_activity
@@ -40,7 +41,9 @@ def fact_changes(updates: DataFrame, product: DataFrame, rules: Rules = DEFAULT_
 def touched_by(changes: DataFrame, fact: DataFrame) -> Touched:
     """What `changes` touch in the `fact` they have not yet been merged into. A line can change households."""
     keys = Lookup.of(changes.select(*LINE_KEY))
-    losers = join_lookup(fact.select(*LINE_KEY, "household_key"), keys, LINE_KEY, "left_semi")
+    # Corrections are mostly recent, and this range lets the scan skip all older files.
+    corrected_days = fact.filter(F.col("date").between(*date_span(changes)))
+    losers = join_lookup(corrected_days, keys, LINE_KEY, "left_semi")
     households = Lookup.of(losers.select("household_key").union(changes.select("household_key")).distinct())
     needed = [*LINE_KEY, "household_key", "date", "sales_value"]
     their_lines = join_lookup(fact.select(*needed), households, ["household_key"], "left_semi")

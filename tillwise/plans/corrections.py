@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
-from tillwise.frames.changes import SAME, compare_versions
+from tillwise.frames.changes import INSERT, SAME, compare_versions
 from tillwise.frames.concurrency import for_each, together
 from tillwise.frames.scratch import materialize
 from tillwise.operators.corrections import Touched, corrected_snapshots, corrected_totals, fact_changes, touched_by
+from tillwise.operators.dimensions import dim_calendar, dim_household
 from tillwise.operators.lifecycle import with_current_status
 from tillwise.operators.rfm import score_households
 from tillwise.plans.support import ensure_stored, open_job
 from tillwise.sources.tables import (
+    DIM_CALENDAR,
     DIM_CUSTOMER_CURRENT,
+    DIM_HOUSEHOLD,
     DIM_RFM,
     FACT_MONTHLY_SNAPSHOTS,
     FACT_TRANSACTIONS,
+    HH_DEMOGRAPHIC,
     TRANSACTION_UPDATES,
 )
 from tillwise.star import StarSchema
@@ -31,10 +35,11 @@ def upsert_fact_transactions(
 ) -> DataFrame:
     """Merge late and corrected lines into the stored sales fact by its key, and return the fact.
 
-    Stored scores and snapshots are brought up to date first, because afterwards the fact no longer
-    shows which household a corrected line was taken from.
+    Stored dimensions, scores and snapshots are brought up to date first, because afterwards the fact
+    no longer shows which household a corrected line was taken from.
     """
     star, changes = _open(spark, folder, output, rules)
+    _extend_dimensions(star, changes)
     dependents = {_merge_scores: (DIM_RFM, DIM_CUSTOMER_CURRENT), _merge_snapshots: (FACT_MONTHLY_SNAPSHOTS,)}
     if merges := [merge for merge, tables in dependents.items() if any(map(star.warehouse.has, tables))]:
         touched = touched_by(changes, star.sales)
@@ -69,6 +74,18 @@ def _open(spark: SparkSession, folder: str, output: str | None, rules: Rules) ->
     return star, materialize(fact_changes(star.raw.read(TRANSACTION_UPDATES), star.products, rules))
 
 
+def _extend_dimensions(star: StarSchema, changes: DataFrame) -> None:
+    """Add the households and the days that only the corrections bring."""
+    extensions = {
+        DIM_HOUSEHOLD: lambda: dim_household(changes, star.raw.read(HH_DEMOGRAPHIC)),
+        DIM_CALENDAR: lambda: dim_calendar(changes.select("day_no").union(star.calendar.select("day_no")), star.rules),
+    }
+    for table in filter(star.warehouse.has, extensions):
+        ensure_stored(star, table)
+        missing = extensions[table]().join(star.table(table), list(table.key), "left_anti")
+        star.warehouse.merge(table, missing.withColumn("change", F.lit(INSERT)))
+
+
 def _merge_scores(star: StarSchema, touched: Touched) -> DataFrame:
     ensure_stored(star, DIM_RFM, DIM_CUSTOMER_CURRENT)
     totals = materialize(corrected_totals(star.rfm, star.current, touched))

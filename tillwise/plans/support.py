@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
 from tillwise.functions.amounts import ratio
+from tillwise.functions.dates import date_of_day, month_start
 from tillwise.operators.cleaning import label_rejects
 from tillwise.sources.tables import FACT_TRANSACTIONS, PRODUCT, TRANSACTION_DATA, Table
 from tillwise.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def publish_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], Dat
 def _store_sales(star: StarSchema) -> None:
     """Write the sales fact, and count what cleaning removes in the same pass over the log."""
     star.raw.require(TRANSACTION_DATA, PRODUCT)
-    lines, totals = star.lines, Observation()
+    lines, totals = _spread_if_small(star.lines, star.rules), Observation()
     is_kept, sales = F.col("reject_reason").isNull(), F.col("sales_value").cast("double")
     labelled = label_rejects(lines, star.raw.read(PRODUCT), star.rules).observe(
         totals,
@@ -74,10 +75,16 @@ def _store_sales(star: StarSchema) -> None:
         F.count_if(is_kept).alias("kept"),
         ratio(100 * F.sum(F.when(is_kept, sales)), F.sum(sales)).alias("percent"),
     )
-    # The log comes roughly in date order. It is shuffled only if it is too small to keep all cores writing.
-    fills_all_cores = lines.rdd.getNumPartitions() >= star.spark.sparkContext.defaultParallelism
-    star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(is_kept), rebalance=not fills_all_cores)
+    star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(is_kept), rebalance=False)
     read, kept, percent = totals.get.values()
     log.info(
         "Cleaning read %d lines, removed %d and kept %d, with %.2f%% of the revenue", read, read - kept, kept, percent
     )
+
+
+def _spread_if_small(lines: DataFrame, rules: Rules) -> DataFrame:
+    """The log comes roughly in date order, so it is shuffled by month only if it would leave cores idle."""
+    if lines.rdd.getNumPartitions() >= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines
+    months = lines.select("*", month_start(date_of_day("day_no", rules.anchor)))
+    return months.hint("rebalance", "month_start").drop("month_start")
