@@ -1,7 +1,9 @@
 """What the batch jobs write and report, and how they behave when stopped or run twice."""
 
+import json
 import logging
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +18,7 @@ from tillwise.plans.refresh import refresh_star_schema
 from tillwise.sources import tables
 from tillwise.sources.raw import IncompleteDelivery
 from tillwise.sources.warehouse import UnfinishedTable, Warehouse
+from tillwise.star import StarSchema
 
 
 @pytest.fixture
@@ -158,6 +161,27 @@ def test_reconciling_finds_the_households_for_which_a_table_is_stale(spark, tmp_
     }
 
 
+def test_the_rules_in_a_raw_folder_apply_to_its_reports_and_stay_with_its_load(spark, tmp_path, output):
+    raw = deliver(tmp_path / "raw", transaction_data=[line(1, 2, 99, quantity=200), line(2, 2, 0.09), line(3, 32)])
+    rules = {"anchor": "2030-01-01", "cutoff": "2030-01-31", "min_unit_price": 0.1, "quantity_cap": 200}
+    (tmp_path / "raw" / "rules.json").write_text(json.dumps(rules))
+    assert rows_of(quality.cleaning_report(spark, raw), "points_rows", "after_cutoff_rows", "rows_out") == [(1, 1, 1)]
+    assert rows_of(loads.clean_transactions(spark, raw, output), "date") == [(date(2030, 1, 2),)]
+    assert StarSchema(spark, output).rules == StarSchema(spark, raw).rules
+
+
+def test_a_misspelled_rule_is_refused():
+    with pytest.raises(ValueError, match="cut_off"):
+        Rules.from_json('{"cut_off": "2030-01-31"}')
+
+
+def test_the_model_can_be_queried_in_sql(spark, tmp_path):
+    session = spark.newSession()
+    StarSchema(session, deliver(tmp_path, transaction_data=[line(1, 1, 2), line(2, 40, 3)])).create_views()
+    sales = session.sql("SELECT rfm_segment, sales_value FROM fact_transactions JOIN dim_rfm USING (household_key)")
+    assert rows_of(sales) == [("Champions", 3), ("Hibernating", 2)]
+
+
 def test_the_command_line_loads_and_reports(spark, tmp_path, output, capsys):
     raw = deliver(tmp_path / "raw", transaction_data=[line(1, 1, 2), line(2, 2, 3, store_id=5), line(3, 40, 4)])
     cli.main(["clean_transactions", raw, "--output", output, "--cutoff", "2024-01-31"])

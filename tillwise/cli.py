@@ -4,22 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
 from tillwise.commands import COMMANDS
 from tillwise.config import Rules
 from tillwise.measures.catalog import MEASURES
 from tillwise.session import build_session
 from tillwise.sources.csv_files import sink_csv
 from tillwise.sources.raw import IncompleteDelivery
+from tillwise.sources.rule_files import rules_of
 from tillwise.sources.warehouse import UnfinishedTable
 from tillwise.streaming.runner import Pace
 
-# Parameters of a command that are put together from several options.
-_SETTINGS = {"rules": Rules, "pace": Pace}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv` names, then save its result or show the first rows."""
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = COMMANDS[options["command"]]
     spark = build_session(options.get("master"))
     try:
-        result = command(spark, **_arguments(inspect.signature(command).parameters, options))
+        result = command(spark, **_arguments(spark, inspect.signature(command).parameters, options))
     except (IncompleteDelivery, UnfinishedTable) as problem:
         raise SystemExit(str(problem)) from problem
 
@@ -77,11 +77,15 @@ def _add_options(command: argparse.ArgumentParser, parameters: Mapping[str, insp
         command.add_argument("--holdout-days", type=int, help="the last days to leave unseen; 0 learns from all")
 
 
-def _arguments(parameters: Mapping[str, inspect.Parameter], options: Mapping) -> dict:
+def _arguments(spark: SparkSession, parameters: Mapping[str, inspect.Parameter], options: Mapping) -> dict:
+    def given(settings: type) -> dict:
+        return {field.name: options[field.name] for field in fields(settings) if field.name in options}
+
     arguments = {name: options[name] for name in parameters if name in options}
-    for name in _SETTINGS.keys() & parameters:
-        given = [field.name for field in fields(_SETTINGS[name]) if field.name in options]
-        arguments[name] = _SETTINGS[name](**{field: options[field] for field in given})
+    if changed_rules := given(Rules):
+        arguments["rules"] = replace(rules_of(spark, options["folder"]), **changed_rules)
+    if pace := given(Pace):
+        arguments["pace"] = Pace(**pace)
     if "where" in options:
         arguments["where"] = {}
         for condition in options["where"]:

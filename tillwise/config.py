@@ -1,6 +1,7 @@
 """The business constants that every job shares."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -41,5 +42,24 @@ class Rules:
         """The cutoff as a day number, the form in which a file scan can apply it."""
         return (self.cutoff - self.anchor).days + 1
 
+    @classmethod
+    def from_json(cls, text: str) -> "Rules":
+        """Rules from a JSON object with ISO dates. What it leaves out keeps its default."""
+        parsers = {
+            "anchor": date.fromisoformat,
+            "cutoff": date.fromisoformat,
+            "fuel_keywords": lambda words: (words,) if isinstance(words, str) else tuple(words),
+            "min_unit_price": Decimal,
+            "quantity_cap": int,
+        }
+        given = json.loads(text, parse_float=Decimal)
+        if unknown := given.keys() - parsers.keys():
+            raise ValueError(f"Not rules: {', '.join(sorted(unknown))}")
+        return cls(**{name: parsers[name](value) for name, value in given.items()})
+
+    def to_json(self) -> str:
+        """The text that `from_json` reads."""
+        return json.dumps(asdict(self), default=str)
+
 
 DEFAULT_RULES = Rules()

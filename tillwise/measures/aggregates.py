@@ -58,7 +58,7 @@ class Aggregates:
 
     def baskets(self) -> DataFrame:
         """Distinct baskets, which cannot be added up from finer groups."""
-        return self._aggregate(self.star.sales, SALES_ATTRIBUTES, F.countDistinct("basket_id").alias("baskets"))
+        return self._aggregate(self._fact, SALES_ATTRIBUTES, F.countDistinct("basket_id").alias("baskets"))
 
     def sales_of_all_segments(self) -> DataFrame:
         """Sales with the choice of segment lifted."""
@@ -75,7 +75,7 @@ class Aggregates:
     def unpromoted_units(self) -> DataFrame:
         """Units sold with a record of no display and no mailer, whichever promotion was chosen."""
         selection = self.selection.within(SALES_ATTRIBUTES - PROMOTION)
-        lines = self.dimensions.slice(self.star.sales, selection)
+        lines = self.dimensions.slice(self._fact, selection)
         weeks = tracked_sales(lines, self.star.promotions.filter(is_unpromoted()), by=selection.by)
         return weeks.groupBy(*selection.by).agg(F.sum("units").alias("unpromoted"))
 
@@ -146,7 +146,7 @@ class Aggregates:
         )
         undated = self.selection.within(SALES_ATTRIBUTES - CALENDAR)
         needed = dict.fromkeys(["household_key", "date", "sales_value", *undated.by])
-        lines = self.dimensions.slice(self.star.sales, undated).select(*needed)
+        lines = self.dimensions.slice(self._fact, undated).select(*needed)
         is_pre, is_post = in_pre_window(start="span.start"), in_post_window(end="span.end")
         return (
             join_lookup(lines, redeemers, ["household_key"])
@@ -181,17 +181,22 @@ class Aggregates:
             households = self.selection.within(HOUSEHOLD)
             rows = households.filter(self.dimensions.households(households.attributes).rows)
         elif STORE.issuperset(by):
-            rows = self.selection.within(STORE).filter(self.star.sales)
+            rows = self.selection.within(STORE).filter(self._fact)
         elif SALES_ATTRIBUTES.issuperset(by):
-            rows = self.dimensions.slice(self.star.sales, self.selection.within(by))
+            rows = self.dimensions.slice(self._fact, self.selection.within(by))
         else:
             rows = self.coupons_sent() if COUPON_ATTRIBUTES.issuperset(by) else self.redeemer_sales()
         return rows.select(*by).distinct()
 
+    @cached_property
+    def _fact(self) -> DataFrame:
+        """The sales fact, whose many files are listed once for all aggregates."""
+        return self.star.sales
+
     @cached_property
     def _totals(self) -> DataFrame:
         """Additive totals by the grouping and the overridden attributes, under all other filters."""
-        sales, selection = self.star.sales, self.selection.within(SALES_ATTRIBUTES)
+        sales, selection = self._fact, self.selection.within(SALES_ATTRIBUTES)
         if "date" in self.overridden:
             sales = self.dimensions.in_period(sales, selection, days_before=_LONGEST_LOOKBACK)
             selection = selection.without(CALENDAR)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.config import Rules
 from tillwise.frames.concurrency import together
 from tillwise.frames.scratch import materialize
 from tillwise.operators import intervals, rfm
@@ -11,7 +11,7 @@ from tillwise.star import StarSchema
 
 
 def churn_threshold_study(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Set the 30-day churn threshold against the gaps between shopping days in the stored sales fact.
 

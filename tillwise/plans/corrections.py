@@ -8,7 +8,7 @@ Add new updates to the earlier ones in `folder`, so that an old update that arri
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.config import Rules
 from tillwise.frames.changes import INSERT, SAME, compare_versions
 from tillwise.frames.concurrency import for_each, together
 from tillwise.frames.scratch import materialize
@@ -31,7 +31,7 @@ from tillwise.star import StarSchema
 
 
 def upsert_fact_transactions(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Merge late and corrected lines into the stored sales fact by its key, and return the fact.
 
@@ -49,7 +49,7 @@ def upsert_fact_transactions(
 
 
 def incremental_rfm_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Update the stored scores and current state for the corrections; return every household's `change`.
 
@@ -60,18 +60,18 @@ def incremental_rfm_refresh(
 
 
 def restate_monthly_snapshots(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Update the stored month-end history for the corrections; return the rows inserted, updated or deleted."""
     star, changes = _open(spark, folder, output, rules)
     return _merge_snapshots(star, touched_by(changes, star.sales))
 
 
-def _open(spark: SparkSession, folder: str, output: str | None, rules: Rules) -> tuple[StarSchema, DataFrame]:
+def _open(spark: SparkSession, folder: str, output: str | None, rules: Rules | None) -> tuple[StarSchema, DataFrame]:
     star = open_job(spark, folder, output, rules)
     star.raw.require(TRANSACTION_UPDATES)
     ensure_stored(star)
-    return star, materialize(fact_changes(star.raw.read(TRANSACTION_UPDATES), star.products, rules))
+    return star, materialize(fact_changes(star.raw.read(TRANSACTION_UPDATES), star.products, star.rules))
 
 
 def _extend_dimensions(star: StarSchema, changes: DataFrame) -> None:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.small import stack
 from tillwise.functions.labels import UNKNOWN
@@ -32,7 +32,7 @@ _DATE_COLUMNS = {
 
 
 def clean_transactions(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write the sales fact: the till log without fuel, points, outliers, surcharges and the unfinished month."""
     star = open_job(spark, folder, output, rules)
@@ -41,7 +41,7 @@ def clean_transactions(
 
 
 def build_dimensions(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write the household, product, campaign and calendar dimensions and the redemptions; return their sizes."""
     star = open_job(spark, folder, output, rules)
@@ -62,7 +62,7 @@ def build_dimensions(
 
 
 def build_dim_rfm(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write every household's recency, frequency and spend scores with its segment and lifecycle stage."""
     star = open_job(spark, folder, output, rules)
@@ -73,7 +73,7 @@ def build_dim_rfm(
 
 
 def build_customer_current(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write every household's last purchase, lapse and status, from which stores pick whom to win back."""
     star = open_job(spark, folder, output, rules)
@@ -83,7 +83,7 @@ def build_customer_current(
 
 
 def build_monthly_snapshots(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write every household's spend, lapse and status at every month end, silent months included."""
     star = open_job(spark, folder, output, rules)
@@ -96,7 +96,7 @@ def build_monthly_snapshots(
 
 
 def status_history(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write each household's status as dated periods, in which any past day can be looked up."""
     star = open_job(spark, folder, output, rules)
@@ -106,7 +106,7 @@ def status_history(
 
 def fact_campaign_enrollment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the bridge that says which households each campaign targeted."""
-    star = open_job(spark, folder, output, DEFAULT_RULES)
+    star = open_job(spark, folder, output)
     star.raw.require(tables.CAMPAIGN_TABLE)
     store(star, tables.FACT_CAMPAIGN_ENROLLMENT)
     return star.enrollment
@@ -114,14 +114,14 @@ def fact_campaign_enrollment(spark: SparkSession, folder: str, output: str | Non
 
 def build_dim_promotion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one display and mailer per product, store and week, so promotion reports run on a processed folder."""
-    star = open_job(spark, folder, output, DEFAULT_RULES)
+    star = open_job(spark, folder, output)
     star.raw.require(tables.CAUSAL_DATA)
     store(star, tables.DIM_PROMOTION)
     return star.promotions
 
 
 def conform_fact_transactions(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write the clean lines that keep the fact's primary key and required columns, and quarantine the others."""
     star = open_job(spark, folder, output, rules)

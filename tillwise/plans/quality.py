@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.small import stack
 from tillwise.operators import cleaning, integrity, profiling
@@ -38,7 +37,7 @@ def raw_data_profile(spark: SparkSession, folder: str, output: str | None = None
     )
     if anomalies := reports["discount_anomaly_rows"].count():
         log.warning("%d lines have a positive discount; see the report discount_anomaly_rows", anomalies)
-    return profiling.raw_data_profile(star.lines, star.products, star.raw.read(tables.HH_DEMOGRAPHIC))
+    return profiling.raw_data_profile(star.lines, star.products, star.raw.read(tables.HH_DEMOGRAPHIC), star.rules)
 
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,31 +48,31 @@ def table_census(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every raw line under the first cleaning rule it fails, and for the revenue kept."""
     star = StarSchema(spark, folder)
-    return cleaning.cleaning_report(star.lines, star.products)
+    return cleaning.cleaning_report(star.lines, star.products, star.rules)
 
 
 def filter_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the number of lines and the largest quantity before and after removing fuel and points."""
     star = StarSchema(spark, folder)
-    return profiling.filter_impact(star.lines, star.products)
+    return profiling.filter_impact(star.lines, star.products, star.rules)
 
 
 def basket_value_distortion(spark: SparkSession, folder: str) -> DataFrame:
     """Show for each month how far the uncleaned log misstates the average basket value."""
     star = StarSchema(spark, folder)
-    return cleaning.basket_value_distortion(star.lines, star.products)
+    return cleaning.basket_value_distortion(star.lines, star.products, star.rules)
 
 
 def top_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """List the five largest quantities that are neither fuel nor points, to check that they are real goods."""
     star = StarSchema(spark, folder)
-    return profiling.top_quantities(cleaning.merchandise(star.lines, star.products), star.products)
+    return profiling.top_quantities(cleaning.merchandise(star.lines, star.products, star.rules), star.products)
 
 
 def describe_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize quantity, sales, discounts and till time of the lines that are neither fuel nor points."""
     star = StarSchema(spark, folder)
-    return profiling.describe_metrics(cleaning.merchandise(star.lines, star.products))
+    return profiling.describe_metrics(cleaning.merchandise(star.lines, star.products, star.rules))
 
 
 def discount_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,11 +117,14 @@ def orphan_check(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count what would violate the declared primary keys and required columns of the six base tables."""
     star = StarSchema(spark, folder)
-    return stack([integrity.constraint_audit(star.table(table), table) for table in tables.BASE_TABLES])
+    loads = {table: star.table(table) for table in tables.BASE_TABLES}
+    # The product dimension is handed over as CSV, where an empty text is a missing one.
+    loads[tables.DIM_PRODUCT] = star.products.replace("", None)
+    return stack([integrity.constraint_audit(rows, table) for table, rows in loads.items()])
 
 
-def reconcile_star_schema(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reconcile_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Check household by household that the sales fact is clean and that scores, state and snapshots agree with it."""
-    star = StarSchema(spark, folder, rules)
+    star = StarSchema(spark, folder)
     derived = for_each(spark, star.table, [tables.DIM_HOUSEHOLD, *tables.CUSTOMER_TABLES])
-    return reconcile(cleaning.label_rejects(star.sales, star.products, rules), *derived)
+    return reconcile(cleaning.label_rejects(star.sales, star.products, star.rules), *derived)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import total_money
@@ -27,7 +27,7 @@ _SALES_COLUMN = {
 
 
 def refresh_star_schema(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Rebuild all nine model tables from a raw delivery; return their rows, households and sales as stored.
 
@@ -56,7 +56,7 @@ def refresh_star_schema(
 def _start_or_resume(star: StarSchema, note: str) -> str:
     """The id of the unfinished run over the same inputs, or else of a new run."""
     stamp = files.version_stamp(star.spark, [star.raw.path(table) for table in tables.LOAD_INPUTS])
-    inputs = f"{stamp} {star.rules}"
+    inputs = f"{stamp} {star.rules.to_json()}"
     try:
         unfinished = json.loads(files.read_note(star.spark, note))
     except json.JSONDecodeError:

@@ -3,7 +3,7 @@ WITH audited (table_name, key, has_null) AS (
         quantity + sales_value + retail_disc + coupon_disc IS NULL FROM clean_transactions
     UNION ALL SELECT 'fact_redemptions', [household_key, coupon_upc, day_no], campaign IS NULL FROM fact_redemptions
     UNION ALL SELECT 'dim_household', [household_key], false FROM dim_household
-    UNION ALL SELECT 'dim_product', [product_id], department IS NULL OR commodity_desc IS NULL FROM product
+    UNION ALL SELECT 'dim_product', [product_id], department IS NULL OR commodity_desc IS NULL FROM dim_product
     UNION ALL SELECT 'dim_campaign', [campaign], campaign_type_label IS NULL FROM dim_campaign
     UNION ALL SELECT 'dim_calendar', [day_no], false FROM dim_calendar
 ), keys AS (

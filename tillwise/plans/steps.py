@@ -17,17 +17,19 @@ def enrich_commodity(spark: SparkSession, folder: str) -> DataFrame:
 def filter_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Show the raw lines that are not fuel."""
     star = StarSchema(spark, folder)
-    return cleaning.filter_fuel(star.lines, star.products)
+    return cleaning.filter_fuel(star.lines, star.products, star.rules)
 
 
 def filter_non_merchandise(spark: SparkSession, folder: str) -> DataFrame:
     """Show the raw lines that the unit price floor does not take for reward points."""
-    return cleaning.filter_non_merchandise(StarSchema(spark, folder).lines)
+    star = StarSchema(spark, folder)
+    return cleaning.filter_non_merchandise(star.lines, star.rules)
 
 
 def cap_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Show the raw lines that are not above the quantity cap."""
-    return cleaning.cap_quantity(StarSchema(spark, folder).lines)
+    star = StarSchema(spark, folder)
+    return cleaning.cap_quantity(star.lines, star.rules)
 
 
 def filter_positive_discount(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,12 +39,14 @@ def filter_positive_discount(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Show the raw lines of complete months."""
-    return cleaning.apply_cutoff(StarSchema(spark, folder).lines)
+    star = StarSchema(spark, folder)
+    return cleaning.apply_cutoff(star.lines, star.rules)
 
 
 def day_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Show each raw line with the date of its day number."""
-    return cleaning.day_to_date(StarSchema(spark, folder).lines)
+    star = StarSchema(spark, folder)
+    return cleaning.day_to_date(star.lines, star.rules)
 
 
 def total_discount(spark: SparkSession, folder: str) -> DataFrame:

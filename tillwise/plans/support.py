@@ -11,6 +11,7 @@ from tillwise.frames.concurrency import for_each
 from tillwise.functions.amounts import ratio
 from tillwise.functions.dates import date_of_day, month_start
 from tillwise.operators.cleaning import label_rejects
+from tillwise.sources.rule_files import note_rules
 from tillwise.sources.tables import FACT_TRANSACTIONS, PRODUCT, TRANSACTION_DATA, Table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.star import StarSchema
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 _LOGGED_ROWS = 60
 
 
-def open_job(spark: SparkSession, folder: str, output: str | None, rules: Rules) -> StarSchema:
+def open_job(spark: SparkSession, folder: str, output: str | None, rules: Rules | None = None) -> StarSchema:
     """The star schema that a job writes to. A processed `folder` is its own default output."""
     if output is None and Warehouse(spark, folder).has(FACT_TRANSACTIONS):
         output = folder
@@ -76,6 +77,7 @@ def _store_sales(star: StarSchema) -> None:
         ratio(100 * F.sum(F.when(is_kept, sales)), F.sum(sales)).alias("percent"),
     )
     star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(is_kept), rebalance=False)
+    note_rules(star.spark, star.warehouse.folder, star.rules)
     read, kept, percent = totals.get.values()
     log.info(
         "Cleaning read %d lines, removed %d and kept %d, with %.2f%% of the revenue", read, read - kept, kept, percent

@@ -1,5 +1,9 @@
 """Small file operations through Hadoop, so that they work on any storage Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -43,9 +47,12 @@ def version_stamp(spark: SparkSession, paths: list[str]) -> str:
     return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the caller itself made in this run."""
-    file_system, location = _locate(spark, path)
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name for a new folder in `parent`. It is removed when the work is done, and kept if the work fails."""
+    name = uuid.uuid4().hex
+    yield name
+    file_system, location = _locate(spark, f"{parent}/{name}")
     file_system.delete(location, True)
 
 

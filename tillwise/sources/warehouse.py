@@ -5,7 +5,6 @@ A table has one writer at a time. Readers refuse a table whose last write or mer
 
 import json
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -113,14 +112,13 @@ class Warehouse:
     def _replace(self, table: Table, months: list[str], keys: Lookup, new_rows: DataFrame) -> None:
         stored = self._scan(table).filter(F.col(MONTH).isin(months)) if table.month_of else self._scan(table)
         merged = join_lookup(stored, keys, table.key, "left_anti").unionByName(with_month(table, new_rows))
-        staging = f"_merges/{table.name}-{uuid.uuid4().hex}"
-        merged.write.parquet(f"{self.folder}/{staging}")
-        files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "months": months}))
-        self._publish(table, staging, months)
-        files.remove_own_folder(self.spark, f"{self.folder}/{staging}")
+        with files.working_folder(self.spark, self._merges) as staging:
+            merged.write.parquet(f"{self._merges}/{staging}")
+            files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "months": months}))
+            self._publish(table, staging, months)
 
     def _publish(self, table: Table, staging: str, months: list[str]) -> None:
-        staged = self.spark.read.schema(_stored_schema(table)).parquet(f"{self.folder}/{staging}")
+        staged = self.spark.read.schema(_stored_schema(table)).parquet(f"{self._merges}/{staging}")
         _overwriter(table, staged).option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
         # A dynamic overwrite skips the months that have no rows left.
         for month in set(months).difference(_months(staged)) if months else ():
@@ -135,8 +133,12 @@ class Warehouse:
     def _has_marker(self, table: Table, marker: str) -> bool:
         return files.exists(self.spark, f"{self.path(table)}/{marker}")
 
+    @property
+    def _merges(self) -> str:
+        return f"{self.folder}/_merges"
+
     def _journal(self, table: Table) -> str:
-        return f"{self.folder}/_merges/{table.name}.json"
+        return f"{self._merges}/{table.name}.json"
 
     def _pending_merge(self, table: Table) -> dict | None:
         try:

@@ -1,13 +1,15 @@
 """The star schema as one object, and how each of its tables follows from the raw delivery."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.config import Rules
 from tillwise.operators import campaigns, cleaning, dimensions, lifecycle, rfm, snapshots
 from tillwise.sources import tables
 from tillwise.sources.raw import RawFolder
+from tillwise.sources.rule_files import rules_of
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 
@@ -21,14 +23,15 @@ class StarSchema:
 
     A table that has been stored is read. Any other is derived from the raw tables when it is first
     used. So every report runs straight on a delivery, and runs without cleaning the log again on the
-    output of a load. `warehouse` gives the stored tables another place than `folder`.
+    output of a load. `warehouse` gives the stored tables another place than `folder`, and `rules`
+    replace the folder's own.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, warehouse: Warehouse | None = None
+        self, spark: SparkSession, folder: str, rules: Rules | None = None, warehouse: Warehouse | None = None
     ):
         self.spark = spark
-        self.rules = rules
+        self.rules = rules or rules_of(spark, folder)
         self.raw = RawFolder(spark, folder)
         self.warehouse = warehouse or Warehouse(spark, folder)
         self._derived: dict[Table, DataFrame] = {}
@@ -45,7 +48,7 @@ class StarSchema:
     rfm = _table(tables.DIM_RFM)
     current = _table(tables.DIM_CUSTOMER_CURRENT)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         """The raw till log."""
         return self.raw.read(tables.TRANSACTION_DATA)
@@ -67,6 +70,11 @@ class StarSchema:
         """Compute `table` afresh from its inputs, whether or not it is stored."""
         return _DERIVATIONS[table](self)
 
+    def create_views(self, model: Sequence[Table] = tables.MODEL_TABLES) -> None:
+        """Make the tables of `model` available to `spark.sql` under their names."""
+        for table in model:
+            self.table(table).createOrReplaceTempView(table.name)
+
 
 _DERIVATIONS: dict[Table, Callable[[StarSchema], DataFrame]] = {
     tables.FACT_TRANSACTIONS: lambda star: cleaning.clean_transactions(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.config import Rules
 from tillwise.frames.changes import compare_versions
 from tillwise.frames.copies import thin_copies
 from tillwise.frames.small import latest, stack
@@ -40,11 +40,11 @@ from tillwise.streaming.tables import (
 
 
 def stream_clean_transactions(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append arriving lines to the sales fact or, with the rule they fail, to a quarantine; return both."""
-    runner = StreamRunner(spark, folder, output, pace)
-    labelled = label_rejects(runner.source(TRANSACTION_DATA), runner.raw.read(PRODUCT), rules)
+    runner = StreamRunner(spark, folder, output, pace, rules)
+    labelled = label_rejects(runner.source(TRANSACTION_DATA), runner.raw.read(PRODUCT), runner.rules)
     is_clean = F.col("reject_reason").isNull()
     outputs = {FACT_TRANSACTIONS: labelled.filter(is_clean), CLEANING_QUARANTINE: labelled.filter(~is_clean)}
     runner.append(outputs)
@@ -52,12 +52,12 @@ def stream_clean_transactions(
 
 
 def stream_daily_store_sales(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each store's sales, lines, exact baskets and order value per day of purchase current."""
-    runner = StreamRunner(spark, folder, output, pace)
+    runner = StreamRunner(spark, folder, output, pace, rules)
     store_days = (
-        _with_new_baskets(runner.clean_lines(rules), DAILY_STORE_SALES.key)
+        _with_new_baskets(runner.clean_lines(), DAILY_STORE_SALES.key)
         .groupBy(*DAILY_STORE_SALES.key)
         .agg(
             total_money().alias("gross_sales"),
@@ -71,12 +71,12 @@ def stream_daily_store_sales(
 
 
 def stream_customer_state(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every household's last purchase, baskets, spend and status current, also while it is silent."""
-    runner = StreamRunner(spark, folder, output, pace)
+    runner = StreamRunner(spark, folder, output, pace, rules)
     households = (
-        _with_new_baskets(runner.clean_lines(rules), CUSTOMER_STATE.key)
+        _with_new_baskets(runner.clean_lines(), CUSTOMER_STATE.key)
         .groupBy(*CUSTOMER_STATE.key)
         .agg(
             F.max("date").alias("last_purchase_date"),
@@ -89,28 +89,28 @@ def stream_customer_state(
 
 
 def stream_lapse_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Record an alert when a household falls at risk, churns or is won back. A late line withdraws a wrong one."""
-    runner = StreamRunner(spark, folder, output, pace)
+    runner = StreamRunner(spark, folder, output, pace, rules)
     # A household's state is its set of shopping dates, which the calendar bounds.
-    shopping_dates = runner.clean_lines(rules).groupBy("household_key").agg(F.collect_set("date").alias("dates"))
+    shopping_dates = runner.clean_lines().groupBy("household_key").agg(F.collect_set("date").alias("dates"))
     runner.maintain([LAPSE_ALERTS, LAST_VISITS], shopping_dates, _update_alerts)
     return runner.result(LAPSE_ALERTS)
 
 
 def stream_redemption_sales(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules = DEFAULT_RULES, pace: Pace = Pace()
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Join the redemption stream to the till stream: what each redeemer spent on the day of redemption.
 
     Both sides are reduced to household days before they meet, so no line is kept in state and either
     side may arrive first.
     """
-    runner = StreamRunner(spark, folder, output, pace)
+    runner = StreamRunner(spark, folder, output, pace, rules)
     day = HOUSEHOLD_DAY_SALES.key
-    lines = runner.clean_lines(rules).select(*day, "sales_value")
-    redemptions = fact_redemptions(runner.source(COUPON_REDEMPT), rules).select(*day, "campaign")
+    lines = runner.clean_lines().select(*day, "sales_value")
+    redemptions = fact_redemptions(runner.source(COUPON_REDEMPT), runner.rules).select(*day, "campaign")
     both_sides = (
         stack([lines, redemptions])
         .groupBy(*day, "campaign")

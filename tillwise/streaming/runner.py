@@ -19,6 +19,7 @@ from tillwise.frames.small import stack
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.sources import files
 from tillwise.sources.raw import RawFolder
+from tillwise.sources.rule_files import rules_of
 from tillwise.sources.tables import PRODUCT, TRANSACTION_DATA, Table
 from tillwise.sources.warehouse import MONTH, Warehouse, with_month
 
@@ -84,9 +85,10 @@ class Batch:
 class StreamRunner:
     """Connects the streams of a raw folder to the tables of a warehouse, which also holds their checkpoints."""
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None, pace: Pace):
+    def __init__(self, spark: SparkSession, folder: str, output: str | None, pace: Pace, rules: Rules | None = None):
         self.spark = spark
         self.pace = pace
+        self.rules = rules or rules_of(spark, folder)
         self.raw = RawFolder(spark, folder)
         self.warehouse = Warehouse.at(spark, output)
 
@@ -97,9 +99,9 @@ class StreamRunner:
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return self.raw.read_stream(table, maxBytesPerTrigger=batch_bytes)
 
-    def clean_lines(self, rules: Rules) -> DataFrame:
+    def clean_lines(self) -> DataFrame:
         """The till stream, cleaned against the static product catalogue."""
-        return clean_transactions(self.source(TRANSACTION_DATA), self.raw.read(PRODUCT), rules)
+        return clean_transactions(self.source(TRANSACTION_DATA), self.raw.read(PRODUCT), self.rules)
 
     def append(self, streams: Mapping[Table, DataFrame]) -> None:
         """Append each stream to its table through Spark's file sink, which commits every batch once."""
