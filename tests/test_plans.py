@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from tillwise.frames.copies import thin_copies
-from tillwise.frames.joins import join_lookup
+from tillwise.frames.joins import DIMENSION_BYTES, join_dimension, join_lookup
 from tillwise.operators.lifecycle import last_purchases
 from tillwise.plans import churn, promotions, report, sales
 from tillwise.star import StarSchema
@@ -27,6 +27,7 @@ def log_columns_read(rows) -> set[str]:
     return set(re.findall(r"(\w+):", schema))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_cleaning_filters_in_the_scan_and_shuffles_nothing(spark, small_folder):
     fact = StarSchema(spark, small_folder).sales
     assert shuffles(fact) == 0
@@ -65,6 +66,12 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, settings, thresh
     assert ("_salt" not in plan_of(joined)) == fits
 
 
+def test_a_dimension_that_has_outgrown_its_limit_is_not_broadcast(spark):
+    rows, most_keys = spark.range(10**10), DIMENSION_BYTES // 8
+    assert shuffles(join_dimension(rows, spark.range(most_keys), "id")) == 0
+    assert shuffles(join_dimension(rows, spark.range(most_keys + 1), "id")) == 2
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 2)
     thinned = thin_copies(spark.range(9000, numPartitions=2).select(key.alias("key")))

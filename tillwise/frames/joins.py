@@ -21,6 +21,9 @@ _SLICES_PER_PARTITION = 8
 
 _FIELD_BYTES = 16
 
+# The largest dimension that is broadcast. It exceeds Spark's own limit because the other side is so large.
+DIMENSION_BYTES = 32 * 2**20
+
 
 class Lookup(NamedTuple):
     """A materialized table with its measured size, ready to be joined any number of times."""
@@ -34,6 +37,16 @@ class Lookup(NamedTuple):
         return cls(*materialize_with(frame, total_bytes(frame)))
 
 
+def join_dimension(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join many `rows`, or a stream, to a table that does not grow with them, such as the catalogue.
+
+    Its size follows from its files, so no job runs. Beyond `DIMENSION_BYTES` the join is left to Spark,
+    whose adaptive execution splits skewed partitions.
+    """
+    size = int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.join(F.broadcast(dimension) if size <= DIMENSION_BYTES else dimension, on, how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `rows` to a computed table whose size Spark cannot know in advance.
 

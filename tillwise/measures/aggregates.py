@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import TRAILING_DAYS
-from tillwise.frames.joins import join_lookup, spread
+from tillwise.frames.joins import join_dimension, join_lookup, spread
 from tillwise.frames.scratch import materialize
 from tillwise.functions.labels import AT_RISK, PRIVATE_BRAND
 from tillwise.measures.selection import (
@@ -126,7 +126,7 @@ class Aggregates:
 
     def coupons_sent(self) -> DataFrame:
         """One coupon per enrolment in a listed campaign."""
-        listed = self.star.enrollment.join(self.star.campaigns, "campaign", "left_semi")
+        listed = join_dimension(self.star.enrollment, self.star.campaigns, "campaign", "left_semi")
         return self._aggregate(listed.select(*_COUPON_KEYS), COUPON_ATTRIBUTES, F.count("*").alias("sent"))
 
     def coupons_redeemed(self) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.joins import Lookup, join_lookup
+from tillwise.frames.joins import Lookup, join_dimension, join_lookup
 from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
 from tillwise.functions.labels import UNKNOWN_CATEGORY
@@ -96,9 +96,10 @@ class Dimensions:
         if names := wanted.within(CALENDAR).attributes:
             rows = rows.join(self.calendar.select("date", *names), "date", "left")
         if names := wanted.within(CAMPAIGN).attributes:
-            rows = rows.join(self.campaigns.select("campaign", *names), "campaign", "left")
+            rows = join_dimension(rows, self.campaigns.select("campaign", *names), "campaign", "left")
         if names := wanted.within(PRODUCT).attributes:
-            rows = label_departments(rows.join(self.star.products.select("product_id", *names), "product_id", "left"))
+            products = self.star.products.select("product_id", *names)
+            rows = label_departments(join_dimension(rows, products, "product_id", "left"))
         rows = wanted.within(rows.columns).filter(rows)
         if names := wanted.within(HOUSEHOLD).attributes:
             rows = wanted.within(names).filter(join_lookup(rows, self.households(names), ["household_key"], "left"))

@@ -12,7 +12,7 @@ from tillwise.functions.amounts import or_zero, total_money
 from tillwise.functions.labels import UNKNOWN
 from tillwise.models.history import LOOKBACKS, daily_spend, history_until, log_amount, missed_visits
 from tillwise.models.linear import fit_least_squares, fit_probability, varies, weighted_sum
-from tillwise.operators.attribution import in_post_window
+from tillwise.operators.attribution import in_post_window, with_campaign
 from tillwise.operators.campaigns import is_treated
 from tillwise.operators.dimensions import CAMPAIGN_TYPE_LABELS, campaign_type
 from tillwise.operators.sales import daily_household_sales
@@ -34,7 +34,7 @@ def redemption_propensity(
     fact: DataFrame, redemptions: DataFrame, cohorts: DataFrame, campaigns: DataFrame, training_end: date = TRAINING_END
 ) -> DataFrame:
     """For each enrolment in a later campaign, the chance of a redemption as seen before its start, and the outcome."""
-    enrolments = materialize(_with_campaign(cohorts.filter("enrolled"), campaigns))
+    enrolments = materialize(with_campaign(cohorts.filter("enrolled"), campaigns))
     is_past, is_future = F.col("end_date") <= training_end, F.col("start_date") > training_end
     histories = _histories(enrolments.filter(is_past | is_future), daily_household_sales(fact), redemptions, enrolments)
     length = log_amount(F.datediff("end_date", "start_date"))
@@ -60,7 +60,7 @@ def campaign_uplift(
     As with any estimate from observed behaviour, it is causal only as far as the history explains who redeems.
     """
     daily, _, today = materialize_with_span(daily_household_sales(fact))
-    members = materialize(_with_campaign(cohorts, campaigns))
+    members = materialize(with_campaign(cohorts, campaigns))
     finished = members.filter(F.date_add("end_date", ATTRIBUTION_DAYS) <= today)
     prospects = daily.select("household_key").distinct().withColumn("start_date", F.date_add(today, 1))
     cases = stack([finished, prospects]).join(households.select("household_key", "age_desc"), "household_key", "left")
@@ -105,10 +105,6 @@ def campaign_uplift(
     )
 
 
-def _with_campaign(cohorts: DataFrame, campaigns: DataFrame) -> DataFrame:
-    return cohorts.join(campaigns.select("campaign", campaign_type(), "start_date", "end_date"), "campaign")
-
-
 def _histories(cases: DataFrame, daily_sales: DataFrame, redemptions: DataFrame, enrolments: DataFrame) -> DataFrame:
     """Add to each case its household's shopping, coupons and offers before `start_date`, and its `post_sales`.
 

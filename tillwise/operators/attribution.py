@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import ATTRIBUTION_DAYS
-from tillwise.frames.joins import join_lookup, spread
+from tillwise.frames.joins import join_dimension, join_lookup, spread
 from tillwise.frames.ordering import QUARTILES, describe, neighbours
 from tillwise.frames.scratch import materialize
 from tillwise.functions.amounts import MONEY, growth, money, or_zero, ratio, total_money
@@ -45,10 +45,14 @@ def in_post_window(days: Column | int = ATTRIBUTION_DAYS, end: str = "end_date")
     return F.datediff("date", end).between(1, days)
 
 
+def with_campaign(cohorts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add to each member its campaign's `campaign_type`, `start_date` and `end_date`."""
+    return join_dimension(cohorts, _dated(campaigns), "campaign")
+
+
 def member_sales(fact: DataFrame, cohorts: DataFrame, campaigns: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Every cohort member with its campaign's type and dates and its own `pre_sales` and `post_sales`."""
-    dated = cohorts.select("campaign", "household_key", "cohort").join(_dated(campaigns), "campaign")
-    return window_sales(dated, daily_household_sales(fact), days)
+    return window_sales(with_campaign(cohorts.drop("enrolled"), campaigns), daily_household_sales(fact), days)
 
 
 def cohort_sales() -> list[Column]:
@@ -121,7 +125,7 @@ def attribution_window_sensitivity(
 ) -> DataFrame:
     """The relative lifts of each campaign type for several lengths of the windows, from one pass over the sales."""
     longest = max(windows)
-    members = cohorts.select("campaign", "household_key", "cohort").join(_dated(campaigns), "campaign")
+    members = with_campaign(cohorts, campaigns)
     sales = _join_sales(members, daily_household_sales(fact), in_pre_window(longest) | in_post_window(longest), "inner")
     by_day = sales.groupBy("campaign", "cohort", "date").agg(F.sum("sales_value").alias("sales_value"))
     days, amount = F.col("window_days"), F.col("sales_value")
@@ -158,7 +162,7 @@ def redeemer_lift(
     )
     redeemers = (
         redemptions.select("household_key", F.col("campaign").alias("redeemed"))
-        .join(groups.withColumn("redeemed", F.explode("redeemed")), "redeemed")
+        .transform(join_dimension, groups.withColumn("redeemed", F.explode("redeemed")), "redeemed")
         .select(*group, "household_key")
         .distinct()
     )
@@ -192,7 +196,7 @@ def campaign_weekly_trends(
     The difference in differences is only sound if the cohorts moved in parallel before the start.
     """
     cohort = ["campaign", "cohort"]
-    members = cohorts.select(*cohort, "household_key").join(campaigns.select("campaign", "start_date"), "campaign")
+    members = with_campaign(cohorts, campaigns)
     week = F.floor(F.datediff("date", "start_date") / 7).cast("int")
     shopping = (
         _join_sales(members, daily_household_sales(fact), week.between(first_week, last_week), "inner")

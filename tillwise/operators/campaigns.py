@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import ATTRIBUTION_DAYS
-from tillwise.frames.joins import join_lookup
+from tillwise.frames.joins import join_dimension, join_lookup
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import money, or_zero, ratio, total_money
 from tillwise.operators.dimensions import campaign_type
@@ -28,7 +28,7 @@ def campaign_cohorts(enrollment: DataFrame, redemptions: DataFrame, campaigns: D
     signs = stack([enrollment.select(*member), redemptions.select(*member, "day_no")])
     is_enrolment = F.col("day_no").isNull()
     return (
-        signs.join(campaigns.select("campaign", "start_day", "end_day"), "campaign")
+        join_dimension(signs, campaigns.select("campaign", "start_day", "end_day"), "campaign")
         .filter(is_enrolment | F.col("day_no").between(F.col("start_day"), F.col("end_day")))
         .groupBy(*member)
         .agg(
@@ -57,7 +57,7 @@ def campaign_redemption_rates(enrollment: DataFrame, redemptions: DataFrame, cam
         ]
     )
     return (
-        activity.join(listed, "campaign")
+        join_dimension(activity, listed, "campaign")
         .rollup("campaign_type", "campaign")
         .agg(
             F.count("listed").alias("total_campaigns"),
@@ -71,7 +71,7 @@ def campaign_redemption_rates(enrollment: DataFrame, redemptions: DataFrame, cam
 
 def campaign_overlap(cohorts: DataFrame, campaigns: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Per campaign and cohort, the households that other campaigns reached while this one was measured."""
-    members = cohorts.join(campaigns.select("campaign", "start_day", "end_day"), "campaign")
+    members = join_dimension(cohorts, campaigns.select("campaign", "start_day", "end_day"), "campaign")
     # A household has at most one membership per row of the campaign dimension.
     membership = F.struct("campaign", "start_day", "end_day", is_treated().alias("treated"))
     members = members.withColumn("all", F.collect_list(membership).over(Window.partitionBy("household_key")))
@@ -96,10 +96,10 @@ def coupon_purchase_match(fact: DataFrame, redemptions: DataFrame, coupon: DataF
     trip, code = ["household_key", "date"], ["campaign", "coupon_upc"]
     covered = coupon.select(*code, "product_id").distinct()
     # Lines are narrowed to couponed products and redemption days before they meet the coupons that cover them.
-    couponed = fact.select(*trip, "product_id", "sales_value").join(coupon, "product_id", "left_semi")
+    couponed = join_dimension(fact.select(*trip, "product_id", "sales_value"), coupon, "product_id", "left_semi")
+    candidates = join_lookup(couponed, redemptions.select(*trip).distinct(), trip, "left_semi")
     matches = (
-        join_lookup(couponed, redemptions.select(*trip).distinct(), trip, "left_semi")
-        .join(covered, "product_id")
+        join_dimension(candidates, covered, "product_id")
         .groupBy(*trip, *code)
         .agg(F.count("*").alias("lines"), total_money().alias("sales"))
     )
@@ -113,7 +113,7 @@ def coupon_purchase_match(fact: DataFrame, redemptions: DataFrame, coupon: DataF
         redemptions.select(*trip, *code)
         .distinct()
         .join(matches, [*trip, *code], "left")
-        .join(known, code, "left")
+        .transform(join_dimension, known, code, "left")
         .select(
             *trip,
             *code,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
+from tillwise.frames.joins import join_dimension
 from tillwise.functions.amounts import growth, ratio, total_money
 from tillwise.functions.dates import date_of_day, month_start, valid_till_time
 from tillwise.functions.labels import UNKNOWN_CATEGORY, or_label
@@ -57,7 +58,7 @@ def label_rejects(lines: DataFrame, product: DataFrame, rules: Rules = DEFAULT_R
         .when(~_is_within_cutoff(rules), AFTER_CUTOFF)
     )
     dated = total_discount(day_to_date(lines, rules))
-    return dated.join(fuel, "product_id", "left").select(*dated.columns, reason.alias("reject_reason"))
+    return join_dimension(dated, fuel, "product_id", "left").select(*dated.columns, reason.alias("reject_reason"))
 
 
 def enrich_commodity(lines: DataFrame, product: DataFrame) -> DataFrame:
@@ -67,13 +68,13 @@ def enrich_commodity(lines: DataFrame, product: DataFrame) -> DataFrame:
 
 def with_category(rows: DataFrame, product: DataFrame, level: str) -> DataFrame:
     """Add one `level` of the product hierarchy, 'UNKNOWN' where it is null or the product is unlisted."""
-    labelled = rows.join(product.select("product_id", level), "product_id", "left")
+    labelled = join_dimension(rows, product.select("product_id", level), "product_id", "left")
     return labelled.select(*rows.columns, or_label(level, UNKNOWN_CATEGORY))
 
 
 def filter_fuel(lines: DataFrame, product: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Drop lines whose commodity contains a fuel keyword. The text is matched per product, not per line."""
-    return lines.join(_fuel_products(product, rules), "product_id", "left_anti").select(*lines.columns)
+    return join_dimension(lines, _fuel_products(product, rules), "product_id", "left_anti").select(*lines.columns)
 
 
 def filter_non_merchandise(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

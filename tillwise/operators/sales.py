@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS, TRAILING_DAYS
+from tillwise.frames.joins import join_dimension
 from tillwise.frames.ordering import QUARTILES
 from tillwise.frames.series import fill_days, fill_months
 from tillwise.frames.small import date_span, earliest, latest, materialize_with_span
@@ -80,7 +81,7 @@ def department_sales_share(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per month and department: sales, share of the month's sales, and the part that is private label."""
     is_private = F.col("brand") == PRIVATE_BRAND
     departments = (
-        fact.join(product, "product_id", "left")
+        join_dimension(fact, product.select("product_id", "department", "brand"), "product_id", "left")
         .groupBy(month_start(), or_label("department", UNKNOWN_CATEGORY))
         .agg(total_money().alias("gross_sales"), total_money(where=is_private).alias("private_sales"))
     )

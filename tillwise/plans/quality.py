@@ -24,20 +24,24 @@ def raw_data_profile(spark: SparkSession, folder: str, output: str | None = None
     The census, extremes, summary statistics, suspect lines and demographics go to `output`/reports.
     """
     star = StarSchema(spark, folder)
-    star.raw.require(*tables.DELIVERY)
+    delivered = star.raw.require(*tables.DELIVERY)
+    lines, product, demographics = star.lines, star.products, star.raw.read(tables.HH_DEMOGRAPHIC)
+    goods = cleaning.merchandise(lines, product, star.rules)
     reports = publish_reports(
         Warehouse.at(spark, output),
         {
-            "table_census": lambda: table_census(spark, folder),
-            "top_quantities": lambda: top_quantities(spark, folder),
-            "describe_metrics": lambda: describe_metrics(spark, folder),
-            "discount_anomaly_rows": lambda: discount_anomaly_rows(spark, folder),
-            "demographic_distribution": lambda: demographic_distribution(spark, folder),
+            "describe_metrics": lambda: profiling.describe_metrics(goods),
+            "raw_data_profile": lambda: profiling.raw_data_profile(lines, product, demographics, star.rules),
+            "table_census": lambda: profiling.table_census(delivered),
+            "top_quantities": lambda: profiling.top_quantities(goods, product),
+            "discount_anomaly_rows": lambda: profiling.discount_anomaly_rows(lines),
+            "demographic_distribution": lambda: profiling.demographic_distribution(demographics),
         },
     )
-    if anomalies := reports["discount_anomaly_rows"].count():
+    profile = reports["raw_data_profile"]
+    if anomalies := profile.first().positive_either_rows:
         log.warning("%d lines have a positive discount; see the report discount_anomaly_rows", anomalies)
-    return profiling.raw_data_profile(star.lines, star.products, star.raw.read(tables.HH_DEMOGRAPHIC), star.rules)
+    return profile
 
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,13 +66,14 @@ class RawFolder:
 
         return dict(for_each(self.spark, inspect, tables))
 
-    def require(self, *tables: Table) -> None:
-        """Fail unless all `tables` are there with all their columns; Parquet would read a missing one as nulls."""
+    def require(self, *tables: Table) -> dict[str, DataFrame]:
+        """`as_delivered`, but failing if a declared column is missing, which Parquet would read as nulls."""
         delivered = self.as_delivered(*tables)
         for table in tables:
             present = {name.lower() for name in delivered[table.name].columns}
             if missing := [name for name in table.columns if name not in present]:
                 raise IncompleteDelivery(f"{table.name} in {self.folder} lacks {', '.join(missing)}")
+        return delivered
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: Table, path: str, location: str) -> DataFrame:
         if path.endswith(".parquet"):

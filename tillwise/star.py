@@ -56,7 +56,10 @@ class StarSchema:
     @property
     def cohorts(self) -> DataFrame:
         """Each campaign's treatment and control households."""
-        return campaigns.campaign_cohorts(self.enrollment, self.redemptions, self.campaigns)
+        # Cohorts drop repeated enrolments themselves, so deriving the bridge first would only add a shuffle.
+        is_stored = self.warehouse.has(tables.FACT_CAMPAIGN_ENROLLMENT)
+        enrollment = self.enrollment if is_stored else self.raw.read(tables.CAMPAIGN_TABLE)
+        return campaigns.campaign_cohorts(enrollment, self.redemptions, self.campaigns)
 
     def table(self, table: Table) -> DataFrame:
         """The stored `table` if there is one, else the derived one."""
