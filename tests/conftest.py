@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from sys import platform
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import SparkSession
 from tests.deliveries import deliver, odd_rows
 from tillwise.session import build_session
 
+# Without its native library Hadoop starts a process for every local file it makes, which vfork does faster.
+LINUX_OPTIONS = "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages" if platform == "linux" else ""
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    # Thousands of tiny jobs never repay the work of the JVM's optimizing compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC {LINUX_OPTIONS}",
 }
 CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

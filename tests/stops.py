@@ -1,10 +1,19 @@
-"""Stopping a job at a chosen point, as a lost cluster would."""
+"""Stopping a job at a chosen point, as a lost cluster would. Several jobs can be stopped at the same time."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from unittest.mock import patch
 
 from tillwise.sources.tables import Table
+from tillwise.sources.warehouse import Warehouse
+
+_STEPS = ("write", "merge", "_publish")
+
+# The stops that are set, and the patches that stay in place while there are any.
+_stops: dict[tuple[str, str, Table], bool] = {}
+_patches = ExitStack()
+_changing = Lock()
 
 
 class Stop(Exception):
@@ -12,15 +21,30 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping(owner: type, method: str, table: Table, *, afterwards: bool = False) -> Iterator[None]:
-    """Raise `Stop` when `method` is called for `table`: instead of its work, or right after it."""
-    original = getattr(owner, method)
+def stopping(step: str, folder: str, table: Table, *, afterwards: bool = False) -> Iterator[None]:
+    """Raise `Stop` when the warehouse in `folder` takes `step` for `table`: instead of its work, or after it."""
+    with _changing:
+        if not _stops:
+            _patches.enter_context(patch.multiple(Warehouse, **{name: _stoppable(name) for name in _STEPS}))
+        _stops[step, folder, table] = afterwards
+    try:
+        yield
+    finally:
+        with _changing:
+            del _stops[step, folder, table]
+            if not _stops:
+                _patches.close()
 
-    def interrupted(instance, target, *args, **options):
-        if target is not table or afterwards:
-            original(instance, target, *args, **options)
-        if target is table:
-            raise Stop("stopped for the test")
 
-    with patch.object(owner, method, interrupted):
-        yield
+def _stoppable(step: str) -> Callable:
+    original = getattr(Warehouse, step)
+
+    def run(warehouse: Warehouse, table: Table, *args, **options):
+        afterwards = _stops.get((step, warehouse.folder, table))
+        if afterwards is None:
+            return original(warehouse, table, *args, **options)
+        if afterwards:
+            original(warehouse, table, *args, **options)
+        raise Stop("stopped for the test")
+
+    return run

@@ -1,11 +1,13 @@
 """Merging corrections gives what a full rebuild from the corrected log gives."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import date_of, deliver, line, update
+from tests.side_by_side import side_by_side
 from tests.stops import Stop, stopping
 from tillwise.plans import corrections
 from tillwise.plans.quality import reconcile_star_schema
@@ -26,12 +28,18 @@ DEFINITIONS = {
     FACT_MONTHLY_SNAPSHOTS: "monthly_snapshots",
 }
 
+# The jobs that return their changes, with their table and the column whose old value they show.
+RESTATING = {
+    corrections.incremental_rfm_refresh: (DIM_RFM, "rfm_segment"),
+    corrections.restate_monthly_snapshots: (FACT_MONTHLY_SNAPSHOTS, "status"),
+}
+
 
-@pytest.fixture
-def shifting_folder(tmp_path) -> str:
+@pytest.fixture(scope="module")
+def shifting_folder(tmp_path_factory) -> str:
     """Corrections that empty January, add May, repair a line and move one to another household."""
     return deliver(
-        tmp_path / "raw",
+        tmp_path_factory.mktemp("raw"),
         transaction_data=[line(1, 5), line(2, 40), line(3, 45), line(4, 70), line(4, 100, retail_disc=1)],
         transaction_updates=[
             update(1, 1, line(1, 5, quantity=999)),
@@ -45,8 +53,8 @@ def shifting_folder(tmp_path) -> str:
 
 def rebuilt(folder: str, tmp_path: Path) -> str:
     """A delivery whose log already holds the corrections."""
-    log, product = defined(folder, "corrected_log"), run_sql(folder, "SELECT * FROM product")
-    return deliver(tmp_path / "corrected", transaction_data=log.to_pylist(), product=product.to_pylist())
+    log, catalogue = defined(folder, "corrected_log"), run_sql(folder, "SELECT * FROM product")
+    return deliver(tmp_path / "corrected", transaction_data=log.to_pylist(), product=catalogue.to_pylist())
 
 
 def differences(old, new, key, previous):
@@ -60,30 +68,37 @@ def differences(old, new, key, previous):
         yield (*name, change, *now[width:], was[place])
 
 
+@pytest.fixture(scope="module")
+def two_runs(spark, tmp_path_factory, odd_folder, shifting_folder):
+    """Per job and delivery: what a first and a second run returned and left stored."""
+    outputs = {case: tmp_path_factory.mktemp("processed") for case in product(RESTATING, (odd_folder, shifting_folder))}
+
+    def run_twice(job, folder):
+        output, (table, _) = str(outputs[job, folder]), RESTATING[job]
+        return [(rows_of(job(spark, folder, output)), Warehouse(spark, output).read(table).toArrow()) for _ in range(2)]
+
+    return side_by_side(run_twice, outputs)
+
+
 @pytest.mark.parametrize("delivery", ["odd_folder", "shifting_folder"])
-@pytest.mark.parametrize(
-    ("job", "table", "previous"),
-    [
-        (corrections.incremental_rfm_refresh, DIM_RFM, "rfm_segment"),
-        (corrections.restate_monthly_snapshots, FACT_MONTHLY_SNAPSHOTS, "status"),
-    ],
-)
-def test_changes_lead_from_the_old_table_to_a_full_rebuild(spark, request, tmp_path, delivery, job, table, previous):
-    folder, output = request.getfixturevalue(delivery), str(tmp_path / "processed")
+@pytest.mark.parametrize("job", RESTATING)
+def test_changes_lead_from_the_old_table_to_a_full_rebuild(request, tmp_path, two_runs, delivery, job):
+    folder, (table, previous) = request.getfixturevalue(delivery), RESTATING[job]
     old, new = defined(folder, DEFINITIONS[table]), defined(rebuilt(folder, tmp_path), DEFINITIONS[table])
     expected = [row for row in differences(old, new, table.key, previous) if table is DIM_RFM or "same" not in row]
     assert {"insert", "update", "delete"} <= {row[len(table.key)] for row in expected}
 
-    assert rows_of(job(spark, folder, output)) == expected
-    assert_same(Warehouse(spark, output).read(table), new)
-    assert job(spark, folder, output).filter("change <> 'same'").isEmpty()
-    assert_same(Warehouse(spark, output).read(table), new)
+    (changes, stored), (later_changes, stored_later) = two_runs[job, folder].result()
+    assert changes == expected
+    assert_same(stored, new)
+    assert all(row[len(table.key)] == "same" for row in later_changes)
+    assert_same(stored_later, new)
 
 
 def test_upserting_keeps_the_stored_customer_tables_in_step(spark, shifting_folder, tmp_path):
     output, corrected = str(tmp_path / "processed"), rebuilt(shifting_folder, tmp_path)
     refresh_star_schema(spark, shifting_folder, output)
-    with stopping(Warehouse, "merge", DIM_CUSTOMER_CURRENT), pytest.raises(Stop):
+    with stopping("merge", output, DIM_CUSTOMER_CURRENT), pytest.raises(Stop):
         corrections.upsert_fact_transactions(spark, shifting_folder, output)
     corrections.upsert_fact_transactions(spark, shifting_folder, output)
     for table, name in {**DEFINITIONS, DIM_CALENDAR: "dim_calendar"}.items():
@@ -94,7 +109,7 @@ def test_upserting_keeps_the_stored_customer_tables_in_step(spark, shifting_fold
 
 def test_a_merge_that_stops_with_a_month_half_replaced_is_completed(spark, shifting_folder, tmp_path):
     output = str(tmp_path / "processed")
-    with stopping(Warehouse, "_publish", FACT_TRANSACTIONS), pytest.raises(Stop):
+    with stopping("_publish", output, FACT_TRANSACTIONS), pytest.raises(Stop):
         corrections.upsert_fact_transactions(spark, shifting_folder, output)
     stored = Path(output, "fact_transactions")
     for february_file in stored.glob("*=2024-02-01/*.parquet"):

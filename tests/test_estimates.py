@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import deliver, line
+from tests.side_by_side import run_queries
 from tillwise.models.promo_effects import promo_adjusted_effects
 from tillwise.operators.promotions import tracked_sales
 from tillwise.operators.rfm import SCORES
@@ -21,6 +22,25 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def promo_effects_by_iteration(spark, folder):
+    star = StarSchema(spark, folder)
+    return promo_adjusted_effects(tracked_sales(star.sales, star.promotions), direct_limit=3)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, odd_folder, medium_folder):
+    queries = [
+        promo_effects_by_iteration,
+        learning.promo_adjusted_effects,
+        learning.demographic_weights,
+        sales.approx_active_households,
+        sales.approx_basket_quantiles,
+        segments.approx_fm_scores,
+    ]
+    cases = [(query, folder) for query in queries for folder in (odd_folder, medium_folder)]
+    return run_queries(spark, [*cases, (learning.bootstrap_lift_interval, medium_folder)])
+
+
 def bracket(values, fraction, error):
     """The values that lie `error` below and above a quantile in rank."""
     ordered, size = sorted(values), len(values)
@@ -28,10 +48,10 @@ def bracket(values, fraction, error):
     return [float(ordered[min(max(place, 1), size) - 1]) for place in places]
 
 
-def test_active_households_are_close_to_the_exact_counts(spark, folder):
+def test_active_households_are_close_to_the_exact_counts(result_of, folder):
     lines = defined(folder, "clean_transactions").to_pandas(date_as_object=False)
     days = pd.date_range(lines.date.min(), lines.date.max())
-    estimates = sales.approx_active_households(spark, folder).orderBy("date").toPandas()
+    estimates = result_of(sales.approx_active_households, folder).sort_by("date").to_pandas()
     assert set(estimates.store_id) == set(lines.store_id)
     for store, sold in lines.groupby("store_id"):
         visited = pd.crosstab(sold.date, sold.household_key).reindex(days, fill_value=0)
@@ -39,11 +59,11 @@ def test_active_households_are_close_to_the_exact_counts(spark, folder):
         np.testing.assert_allclose(estimates[estimates.store_id == store].households, exact, rtol=0.03)
 
 
-def test_basket_quantiles_are_within_one_percent_in_rank(spark, folder):
+def test_basket_quantiles_are_within_one_percent_in_rank(result_of, folder):
     baskets = defined(folder, "sales_lines").to_pandas().groupby(["month_start", "store_id", "basket_id"]).sales.sum()
     groups = {key: values for key, values in baskets.groupby(["month_start", "store_id"])}
     groups |= {(month, None): values for month, values in baskets.groupby("month_start")}
-    estimates = rows_of(sales.approx_basket_quantiles(spark, folder))
+    estimates = rows_of(result_of(sales.approx_basket_quantiles, folder))
     assert {row[:2]: row[2] for row in estimates} == {key: len(values) for key, values in groups.items()}
     for month, store, _, *quantiles in estimates:
         for fraction, estimate in zip(BASKET_QUANTILES.values(), quantiles):
@@ -51,8 +71,8 @@ def test_basket_quantiles_are_within_one_percent_in_rank(spark, folder):
             assert lowest <= estimate <= highest
 
 
-def test_approximate_scores_are_cut_near_the_quartiles(spark, folder):
-    scored = segments.approx_fm_scores(spark, folder).toArrow()
+def test_approximate_scores_are_cut_near_the_quartiles(result_of, folder):
+    scored = result_of(segments.approx_fm_scores, folder)
     exact = defined(folder, "rfm_metrics").drop_columns("recency_days")
     assert_same(scored.drop_columns(["f_score", "m_score"]), exact)
     scored = scored.to_pandas().astype(float)
@@ -64,19 +84,19 @@ def test_approximate_scores_are_cut_near_the_quartiles(spark, folder):
             assert below < above and below <= highest and above > lowest
 
 
-def test_weights_equal_raking_household_by_household(spark, folder):
+def test_weights_equal_raking_household_by_household(result_of, folder):
     everyone = defined(folder, "dim_rfm").to_pandas().set_index("household_key").sort_index()
     panel = everyone[everyone.index.isin(run_sql(folder, "FROM hh_demographic")["household_key"].to_pylist())]
     weights = pd.Series(1.0, panel.index)
     for _ in range(20):
         for score in SCORES:
             weights *= panel[score].map(everyone[score].value_counts() / weights.groupby(panel[score]).sum())
-    fitted = dict(rows_of(learning.demographic_weights(spark, folder), "household_key", "weight"))
+    fitted = dict(rows_of(result_of(learning.demographic_weights, folder), "household_key", "weight"))
     assert fitted == pytest.approx(weights.to_dict(), rel=1e-9)
 
 
-def test_bootstrap_interval_matches_resampling_households(spark, medium_folder):
-    intervals = learning.bootstrap_lift_interval(spark, medium_folder).toArrow()
+def test_bootstrap_interval_matches_resampling_households(result_of, medium_folder):
+    intervals = result_of(learning.bootstrap_lift_interval, medium_folder)
     lifts = ["campaign_type", "net_lift"]
     assert_same(intervals.select(lifts), defined(medium_folder, "did_lift_by_type").select(lifts))
 
@@ -102,15 +122,16 @@ def test_bootstrap_gives_a_type_without_members_no_interval(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("direct_limit", "tolerance"), [(2000, 1e-9), (3, 1e-4)])
-def test_adjusted_promotion_effects_equal_a_dense_least_squares_fit(spark, folder, direct_limit, tolerance):
+@pytest.mark.parametrize(
+    ("query", "tolerance"), [(learning.promo_adjusted_effects, 1e-9), (promo_effects_by_iteration, 1e-4)]
+)
+def test_adjusted_promotion_effects_equal_a_dense_least_squares_fit(result_of, folder, query, tolerance):
     lines = defined(folder, "tracked_lines").to_pandas().eval("cell = display + mailer", engine="python")
     design = pd.get_dummies(lines[["product_id", "store_id", "week_no", "cell"]].astype(str), dtype=float)
     effects = pd.Series(np.linalg.lstsq(design, lines.quantity, rcond=1e-10)[0], design.columns)
     expected = {cell: effects[f"cell_{cell}"] - effects["cell_00"] for cell in lines.cell.unique()}
 
-    star = StarSchema(spark, folder)
-    fitted = rows_of(promo_adjusted_effects(tracked_sales(star.sales, star.promotions), direct_limit))
+    fitted = rows_of(result_of(query, folder))
     assert {display + mailer: extra for display, mailer, _, extra in fitted} == pytest.approx(expected, abs=tolerance)
     assert {display + mailer: count for display, mailer, count, _ in fitted} == lines.cell.value_counts().to_dict()
 

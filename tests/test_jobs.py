@@ -47,7 +47,7 @@ def job_log(caplog):
 
 def test_a_stopped_refresh_goes_on_and_a_finished_one_starts_over(spark, tmp_path, output, written):
     raw = deliver(tmp_path / "raw", transaction_data=[line(1, 1), line(2, 40)])
-    with stopping(Warehouse, "write", tables.DIM_RFM), pytest.raises(Stop):
+    with stopping("write", output, tables.DIM_RFM), pytest.raises(Stop):
         refresh_star_schema(spark, raw, output)
     # A table that the run had finished looks half written now.
     (tmp_path / "processed" / "dim_calendar" / "_SUCCESS").unlink()
@@ -63,7 +63,7 @@ def test_a_stopped_refresh_goes_on_and_a_finished_one_starts_over(spark, tmp_pat
 
 def test_a_stopped_refresh_starts_over_when_its_input_has_changed(spark, tmp_path, output):
     raw = deliver(tmp_path / "raw", transaction_data=[line(1, 1)])
-    with stopping(Warehouse, "write", tables.DIM_PRODUCT), pytest.raises(Stop):
+    with stopping("write", output, tables.DIM_PRODUCT), pytest.raises(Stop):
         refresh_star_schema(spark, raw, output)
     deliver(tmp_path / "raw", transaction_data=[line(2, 40)])
     assert_same(refresh_star_schema(spark, raw, output), defined(raw, "refresh_star_schema"))
@@ -148,10 +148,11 @@ def test_reconciling_finds_the_households_for_which_a_table_is_stale(spark, tmp_
     refresh_star_schema(spark, deliver(tmp_path / "old", transaction_data=[line(1, 1, 2), line(2, 1, 3)]), output)
     assert failures() == {}
 
-    # Two households trade their spend, and a third gets in under a higher quantity cap.
+    # Two households trade their spend, and a third gets in under a quantity cap that is lowered afterwards.
     new = deliver(tmp_path / "new", transaction_data=[line(1, 1, 3), line(2, 1, 2), line(3, 1, 0, quantity=200)])
     loads.clean_transactions(spark, new, output, Rules(quantity_cap=500))
     loads.build_customer_current(spark, output)
+    (tmp_path / "processed" / "rules.json").write_text('{"quantity_cap": 150}')
     assert failures() == {
         "sales_are_clean": 1,
         "household_is_listed": 1,

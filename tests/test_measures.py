@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, defined, rows_of
 from tests.deliveries import day_of, deliver, line
+from tests.side_by_side import side_by_side
 from tillwise.frames.concurrency import for_each
 from tillwise.measures.catalog import MEASURES, evaluate
 from tillwise.plans import loads
@@ -83,99 +84,109 @@ def test_all_measures_without_a_selection(star):
     }
 
 
-@pytest.mark.parametrize(
-    ("measures", "by", "where", "expected"),
-    [
-        pytest.param("category_sales_share", "", {"department": "PANTRY"}, [(0.3,)], id="share lifts its own filter"),
-        pytest.param(
-            "category_sales_share",
-            "",
-            {"department": "PANTRY", "year": 2025},
-            [(1 / 3,)],
-            id="share keeps other filters",
-        ),
-        pytest.param("segment_sales_contribution", "", {"rfm_segment": "Lost"}, [(0.4,)], id="segment share"),
-        pytest.param(
-            "private_label_share", "", {"brand": "National"}, [(1.5,)], id="own brand replaces the chosen one"
-        ),
-        pytest.param(
-            "active_households churn_rate",
-            "",
-            {"current_status": "At-Risk"},
-            [(1, 1)],
-            id="own status replaces the chosen one",
-        ),
-        pytest.param(
-            "churned_households avg_frequency coupons_redeemed",
-            "",
-            {"department": "TOYS", "year": 2024},
-            [(1, 2, 2)],
-            id="products and dates do not reach households or coupons",
-        ),
-        pytest.param(
-            "redeemer_sales_pre redeemer_sales_post redeemer_lift",
-            "",
-            {"campaign": 1},
-            [(10, 30, 2)],
-            id="a campaign sets its own windows",
-        ),
-        pytest.param(
-            "total_gross_sales coupons_sent redeemer_lift",
-            "",
-            {"campaign_type": "Targeted"},
-            [(100, 1, 0)],
-            id="campaigns reach sales only through redeemers",
-        ),
-        pytest.param(
-            "total_gross_sales coupons_sent churn_rate",
-            "",
-            {"age_desc": "65+"},
-            [(88, 3, 0.5)],
-            id="households reach all facts",
-        ),
-        pytest.param(
-            "gross_sales_yoy gross_sales_ltm",
-            "",
-            {"year_month": "2025-02"},
-            [(2, 57)],
-            id="periods look beyond the filter",
-        ),
-        pytest.param("gross_sales_yoy_pct", "", {"year": 2024}, [(0,)], id="no growth without a prior year"),
-        pytest.param(
-            "baseline_units promotional_lift",
-            "display",
-            {"display": "1"},
-            [("1", 8, 0.25)],
-            id="baseline ignores the display",
-        ),
-        pytest.param(
-            "days_since_last_purchase lifecycle_stage_dynamic no_data_flag",
-            "department",
-            {},
-            [
-                ("DAIRY", 0, "Active", None),
-                ("PANTRY", 21, "At-Risk", None),
-                ("TOYS", None, None, "No data for selected filters"),
-            ],
-            id="a member without sales has no stage",
-        ),
-        pytest.param(
-            "total_campaigns", "brand", {}, [("National", 2), ("Private", 2), (None, 2)], id="unreached measures repeat"
-        ),
-        pytest.param(
-            "coupons_sent total_gross_sales",
-            "campaign year",
-            {},
-            [(1, 2024, 3, 55), (1, 2025, 3, 45), (2, 2024, 1, 55), (2, 2025, 1, 45)],
-            id="unrelated dimensions",
-        ),
-        pytest.param("total_gross_sales", "", {"brand": ["Private", None]}, [(88,)], id="null can be chosen"),
-        pytest.param("total_baskets", "", {"year": "2025", "is_weekend": "false"}, [(3,)], id="values as text"),
-        pytest.param("rfm_score_display", "", {"household_key": 1}, [("544",)], id="one household's scores"),
-    ],
-)
-def test_selection(star, measures, by, where, expected):
-    assert rows_of(evaluate(star, measures.split(), by.split(), where)) == expected
+SELECTIONS = [
+    pytest.param("category_sales_share", "", {"department": "PANTRY"}, [(0.3,)], id="share lifts its own filter"),
+    pytest.param(
+        "category_sales_share",
+        "",
+        {"department": "PANTRY", "year": 2025},
+        [(1 / 3,)],
+        id="share keeps other filters",
+    ),
+    pytest.param("segment_sales_contribution", "", {"rfm_segment": "Lost"}, [(0.4,)], id="segment share"),
+    pytest.param(
+        "private_label_share", "", {"brand": "National"}, [(1.5,)], id="own brand replaces the chosen one"
+    ),
+    pytest.param(
+        "active_households churn_rate",
+        "",
+        {"current_status": "At-Risk"},
+        [(1, 1)],
+        id="own status replaces the chosen one",
+    ),
+    pytest.param(
+        "churned_households avg_frequency coupons_redeemed",
+        "",
+        {"department": "TOYS", "year": 2024},
+        [(1, 2, 2)],
+        id="products and dates do not reach households or coupons",
+    ),
+    pytest.param(
+        "redeemer_sales_pre redeemer_sales_post redeemer_lift",
+        "",
+        {"campaign": 1},
+        [(10, 30, 2)],
+        id="a campaign sets its own windows",
+    ),
+    pytest.param(
+        "total_gross_sales coupons_sent redeemer_lift",
+        "",
+        {"campaign_type": "Targeted"},
+        [(100, 1, 0)],
+        id="campaigns reach sales only through redeemers",
+    ),
+    pytest.param(
+        "total_gross_sales coupons_sent churn_rate",
+        "",
+        {"age_desc": "65+"},
+        [(88, 3, 0.5)],
+        id="households reach all facts",
+    ),
+    pytest.param(
+        "gross_sales_yoy gross_sales_ltm",
+        "",
+        {"year_month": "2025-02"},
+        [(2, 57)],
+        id="periods look beyond the filter",
+    ),
+    pytest.param("gross_sales_yoy_pct", "", {"year": 2024}, [(0,)], id="no growth without a prior year"),
+    pytest.param(
+        "baseline_units promotional_lift",
+        "display",
+        {"display": "1"},
+        [("1", 8, 0.25)],
+        id="baseline ignores the display",
+    ),
+    pytest.param(
+        "days_since_last_purchase lifecycle_stage_dynamic no_data_flag",
+        "department",
+        {},
+        [
+            ("DAIRY", 0, "Active", None),
+            ("PANTRY", 21, "At-Risk", None),
+            ("TOYS", None, None, "No data for selected filters"),
+        ],
+        id="a member without sales has no stage",
+    ),
+    pytest.param(
+        "total_campaigns", "brand", {}, [("National", 2), ("Private", 2), (None, 2)], id="unreached measures repeat"
+    ),
+    pytest.param(
+        "coupons_sent total_gross_sales",
+        "campaign year",
+        {},
+        [(1, 2024, 3, 55), (1, 2025, 3, 45), (2, 2024, 1, 55), (2, 2025, 1, 45)],
+        id="unrelated dimensions",
+    ),
+    pytest.param("total_gross_sales", "", {"brand": ["Private", None]}, [(88,)], id="null can be chosen"),
+    pytest.param("total_baskets", "", {"year": "2025", "is_weekend": "false"}, [(3,)], id="values as text"),
+    pytest.param("rfm_score_display", "", {"household_key": 1}, [("544",)], id="one household's scores"),
+]
+
+
+@pytest.fixture(scope="module")
+def selected_rows(star):
+    def run(number):
+        measures, by, where, _ = SELECTIONS[number].values
+        return rows_of(evaluate(star, measures.split(), by.split(), where))
+
+    return list(side_by_side(run, [(number,) for number in range(len(SELECTIONS))]).values())
+
+
+@pytest.mark.parametrize("number", range(len(SELECTIONS)), ids=[case.id for case in SELECTIONS])
+def test_selection(selected_rows, number):
+    *_, expected = SELECTIONS[number].values
+    assert selected_rows[number].result() == expected
 
 
 def test_part_of_a_month_maps_day_for_day(star):

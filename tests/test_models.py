@@ -8,10 +8,24 @@ import pytest
 
 from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import deliver, line, odd_rows
+from tests.side_by_side import run_queries
 from tillwise.frames.concurrency import for_each, together
 from tillwise.plans import learning
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, odd_folder, medium_folder, large_folder):
+    held_out = [
+        learning.churn_prediction,
+        learning.spend_forecast,
+        learning.redemption_propensity,
+        learning.demographic_imputation,
+    ]
+    offers = [(learning.product_recommendations, folder) for folder in (large_folder, medium_folder, odd_folder)]
+    clusters = (learning.household_clusters, medium_folder)
+    return run_queries(spark, [*((query, large_folder) for query in held_out), *offers, clusters])
+
+
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
 
@@ -28,8 +42,8 @@ def on_both(spark, tmp_path, query, rows, **changed):
     return for_each(spark, lambda folder: query(spark, folder).toArrow(), folders)
 
 
-def test_churn_model_beats_recency_alone(spark, large_folder):
-    result = learning.churn_prediction(spark, large_folder).toPandas().set_index("household_key").sort_index()
+def test_churn_model_beats_recency_alone(result_of, large_folder):
+    result = result_of(learning.churn_prediction, large_folder).to_pandas().set_index("household_key").sort_index()
     assert_beats(result.churned, result.churn_probability, result.recency_days)
 
     days = defined(large_folder, "clean_transactions").select(["household_key", "day_no"]).to_pandas()
@@ -39,8 +53,8 @@ def test_churn_model_beats_recency_alone(spark, large_folder):
     assert (result.churned == ~result.index.isin(days[days.day_no > origin].household_key)).all()
 
 
-def test_spend_forecast_beats_repeating_the_last_quarter(spark, large_folder):
-    result = learning.spend_forecast(spark, large_folder).toPandas().astype(float)
+def test_spend_forecast_beats_repeating_the_last_quarter(result_of, large_folder):
+    result = result_of(learning.spend_forecast, large_folder).to_pandas().astype(float)
     assert (result.predicted_sales >= 0).all()
     model, naive = result[["predicted_sales", "previous_sales"]].sub(result.actual_sales, axis=0).abs().mean()
     assert model < 0.95 * naive
@@ -52,13 +66,13 @@ def test_spend_periods_meet_at_the_origin(spark, tmp_path):
     assert rows_of(result, "household_key", "previous_sales", "actual_sales") == [(1, 6, 24)]
 
 
-def test_propensity_beats_counting_earlier_coupons(spark, large_folder):
+def test_propensity_beats_counting_earlier_coupons(result_of, large_folder):
     earlier = run_sql(
         large_folder,
         """SELECT c.campaign, household_key, count(*) AS coupons
         FROM campaign_desc c JOIN coupon_redempt ON day_no < start_day GROUP BY ALL""",
     )
-    result = learning.redemption_propensity(spark, large_folder).toPandas().merge(earlier.to_pandas(), how="left")
+    result = result_of(learning.redemption_propensity, large_folder).to_pandas().merge(earlier.to_pandas(), how="left")
     assert_beats(result.redeemed, result.propensity, result.coupons.fillna(0))
 
     cohorts, campaigns = (defined(large_folder, name).to_pandas() for name in ("campaign_cohorts", "dim_campaign"))
@@ -118,8 +132,8 @@ def test_shoppers_with_equal_risk_are_called_in_order_of_spend(spark, tmp_path):
     ]
 
 
-def test_imputed_ages_beat_the_commonest_band(spark, large_folder):
-    result = learning.demographic_imputation(spark, large_folder).toPandas()
+def test_imputed_ages_beat_the_commonest_band(result_of, large_folder):
+    result = result_of(learning.demographic_imputation, large_folder).to_pandas()
     known = result.dropna(subset="known_age")
     assert len(result) == defined(large_folder, "customer_current").num_rows
     assert result.predicted_age.isin(known.known_age).all()
@@ -134,8 +148,8 @@ def test_a_known_age_does_not_inform_its_own_prediction(spark, tmp_path):
     assert changed[:2] == (1, "0-9") and changed[2] == original[2] is not None
 
 
-def test_clusters_are_tighter_than_the_segments_and_repeatable(spark, medium_folder, settings):
-    result = learning.household_clusters(spark, medium_folder).toArrow()
+def test_clusters_are_tighter_than_the_segments_and_repeatable(spark, result_of, medium_folder, settings):
+    result = result_of(learning.household_clusters, medium_folder)
     households = result.to_pandas().merge(defined(medium_folder, "dim_rfm").to_pandas())
     points = np.log1p(households[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std()
@@ -160,7 +174,7 @@ def test_up_to_six_distinct_points_each_get_a_cluster(spark, tmp_path, spends):
 
 
 @pytest.mark.parametrize("delivery", ["odd_folder", "medium_folder"])
-def test_recommendations_are_the_best_unowned_products_of_the_whole_range(spark, request, delivery):
+def test_recommendations_are_the_best_unowned_products_of_the_whole_range(result_of, request, delivery):
     folder = request.getfixturevalue(delivery)
     lines = defined(folder, "sales_lines").select(["household_key", "product_id", "department", "day_no"]).to_pandas()
     history = lines[lines.day_no <= lines.day_no.max() - 90].drop_duplicates(["household_key", "product_id"])
@@ -172,13 +186,13 @@ def test_recommendations_are_the_best_unowned_products_of_the_whole_range(spark,
         taste = products.department.map(owned.department.value_counts() / (300 * department_share)).fillna(0)
         scores = (products.share * (1 + taste))[~products.product_id.isin(owned.product_id)]
         expected += [(who, place, pytest.approx(score)) for place, score in enumerate(scores.nlargest(10), 1)]
-    result = learning.product_recommendations(spark, folder).toArrow()
+    result = result_of(learning.product_recommendations, folder)
     assert rows_of(result, "household_key", "position", "score") == expected
     offers = result.to_pandas()[["household_key", "product_id"]]
     assert offers.merge(history).empty and not offers.duplicated().any()
 
 
-def test_recommendations_hit_more_often_than_best_sellers(spark, large_folder):
+def test_recommendations_hit_more_often_than_best_sellers(result_of, large_folder):
     lines = defined(large_folder, "clean_transactions").select(["household_key", "product_id", "day_no"]).to_pandas()
     is_later = lines.pop("day_no") > 610
     history, later = lines[~is_later].drop_duplicates(), lines[is_later].drop_duplicates()
@@ -186,7 +200,7 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_folder):
     purchases = history.groupby("household_key").product_id
     plain = purchases.apply(lambda owned: list(best_sellers[~best_sellers.isin(owned)][:10]))
     plain_hits = len(plain.explode().astype("int64").reset_index().merge(later))
-    assert len(learning.product_recommendations(spark, large_folder).toPandas().merge(later)) > plain_hits
+    assert len(result_of(learning.product_recommendations, large_folder).to_pandas().merge(later)) > plain_hits
 
 
 def test_uplift_recovers_planted_effects_despite_self_selection(spark, tmp_path):

@@ -3,8 +3,7 @@
 On the way, no plan may pair all rows with all rows or call Python row by row.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import assert_same, defined, plan_of
 from tests.conftest import CLUSTER_LIKE
+from tests.side_by_side import side_by_side
 from tillwise.commands import COMMANDS
 from tillwise.plans import steps, tiles
 from tillwise.sql_definitions import has_definition
@@ -51,25 +51,20 @@ def checked(rows: DataFrame) -> DataFrame:
 
 
 @pytest.fixture(scope="module")
-def results(spark, request) -> Iterator[dict[tuple[str, str, bool], Future]]:
-    """The selected cases, started a few at a time: on inputs this small a query is mostly waiting."""
-    parameters = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [(case["name"], case["delivery"], case["broadcast"]) for case in parameters]
+def results(spark, request, odd_folder, small_folder, empty_folder) -> dict[tuple, Future]:
+    """The outcomes of the selected cases."""
+    folders = {"odd_folder": odd_folder, "small_folder": small_folder, "empty_folder": empty_folder}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cluster_like = spark.newSession()
     for setting, value in CLUSTER_LIKE.items():
         cluster_like.conf.set(setting, value)
 
-    def run(name: str, folder: str, broadcast: bool) -> pa.Table:
-        return checked(COMMANDS[name](spark if broadcast else cluster_like, folder)).toArrow()
+    def run(name: str, delivery: str, broadcast: bool) -> pa.Table:
+        return checked(COMMANDS[name](spark if broadcast else cluster_like, folders[delivery])).toArrow()
 
     checkpoint = DataFrame.checkpoint
     with patch.object(DataFrame, "checkpoint", lambda rows: checkpoint(checked(rows))):
-        pool = ThreadPoolExecutor(6)
-        yield {
-            (name, delivery, broadcast): pool.submit(run, name, request.getfixturevalue(delivery), broadcast)
-            for name, delivery, broadcast in selected
-        }
-        pool.shutdown(cancel_futures=True)
+        return side_by_side(run, [(case["name"], case["delivery"], case["broadcast"]) for case in selected])
 
 
 @pytest.mark.parametrize(("name", "delivery", "broadcast"), CASES)

@@ -7,54 +7,60 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same, defined, rows_of
 from tests.deliveries import date_of, deliver, line, odd_rows
+from tests.side_by_side import side_by_side
 from tests.stops import stopping
 from tillwise.plans.loads import clean_transactions
-from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import jobs, tables
 from tillwise.streaming.runner import Pace
 
 STREAMED = ("transaction_data", "coupon_redempt", "transaction_updates")
 
+# Each stream with a point to stop it at: a step of the warehouse, its table, and whether that step is done.
+STOPS = [
+    (jobs.stream_daily_store_sales, "_publish", tables.DAILY_STORE_SALES, False),
+    (jobs.stream_customer_state, "merge", tables.CUSTOMER_STATE, True),
+    (jobs.stream_lapse_alerts, "merge", tables.LAPSE_ALERTS, True),
+    (jobs.stream_lapse_alerts, "merge", tables.LAST_VISITS, True),
+    (jobs.stream_redemption_sales, "merge", tables.HOUSEHOLD_DAY_SALES, False),
+    (jobs.stream_latest_updates, "_publish", tables.LATEST_UPDATES, True),
+]
 
-@pytest.fixture
-def arrivals(tmp_path):
+
+def arriving_in(folder):
     """The odd delivery in three shuffled parts; each step of the iterator lets one more arrive."""
     rows = odd_rows(seed=1, size=300)
     for name in STREAMED:
         random.Random(1).shuffle(rows[name])
-    deliver(tmp_path / "raw", product=rows["product"])
-    return (deliver(tmp_path / "raw", **{name: rows[name][part::3] for name in STREAMED}) for part in range(3))
-
-
-@pytest.mark.parametrize(
-    ("job", "stop_in", "table", "afterwards"),
-    [
-        (jobs.stream_daily_store_sales, "_publish", tables.DAILY_STORE_SALES, False),
-        (jobs.stream_customer_state, "merge", tables.CUSTOMER_STATE, True),
-        (jobs.stream_lapse_alerts, "merge", tables.LAPSE_ALERTS, True),
-        (jobs.stream_lapse_alerts, "merge", tables.LAST_VISITS, True),
-        (jobs.stream_redemption_sales, "merge", tables.HOUSEHOLD_DAY_SALES, False),
-        (jobs.stream_latest_updates, "_publish", tables.LATEST_UPDATES, True),
-    ],
-)
-def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(
-    spark, tmp_path, arrivals, job, stop_in, table, afterwards
-):
-    output = str(tmp_path / "processed")
+    deliver(folder, product=rows["product"])
+    return (deliver(folder, **{name: rows[name][part::3] for name in STREAMED}) for part in range(3))
+
+
+def stop_and_resume(spark, folder, job, step, table, afterwards):
+    arrivals, output = arriving_in(folder / "raw"), str(folder / "processed")
     raw = next(arrivals)
     assert_same(job(spark, raw, output), defined(raw, job.__name__))
 
     next(arrivals)
-    stop = stopping(Warehouse, stop_in, table, afterwards=afterwards)
-    with stop, pytest.raises(StreamingQueryException, match="stopped"):
+    with stopping(step, output, table, afterwards=afterwards), pytest.raises(StreamingQueryException, match="stopped"):
         job(spark, raw, output)
 
     next(arrivals)
-    assert_same(job(spark, raw, output), defined(raw, job.__name__))
+    return job(spark, raw, output), defined(raw, job.__name__)
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory):
+    folders = {stop: tmp_path_factory.mktemp("stream") for stop in STOPS}
+    return side_by_side(lambda *stop: stop_and_resume(spark, folders[stop], *stop), STOPS)
+
+
+@pytest.mark.parametrize("stop", STOPS, ids=[table.name for _, _, table, _ in STOPS])
+def test_a_stream_stopped_within_a_batch_loses_and_doubles_nothing(resumed, stop):
+    assert_same(*resumed[stop].result())
 
 
-def test_cleaning_repeats_an_uncommitted_batch_without_doubling_it(spark, tmp_path, arrivals):
-    output = tmp_path / "processed"
+def test_cleaning_repeats_an_uncommitted_batch_without_doubling_it(spark, tmp_path):
+    arrivals, output = arriving_in(tmp_path / "raw"), tmp_path / "processed"
     jobs.stream_clean_transactions(spark, next(arrivals), str(output))
     # The stream stopped after writing its files but before noting that it had.
     for commit in output.glob("_checkpoints/*/commits/*0*"):

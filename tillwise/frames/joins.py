@@ -36,6 +36,10 @@ class Lookup(NamedTuple):
         """Compute and measure `frame`."""
         return cls(*materialize_with(frame, total_bytes(frame)))
 
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Some of the columns, perhaps renamed, for which the measured size is an upper bound."""
+        return Lookup(self.rows.select(*columns), self.size_in_bytes)
+
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many `rows`, or a stream, to a table that does not grow with them, such as the catalogue.

@@ -210,17 +210,21 @@ class Aggregates:
         )
         return materialize(totals) if self.overridden else totals
 
+    @cached_property
+    def _totals_in_period(self) -> DataFrame:
+        """The shared totals of the selected dates, labelled with their periods."""
+        if "date" not in self.overridden:
+            return self._totals
+        return self.dimensions.slice(self._totals, self.selection.within(CALENDAR))
+
     def _sales_without(self, lifted: Collection[str], *aggregates: Column) -> DataFrame:
-        totals = self._totals
-        if "date" in self.overridden:
-            totals = totals.join(self.dimensions.calendar, "date", "left")
-        return self._still_to_apply().without(lifted).aggregate(totals, *aggregates)
+        return self._still_to_apply().without(lifted).aggregate(self._totals_in_period, *aggregates)
 
     def _sales_on(self, dates: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate over the `sale_date`s that `dates` lists per period, in place of the selected dates."""
         selection = self._still_to_apply()
         daily = selection.without(CALENDAR).filter(self._totals).withColumnRenamed("date", "sale_date")
-        return daily.join(dates, "sale_date").groupBy(*selection.by).agg(*aggregates)
+        return join_lookup(daily, dates, ["sale_date"]).groupBy(*selection.by).agg(*aggregates)
 
     def _still_to_apply(self) -> Selection:
         """The grouping, and the filters that the shared totals have left open."""

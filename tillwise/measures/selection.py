@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.frames.joins import Lookup, join_dimension, join_lookup
-from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
 from tillwise.functions.labels import UNKNOWN_CATEGORY
 from tillwise.operators.dimensions import campaign_type
@@ -94,7 +93,7 @@ class Dimensions:
         wanted = selection.without(fact.columns)
         # The small dimensions come first, so that their filters thin the rows before any shuffle.
         if names := wanted.within(CALENDAR).attributes:
-            rows = rows.join(self.calendar.select("date", *names), "date", "left")
+            rows = join_lookup(rows, self._calendar.select("date", *names), ["date"], "left")
         if names := wanted.within(CAMPAIGN).attributes:
             rows = join_dimension(rows, self.campaigns.select("campaign", *names), "campaign", "left")
         if names := wanted.within(PRODUCT).attributes:
@@ -110,15 +109,15 @@ class Dimensions:
     def in_period(self, fact: DataFrame, selection: Selection, days_before: int = 0) -> DataFrame:
         """`fact` from `days_before` the first selected date to the last, as a range by which a scan can skip files."""
         dates = selection.within(CALENDAR)
-        if not dates.where:
+        if not dates.where or "day_no" not in fact.columns:
             return fact
         first, last = dates.filter(self.calendar).agg(F.min("day_no") - days_before, F.max("day_no")).first()
         return fact.filter(F.col("day_no").between(first, last))
 
-    @cached_property
+    @property
     def calendar(self) -> DataFrame:
-        """The calendar with all its selectable attributes. With one row per day, it is always broadcast."""
-        return F.broadcast(materialize(self.star.calendar.select("*", month_start())))
+        """The calendar with all its selectable attributes."""
+        return self._calendar.rows
 
     @cached_property
     def campaigns(self) -> DataFrame:
@@ -134,6 +133,10 @@ class Dimensions:
             self._households[names] = Lookup.of(joined.select("household_key", *sorted(names)))
         return self._households[names]
 
+    @cached_property
+    def _calendar(self) -> Lookup:
+        return Lookup.of(self.star.calendar.select("*", month_start()))
+
     @cached_property
     def _promotions(self) -> Lookup:
         return Lookup.of(self.star.promotions)

@@ -33,17 +33,17 @@ def product_affinity(
     baskets = materialize(_baskets(fact, support))
     set_aside, aside_count = materialize_with(_widest(baskets, min(support - 1, _MASK_BITS), strip_width), F.count("*"))
     baskets = baskets.join(F.broadcast(set_aside), "basket_id", "left")
-    products, size = Lookup.of(
-        baskets.select(F.explode("products").alias("product_id"), "bit")
-        .groupBy("product_id")
+    products = Lookup.of(
+        baskets.select(F.explode("products").alias("product"), "bit")
+        .groupBy("product")
         .agg(F.count("*").alias("baskets"), or_zero(F.bit_or("bit")).alias("mask"))
     )
 
     pairs = _shared_baskets(baskets.filter(F.col("bit").isNull()), strip_width)
     pairs = materialize(pairs.filter(F.col("shared") >= support - aside_count))
     for side in "ab":
-        as_side = products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}")
-        pairs = join_lookup(pairs, Lookup(as_side, size), [f"product_{side}"])
+        as_side = products.select(*(F.col(name).alias(f"{name}_{side}") for name in products.rows.columns))
+        pairs = join_lookup(pairs, as_side, [f"product_{side}"])
     together = F.col("shared") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     lift = together.cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.filter(together >= support).select(

@@ -127,7 +127,7 @@ def stream_latest_updates(
     runner = StreamRunner(spark, folder, output, pace)
     current = (
         thin_copies(runner.source(TRANSACTION_UPDATES))
-        .dropDuplicates(["update_id"])
+        .dropDuplicates([*LINE_KEY, "update_id"])
         .groupBy(*LINE_KEY)
         .agg(winning_update().alias("winner"), F.count("*").alias("versions"))
         .select("winner.*", "versions")

@@ -7,6 +7,7 @@ the keys seen, and is kept in RocksDB unless the session names another store.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams that start at the same time must not take each other's settings away.
+_STARTING = Lock()
+
 # A cluster that is still growing when a stream first starts gets at least this many state partitions.
 _FEWEST_CLUSTER_PARTITIONS = 200
 
@@ -149,7 +153,7 @@ class StreamRunner:
         """Run the queries to their end. The first failure stops the others and is raised."""
         queries: list[StreamingQuery] = []
         try:
-            with _default_settings(self.spark, self._state_settings()):
+            with _STARTING, _default_settings(self.spark, self._state_settings()):
                 queries.extend(writer.start() for writer in writers)
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
