@@ -77,6 +77,7 @@ MEASURES = {
     ),
     "private_label_share": Measure(lambda: ratio("private", "sales"), [A.sales, A.private_label_sales], ["brand"]),
     # Promotions
+    # Needing the sales too lists the groups that sold something, but nothing unpromoted.
     "baseline_units": Measure(lambda: or_zero("unpromoted"), [A.sales, A.unpromoted_units]),
     "promotional_lift": Measure(lambda: growth("unpromoted", "units"), [A.sales, A.unpromoted_units]),
     # Captions

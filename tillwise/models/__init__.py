@@ -1 +1 @@
-"""Statistical and learned models. Spark builds their inputs and fits them; only coefficients leave the cluster."""
+"""Statistical and learned models. Spark builds their inputs and fits them; only small sums leave the cluster."""

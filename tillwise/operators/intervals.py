@@ -142,6 +142,7 @@ def return_curve(fact: DataFrame) -> DataFrame:
         )
     )
     stays_away = 1 - F.col("returned") / F.col("spells_at_risk")
+    # The window holds one row per day of history.
     return days.withColumn("still_away", F.product(stays_away).over(Window.orderBy("days_away")))
 
 

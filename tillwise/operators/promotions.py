@@ -73,5 +73,5 @@ def promotional_unit_lift(tracked: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def _cell_value(column: str, is_cell: Column, *within: str) -> Column:
-    """The value of one cell of the display and mailer matrix, shown on all rows that share `within`."""
+    """The value of one cell of the display and mailer matrix, shown on all its cells that share `within`."""
     return F.max(F.when(is_cell, F.col(column))).over(Window.partitionBy(*within))

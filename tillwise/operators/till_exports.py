@@ -50,13 +50,13 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with the header's `width` and the `places` of the known columns."""
     files = exports.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
     files = files.withColumn("header", F.get(F.array_remove("lines", ""), 0))
-    files = files.withColumn("names", _split_fields(F.lower("header")))
+    files = files.withColumn("names", F.transform(_split_fields(F.lower("header")), _column_name))
     bound = files.select(
         "file_name",
         "lines",
         F.array_position("lines", F.col("header")).alias("header_no"),
         F.array_size("names").alias("width"),
-        _places(F.col("names")).alias("places"),
+        F.transform(F.lit(list(LINE_COLUMNS)), _place).alias("places"),
     )
     return (
         bound.select("file_name", "header_no", "width", "places", F.posexplode("lines").alias("index", "raw_text"))
@@ -67,11 +67,14 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     )
 
 
-def _places(names: Column) -> Column:
-    """For each known column in order, the index of the first header name that stands for it, or -1."""
+def _column_name(header_name: Column) -> Column:
     aliases = F.create_map(*(F.lit(text) for pair in HEADER_ALIASES.items() for text in pair))
-    columns = F.transform(names, lambda name: F.coalesce(F.try_element_at(aliases, name), name))
-    return F.transform(F.lit(list(LINE_COLUMNS)), lambda wanted: F.array_position(columns, wanted).cast("int") - 1)
+    return F.coalesce(F.try_element_at(aliases, header_name), header_name)
+
+
+def _place(column_name: Column) -> Column:
+    """The index of the first of the header's `names` that is this column, or -1."""
+    return F.array_position("names", column_name).cast("int") - 1
 
 
 def _split_fields(line: Column) -> Column:
