@@ -6,17 +6,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwise.frames.scratch import materialize_with
 
-# A key is hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.0005
-
 # Hot keys are found in a sample. The sample decides only where rows are joined, never which rows.
 _PROBE_FRACTION = 0.01
 
 # A hot key is cut into slices this much smaller than a partition, so that several landing together do no harm.
+# A key is hot if it fills more than one slice, so there are fewer hot keys than slices.
 _SLICES_PER_PARTITION = 8
 
 _FIELD_BYTES = 16
@@ -93,9 +91,19 @@ def spread(rows: DataFrame, totals: DataFrame, labels: Sequence[str]) -> DataFra
 
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate over the rows of `frame`: about how much memory its columns take."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(frame.columns)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in frame.schema)
+    return F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes_of(element, kind.elementType))
+        return F.coalesce(elements, F.lit(0)) + _FIELD_BYTES
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    return _FIELD_BYTES
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -104,7 +112,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     share = F.col("count") / (sampled or 1)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.ceil(share * partitions * _SLICES_PER_PARTITION).cast("int")
-    return counts.filter(share >= HOT_SHARE).select(*keys, slices.alias("_slices"))
+    return counts.filter(slices > 1).select(*keys, slices.alias("_slices"))
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
