@@ -1,12 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process instead of on a cluster."""
@@ -16,7 +22,7 @@ def on_one_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a folder that goes when Python ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -24,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -47,3 +54,17 @@ def materialize_with(frame: DataFrame, *aggregates: Column) -> tuple:
     rows = materialize(frame.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
     figures = observation.get
     return rows, *(figures[name] for name in named)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each action's shuffle files when it ends, instead of at some later garbage collection.
+
+    For a chain of steps that each store their result, the disks then need room for the largest step, not for all.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
