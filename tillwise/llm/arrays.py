@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -12,21 +13,33 @@ _GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133
 
 
 class Groups(NamedTuple):
-    """The distinct values of an array in ascending order: where one of each stands, and how many there are."""
+    """The `order` that sorts an array, and for each distinct value where an `example` stands and how many there are."""
 
+    order: np.ndarray
     example: np.ndarray
     sizes: np.ndarray
-    of_value: np.ndarray
 
+    def spread(self, per_group: np.ndarray) -> np.ndarray:
+        """For each element of the array, the figure of its group."""
+        figures = np.empty(len(self.order), per_group.dtype)
+        figures[self.order] = np.repeat(per_group, self.sizes)
+        return figures
 
-def group(values: np.ndarray) -> Groups:
-    """Group equal `values`. Unlike `numpy.unique`, this needs no stable sort, which is several times slower."""
-    order = np.argsort(values)
-    bounds = run_bounds(values[order])
-    sizes = np.diff(bounds)
-    of_value = np.empty(len(values), np.int64)
-    of_value[order] = owners(sizes)
-    return Groups(order[bounds[:-1]], sizes, of_value)
+
+def group(hashes: np.ndarray) -> Groups:
+    """Group equal 64-bit `hashes`, several times faster than `numpy.unique` finds the same.
+
+    Sorting values is much cheaper than sorting indices, so each hash carries its index in its low bits. A stable
+    sort then mends, in linear time, the few places where those bits mattered.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    bounds = run_bounds(ordered)
+    return Groups(order, order[bounds[:-1]], np.diff(bounds))
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
@@ -104,6 +117,12 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all `texts`, which must be valid UTF-8, and how many each text has."""
+    decoded = flat_bytes(texts)[0].tobytes().decode()
+    return np.frombuffer(decoded.encode("utf-32-le"), "<u4"), pc.utf8_length(texts).to_numpy()
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all `texts`, none of them null, and the bounds of each text in them."""
     whole = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).cast(pa.binary())

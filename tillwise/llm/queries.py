@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillwise.llm import bpe
 from tillwise.llm.documents import read_table
 from tillwise.llm.exact_dedup import find_copies
+from tillwise.llm.jaccard_join import similarity_classes
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.mixing import mix_sources
+from tillwise.llm.quality import judge_quality
+from tillwise.llm.suffix_dedup import drop_repeated_passages
 
 # The weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -42,6 +45,16 @@ GROUP BY doc_id
 """
 
 
+def fertility_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether the base rules and the fertility bands keep it."""
+    return judge_quality(read_table(spark, folder))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_table(spark, folder))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes they decode to."""
     return bpe.round_trip(read_table(spark, folder)).select(
@@ -63,6 +76,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read_table(spark, folder))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes or more that an earlier document has."""
+    return drop_repeated_passages(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a weighted mixture as large as the corpus."""
     return mix_sources(read_table(spark, folder), SOURCE_WEIGHTS).usage()

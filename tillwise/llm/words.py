@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tillwise.llm.arrays import as_bytes, bounds_of, ranges, sums
+from tillwise.llm.arrays import as_bytes, bounds_of, ranges, sums, text_hashes, window_hashes
 
 
 class Words(NamedTuple):
@@ -47,3 +47,12 @@ class Words(NamedTuple):
         counts = np.fromiter(map(len, matches), np.int64, len(matches))
         parts = Words.listed(pa.array(list(chain.from_iterable(matches)), pa.string()), counts)
         return Words(parts.distinct, *self.expand(parts.index, counts))
+
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of every `width` consecutive words, and how many each text has. A shorter text is one shingle."""
+        padded_lengths = np.maximum(self.lengths, width)
+        starts = bounds_of(padded_lengths)
+        padded = np.zeros(starts[-1], np.uint64)
+        padded[ranges(starts[:-1], self.lengths)] = text_hashes(self.distinct)[self.index]
+        counts = padded_lengths - width + 1
+        return window_hashes(padded, width)[ranges(starts[:-1], counts)], counts
