@@ -76,14 +76,18 @@ class BytePairCode:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in one array, and how many each text has."""
-        pieces = _stretches(texts).split(SPLIT_PATTERN)
-        data, bounds = flat_bytes(pieces.distinct)
+        pieces = split_pieces(texts)
+        return pieces.expand(*self.merge(pieces.distinct))
+
+    def merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of matches of the split pattern in one array, and how many each has."""
+        data, bounds = flat_bytes(pieces)
         # A piece that is itself a token is that token, whether or not merging would reach it.
-        token = pc.index_in(pieces.distinct.cast(pa.binary()), self.tokens).fill_null(-1).to_numpy()
+        token = pc.index_in(pieces.cast(pa.binary()), self.tokens).fill_null(-1).to_numpy()
         lengths = np.where(token < 0, np.diff(bounds), 1)
         ids = self._pairs.of_byte[data[ranges(bounds[:-1], lengths)]]
         ids[bounds_of(lengths)[:-1][token >= 0]] = token[token >= 0]
-        return pieces.expand(*merge_pieces(self._pairs, ids, lengths))
+        return merge_pieces(self._pairs, ids, lengths)
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """The bytes of each sequence of `ids`."""
@@ -97,11 +101,15 @@ def byte_pair_code(rank_file: bytes) -> BytePairCode:
     return BytePairCode(rank_file)
 
 
-def _stretches(texts: pa.Array) -> Words:
-    """Cut before each space that follows a visible ASCII character. No match of the split pattern spans such a cut."""
+def split_pieces(texts: pa.Array) -> Words:
+    """The matches of the split pattern in `texts`.
+
+    No match spans a visible ASCII character and a space after it. So the texts are cut there first, and the pattern
+    runs only on the distinct stretches.
+    """
     data, bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return Words.listed(cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, bounds)))
+    return Words.listed(cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, bounds))).split(SPLIT_PATTERN)

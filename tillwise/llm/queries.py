@@ -1,20 +1,25 @@
 """Each operator over the whole `documents` table of a folder, with digests in place of long outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames.scratch import new_folder
 from tillwise.llm import bpe
 from tillwise.llm.documents import read_table
 from tillwise.llm.exact_dedup import find_copies
 from tillwise.llm.jaccard_join import similarity_classes
+from tillwise.llm.katz import score_katz, train_katz
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.mixing import mix_sources
 from tillwise.llm.quality import judge_quality
 from tillwise.llm.suffix_dedup import drop_repeated_passages
+from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 
 # The weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+TOXIC_FROM = 0.7
+
 EXACT_COPIES_SQL = r"""
 WITH digests AS (
     SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
@@ -76,6 +81,23 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read_table(spark, folder))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of them, and under plain unigrams."""
+    docs, held_out = read_table(spark, folder), _in_fold(2, of=7)
+    model = train_katz(docs.filter(~held_out), new_folder(spark))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = score_katz(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of two thirds of them."""
+    docs, held_out = read_table(spark, folder), _in_fold(1, of=3)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted, "n_matches", "n_quoted")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes or more that an earlier document has."""
     return drop_repeated_passages(read_table(spark, folder)).select(
@@ -90,3 +112,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a weighted mixture as large as the corpus."""
     return mix_sources(read_table(spark, folder), SOURCE_WEIGHTS).usage()
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of the id leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
