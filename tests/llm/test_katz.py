@@ -33,7 +33,8 @@ def direct_scorer(texts: list[str | None], order: int, least_count: int):
     @cache
     def stored_after(context: tuple) -> tuple[dict, float]:
         counts, least = following[context], least_count if context else 1
-        kept = {word: count * discounts[len(context)][min(count, 6)] for word, count in counts.items() if count >= least}
+        discount = discounts[len(context)]
+        kept = {word: count * discount[min(count, 6)] for word, count in counts.items() if count >= least}
         total = counts.total() + (sum(kept.values()) == counts.total())
         free_below = 1 - sum(probability(word, context[1:]) for word in kept) if context else 1
         return {word: count / total for word, count in kept.items()}, (1 - sum(kept.values()) / total) / free_below
@@ -107,7 +108,8 @@ def test_odd_rows(spark, tmp_path, as_on_a_cluster):
     model = train_katz(frame(spark, training), str(tmp_path / "model"), order=4, keep_singletons=True)
     score = direct_scorer([row["text"] for row in training], order=4, least_count=1)
     expected = sorted((str(row["doc_id"]), len(tokens_of(row["text"])), score(row["text"])) for row in rows)
-    found = sorted((str(row.doc_id), row.n_tokens, row.score) for row in score_katz(frame(spark, rows), model).collect())
+    scores = score_katz(frame(spark, rows), model).collect()
+    found = sorted((str(row.doc_id), row.n_tokens, row.score) for row in scores)
     assert found == [(*row[:2], pytest.approx(row[2], rel=1e-6)) for row in expected]
 
 

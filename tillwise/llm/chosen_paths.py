@@ -38,7 +38,7 @@ _CACHED_SHINGLES = 2**15
 
 @dataclass(frozen=True)
 class PathSearch:
-    """A search that finds a pair of sets exactly at `threshold` with probability `recall`, and closer ones more surely."""
+    """A search that finds a pair exactly at `threshold` with probability `recall`, and closer ones more surely."""
 
     threshold: float = 0.8
     recall: float = 0.9999
@@ -135,8 +135,8 @@ def _descend(sets: DataFrame, runs: range, search: PathSearch) -> tuple[DataFram
 
 
 def _split(paths: DataFrame, search: PathSearch) -> DataFrame:
-    positions = (F.pmod(F.hash("bucket", "branch", F.lit(draw)), SKETCH_SIZE) for draw in range(search.tokens_per_split))
-    child = F.xxhash64("bucket", "branch", *(F.get("sketch", position) for position in positions))
+    draws = (F.hash("bucket", "branch", F.lit(draw)) for draw in range(search.tokens_per_split))
+    child = F.xxhash64("bucket", "branch", *(F.get("sketch", F.pmod(draw, SKETCH_SIZE)) for draw in draws))
     branched = paths.withColumn("branch", F.explode(F.lit(list(range(search.branches)))))
     return branched.select(child.alias("bucket"), "node", "sketch")
 

@@ -78,4 +78,5 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             "sketch": as_lists(sketches(shingles, lengths).ravel(), np.full(len(texts), SKETCH_SIZE)),
         }
 
-    return map_texts(docs.select(doc_id(), doc_key(), text()), sign, "digest binary, shingles long, sketch array<short>")
+    rows = docs.select(doc_id(), doc_key(), text())
+    return map_texts(rows, sign, "digest binary, shingles long, sketch array<short>")

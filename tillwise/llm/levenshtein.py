@@ -56,7 +56,8 @@ class LexiconTrie:
     def _walk(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         symbols, one = self._symbol_of.take(letters, mode="clip"), np.uint64(1)
         places = np.zeros((len(lengths), len(self._top_node)), np.uint64)
-        np.add.at(places.ravel(), owners(lengths) * places.shape[1] + symbols, one << ranges(1, lengths).view(np.uint64))
+        bits = one << ranges(1, lengths).view(np.uint64)
+        np.add.at(places.ravel(), owners(lengths) * places.shape[1] + symbols, bits)
         accepting = one << lengths.astype(np.uint64)
 
         word = np.flatnonzero((lengths > 0) & (lengths <= LONGEST_TERM + MOST_EDITS))

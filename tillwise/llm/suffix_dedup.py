@@ -61,7 +61,9 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 50, frequent_anchor
         lambda block, answers: search.send_pieces(block, answers),
         packet_schema("start", "length", "behind", "position", "array", "piece"),
     )
-    spans = pieces.groupBy("to").applyInArrow(lambda sent: search.match(sent), packet_schema("start", "length", "behind"))
+    spans = pieces.groupBy("to").applyInArrow(
+        lambda sent: search.match(sent), packet_schema("start", "length", "behind")
+    )
     return texts.cogroup(spans.groupBy("to")).applyInArrow(
         lambda block, found: search.cut(block, found),
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
