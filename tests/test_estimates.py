@@ -9,12 +9,11 @@ import pytest
 from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import deliver, line
 from tests.side_by_side import run_queries
-from tillwise.models.promo_effects import promo_adjusted_effects
-from tillwise.operators.promotions import tracked_sales
+from tillwise.models.bootstrap import bootstrap_lift_interval
+from tillwise.models.promo_effects import NotConverged, promo_adjusted_effects
 from tillwise.operators.rfm import SCORES
 from tillwise.operators.sales import BASKET_QUANTILES
 from tillwise.plans import learning, sales, segments
-from tillwise.star import StarSchema
 
 
 @pytest.fixture(params=["odd_folder", "medium_folder"])
@@ -22,15 +21,9 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def promo_effects_by_iteration(spark, folder):
-    star = StarSchema(spark, folder)
-    return promo_adjusted_effects(tracked_sales(star.sales, star.promotions), direct_limit=3)
-
-
 @pytest.fixture(scope="module")
 def result_of(spark, odd_folder, medium_folder):
     queries = [
-        promo_effects_by_iteration,
         learning.promo_adjusted_effects,
         learning.demographic_weights,
         sales.approx_active_households,
@@ -114,6 +107,22 @@ def test_bootstrap_interval_matches_resampling_households(result_of, medium_fold
         assert limits[0] <= lower <= limits[1] and limits[2] <= upper <= limits[3]
 
 
+def test_bootstrap_interval_of_many_households_with_a_few_very_large_ones(spark):
+    random, size = np.random.default_rng(0), 20_000
+    pre, post = random.lognormal(3, 1.5, (2, size)).round(2)
+    treated = np.arange(size) % 10 == 0
+    cohort = np.where(treated, "Treatment", "Control")
+    members = pd.DataFrame({"household_key": range(size), "cohort": cohort, "pre_sales": pre, "post_sales": post})
+    campaigns = spark.createDataFrame([("Mass",)], "campaign_type_label string")
+    interval = bootstrap_lift_interval(spark.createDataFrame(members.assign(campaign_type="Mass")), campaigns).first()
+
+    sales = np.array([pre * treated, post * treated, pre * ~treated, post * ~treated])
+    sums = np.array([sales @ np.bincount(random.integers(size, size=size), minlength=size) for _ in range(4000)]).T
+    limits = np.percentile(sums[1] / sums[0] - sums[3] / sums[2], [1, 5, 95, 99])
+    assert interval.households == size
+    assert limits[0] <= interval.lower_bound <= limits[1] and limits[2] <= interval.upper_bound <= limits[3]
+
+
 def test_bootstrap_gives_a_type_without_members_no_interval(spark, tmp_path):
     folder = deliver(tmp_path, campaign_desc=[(1, "TypeA", 5, 9), (2, "TypeB", 5, 9)], campaign_table=[(1, 2)])
     assert rows_of(learning.bootstrap_lift_interval(spark, folder)) == [
@@ -122,20 +131,29 @@ def test_bootstrap_gives_a_type_without_members_no_interval(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(
-    ("query", "tolerance"), [(learning.promo_adjusted_effects, 1e-9), (promo_effects_by_iteration, 1e-4)]
-)
-def test_adjusted_promotion_effects_equal_a_dense_least_squares_fit(result_of, folder, query, tolerance):
+def test_adjusted_promotion_effects_equal_a_dense_least_squares_fit(result_of, folder):
     lines = defined(folder, "tracked_lines").to_pandas().eval("cell = display + mailer", engine="python")
     design = pd.get_dummies(lines[["product_id", "store_id", "week_no", "cell"]].astype(str), dtype=float)
     effects = pd.Series(np.linalg.lstsq(design, lines.quantity, rcond=1e-10)[0], design.columns)
     expected = {cell: effects[f"cell_{cell}"] - effects["cell_00"] for cell in lines.cell.unique()}
 
-    fitted = rows_of(result_of(query, folder))
-    assert {display + mailer: extra for display, mailer, _, extra in fitted} == pytest.approx(expected, abs=tolerance)
+    fitted = rows_of(result_of(learning.promo_adjusted_effects, folder))
+    assert {display + mailer: extra for display, mailer, _, extra in fitted} == pytest.approx(expected, abs=1e-9)
     assert {display + mailer: count for display, mailer, count, _ in fitted} == lines.cell.value_counts().to_dict()
 
 
+def test_planted_promotion_effects_are_found_among_thousands_of_stores_or_the_fit_fails(spark):
+    product, store, week = np.random.default_rng(0).integers([300, 2500, 50], size=(60_000, 3)).T
+    display = (product + store // 500 + week // 10) % 3 * (product > 100)
+    columns = {"product_id": product, "store_id": store, "week_no": week, "display": display.astype(str), "mailer": "0"}
+    units = product // 30 + store % 7 + week % 5 + display**2
+    tracked = spark.createDataFrame(pd.DataFrame({**columns, "lines": 1, "units": units}))
+    fitted = dict(rows_of(promo_adjusted_effects(tracked), "display", "extra_units"))
+    assert fitted == pytest.approx({"0": 0, "1": 1, "2": 4}, abs=1e-9)
+    with pytest.raises(NotConverged):
+        promo_adjusted_effects(tracked, most_passes=1)
+
+
 def test_promotion_effects_are_null_without_unpromoted_lines(spark, tmp_path):
     folder = deliver(tmp_path, transaction_data=[line()], causal_data=[(1, 1, 1, "1", "0")])
     assert rows_of(learning.promo_adjusted_effects(spark, folder)) == [("1", "0", 1, None)]

@@ -10,7 +10,9 @@ from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import deliver, line, odd_rows
 from tests.side_by_side import run_queries
 from tillwise.frames.concurrency import for_each, together
+from tillwise.models import forecasts, response
 from tillwise.plans import learning
+from tillwise.star import StarSchema
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,19 @@ def assert_beats(outcomes: pd.Series, probabilities: pd.Series, rival: pd.Series
     assert ((outcomes - probabilities) ** 2).mean() < outcomes.var(ddof=0)
 
 
+def assert_no_worse(outcomes: pd.Series, probabilities: pd.Series, rival: pd.Series) -> None:
+    assert area_under_curve(outcomes, probabilities) >= area_under_curve(outcomes, rival) > 0.55
+    assert ((outcomes - probabilities) ** 2).mean() < outcomes.var(ddof=0)
+
+
+def earlier_coupons(folder: str) -> pd.DataFrame:
+    return run_sql(
+        folder,
+        """SELECT c.campaign, household_key, count(*) AS coupons
+        FROM campaign_desc c JOIN coupon_redempt ON day_no < start_day GROUP BY ALL""",
+    ).to_pandas()
+
+
 def on_both(spark, tmp_path, query, rows, **changed):
     """The results of `query` on a delivery and on a copy with some tables `changed`."""
     folders = [deliver(tmp_path / "original", **rows), deliver(tmp_path / "changed", **{**rows, **changed})]
@@ -67,12 +82,8 @@ def test_spend_periods_meet_at_the_origin(spark, tmp_path):
 
 
 def test_propensity_beats_counting_earlier_coupons(result_of, large_folder):
-    earlier = run_sql(
-        large_folder,
-        """SELECT c.campaign, household_key, count(*) AS coupons
-        FROM campaign_desc c JOIN coupon_redempt ON day_no < start_day GROUP BY ALL""",
-    )
-    result = result_of(learning.redemption_propensity, large_folder).to_pandas().merge(earlier.to_pandas(), how="left")
+    result = result_of(learning.redemption_propensity, large_folder).to_pandas()
+    result = result.merge(earlier_coupons(large_folder), how="left")
     assert_beats(result.redeemed, result.propensity, result.coupons.fillna(0))
 
     cohorts, campaigns = (defined(large_folder, name).to_pandas() for name in ("campaign_cohorts", "dim_campaign"))
@@ -121,17 +132,42 @@ def test_a_forecast_made_today_is_the_one_that_is_tested_later(spark, tmp_path,
     assert_same(made.select(["household_key", column]), tested.select(["household_key", column]))
 
 
-def test_shoppers_with_equal_risk_are_called_in_order_of_spend(spark, tmp_path):
-    lines = [line(1, 100, 5), line(2, 80, 9), line(3, 100, -4), line(4, 70, 9)]
+def test_without_history_to_learn_from_shoppers_are_called_by_lapse_and_spend(spark, tmp_path):
+    lines = [line(1, 100, 33), line(2, 80, 8.6), line(3, 100, -4), line(4, 70, 9.6)]
     calls = learning.intervention_list(spark, deliver(tmp_path, transaction_data=lines))
     assert rows_of(calls, "priority", "household_key", "current_status", "sales_at_stake") == [
-        (1, 2, "At-Risk", 4.5),
-        (2, 4, "At-Risk", 4.5),
-        (3, 1, "Active", 2.5),
+        (1, 4, "At-Risk", pytest.approx(3.4)),
+        (2, 2, "At-Risk", pytest.approx(2.4)),
+        (3, 1, "Active", pytest.approx(2)),
         (4, 3, "Active", 0),
     ]
 
 
+@pytest.mark.parametrize("days", [60, 80, 100])
+def test_churn_on_a_short_log_is_no_worse_than_recency(spark, large_folder, days):
+    recent = StarSchema(spark, large_folder).sales.filter(f"day_no > 700 - {days}")
+    result = forecasts.churn_prediction(recent).toPandas()
+    assert_no_worse(result.churned, result.churn_probability, result.recency_days)
+
+
+def test_propensity_without_a_finished_campaign_is_no_worse_than_counting_coupons(spark, large_folder):
+    star = StarSchema(spark, large_folder)
+    later = star.campaigns.filter("end_day > 547")
+    result = response.redemption_propensity(star.sales, star.redemptions, star.cohorts, later).toPandas()
+    result = result.merge(earlier_coupons(large_folder), how="left")
+    assert_no_worse(result.redeemed, result.propensity, result.coupons.fillna(0))
+
+
+def test_any_number_of_age_bands_is_learned(spark, tmp_path):
+    folder = deliver(
+        tmp_path,
+        product=[(band, 1, "DELI", "National", f"goods {band}") for band in range(40)],
+        hh_demographic=[(who, f"band {who % 40}") for who in range(600)],
+        transaction_data=[line(who, day, product_id=who % 40) for who in range(600) for day in range(1, 6)],
+    )
+    assert learning.demographic_imputation(spark, folder).filter("predicted_age = known_age").count() == 600
+
+
 def test_imputed_ages_beat_the_commonest_band(result_of, large_folder):
     result = result_of(learning.demographic_imputation, large_folder).to_pandas()
     known = result.dropna(subset="known_age")
@@ -225,10 +261,34 @@ def test_uplift_recovers_planted_effects_despite_self_selection(spark, tmp_path)
     result = learning.campaign_uplift_model(spark, folder).toPandas().groupby("campaign_type")
     assert result.size().to_dict() == {"Mass": 400, "Personalized": 400, "Targeted": 400}
     assert result.uplift.mean().dropna().to_dict() == pytest.approx(effects, abs=4)
-    assert result.worth_targeting.mean().to_dict() == {"Mass": 1, "Personalized": 0, "Targeted": 0}
+    assert result.worth_targeting.agg(set).to_dict() == {"Mass": {True}, "Personalized": {False}, "Targeted": {None}}
     assert result.baseline_spend.mean().tolist() == pytest.approx([3 * 38] * 3, rel=0.1)
 
 
+def test_every_age_value_and_a_small_cohort_get_an_uplift_of_their_own(spark, tmp_path):
+    rng, households = random.Random(0), range(1200)
+    effects = {f"band {band}": 20 if band % 2 else -8 for band in range(12)}
+    ages = {who: f"band {who % 12}" for who in households}
+    redeemers = {who for who in households if rng.random() < 0.5}
+    extra = {(who, 210): effects[ages[who]] for who in redeemers}
+    folder = deliver(
+        tmp_path,
+        transaction_data=[
+            line(who, day, rng.uniform(20, 24) + extra.get((who, day), 0))
+            for who in households
+            for day in range(150, 260, 10)
+        ],
+        hh_demographic=list(ages.items()),
+        campaign_desc=[(1, "TypeC", 200, 209), (2, "TypeB", 200, 209)],
+        campaign_table=[*((who, 1) for who in households), *((who, 2) for who in range(6))],
+        coupon_redempt=[*((who, 200, 9, 1) for who in redeemers), (0, 200, 9, 2)],
+    )
+    result = learning.campaign_uplift_model(spark, folder).toPandas()
+    assert result.uplift.notna().all()
+    mass = result[result.campaign_type == "Mass"]
+    assert mass.uplift.groupby(mass.household_key.map(ages)).mean().to_dict() == pytest.approx(effects, abs=3)
+
+
 @pytest.mark.parametrize("households", [0, 1])
 def test_models_cope_with_next_to_no_data(spark, tmp_path, households):
     folder = deliver(

@@ -13,26 +13,23 @@ from tillwise.operators.dimensions import campaign_type
 
 
 def bootstrap_lift_interval(
-    members: DataFrame, campaigns: DataFrame, level: float = 0.95, replicates: int = 1000, bundles: int = 4096
+    members: DataFrame, campaigns: DataFrame, level: float = 0.95, replicates: int = 1000
 ) -> DataFrame:
     """Per campaign type: its households, its net lift and a percentile bootstrap interval around that.
 
-    Households are resampled with all their memberships, since those are not independent. They are
-    dealt at random into `bundles`, and each replicate weighs each bundle by a Poisson draw. Sums over
-    random bundles vary as sums over households do, so every household counts while the cost of the
-    replicates stays fixed. Draws are hashes, which makes them the same in every run and retry.
+    Households are resampled with all their memberships, since those are not independent: each replicate
+    weighs each household by a Poisson draw. Tasks sum their households per replicate, so the shuffle
+    does not grow with them. Draws are hashes, which makes them the same in every run and retry.
     """
-    bundle = F.pmod(F.xxhash64("household_key"), F.lit(bundles)).alias("bundle")
-    households = F.countDistinct("household_key").alias("households")
-    bundled = materialize(members.groupBy("campaign_type", bundle).agg(households, *cohort_sales()))
-    observed = bundled.groupBy("campaign_type").agg(
-        F.sum("households").alias("households"), *(total_money(name).alias(name) for name in COHORT_SALES)
+    households = materialize(members.groupBy("campaign_type", "household_key").agg(*cohort_sales()))
+    observed = households.groupBy("campaign_type").agg(
+        F.count("*").alias("households"), *(total_money(name).alias(name) for name in COHORT_SALES)
     )
     resampled = (
-        bundled.withColumns({name: (F.col(name) * 100).cast("long") for name in COHORT_SALES})
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, "bundle")
+        households.withColumns({name: (F.col(name) * 100).cast("long") for name in COHORT_SALES})
+        .repartition(members.sparkSession.sparkContext.defaultParallelism, "household_key")
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draws", _poisson_draw(F.xxhash64("bundle", "replicate")))
+        .withColumn("draws", _poisson_draw(F.xxhash64("household_key", "replicate")))
         .groupBy("campaign_type", "replicate")
         .agg(*(F.sum(F.col(name) * F.col("draws")).alias(name) for name in COHORT_SALES))
     )

@@ -13,7 +13,6 @@ from tillwise.operators.cleaning import enrich_commodity
 from tillwise.operators.rfm import SCORES
 
 _FOLDS = 10
-_MOST_AGE_BANDS = 32
 
 # A household's lines repeat its habits, so together they weigh as at most this many independent ones.
 _EVIDENCE_LIMIT = 40
@@ -51,7 +50,7 @@ def demographic_imputation(fact: DataFrame, product: DataFrame, demographics: Da
     """Each shopping household's `known_age`, and the `predicted_age` that its habits suggest.
 
     The model is multinomial naive Bayes over the hours at which a household shops and the commodities
-    it buys, choosing among the commonest age bands. Households are dealt into folds and each fold is
+    it buys, choosing among all known age values. Households are dealt into folds and each fold is
     predicted from the others, so a known age never informs its own prediction.
     """
     fold = F.pmod(F.hash("household_key"), F.lit(_FOLDS)).alias("fold")
@@ -89,7 +88,7 @@ def _habits(fact: DataFrame, product: DataFrame) -> DataFrame:
 def _naive_bayes(evidence: DataFrame, vocabulary: Column) -> DataFrame:
     """Per fold, age band and habit, the `coefficient` learned from the known ages of all other folds."""
     other_folds = F.array_remove(F.lit(list(range(_FOLDS))), F.col("fold"))
-    totals = materialize(
+    totals = (
         evidence.dropna(subset="known_age")
         .groupBy("fold", F.col("known_age").alias("age"), "habit")
         .agg(F.sum("weight").alias("weight"))
@@ -98,16 +97,12 @@ def _naive_bayes(evidence: DataFrame, vocabulary: Column) -> DataFrame:
         .agg((F.sum("weight") / _SCALE).alias("total"))
     )
     habit, total = F.col("habit"), F.col("total")
-    place = F.row_number().over(Window.partitionBy("fold").orderBy(total.desc(), "age"))
-    bands = totals.filter(habit == _PRIOR).withColumn("place", place).filter(F.col("place") <= _MOST_AGE_BANDS)
     coefficient = (
         F.when(habit == _PRIOR, F.log(total))
         .when(habit == _VOLUME, -F.log(total + vocabulary))
         .otherwise(F.log1p(total))
     )
-    return totals.join(F.broadcast(bands), ["fold", "age"], "left_semi").select(
-        "fold", "age", "habit", _scaled(coefficient).alias("coefficient")
-    )
+    return totals.select("fold", "age", "habit", _scaled(coefficient).alias("coefficient"))
 
 
 def _scaled(value: Column) -> Column:

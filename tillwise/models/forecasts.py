@@ -20,6 +20,9 @@ from tillwise.models.linear import fit_median, fit_probability, varies
 CHURN_HORIZON = CHURN_DAYS + 1
 SPEND_HORIZON = 90
 
+# The days between a typical shopper's visits.
+_USUAL_GAP = 4
+
 
 def intervention_list(fact: DataFrame) -> DataFrame:
     """Today's current shoppers by `priority`: their chance of churning times what they spent in the last year."""
@@ -56,9 +59,11 @@ def spend_forecast(fact: DataFrame) -> DataFrame:
 
 
 def _with_churn_probability(fact: DataFrame, days_back: int) -> DataFrame:
-    """A logistic regression on recency and pace of visits, learned from the six months before."""
-    training_origins = [CHURN_HORIZON * months for months in range(1, 7)]
-    past, present = histories_at_origins(fact, days_back, CHURN_HORIZON, training_origins)
+    """A logistic regression on recency and pace of visits, learned from up to six months before.
+
+    A log too short to hold a finished outcome teaches nothing; the odds then simply rise with recency.
+    """
+    past, present = histories_at_origins(fact, days_back, CHURN_HORIZON, origins=6, spacing=CHURN_HORIZON)
     features = [
         F.col("recency") / CHURN_DAYS,
         log_amount(missed_visits()),
@@ -68,7 +73,9 @@ def _with_churn_probability(fact: DataFrame, days_back: int) -> DataFrame:
         *(log_amount(f"visits_{days}") for days in LOOKBACKS),
     ]
     is_current = F.col("recency") <= CHURN_DAYS
-    probability = fit_probability(past.filter(is_current), features, F.col("next_visits") == 0)
+    plain_odds = (F.col("recency") + _USUAL_GAP) / (2 * CHURN_HORIZON)
+    churned = F.col("next_visits") == 0
+    probability = fit_probability(past.filter(is_current), features, churned, plain_odds / (1 + plain_odds))
     return present.filter(is_current).withColumn("churn_probability", probability)
 
 
@@ -78,8 +85,7 @@ def _predicted_sales(fact: DataFrame, days_back: int) -> DataFrame:
     Rates are discounted for missed visits and for resting on few visits. Every term is proportional to
     the household's own spend, so one model serves an occasional shopper and a card shared by a whole chain.
     """
-    training_origins = [SPEND_HORIZON + 45 * step for step in range(4)]
-    past, present = histories_at_origins(fact, days_back, SPEND_HORIZON, training_origins)
+    past, present = histories_at_origins(fact, days_back, SPEND_HORIZON, origins=4, spacing=45)
     still_shopping = F.exp(-F.pow(missed_visits() / 6, 2))
     rates = [daily_spend(days) * SPEND_HORIZON * still_shopping for days in LOOKBACKS]
     uncertainty = 1 / F.sqrt(F.col("visits_180") + 1)

@@ -1,12 +1,9 @@
 """What was known about a household's shopping on a given day, the common input of the predictive models."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize
-from tillwise.frames.small import materialize_with_span
+from tillwise.frames.scratch import materialize, materialize_with
 from tillwise.functions.amounts import total_money
 from tillwise.operators.sales import daily_household_sales
 
@@ -29,17 +26,19 @@ def history_until(days_ago: Column) -> list[Column]:
 
 
 def histories_at_origins(
-    fact: DataFrame, days_back: int, horizon: int, earlier_by: Sequence[int]
+    fact: DataFrame, days_back: int, horizon: int, origins: int, spacing: int
 ) -> tuple[DataFrame, DataFrame]:
     """Household histories to learn from and to score, each with the `next_visits` and `next_spend` that followed.
 
-    Scoring happens at the origin, `days_back` days before the latest date. The training origins lie
-    `earlier_by` at least `horizon` days, so their outcomes are complete by the origin and nothing
-    dated after it can reach a model.
+    Scoring happens at the origin, `days_back` days before the latest date. The training `origins` lie at
+    least `horizon` days earlier, so their outcomes are complete by the origin and nothing dated after it can
+    reach a model. They are `spacing` days apart, or closer in a short log, and each has a month of log behind it.
     """
-    if min(earlier_by) < horizon:
-        raise ValueError("A training origin's outcome must end by the scoring origin")
-    daily, _, today = materialize_with_span(daily_household_sales(fact))
+    span = F.max("date").cast("string"), F.datediff(F.max("date"), F.min("date"))
+    daily, last_date, length = materialize_with(daily_household_sales(fact), *span)
+    today, room = F.lit(last_date).cast("date"), (length or 0) - days_back - horizon - LOOKBACKS[0]
+    step = min(spacing, room / (origins - 1))
+    earlier_by = sorted({horizon + round(step * place) for place in range(origins)}) if room >= 0 else []
     days_ago = F.col("days_ago")
     is_next = days_ago.between(-horizon, -1)
     outcomes = F.count_if(is_next).alias("next_visits"), total_money(where=is_next).alias("next_spend")

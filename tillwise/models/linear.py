@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 _RIDGE = 1e-4
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """Logistic regression for a boolean `outcome`. Without examples of both kinds, the smoothed base rate."""
+def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column, plain_rule: Column) -> Column:
+    """Logistic regression for a boolean `outcome`. Without examples of both kinds, the chance by a `plain_rule`."""
     total, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
+        return plain_rule
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE + 1 / total)
     model = learner.fit(_training_set(examples, features, outcome, 1))
     return 1 / (1 + F.exp(-(weighted_sum(model.coefficients, features) + model.intercept)))

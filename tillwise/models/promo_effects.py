@@ -1,116 +1,120 @@
 """The effect of displays and mailers on units, net of which products, stores and weeks were promoted.
 
-It is a least-squares fit with one effect per product, store, week and promotion cell. Products, by far
-the most numerous, are eliminated on the executors (Frisch-Waugh-Lovell). That leaves one equation per
-store, week and cell, which is solved directly while they are few and by MLlib's L-BFGS beyond.
+It is a least-squares fit with one effect per product, store, week and promotion cell. Products, by far the most
+numerous, are eliminated on the executors (Frisch-Waugh-Lovell). That leaves one equation per level: per store, week
+and cell. Their matrix is never built. It stays a table of weighted outer products, by which the executors multiply
+a block of search directions in each pass, until the residual shows that the optimum is reached.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize
+from tillwise.frames.scratch import materialize, materialize_with
 from tillwise.operators.promotions import is_unpromoted
 
-# With up to this many stores, weeks and cells together, the equations take at most 32 MB.
-DIRECT_LIMIT = 2000
+# Vectors over the levels are collected and broadcast. No chain has this many stores and weeks.
+MOST_LEVELS = 200_000
 
-# The column of the equations that holds their right-hand side.
-_UNITS = "units"
-_CELL_PREFIX = "cell "
+_DIRECTIONS_PER_PASS = 64
+_DIRECTIONS_KEPT = 512
+_TOLERANCE = 1e-12
 
 
-def promo_adjusted_effects(tracked: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+class NotConverged(ArithmeticError):
+    """The fit did not reach the least-squares optimum."""
+
+
+def promo_adjusted_effects(tracked: DataFrame, most_passes: int = 200) -> DataFrame:
     """Per display and mailer: its `lines`, and its `extra_units` per line over no promotion (null without any)."""
-    levels = F.array(_label("store_id"), _label("week_no"), _cell_label())
-    rows = materialize(tracked.select("product_id", "display", "mailer", "lines", "units", levels.alias("levels")))
-    known = [level for (level,) in rows.select(F.explode("levels")).distinct().take(direct_limit + 1)]
-    effects = _solve_directly(rows, sorted(known)) if len(known) <= direct_limit else _solve_iteratively(rows)
-
-    effects = effects[[level.startswith(_CELL_PREFIX) for level in effects.index]]
-    by_cell = F.map_from_arrays(
-        F.lit(effects.index.tolist()).cast("array<string>"), F.lit(effects.tolist()).cast("array<double>")
-    )
-    effect = by_cell[_cell_label()]
-    baseline = F.max(F.when(is_unpromoted(), effect)).over(Window.partitionBy())
+    labels = F.array(_label("store_id"), _label("week_no"), _cell_label()).alias("levels")
+    rows = materialize(tracked.select("product_id", "display", "mailer", "lines", "units", labels))
+    by_level = rows.withColumn("level", F.explode("levels"))
+    levels, count = materialize_with(by_level.groupBy("level").agg(*_totals()), F.count("*"))
+    if count > MOST_LEVELS:
+        raise ValueError(f"There are more than {MOST_LEVELS} stores, weeks and promotion cells")
+    names, lines, units = (column.to_numpy() for column in levels.toArrow().sort_by("level").columns)
+
+    terms, scale = materialize(_outer_products(rows, by_level)), 1 / np.sqrt(lines)[:, None]
+    target = scale * _multiply(terms, names, np.zeros((count, 1)), with_units=True)
+    tolerance = _TOLERANCE * np.linalg.norm(scale[:, 0] * units)
+    solution = _solve(lambda block: scale * _multiply(terms, names, scale * block), target, tolerance, most_passes)
+
+    effects = [pair for pair in zip(names, (scale * solution)[:, 0].tolist()) if pair[0].startswith("cell")]
+    by_cell = F.create_map(*(F.lit(part) for pair in effects for part in pair)).cast("map<string, double>")
+    baseline = F.max(F.when(is_unpromoted(), by_cell[_cell_label()])).over(Window.partitionBy())
     cells = rows.groupBy("display", "mailer").agg(F.sum("lines").alias("lines"))
-    return cells.withColumn("extra_units", effect - baseline)
-
-
-def _solve_directly(rows: DataFrame, levels: list[str]) -> pd.Series:
-    index = pd.Index([*levels, _UNITS])
-    entries = (
-        _joint_counts(rows)
-        .unionByName(_explained_by_products(rows, index), allowMissingColumns=True)
-        .groupBy("row", "column")
-        .agg(F.sum("joint").alias("joint"), F.sum("explained").alias("explained"))
-        .fillna(0)
-        .toArrow()
-        .to_pandas()
-    )
-    joint, explained = np.zeros((2, len(index), len(index)))
-    places = index.get_indexer(entries["row"]), index.get_indexer(entries["column"])
-    joint[places], explained[places] = entries["joint"], entries["explained"]
-    equations = (joint - explained)[:-1]
-
-    # Effects are only determined up to shifts. Scaled by the line counts, those directions have eigenvalue 0.
-    scale = 1 / np.sqrt(joint.diagonal()[:-1])
-    values, vectors = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
-    values, vectors = values[values > 1e-11], vectors[:, values > 1e-11]
-    return pd.Series(scale * (vectors @ (vectors.T @ (scale * equations[:, -1]) / values)), levels, dtype=float)
-
-
-def _joint_counts(rows: DataFrame) -> DataFrame:
-    """The normal equations without products: lines per two levels, and units per level."""
-    return (
-        rows.groupBy("levels")
-        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
-        .withColumn("row", F.explode("levels"))
-        .withColumn("column", F.explode(F.array_append("levels", _UNITS)))
-        .select("row", "column", _weight("column").alias("joint"))
-    )
+    return cells.withColumn("extra_units", by_cell[_cell_label()] - baseline)
+
 
+def _outer_products(rows: DataFrame, by_level: DataFrame) -> DataFrame:
+    """Sparse vectors v of `values` at `levels`. The equations are sum(weight v v') effects = sum(v units).
 
-def _explained_by_products(rows: DataFrame, index: pd.Index) -> DataFrame:
-    """What the product effects take out of the equations: v v' / lines, for each product's totals v by level."""
-    profiles = (
-        rows.withColumn("level", F.explode(F.array_append("levels", _UNITS)))
-        .groupBy("product_id", "level")
-        .agg(F.sum(_weight("level")).alias("total"), F.sum("lines").alias("lines"))
+    There is one for each store, week and cell that meet, and one for what each product's own effect takes away.
+    """
+    met = rows.groupBy("levels").agg(*_totals())
+    products = (
+        by_level.groupBy("product_id", "level")
+        .agg(*_totals())
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct("level", "total")).alias("profile"), F.max("lines").alias("lines"))
-        .select("profile.level", "profile.total", "lines")
+        .agg(F.collect_list(F.struct("level", "lines")).alias("profile"), *_totals())
+    )
+    # Every line has three levels, so a product's profile counts it three times.
+    return met.selectExpr("levels", "array(1, 1, 1) AS values", "lines * 1d AS weight", "units * 1d AS units").union(
+        products.selectExpr("profile.level", "profile.lines", "-3 / lines", "-units / lines")
     )
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        explained = np.zeros((len(index), len(index)))
-        for batch in batches:
-            totals = np.zeros((len(batch), len(index)))
-            owner = np.repeat(np.arange(len(batch)), batch["level"].map(len))
-            level = index.get_indexer(np.concatenate(batch["level"].tolist()))
-            totals[owner, level] = np.concatenate(batch["total"].tolist())
-            explained += (totals.T / batch["lines"].to_numpy()) @ totals
-        row, column = explained.nonzero()
-        yield pd.DataFrame({"row": index[row], "column": index[column], "explained": explained[row, column]})
-
-    return profiles.mapInPandas(add_up, "row string, column string, explained double")
-
-
-def _solve_iteratively(rows: DataFrame) -> pd.Series:
-    levels = F.array_append("levels", _label("product_id"))
-    rows = rows.select(levels.alias("levels"), "lines", (F.col("units") / F.col("lines")).alias("label"))
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=2**31 - 1).fit(rows)
-    model = LinearRegression(weightCol="lines", solver="l-bfgs", tol=1e-15, maxIter=1000).fit(encoder.transform(rows))
-    return pd.Series(model.coefficients.toArray(), encoder.vocabulary)
 
+def _multiply(terms: DataFrame, names: np.ndarray, block: np.ndarray, with_units: bool = False) -> np.ndarray:
+    """The matrix times each column of `block`, if asked plus the right-hand side, in one pass over `terms`."""
+    shared = terms.sparkSession.sparkContext.broadcast((pa.array(names, pa.string()), block))
 
-def _weight(level: str) -> Column:
-    return F.when(F.col(level) == _UNITS, F.col("units")).otherwise(F.col("lines"))
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, columns = shared.value
+        product = np.zeros_like(columns)
+        for batch in batches:
+            term = batch["levels"].value_parent_indices().to_numpy()
+            level = pc.index_in(batch["levels"].flatten(), known).to_numpy()
+            values = batch["values"].flatten().to_numpy()
+            weight, units = batch["weight"].to_numpy(), batch["units"].to_numpy() * with_units
+            for place, column in enumerate(columns.T):
+                factors = weight * np.bincount(term, values * column[level]) + units
+                product[:, place] += np.bincount(level, values * factors[term], len(known))
+        filled = np.flatnonzero(product)
+        yield pa.record_batch({"place": filled, "value": product.ravel()[filled]})
+
+    sums = terms.mapInArrow(multiply, "place long, value double").groupBy("place").sum("value").toArrow()
+    shared.destroy()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), block.size).reshape(block.shape)
+
+
+def _solve(multiply: Callable, target: np.ndarray, tolerance: float, most_passes: int) -> np.ndarray:
+    """Enlarged Krylov iteration: cut the residual into directions, and take the best blend of all directions so far."""
+    parts = np.arange(len(target))[:, None] % _DIRECTIONS_PER_PASS == np.arange(_DIRECTIONS_PER_PASS)
+    basis = images = np.zeros((len(target), 0))
+    solution, residual = np.zeros_like(target), target
+    for _ in range(most_passes):
+        if np.linalg.norm(residual) <= tolerance:
+            break
+        basis, images, fresh = basis[:, -_DIRECTIONS_KEPT:], images[:, -_DIRECTIONS_KEPT:], residual * parts
+        for _ in range(2):
+            fresh, strengths, _ = np.linalg.svd(fresh - basis @ (basis.T @ fresh), full_matrices=False)
+            fresh = fresh[:, strengths > 1e-8 * strengths.max(initial=0)][:, : len(target) - basis.shape[1]]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        # Effects are only determined up to shifts, so some blends of the directions change nothing.
+        step = np.linalg.pinv(basis.T @ images, 1e-11, hermitian=True) @ (basis.T @ residual)
+        solution, residual = solution + basis @ step, residual - images @ step
+    if np.linalg.norm(residual) > tolerance:
+        raise NotConverged(f"After {most_passes} passes the residual is still {np.linalg.norm(residual):.3g}")
+    return solution
+
+
+def _totals() -> list[Column]:
+    return [F.sum("lines").alias("lines"), F.sum("units").alias("units")]
 
 
 def _label(column: str) -> Column:
@@ -119,4 +123,4 @@ def _label(column: str) -> Column:
 
 def _cell_label() -> Column:
     # The length keeps ('1', '0A') apart from ('10', 'A').
-    return F.concat(F.lit(_CELL_PREFIX), F.length("display").cast("string"), F.lit(" "), "display", "mailer")
+    return F.concat(F.lit("cell "), F.length("display").cast("string"), F.lit(" "), "display", "mailer")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import ATTRIBUTION_DAYS
+from tillwise.frames.joins import join_lookup
 from tillwise.frames.scratch import materialize
 from tillwise.frames.small import materialize_with_span, stack
 from tillwise.functions.amounts import or_zero, total_money
@@ -26,8 +27,8 @@ _SMALL_SPEND = 10.0
 # Spending rates over several lookbacks nearly repeat each other, so their fit needs some shrinkage.
 _RIDGE = 0.01
 
-_SMALLEST_COHORT = 20
-_MOST_EFFECTS = 8
+# A group's own effect is drawn towards the pooled one as if it had this many more members that show no difference.
+_PRIOR_MEMBERS = 10
 
 
 def redemption_propensity(
@@ -39,7 +40,7 @@ def redemption_propensity(
     histories = _histories(enrolments.filter(is_past | is_future), daily_household_sales(fact), redemptions, enrolments)
     length = log_amount(F.datediff("end_date", "start_date"))
     features = [*_propensity_features(), length]
-    propensity = fit_probability(histories.filter(is_past), features, is_treated())
+    propensity = fit_probability(histories.filter(is_past), features, is_treated(), _plain_propensity())
     return histories.filter(is_future).select(
         "campaign", "household_key", is_treated().alias("redeemed"), propensity.alias("propensity")
     )
@@ -55,8 +56,10 @@ def campaign_uplift(
 
     It is a partialling-out estimator on the campaigns whose after-period is complete. Spend is explained
     by a household's history and by redeeming *beyond its own propensity*, so keen shoppers who would have
-    bought anyway get no credit. The effect may differ by type, usual spend and age; it is null for a type
-    with too few redeemers or controls to compare. The baseline is then fitted on spend less that effect.
+    bought anyway get no credit. One effect, which may grow with usual spend, is fitted on all members. Every type
+    and every age value then gets its own departure from it, shrunk the more the fewer members it has. For a type
+    that never had both redeemers and controls the uplift and the advice are null. The baseline is fitted on spend
+    less the effect.
     As with any estimate from observed behaviour, it is causal only as far as the history explains who redeems.
     """
     daily, _, today = materialize_with_span(daily_household_sales(fact))
@@ -65,43 +68,66 @@ def campaign_uplift(
     prospects = daily.select("household_key").distinct().withColumn("start_date", F.date_add(today, 1))
     cases = stack([finished, prospects]).join(households.select("household_key", "age_desc"), "household_key", "left")
     histories = _histories(cases, daily, redemptions, members.filter("enrolled")).dropna(subset="recency")
-    past = histories.dropna(subset="campaign")
+    is_past = F.col("campaign").isNotNull()
+    propensity = fit_probability(histories.filter(is_past), _propensity_features(), is_treated(), _plain_propensity())
+    all_types = campaigns.agg(F.collect_set(campaign_type())).scalar()
+    offered = F.when(is_past, F.array("campaign_type")).otherwise(all_types)
+    cases = histories.withColumn("campaign_type", F.explode(offered)).withColumn("redemption_chance", propensity)
 
     # Spend is fitted in units of the household's own, or the largest cards alone would decide the fit.
     unit = daily_spend(180) * ATTRIBUTION_DAYS + _SMALL_SPEND
     outcome = F.col("post_sales") / unit
     still_shopping = F.exp(-missed_visits() / 6)
     rates = [daily_spend(days) * ATTRIBUTION_DAYS / unit for days in LOOKBACKS]
-    measurable = _comparable_values(past, "campaign_type")
-    types = [_is("campaign_type", label) for label in measurable]
-    ages = [_is("age_desc", band) for band in _comparable_values(past, "age_desc") if band != UNKNOWN]
-    modifiers = [*(is_type / unit for is_type in types), *(flag * rates[2] for flag in (*types, *ages))]
     habits = [1 / unit, *rates, *(rate * still_shopping for rate in rates)]
 
-    chance, redeemed = F.col("redemption_chance"), is_treated().cast("double")
-    propensity = fit_probability(past, _propensity_features(), is_treated())
-    baseline, uplift = rates[2], F.lit(0.0)
-    if measurable and varies(past, outcome):
-        terms = [*habits, *modifiers, *((redeemed - chance) * modifier for modifier in modifiers)]
-        fitted = fit_least_squares(past.withColumn("redemption_chance", propensity), terms, outcome, ridge=_RIDGE)
-        uplift = weighted_sum(fitted[-len(modifiers) :], modifiers)
-        baseline = weighted_sum(fit_least_squares(past, habits, outcome - redeemed * uplift, ridge=_RIDGE), habits)
-
-    is_measurable = F.col("campaign_type").isin(measurable)
-    offered = campaigns.agg(F.collect_set(campaign_type())).scalar()
-    return (
-        histories.filter(F.col("campaign").isNull())
-        .withColumn("campaign_type", F.explode(offered))
-        .withColumns({"redemption_chance": propensity, "uplift": F.when(is_measurable, uplift * unit)})
-        .select(
-            "household_key",
-            "campaign_type",
-            chance,
-            F.greatest(baseline * unit, F.lit(0.0)).alias("baseline_spend"),
-            "uplift",
-            (chance * F.col("uplift")).alias("expected_uplift"),
-            (or_zero("uplift") > 0).alias("worth_targeting"),
-        )
+    measurable, baseline = _measurable_types(histories.filter(is_past)), rates[2]
+    if measurable and varies(histories.filter(is_past), outcome):
+        cases = _with_effect(materialize(cases), is_past, outcome, habits, [1 / unit, rates[2]], measurable)
+        untreated = outcome - is_treated().cast("double") * F.col("effect")
+        baseline = weighted_sum(fit_least_squares(cases.filter(is_past), habits, untreated, ridge=_RIDGE), habits)
+    else:
+        cases = cases.withColumn("effect", F.lit(0.0))
+
+    uplift = F.when(F.col("campaign_type").isin(measurable), F.col("effect") * unit)
+    return cases.filter(~is_past).select(
+        "household_key",
+        "campaign_type",
+        "redemption_chance",
+        F.greatest(baseline * unit, F.lit(0.0)).alias("baseline_spend"),
+        uplift.alias("uplift"),
+        (F.col("redemption_chance") * uplift).alias("expected_uplift"),
+        (uplift > 0).alias("worth_targeting"),
+    )
+
+
+def _with_effect(
+    cases: DataFrame, is_past: Column, outcome: Column, habits: list[Column], shapes: list[Column], types: list[str]
+) -> DataFrame:
+    """Add the `effect` of redeeming on the outcome: a blend of the two `shapes`, pooled, then by type and by age."""
+    surprise = is_treated().cast("double") - F.col("redemption_chance")
+    controls = [*habits, *(_is("campaign_type", label) * shape for label in types for shape in shapes)]
+    terms = [surprise * shape for shape in shapes]
+    fitted = fit_least_squares(cases.filter(is_past), [*controls, *terms], outcome, ridge=_RIDGE)
+    cases = cases.withColumn("effect", weighted_sum(fitted[-2:], shapes))
+    unexplained = outcome - weighted_sum(fitted[:-2], controls) - surprise * F.col("effect")
+    for group in ("campaign_type", "age_desc"):
+        slopes = _shrunk_slopes(cases.filter(is_past).select(group, *terms, unexplained).toDF(group, "a", "b", "y"))
+        departure = or_zero(F.col("slope_a") * shapes[0] + F.col("slope_b") * shapes[1])
+        adjusted = join_lookup(cases, slopes, [group], "left").withColumn("effect", F.col("effect") + departure)
+        cases = adjusted.drop("slope_a", "slope_b")
+    return cases
+
+
+def _shrunk_slopes(members: DataFrame) -> DataFrame:
+    """For each value of the first column, the ridge regression of `y` on `a` and `b`, however many values there are."""
+    group = members.columns[0]
+    scales = members.agg(F.avg(F.col("a") ** 2), F.avg(F.col("b") ** 2)).first()
+    aa, ab, bb, ay, by = (F.count("*") * F.covar_pop(*pair) for pair in ("aa", "ab", "bb", "ay", "by"))
+    aa, bb = aa + _PRIOR_MEMBERS * scales[0], bb + _PRIOR_MEMBERS * scales[1]
+    return members.groupBy(group).agg(
+        F.try_divide(bb * ay - ab * by, aa * bb - ab * ab).alias("slope_a"),
+        F.try_divide(aa * by - ab * ay, aa * bb - ab * ab).alias("slope_b"),
     )
 
 
@@ -149,11 +175,16 @@ def _propensity_features() -> list[Column]:
     ]
 
 
-def _comparable_values(members: DataFrame, column: str) -> list[str]:
-    """The commonest values of `column` that have enough members in both cohorts to get an effect of their own."""
-    smaller_cohort = F.least(F.count_if(is_treated()), F.count_if(~is_treated())).alias("size")
-    values = members.dropna(subset=column).groupBy(column).agg(smaller_cohort).filter(F.col("size") >= _SMALLEST_COHORT)
-    return [value for value, _ in values.orderBy(F.desc("size"), column).take(_MOST_EFFECTS)]
+def _plain_propensity() -> Column:
+    """A chance that rises with earlier coupons, from one in six, for when there is nothing to learn from."""
+    odds = F.sqrt(F.col("coupons") + 1) / 5
+    return odds / (1 + odds)
+
+
+def _measurable_types(members: DataFrame) -> list[str]:
+    """Those of the few campaign types that have had both redeemers and controls."""
+    cohorts = members.groupBy("campaign_type").agg(F.countDistinct("cohort").alias("cohorts"))
+    return sorted(row.campaign_type for row in cohorts.filter("cohorts = 2").collect())
 
 
 def _is(column: str, value: str) -> Column:

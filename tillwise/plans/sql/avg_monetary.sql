@@ -1 +1 @@
-SELECT income_desc, avg(monetary) AS avg_monetary FROM shopping_households WHERE current_status = 'Active' GROUP BY ALL
+SELECT income_desc, avg(monetary) AS avg_monetary FROM shopping_households GROUP BY ALL

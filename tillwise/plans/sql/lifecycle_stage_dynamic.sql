@@ -4,5 +4,4 @@ SELECT household_key,
         AS lifecycle_stage_dynamic
 FROM sales_lines
 JOIN (SELECT date, year, max(date) OVER (PARTITION BY year) AS year_end FROM dim_calendar) USING (date)
-WHERE brand = 'Private'
 GROUP BY household_key, year, year_end

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.labels import ACTIVE, PRIVATE_BRAND
 from tillwise.measures.catalog import evaluate
 from tillwise.star import StarSchema
 
@@ -53,9 +52,8 @@ def days_since_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lifecycle_stage_dynamic(spark: SparkSession, folder: str) -> DataFrame:
-    """Show each household's stage at the end of each year, as a buyer of the chain's own brand."""
-    star = StarSchema(spark, folder)
-    return evaluate(star, ["lifecycle_stage_dynamic"], ["household_key", "year"], {"brand": PRIVATE_BRAND})
+    """Show each household's stage at the end of each year in which it shopped."""
+    return evaluate(StarSchema(spark, folder), ["lifecycle_stage_dynamic"], ["household_key", "year"])
 
 
 def avg_recency(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +67,8 @@ def avg_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_monetary(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the mean lifetime spend of the active households in each income band."""
-    return evaluate(StarSchema(spark, folder), ["avg_monetary"], ["income_desc"], {"lifecycle_stage": ACTIVE})
+    """Show the mean lifetime spend of the households in each income band."""
+    return evaluate(StarSchema(spark, folder), ["avg_monetary"], ["income_desc"])
 
 
 def segment_sales_contribution(spark: SparkSession, folder: str) -> DataFrame:
