@@ -1,5 +1,6 @@
 """Merging corrections gives what a full rebuild from the corrected log gives."""
 
+from datetime import date
 from itertools import product
 from pathlib import Path
 
@@ -9,9 +10,11 @@ from tests.comparing import assert_same, defined, rows_of, run_sql
 from tests.deliveries import date_of, deliver, line, update
 from tests.side_by_side import side_by_side
 from tests.stops import Stop, stopping
-from tillwise.plans import corrections
+from tillwise.config import Rules
+from tillwise.plans import corrections, loads
 from tillwise.plans.quality import reconcile_star_schema
 from tillwise.plans.refresh import refresh_star_schema
+from tillwise.sources.rule_files import ConflictingRules
 from tillwise.sources.tables import (
     DIM_CALENDAR,
     DIM_CUSTOMER_CURRENT,
@@ -101,9 +104,9 @@ def test_upserting_keeps_the_stored_customer_tables_in_step(spark, shifting_fold
     with stopping("merge", output, DIM_CUSTOMER_CURRENT), pytest.raises(Stop):
         corrections.upsert_fact_transactions(spark, shifting_folder, output)
     corrections.upsert_fact_transactions(spark, shifting_folder, output)
-    for table, name in {**DEFINITIONS, DIM_CALENDAR: "dim_calendar"}.items():
+    for table, name in {**DEFINITIONS, DIM_CALENDAR: "dim_calendar", DIM_HOUSEHOLD: "dim_household"}.items():
         assert_same(Warehouse(spark, output).read(table), defined(corrected, name))
-    assert rows_of(Warehouse(spark, output).read(DIM_HOUSEHOLD), "household_key") == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows_of(Warehouse(spark, output).read(DIM_HOUSEHOLD), "household_key") == [(1,), (2,), (4,), (5,)]
     assert reconcile_star_schema(spark, output).filter("NOT passed").isEmpty()
 
 
@@ -123,3 +126,70 @@ def test_a_merge_that_stops_with_a_month_half_replaced_is_completed(spark, shift
         merged = corrections.upsert_fact_transactions(spark, shifting_folder, output)
         assert rows_of(merged, "date", "household_key", "sales_value") == [(date_of(day), *rest) for day, *rest in sold]
     assert untouched_march and untouched_march == list(stored.glob("*=2024-03-01/*.parquet"))
+
+
+# Three households, and a line of 100 that one delivery moves from the first to the second and another to the third.
+WANDERING = [line(who, 40, 100, basket_id=7) for who in (1, 2, 3)]
+SETTLED = [line(1, 1, 5), line(2, 1, 7), line(3, 1, 9)]
+RFM, SNAPSHOTS = RESTATING
+UPSERT = corrections.upsert_fact_transactions
+JOB_ORDERS = [(RFM, RFM), (SNAPSHOTS, SNAPSHOTS), (RFM, SNAPSHOTS, UPSERT), (UPSERT, RFM, SNAPSHOTS, UPSERT)]
+
+
+@pytest.fixture(scope="module")
+def after_two_moves(spark, tmp_path_factory):
+    """Per order of jobs, the processed folder. From the third job on, the outdated first delivery comes again."""
+    roots = {jobs: tmp_path_factory.mktemp("moves") for jobs in JOB_ORDERS}
+
+    def run(*jobs):
+        root = roots[jobs]
+        raw, output = deliver(root / "raw", transaction_data=[*SETTLED, WANDERING[0]]), str(root / "processed")
+        first, second = (deliver(root / f"{n}", transaction_updates=[update(n, n, WANDERING[n])]) for n in (1, 2))
+        for job, delivery in zip(jobs, (first, second, first, first)):
+            job(spark, raw, output, updates=delivery)
+        return Warehouse(spark, output)
+
+    return side_by_side(run, JOB_ORDERS)
+
+
+@pytest.mark.parametrize("jobs", JOB_ORDERS)
+def test_a_line_that_changes_households_twice_counts_once(after_two_moves, tmp_path, jobs):
+    warehouse, corrected = after_two_moves[jobs].result(), deliver(tmp_path, transaction_data=[*SETTLED, WANDERING[2]])
+    names = DEFINITIONS | ({FACT_TRANSACTIONS: "clean_transactions"} if jobs[-1] is UPSERT else {})
+    stored = list(filter(warehouse.has, names))
+    assert stored
+    for table in stored:
+        assert_same(warehouse.read(table), defined(corrected, names[table]))
+
+
+def test_every_table_equals_a_full_load_after_each_delivery(spark, tmp_path):
+    def moved_to(household: int) -> dict:
+        return line(household, 40, 100, basket_id=7)
+
+    # Households 4, 5 and 8 each lose their only line, which for the last is one that cleaning drops.
+    logs = [
+        [*SETTLED, moved_to(4), line(8, 3, quantity=999)],
+        [*SETTLED, moved_to(5), line(8, 3, quantity=999), line(1, 60)],
+        [*SETTLED, moved_to(3), line(2, 3, basket_id=80_003), line(1, 60)],
+    ]
+    early, late = [moved_to(5), line(1, 60)], [moved_to(3), line(2, 3, basket_id=80_003)]
+    updates = [update(number, 119 + (new in late), new) for number, new in enumerate(late + early)]
+    raw = deliver(tmp_path / "raw", transaction_data=logs[0], transaction_updates=updates * 2)
+    result = corrections.correct_star_schema(spark, raw)
+    for run_no, log in enumerate(logs):
+        full_load = defined(deliver(tmp_path / f"{run_no}", transaction_data=log), "refresh_star_schema")
+        assert_same(result.filter(result.run_no == run_no).drop("run_no", "at_risk_rows"), full_load)
+    assert [row[-1] for row in rows_of(result.dropna(subset="at_risk_rows"))] == [0, 0, 4, 1, 1, 4, 1, 1, 4]
+
+
+def test_jobs_keep_to_the_rules_of_the_stored_fact(spark, tmp_path):
+    updates = [update(1, 0, line(1, 10, 6)), update(2, 0, line(2, 10, 70, quantity=400))]
+    raw = deliver(tmp_path / "raw", transaction_data=[line(1, 10), line(2, 10)], transaction_updates=updates)
+    output, rules = str(tmp_path / "processed"), Rules(anchor=date(2023, 1, 1), quantity_cap=500)
+    loads.clean_transactions(spark, raw, output, rules)
+    for given in (None, rules):
+        merged = corrections.upsert_fact_transactions(spark, raw, output, given)
+        assert rows_of(merged, "date", "sales_value") == [(date(2023, 1, 10), 6), (date(2023, 1, 10), 70)]
+    for job in (corrections.upsert_fact_transactions, loads.build_dim_rfm):
+        with pytest.raises(ConflictingRules, match="was made with .*2023-01-01"):
+            job(spark, raw, output, Rules(cutoff=date(2024, 1, 5)))

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.comparing import rows_of
 from tests.deliveries import date_of, day_of, fact, line
@@ -111,3 +112,13 @@ def test_a_return_on_the_day_of_a_status_change_prevents_it(spark):
         (date(2024, 2, 16), date(2024, 3, 1), "Active", False),
         (date(2024, 3, 2), date(2024, 3, 2), "At-Risk", True),
     ]
+
+
+def test_an_earlier_day_sees_no_later_sale(spark):
+    sales = fact(spark, [line(1, 10, 2), line(1, 200, 50), line(2, 30, 3), line(3, 31, 4)])
+    current = lifecycle.customer_current(sales, as_of=date_of(30))
+    assert rows_of(current) == [(1, date_of(10), 20, "At-Risk"), (2, date_of(30), 0, "Active")]
+    scores = rfm.dim_rfm(sales, as_of=date_of(30))
+    assert rows_of(scores, "household_key", "recency_days", "monetary") == [(1, 20, 2), (2, 0, 3)]
+    with pytest.raises(SparkRuntimeException, match="after as_of"):
+        rfm.rfm_metrics(rfm.household_totals(sales), date_of(30)).collect()

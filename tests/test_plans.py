@@ -1,15 +1,18 @@
 """What the main queries read and shuffle, which decides their cost on a large log."""
 
 import re
+from itertools import takewhile
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import plan_of, rows_of
 from tillwise.frames.copies import thin_copies
-from tillwise.frames.joins import DIMENSION_BYTES, join_dimension, join_lookup
+from tillwise.frames.joins import DIMENSION_BYTES, _hot_keys, join_dimension, join_lookup
 from tillwise.operators.lifecycle import last_purchases
-from tillwise.plans import churn, promotions, report, sales
+from tillwise.plans import churn, exchange, promotions, report, sales, tiles
 from tillwise.star import StarSchema
 
 
@@ -66,10 +69,70 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, settings, thresh
     assert ("_salt" not in plan_of(joined)) == fits
 
 
-def test_a_dimension_that_has_outgrown_its_limit_is_not_broadcast(spark):
-    rows, most_keys = spark.range(10**10), DIMENSION_BYTES // 8
+def test_a_dimension_that_has_outgrown_its_limit_is_salted_instead_of_broadcast(spark, as_on_a_cluster):
+    rows, most_keys = spark.range(10**6), DIMENSION_BYTES // 8
     assert shuffles(join_dimension(rows, spark.range(most_keys), "id")) == 0
-    assert shuffles(join_dimension(rows, spark.range(most_keys + 1), "id")) == 2
+    outgrown = join_dimension(rows, spark.range(most_keys + 1), "id")
+    assert shuffles(outgrown) == 2 and "_salt" in plan_of(outgrown)
+
+
+@pytest.mark.parametrize(("partitions", "is_split"), [(8, False), (20_000, True)])
+def test_whether_a_key_is_hot_depends_on_the_number_of_partitions(spark, settings, partitions, is_split):
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
+    rows = spark.range(10**6, numPartitions=1).select((F.col("id") % 4000).alias("key"))
+    assert _hot_keys(rows, ["key"]).isEmpty() != is_split
+
+
+@pytest.fixture(scope="module")
+def processed_folder(spark, odd_folder, tmp_path_factory) -> str:
+    output = str(tmp_path_factory.mktemp("processed"))
+    exchange.publish_report_model(spark, odd_folder, output)
+    return output
+
+
+def plans_behind(query, *arguments) -> str:
+    """The plans of a result and of every checkpoint made on the way to it."""
+    plans, checkpoint = [], DataFrame.checkpoint
+    with patch.object(DataFrame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)):
+        plans.append(plan_of(query(*arguments)))
+    return "\n".join(plans)
+
+
+def steps_up_to_first_shuffle(plans: str) -> list[str]:
+    """For each scan of the stored fact, the operators that its rows pass before they are shuffled."""
+    lines, paths = plans.splitlines(), []
+    for place in (place for place, text in enumerate(lines) if re.search("FileScan.*/fact_transactions", text)):
+        steps, depth = [], len(lines[place])
+        for text in reversed(lines[: place + 1]):
+            if (indent := len(text) - len(text.lstrip(" :+-"))) < depth:
+                steps.append(text[indent:])
+                depth = indent
+        paths.append("\n".join(takewhile(lambda step: not step.startswith("Exchange"), steps)))
+    return paths
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (report.measures_any_selection, 5),
+        (report.star_slice, 1),
+        (tiles.average_order_value, 1),
+        (tiles.segment_sales_contribution, 1),
+        (tiles.promotional_lift, 2),
+        (tiles.redeemer_sales_pre, 1),
+    ],
+)
+def test_measures_scan_rarely_and_shuffle_no_single_lines(spark, processed_folder, as_on_a_cluster, query, scans):
+    paths = steps_up_to_first_shuffle(plans_behind(query, spark, processed_folder))
+    assert len(paths) == scans and all("HashAggregate" in path for path in paths)
+
+
+def test_a_choice_of_dates_or_campaigns_opens_only_their_months(spark, processed_folder):
+    march = report.star_slice(spark, processed_folder, by=["store_id"], where={"year_month": "2024-03"})
+    assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2024-03-01[^]]*<= 2024-03-31", plan_of(march))
+    lift = plan_of(report.measures_any_selection(spark, processed_folder, ["redeemer_lift"], [], {"campaign": 2}))
+    assert "GreaterThanOrEqual(day_no,370), LessThanOrEqual(day_no,470)" in lift
+    assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2025-01-01", lift)
 
 
 def test_copies_are_thinned_out_before_the_shuffle(spark):

@@ -81,6 +81,24 @@ def test_alerts_fall_due_in_silence_and_a_late_line_withdraws_them(spark, tmp_pa
     assert alerts_after(line(1, 30)) == [(date_of(25), "at_risk")]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.stream_customer_state, tables.CUSTOMER_STATE),
+        (jobs.stream_lapse_alerts, tables.LAST_VISITS),
+        (jobs.stream_daily_store_sales, tables.DAILY_STORE_SALES),
+    ],
+)
+def test_one_line_on_an_unchanged_date_rewrites_one_folder(spark, tmp_path, job, table):
+    raw, output = tmp_path / "raw", tmp_path / "processed"
+    job(spark, deliver(raw, transaction_data=[line(who, who) for who in range(1, 100)]), str(output))
+    before = set(output.glob(f"{table.name}/*/*.parquet"))
+    result = job(spark, deliver(raw, transaction_data=[line(5, 90)]), str(output))
+    assert len({file.parent for file in before ^ set(output.glob(f"{table.name}/*/*.parquet"))}) == 1
+    assert len({file.parent for file in before}) > 3
+    assert_same(result, defined(raw, job.__name__))
+
+
 def test_a_stream_does_not_append_to_a_table_of_a_batch_load(spark, tmp_path):
     raw, output = deliver(tmp_path / "raw", transaction_data=[line()]), str(tmp_path / "processed")
     clean_transactions(spark, raw, output)

@@ -16,7 +16,7 @@ from tillwise.measures.catalog import MEASURES
 from tillwise.session import build_session
 from tillwise.sources.csv_files import sink_csv
 from tillwise.sources.raw import IncompleteDelivery
-from tillwise.sources.rule_files import rules_of
+from tillwise.sources.rule_files import ConflictingRules, rules_of
 from tillwise.sources.warehouse import UnfinishedTable
 from tillwise.streaming.runner import Pace
 
@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.get("master"))
     try:
         result = command(spark, **_arguments(spark, inspect.signature(command).parameters, options))
-    except (IncompleteDelivery, UnfinishedTable) as problem:
+    except (ConflictingRules, IncompleteDelivery, UnfinishedTable) as problem:
         raise SystemExit(str(problem)) from problem
 
     if "save" not in options:
@@ -65,6 +65,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Mapping[str, insp
         command.add_argument("--fuel-keywords", nargs="*", metavar="WORD", help="words that mark a commodity as fuel")
         command.add_argument("--min-unit-price", type=Decimal, help="the lowest unit price of real goods")
         command.add_argument("--quantity-cap", type=int, help="the largest believable quantity")
+    if "updates" in parameters:
+        command.add_argument("--updates", metavar="FOLDER", help="where transaction_updates lies, if not in the folder")
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
         command.add_argument("--interval", help="keep running and look for new files this often, such as '1 minute'")
@@ -72,6 +74,7 @@ def _add_options(command: argparse.ArgumentParser, parameters: Mapping[str, insp
         command.add_argument("--measures", nargs="+", choices=list(MEASURES), metavar="MEASURE", help="%(choices)s")
     if "by" in parameters:
         command.add_argument("--by", nargs="*", metavar="ATTRIBUTE", help="the attributes to group by")
+    if "where" in parameters:
         command.add_argument("--where", nargs="*", metavar="ATTRIBUTE=VALUE", help="repeat one to allow several values")
     if "holdout_days" in parameters:
         command.add_argument("--holdout-days", type=int, help="the last days to leave unseen; 0 learns from all")

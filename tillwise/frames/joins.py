@@ -34,6 +34,11 @@ class Lookup(NamedTuple):
         """Compute and measure `frame`."""
         return cls(*materialize_with(frame, total_bytes(frame)))
 
+    def joinable(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit. For joins to aggregates, whose hot keys are already reduced."""
+        fits = self.size_in_bytes <= _broadcast_threshold(self.rows.sparkSession)
+        return F.broadcast(self.rows) if fits else self.rows
+
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, perhaps renamed, for which the measured size is an upper bound."""
         return Lookup(self.rows.select(*columns), self.size_in_bytes)
@@ -42,11 +47,15 @@ class Lookup(NamedTuple):
 def join_dimension(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many `rows`, or a stream, to a table that does not grow with them, such as the catalogue.
 
-    Its size follows from its files, so no job runs. Beyond `DIMENSION_BYTES` the join is left to Spark,
-    whose adaptive execution splits skewed partitions.
+    Its size follows from its files, so no job runs. Beyond `DIMENSION_BYTES` hot keys are
+    salted, except on a stream, which cannot be sampled.
     """
     size = int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.join(F.broadcast(dimension) if size <= DIMENSION_BYTES else dimension, on, how)
+    if size <= DIMENSION_BYTES:
+        return rows.join(F.broadcast(dimension), on, how)
+    if rows.isStreaming:
+        return rows.join(dimension, on, how)
+    return salted_join(rows, dimension, [on] if isinstance(on, str) else on, how)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:

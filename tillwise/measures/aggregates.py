@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.config import TRAILING_DAYS
+from tillwise.config import ATTRIBUTION_DAYS, TRAILING_DAYS
 from tillwise.frames.joins import join_dimension, join_lookup, spread
 from tillwise.frames.scratch import materialize
 from tillwise.functions.labels import AT_RISK, PRIVATE_BRAND
@@ -25,11 +25,12 @@ from tillwise.measures.selection import (
     STORE,
     Dimensions,
     Selection,
+    add_subtotals,
     label_departments,
 )
 from tillwise.operators.attribution import in_post_window, in_pre_window
 from tillwise.operators.lifecycle import status_counts
-from tillwise.operators.promotions import is_unpromoted, tracked_sales
+from tillwise.operators.promotions import NO_PROMOTION
 from tillwise.operators.rfm import rfm_averages, score_display
 
 _COUPON_KEYS = ("household_key", "campaign")
@@ -53,12 +54,13 @@ class Aggregates:
 
     def sales(self) -> DataFrame:
         """The selected sales, lines and units, and the date of the last of them."""
-        sums = [F.sum(name).alias(name) for name in ("sales", "lines", "units")]
-        return self._sales_without([], *sums, F.max("last_sale").alias("last_sale"))
+        return self._sales_without([], *add_subtotals())
 
-    def baskets(self) -> DataFrame:
-        """Distinct baskets, which cannot be added up from finer groups."""
-        return self._aggregate(self._fact, SALES_ATTRIBUTES, F.countDistinct("basket_id").alias("baskets"))
+    def sales_and_baskets(self) -> DataFrame:
+        """All that `sales` gives and, from the same pass, distinct baskets, which cannot be added up from totals."""
+        selection = self.selection.within(SALES_ATTRIBUTES)
+        baskets = self.dimensions.subtotals(self.dimensions.sales(selection), selection, per=["basket_id"])
+        return baskets.groupBy(*selection.by).agg(*add_subtotals(), F.countDistinct("basket_id").alias("baskets"))
 
     def sales_of_all_segments(self) -> DataFrame:
         """Sales with the choice of segment lifted."""
@@ -75,8 +77,8 @@ class Aggregates:
     def unpromoted_units(self) -> DataFrame:
         """Units sold with a record of no display and no mailer, whichever promotion was chosen."""
         selection = self.selection.within(SALES_ATTRIBUTES - PROMOTION)
-        lines = self.dimensions.slice(self._fact, selection)
-        weeks = tracked_sales(lines, self.star.promotions.filter(is_unpromoted()), by=selection.by)
+        baseline = Selection.of(selection.by, {**selection.where, **dict.fromkeys(PROMOTION, NO_PROMOTION)})
+        weeks = self.dimensions.subtotals(self.dimensions.sales(selection).dropna(subset="quantity"), baseline)
         return weeks.groupBy(*selection.by).agg(F.sum("units").alias("unpromoted"))
 
     def period(self) -> DataFrame:
@@ -145,14 +147,17 @@ class Aggregates:
             campaigns.by,
         )
         undated = self.selection.within(SALES_ATTRIBUTES - CALENDAR)
-        needed = dict.fromkeys(["household_key", "date", "sales_value", *undated.by])
-        lines = self.dimensions.slice(self._fact, undated).select(*needed)
+        edges = F.array("start_day", "end_day")
+        reach = F.min(F.array_min(edges)) - ATTRIBUTION_DAYS, F.max(F.array_max(edges)) + ATTRIBUTION_DAYS
+        sales = self.dimensions.sales_between(*campaigns.filter(self.dimensions.campaigns).agg(*reach).first())
+        day = list(dict.fromkeys(["household_key", "date", *undated.by]))
+        days = self.dimensions.subtotals(sales, undated, per=day[:2]).groupBy(*day).agg(F.sum("sales").alias("sales"))
         is_pre, is_post = in_pre_window(start="span.start"), in_post_window(end="span.end")
         return (
-            join_lookup(lines, redeemers, ["household_key"])
+            days.join(redeemers, "household_key")
             .filter(is_pre | is_post)
             .groupBy(*campaigns.by, *undated.by)
-            .agg(_sum_if("sales_value", is_pre).alias("pre"), _sum_if("sales_value", is_post).alias("post"))
+            .agg(_sum_if("sales", is_pre).alias("pre"), _sum_if("sales", is_post).alias("post"))
         )
 
     def members(self) -> DataFrame:
@@ -181,33 +186,23 @@ class Aggregates:
             households = self.selection.within(HOUSEHOLD)
             rows = households.filter(self.dimensions.households(households.attributes).rows)
         elif STORE.issuperset(by):
-            rows = self.selection.within(STORE).filter(self._fact)
+            rows = self.selection.within(STORE).filter(self.dimensions.sales(self.selection))
         elif SALES_ATTRIBUTES.issuperset(by):
-            rows = self.dimensions.slice(self._fact, self.selection.within(by))
+            rows = self.dimensions.subtotals(self.dimensions.sales(self.selection), self.selection.within(by))
         else:
             rows = self.coupons_sent() if COUPON_ATTRIBUTES.issuperset(by) else self.redeemer_sales()
         return rows.select(*by).distinct()
 
-    @cached_property
-    def _fact(self) -> DataFrame:
-        """The sales fact, whose many files are listed once for all aggregates."""
-        return self.star.sales
-
     @cached_property
     def _totals(self) -> DataFrame:
         """Additive totals by the grouping and the overridden attributes, under all other filters."""
-        sales, selection = self._fact, self.selection.within(SALES_ATTRIBUTES)
-        if "date" in self.overridden:
-            sales = self.dimensions.in_period(sales, selection, days_before=_LONGEST_LOOKBACK)
+        selection, looks_back = self.selection.within(SALES_ATTRIBUTES), "date" in self.overridden
+        sales = self.dimensions.sales(selection, days_before=_LONGEST_LOOKBACK if looks_back else 0)
+        if looks_back:
             selection = selection.without(CALENDAR)
         by = tuple(dict.fromkeys([*selection.by, *self.overridden]))
-        lines = self.dimensions.slice(sales, Selection(by, selection.without(self.overridden).where))
-        totals = lines.groupBy(*by).agg(
-            F.sum("sales_value").alias("sales"),
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.max("date").alias("last_sale"),
-        )
+        subtotals = self.dimensions.subtotals(sales, Selection(by, selection.without(self.overridden).where))
+        totals = subtotals.groupBy(*by).agg(*add_subtotals())
         return materialize(totals) if self.overridden else totals
 
     @cached_property

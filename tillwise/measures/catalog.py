@@ -40,8 +40,8 @@ MEASURES = {
     # Sales
     "total_gross_sales": Measure(lambda: money("sales"), [A.sales]),
     "total_transactions": Measure(lambda: or_zero("lines"), [A.sales]),
-    "total_baskets": Measure(lambda: or_zero("baskets"), [A.baskets]),
-    "average_order_value": Measure(lambda: ratio("sales", "baskets"), [A.sales, A.baskets]),
+    "total_baskets": Measure(lambda: or_zero("baskets"), [A.sales_and_baskets]),
+    "average_order_value": Measure(lambda: ratio("sales", "baskets"), [A.sales_and_baskets]),
     # Current state
     "active_households": Measure(lambda: or_zero("active_households"), [A.statuses]),
     "at_risk_households": Measure(lambda: or_zero("at_risk_households"), [A.statuses]),
@@ -101,6 +101,8 @@ def evaluate(
     overridden = sorted({name for measure in wanted.values() for name in measure.overrides})
     aggregates = A(Dimensions(star), selection, overridden)
     needs = dict.fromkeys(need for measure in wanted.values() for need in measure.needs)
+    if A.sales_and_baskets in needs:
+        needs.pop(A.sales, None)
     parts = [compute(aggregates) for compute in needs]
     if len(parts) > _MOST_PARTS_IN_ONE_PLAN:
         parts = for_each(star.spark, materialize, parts)

@@ -7,17 +7,21 @@ not the households or the coupons.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from datetime import timedelta
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.frames.concurrency import together
 from tillwise.frames.joins import Lookup, join_dimension, join_lookup
+from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
 from tillwise.functions.labels import UNKNOWN_CATEGORY
 from tillwise.operators.dimensions import campaign_type
 from tillwise.sources import tables
+from tillwise.sources.warehouse import MONTH
 from tillwise.star import StarSchema
 
 _HOUSEHOLD_TABLES = (tables.DIM_HOUSEHOLD, tables.DIM_RFM, tables.DIM_CUSTOMER_CURRENT)
@@ -89,35 +93,58 @@ class Dimensions:
         Only the dimensions that the selection names are joined, each many to one, so no row is multiplied.
         A row whose key a dimension does not list has null attributes there, or the department 'UNKNOWN'.
         """
-        rows = selection.within(fact.columns).filter(self.in_period(fact, selection))
-        wanted = selection.without(fact.columns)
-        # The small dimensions come first, so that their filters thin the rows before any shuffle.
-        if names := wanted.within(CALENDAR).attributes:
-            rows = join_lookup(rows, self._calendar.select("date", *names), ["date"], "left")
-        if names := wanted.within(CAMPAIGN).attributes:
-            rows = join_dimension(rows, self.campaigns.select("campaign", *names), "campaign", "left")
-        if names := wanted.within(PRODUCT).attributes:
-            products = self.star.products.select("product_id", *names)
-            rows = label_departments(join_dimension(rows, products, "product_id", "left"))
-        rows = wanted.within(rows.columns).filter(rows)
-        if names := wanted.within(HOUSEHOLD).attributes:
-            rows = wanted.within(names).filter(join_lookup(rows, self.households(names), ["household_key"], "left"))
-        if names := wanted.within(PROMOTION).attributes:
-            rows = wanted.within(names).filter(join_lookup(rows, self._promotions, tables.DIM_PROMOTION.key, "left"))
+        rows = self._with_small_dimensions(fact, selection)
+        wanted = selection.without(rows.columns)
+        for key, lookup in self._large_dimensions(wanted):
+            rows = wanted.within(lookup.rows.columns).filter(join_lookup(rows, lookup, key, "left"))
         return rows
 
-    def in_period(self, fact: DataFrame, selection: Selection, days_before: int = 0) -> DataFrame:
-        """`fact` from `days_before` the first selected date to the last, as a range by which a scan can skip files."""
+    def subtotals(self, sales: DataFrame, selection: Selection, per: Sequence[str] = ()) -> DataFrame:
+        """Like `slice`, but with partial totals of the selection's groups and the columns `per` in place of lines.
+
+        The totals are `sales`, `lines`, `units` and `last_sale`. They are taken before households or promotions are
+        joined, so no single line is shuffled for those joins, and a hot card or product is already reduced.
+        """
+        rows = self._with_small_dimensions(sales, selection)
+        wanted = selection.without(rows.columns)
+        large = self._large_dimensions(wanted)
+        rows = rows.withColumns(
+            {"sales": F.col("sales_value"), "lines": F.lit(1), "units": F.col("quantity"), "last_sale": F.col("date")}
+        )
+        if large:
+            grain = [*selection.within(rows.columns).by, *per, *(name for key, _ in large for name in key)]
+            rows = rows.groupBy(*dict.fromkeys(grain)).agg(*add_subtotals())
+        for key, lookup in large:
+            rows = rows.join(lookup.joinable(), list(key), "left")
+        return wanted.filter(rows)
+
+    def sales(self, selection: Selection, days_before: int = 0) -> DataFrame:
+        """The sales fact from `days_before` the first selected date to the last."""
         dates = selection.within(CALENDAR)
-        if not dates.where or "day_no" not in fact.columns:
-            return fact
+        if not dates.where:
+            return self._sales.select(*tables.FACT_TRANSACTIONS.columns)
         first, last = dates.filter(self.calendar).agg(F.min("day_no") - days_before, F.max("day_no")).first()
-        return fact.filter(F.col("day_no").between(first, last))
+        return self.sales_between(first, last)
+
+    def sales_between(self, first_day: int | None, last_day: int | None) -> DataFrame:
+        """The sales of a range of day numbers. Of a stored fact, only the months in that range are opened."""
+        sales = self._sales.filter(F.col("day_no").between(first_day, last_day))
+        if MONTH in sales.columns and first_day is not None:
+            first, last = (self.star.rules.anchor + timedelta(day - 1) for day in (first_day, last_day))
+            sales = sales.filter(F.col(MONTH).between(first.replace(day=1), last))
+        return sales.select(*tables.FACT_TRANSACTIONS.columns)
+
+    def prepare(self, selection: Selection) -> None:
+        """Compute the dimensions that `selection` names at the same time, rather than each when it is first used."""
+        steps = [partial(self._large_dimensions, selection.without(tables.FACT_TRANSACTIONS.columns))]
+        if selection.within(CALENDAR).attributes:
+            steps.append(lambda: self.calendar)
+        together(self.star.spark, *steps, lambda: self._sales)
 
-    @property
+    @cached_property
     def calendar(self) -> DataFrame:
         """The calendar with all its selectable attributes."""
-        return self._calendar.rows
+        return materialize(self.star.calendar.select("*", month_start()))
 
     @cached_property
     def campaigns(self) -> DataFrame:
@@ -133,15 +160,44 @@ class Dimensions:
             self._households[names] = Lookup.of(joined.select("household_key", *sorted(names)))
         return self._households[names]
 
+    def _with_small_dimensions(self, fact: DataFrame, selection: Selection) -> DataFrame:
+        """These need no shuffle, so they come first and their filters thin the rows."""
+        rows, wanted = selection.within(fact.columns).filter(fact), selection.without(fact.columns)
+        if names := wanted.within(CALENDAR).attributes:
+            # The calendar has one row per day.
+            rows = rows.join(F.broadcast(self.calendar.select("date", *names)), "date", "left")
+        if names := wanted.within(CAMPAIGN).attributes:
+            rows = join_dimension(rows, self.campaigns.select("campaign", *names), "campaign", "left")
+        if names := wanted.within(PRODUCT).attributes:
+            products = self.star.products.select("product_id", *names)
+            rows = label_departments(join_dimension(rows, products, "product_id", "left"))
+        return wanted.within(rows.columns).filter(rows)
+
+    def _large_dimensions(self, wanted: Selection) -> list[tuple[Sequence[str], Lookup]]:
+        """The keys and rows of those dimensions that grow with the log and hold wanted attributes."""
+        large = []
+        if names := wanted.within(HOUSEHOLD).attributes:
+            large.append((tables.DIM_HOUSEHOLD.key, self.households(names)))
+        if wanted.within(PROMOTION).attributes:
+            large.append((tables.DIM_PROMOTION.key, self._promotions))
+        return large
+
     @cached_property
-    def _calendar(self) -> Lookup:
-        return Lookup.of(self.star.calendar.select("*", month_start()))
+    def _sales(self) -> DataFrame:
+        """The sales fact, whose many files are listed once, with its folder column if it is stored."""
+        warehouse = self.star.warehouse
+        return warehouse.scan(tables.FACT_TRANSACTIONS) if warehouse.has(tables.FACT_TRANSACTIONS) else self.star.sales
 
     @cached_property
     def _promotions(self) -> Lookup:
         return Lookup.of(self.star.promotions)
 
 
+def add_subtotals() -> list[Column]:
+    """The aggregates that add up rows of `Dimensions.subtotals`."""
+    return [*(F.sum(name).alias(name) for name in ("sales", "lines", "units")), F.max("last_sale").alias("last_sale")]
+
+
 def label_departments(rows: DataFrame) -> DataFrame:
     """Name the missing department, if `rows` show one."""
     return rows.fillna({"department": UNKNOWN_CATEGORY}) if "department" in rows.columns else rows

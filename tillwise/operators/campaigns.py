@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwise.config import ATTRIBUTION_DAYS
 from tillwise.frames.joins import join_dimension, join_lookup
+from tillwise.frames.scratch import materialize
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import money, or_zero, ratio, total_money
 from tillwise.operators.dimensions import campaign_type
+from tillwise.operators.rfm import recency_score
 
 TREATMENT = "Treatment"
 CONTROL = "Control"
@@ -124,5 +126,72 @@ def coupon_purchase_match(fact: DataFrame, redemptions: DataFrame, coupon: DataF
     )
 
 
+def coupon_subsidy(
+    fact: DataFrame, redemptions: DataFrame, coupon: DataFrame, campaigns: DataFrame, days: int = ATTRIBUTION_DAYS
+) -> DataFrame:
+    """Per campaign: its coupon lines and their discount, and the part for products that were bought anyway.
+
+    A coupon line is habitual if its household had already bought the product in the `days` before the campaign.
+    """
+    trip, habit = ["household_key", "day_no"], ["household_key", "product_id"]
+    couponed = join_dimension(fact, coupon.select("product_id"), "product_id", "left_semi")
+    purchases = materialize(
+        couponed.groupBy(*habit, "day_no").agg(F.count("*").alias("lines"), F.sum(-fact.coupon_disc).alias("discount"))
+    )
+    # A coupon can cover hundreds of products, so its products are narrowed to those bought before it meets its uses.
+    uses = join_dimension(purchases, coupon, "product_id").join(redemptions, [*trip, "campaign", "coupon_upc"], "semi")
+    lines = join_dimension(uses.drop("coupon_upc").distinct(), campaigns.select("campaign", "start_day"), "campaign")
+
+    def is_before(day: Column) -> Column:
+        return (F.col("start_day") - day).between(1, days) & (day < F.col("day_no"))
+
+    habitual = F.exists("purchase_days", is_before)
+    totals = (
+        lines.join(purchases.groupBy(*habit).agg(F.collect_list("day_no").alias("purchase_days")), habit)
+        .groupBy("campaign")
+        .agg(
+            F.sum("lines").alias("coupon_lines"),
+            F.sum(F.when(habitual, F.col("lines"))).alias("habitual_lines"),
+            total_money("discount").alias("coupon_discount"),
+            total_money("discount", habitual).alias("habitual_discount"),
+        )
+    )
+    listed = campaigns.select("campaign").join(totals, "campaign", "left").fillna(0)
+    return listed.withColumn("subsidy_share", ratio("habitual_discount", "coupon_discount"))
+
+
+def campaign_winback(fact: DataFrame, enrollment: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How many households shopped during each campaign, by their recency score at its start and their enrolment.
+
+    A household's days, at most one per date, are gathered in one row and judged there against every campaign.
+    """
+    days = fact.groupBy("household_key", "day_no").agg(total_money().alias("sales"))
+    histories = stack([days, enrollment.select("household_key", "campaign")]).groupBy("household_key").agg(
+        F.collect_list(F.when(F.col("day_no").isNotNull(), F.struct("day_no", "sales"))).alias("days"),
+        F.collect_set("campaign").alias("enrolled_in"),
+    )
+    schedule = campaigns.agg(F.collect_list(F.struct("campaign", "start_day", "end_day"))).scalar()
+    start, end = F.col("start_day"), F.col("end_day")
+    last_before = F.array_max(F.filter("days.day_no", lambda day: day < start))
+    during = F.filter("days", lambda day: day.day_no.between(start, end))
+    cases = histories.select("*", F.inline(schedule)).select(
+        "campaign",
+        (start - 1 - last_before).alias("recency_days"),
+        F.array_contains("enrolled_in", F.col("campaign")).alias("enrolled"),
+        during["sales"].alias("sales"),
+    )
+    spend = F.aggregate("sales", money(F.lit(0)), lambda total, sales: money(total + sales))
+    return (
+        recency_score(cases.dropna(subset="recency_days"))
+        .groupBy("campaign", "r_score", "enrolled")
+        .agg(
+            F.count("*").alias("households"),
+            F.count_if(F.size("sales") > 0).alias("returned_households"),
+            total_money(spend).alias("gross_sales"),
+        )
+        .withColumn("return_rate", ratio("returned_households", "households"))
+    )
+
+
 def _promoted_skus() -> Column:
     return F.countDistinct("coupon_upc").alias("promoted_skus")

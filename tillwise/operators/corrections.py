@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.changes import DELETE, UPDATE
 from tillwise.frames.joins import Lookup, join_lookup
-from tillwise.frames.small import date_span
+from tillwise.frames.small import date_span, stack
 from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.rfm import household_totals
 from tillwise.operators.snapshots import shopping_months, snapshots_from_activity
@@ -31,20 +31,37 @@ def winning_update() -> Column:
     return F.max_by(F.struct(*TRANSACTION_UPDATES.columns), F.struct("issued_at", "update_id"))
 
 
+def winning_lines(updates: DataFrame) -> DataFrame:
+    """The current version of each corrected line."""
+    return updates.groupBy(*LINE_KEY).agg(winning_update().alias("winner")).select("winner.*").select(*LINE_COLUMNS)
+
+
 def fact_changes(updates: DataFrame, product: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One `change` to the sales fact per corrected key. A winner that fails cleaning deletes its key."""
-    winners = updates.groupBy(*LINE_KEY).agg(winning_update().alias("winner")).select("winner.*").select(*LINE_COLUMNS)
     change = F.when(F.col("reject_reason").isNull(), UPDATE).otherwise(DELETE)
-    return label_rejects(winners, product, rules).withColumn("change", change).drop("reject_reason")
+    return label_rejects(winning_lines(updates), product, rules).withColumn("change", change).drop("reject_reason")
+
+
+def corrected_log(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """The raw log after `updates`. Only the lines within the span of corrected days meet the corrected keys."""
+    winners = Lookup.of(winning_lines(updates))
+    first, last = winners.rows.agg(F.min("day_no"), F.max("day_no")).first()
+    in_span = F.col("day_no").between(first, last).eqNullSafe(True)
+    uncorrected = join_lookup(lines.filter(in_span), winners.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return stack([lines.filter(~in_span), uncorrected, winners.rows])
+
 
+def touched_by(changes: DataFrame, updates: DataFrame, fact: DataFrame) -> Touched:
+    """What `changes` touch in the `fact` they have not yet been merged into.
 
-def touched_by(changes: DataFrame, fact: DataFrame) -> Touched:
-    """What `changes` touch in the `fact` they have not yet been merged into. A line can change households."""
+    A line can change households again and again, and a derived table may still show it with any of them.
+    So besides its household in the fact, every one that any of its `updates` names is touched.
+    """
     keys = Lookup.of(changes.select(*LINE_KEY))
     # Corrections are mostly recent, and this range lets the scan skip all older files.
     corrected_days = fact.filter(F.col("date").between(*date_span(changes)))
     losers = join_lookup(corrected_days, keys, LINE_KEY, "left_semi")
-    households = Lookup.of(losers.select("household_key").union(changes.select("household_key")).distinct())
+    households = Lookup.of(losers.select("household_key").union(updates.select("household_key")).distinct())
     needed = [*LINE_KEY, "household_key", "date", "sales_value"]
     their_lines = join_lookup(fact.select(*needed), households, ["household_key"], "left_semi")
     added = changes.filter(F.col("change") != DELETE).select(*needed)

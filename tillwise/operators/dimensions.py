@@ -14,6 +14,17 @@ from tillwise.sources.tables import DIM_HOUSEHOLD, DIM_PROMOTION
 CAMPAIGN_TYPE_LABELS = {"TypeA": "Personalized", "TypeB": "Targeted", "TypeC": "Mass"}
 
 
+def outermost_days(lines: DataFrame) -> DataFrame:
+    """Each household's first and last `day_no`: all that the household and calendar dimensions need of the log."""
+    spans = lines.groupBy("household_key").agg(F.array(F.min("day_no"), F.max("day_no")).alias("span"))
+    return spans.select("household_key", F.explode("span").alias("day_no"))
+
+
+def dim_product(product: DataFrame) -> DataFrame:
+    """The catalogue as it is stored and handed over: an empty text is a missing one, as it would be in CSV."""
+    return product.replace("", None)
+
+
 def dim_household(lines: DataFrame, demographics: DataFrame) -> DataFrame:
     """Every household of the raw log, even one that only buys fuel, with 'Unknown' for missing attributes."""
     shoppers = lines.select("household_key").distinct()

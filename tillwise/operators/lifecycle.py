@@ -23,18 +23,23 @@ def last_purchases(fact: DataFrame) -> DataFrame:
     return fact.groupBy("household_key").agg(F.max("date").alias("last_purchase_date"))
 
 
+def sales_until(fact: DataFrame, as_of: date | None) -> DataFrame:
+    """The sales known at the end of `as_of`; without it, all."""
+    return fact if as_of is None else fact.filter(F.col("date") <= as_of)
+
+
 def customer_current(fact: DataFrame, as_of: date | None = None) -> DataFrame:
-    """One row per household: its last purchase, the days lapsed since then and its status."""
-    return with_current_status(last_purchases(fact), as_of)
+    """One row per household: its last purchase, the days lapsed since then and its status, today or on `as_of`."""
+    return with_current_status(last_purchases(sales_until(fact, as_of)), as_of)
 
 
-def with_current_status(households: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Add `current_lapsed_days` and `current_status` to households with a `last_purchase_date`."""
+def with_current_status(households: DataFrame, as_of: date | Column | None = None) -> DataFrame:
+    """Add `current_lapsed_days` and `current_status` to households whose `last_purchase_date` is not after `as_of`."""
     if as_of is None:
-        households, _, today = materialize_with_span(households, "last_purchase_date")
-    else:
-        today = F.lit(as_of)
-    lapsed = households.withColumn("current_lapsed_days", F.datediff(today, "last_purchase_date"))
+        households, _, as_of = materialize_with_span(households, "last_purchase_date")
+    days = F.datediff(F.lit(as_of), "last_purchase_date")
+    checked = F.when(days < 0, F.raise_error("A last purchase lies after as_of")).otherwise(days)
+    lapsed = households.withColumn("current_lapsed_days", checked)
     return lapsed.withColumn("current_status", lifecycle_status(F.col("current_lapsed_days"), UNKNOWN))
 
 
@@ -83,6 +88,18 @@ def at_risk_drillthrough(fact: DataFrame, current: DataFrame) -> DataFrame:
     return join_lookup(fact, at_risk, ["household_key"]).select(*fact.columns, *lapse)
 
 
+def store_lists(drillthrough: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What each household of a drill-through bought at each store: in all, and in the calendar's last year."""
+    _, as_of = date_span(calendar)
+    return drillthrough.groupBy("store_id", "household_key", "current_lapsed_days").agg(
+        F.max("date").alias("last_store_purchase"),
+        F.count("*").alias("lines"),
+        F.countDistinct("basket_id").alias("baskets"),
+        total_money().alias("gross_sales"),
+        total_money(where=in_trailing_days(F.col("date"), as_of, TRAILING_DAYS)).alias("ltm_sales"),
+    )
+
+
 def department_lifecycle_stage(fact: DataFrame, product: DataFrame, calendar: DataFrame) -> DataFrame:
     """Recency and stage per household and department, counted to the calendar's last date."""
     return (

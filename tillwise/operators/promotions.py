@@ -1,7 +1,5 @@
 """The lift in units from store displays and mailers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,20 +16,15 @@ def is_unpromoted() -> Column:
     return (F.col("display") == NO_PROMOTION) & (F.col("mailer") == NO_PROMOTION)
 
 
-def tracked_sales(
-    fact: DataFrame, promotions: DataFrame, untracked_as_baseline: bool = False, by: Sequence[str] = ()
-) -> DataFrame:
-    """`lines` and `units` per product, store, week and any columns `by`, with that week's display and mailer.
+def tracked_sales(fact: DataFrame, promotions: DataFrame, untracked_as_baseline: bool = False) -> DataFrame:
+    """`lines` and `units` per product, store and week, with that week's display and mailer.
 
     Lines without a quantity are left out. So are weeks without a promotion record, since nothing says
     that they were unpromoted, unless `untracked_as_baseline` says so.
     """
     key = list(DIM_PROMOTION.key)
-    weeks = (
-        fact.dropna(subset="quantity")
-        .groupBy(*dict.fromkeys([*key, *by]))
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-    )
+    counted = fact.dropna(subset="quantity")
+    weeks = counted.groupBy(*key).agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     if untracked_as_baseline:
         return weeks.join(promotions, key, "left").fillna(NO_PROMOTION, ["display", "mailer"])
     return weeks.join(promotions, key)

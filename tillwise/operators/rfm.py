@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.ordering import QUARTILES, describe, with_rank
 from tillwise.frames.scratch import materialize
-from tillwise.frames.small import date_span, materialize_with_span
+from tillwise.frames.small import date_span
 from tillwise.functions.amounts import ratio, total_money
 from tillwise.functions.labels import ACTIVE, AT_RISK, CHURNED
+from tillwise.operators.lifecycle import sales_until, with_current_status
 
 # The most days of recency that still score 5, 4, 3 and 2.
 RECENCY_EDGES = (7, 14, 30, 60)
@@ -29,8 +30,11 @@ _SCORE_OF = {"frequency": "f_score", "monetary": "m_score"}
 
 
 def dim_rfm(fact: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Every shopping household with its three measures, their scores, its segment and its stage."""
-    return score_households(household_totals(fact), as_of)
+    """Every shopping household with its three measures, their scores, its segment and its stage.
+
+    With `as_of`, they are as they stood on that day: later sales do not count.
+    """
+    return score_households(household_totals(sales_until(fact, as_of)), as_of)
 
 
 def household_totals(fact: DataFrame) -> DataFrame:
@@ -42,14 +46,13 @@ def household_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def rfm_metrics(totals: DataFrame, as_of: date | None = None) -> DataFrame:
+def rfm_metrics(totals: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """The three measures from `household_totals`. Recency counts to `as_of`, by default the latest purchase."""
-    totals, _, today = materialize_with_span(totals, "last_purchase_date")
-    recency = F.datediff(F.lit(as_of) if as_of else today, "last_purchase_date").alias("recency_days")
-    return totals.select("household_key", recency, "frequency", "monetary")
+    lapsed = with_current_status(totals, as_of).withColumnRenamed("current_lapsed_days", "recency_days")
+    return lapsed.select("household_key", "recency_days", "frequency", "monetary")
 
 
-def score_households(totals: DataFrame, as_of: date | None = None) -> DataFrame:
+def score_households(totals: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """The RFM dimension from `household_totals`."""
     metrics = rfm_metrics(totals, as_of)
     scored = recency_score(fm_scores_ranked(metrics)).select(*metrics.columns, *SCORES)

@@ -24,11 +24,10 @@ def parse_till_exports(exports: DataFrame) -> DataFrame:
     `line_no` counts from 1 within the file and `raw_text` is the line as it came. A line is rejected
     for broken quoting, another number of fields than its header has, a missing key value or anything
     but a plain number that fits its column. Its values are then all null. Nothing is trimmed or rounded.
+    `undeclared` maps the header's other names, in lower case, to an accepted line's fields; an empty one is null.
     """
     lines = _data_lines(exports).withColumn("fields", _split_fields(F.col("raw_text")))
-    texts = lines.withColumns(
-        {name: F.nullif(F.get("fields", F.col("places")[index]), F.lit("")) for index, name in enumerate(LINE_COLUMNS)}
-    )
+    texts = lines.withColumns({name: _field(F.col("places")[index]) for index, name in enumerate(LINE_COLUMNS)})
     typed = texts.withColumns({f"typed_{name}": _typed(name) for name in LINE_COLUMNS})
     faults = [
         F.when(F.col("fields").isNull(), "broken_quoting"),
@@ -43,6 +42,7 @@ def parse_till_exports(exports: DataFrame) -> DataFrame:
         "raw_text",
         "reject_reason",
         *(F.when(is_accepted, F.col(f"typed_{name}")).alias(name) for name in LINE_COLUMNS),
+        F.when(is_accepted, F.transform_values("other_places", lambda _, place: _field(place))).alias("undeclared"),
     )
 
 
@@ -51,22 +51,29 @@ def _data_lines(exports: DataFrame) -> DataFrame:
     files = exports.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
     files = files.withColumn("header", F.get(F.array_remove("lines", ""), 0))
     files = files.withColumn("names", F.transform(_split_fields(F.lower("header")), _column_name))
+    others = F.array_except("names", F.lit(list(LINE_COLUMNS)))
     bound = files.select(
         "file_name",
         "lines",
         F.array_position("lines", F.col("header")).alias("header_no"),
         F.array_size("names").alias("width"),
         F.transform(F.lit(list(LINE_COLUMNS)), _place).alias("places"),
+        F.map_from_arrays(others, F.transform(others, _place)).alias("other_places"),
     )
     return (
-        bound.select("file_name", "header_no", "width", "places", F.posexplode("lines").alias("index", "raw_text"))
+        bound.select(*bound.drop("lines").columns, F.posexplode("lines").alias("index", "raw_text"))
         .filter((F.col("index") >= F.col("header_no")) & (F.col("raw_text") != ""))
-        .select("file_name", (F.col("index") + 1).alias("line_no"), "raw_text", "width", "places")
+        .select("file_name", (F.col("index") + 1).alias("line_no"), "raw_text", "width", "places", "other_places")
         # Files differ greatly in length, and checking a line costs far more than moving it.
         .repartition("file_name", "line_no")
     )
 
 
+def _field(place: Column) -> Column:
+    field = F.get("fields", place)
+    return F.when(field != "", field)
+
+
 def _column_name(header_name: Column) -> Column:
     aliases = F.create_map(*(F.lit(text) for pair in HEADER_ALIASES.items() for text in pair))
     return F.coalesce(F.try_element_at(aliases, header_name), header_name)
@@ -78,14 +85,15 @@ def _place(column_name: Column) -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields of a line without their enclosing quotes; null if its quoting is broken."""
+    """The fields of a line without their quoting; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     unquoted = F.transform(fields, _unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), unquoted)
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.startswith('"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(column: str) -> Column:

@@ -35,6 +35,18 @@ def coupon_purchase_match(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.coupon_purchase_match(star.sales, star.redemptions, star.raw.read(COUPON))
 
 
+def coupon_subsidy(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how much of each campaign's coupon discount went to products that the household was already buying."""
+    star = StarSchema(spark, folder)
+    return campaigns.coupon_subsidy(star.sales, star.redemptions, star.raw.read(COUPON), star.campaigns)
+
+
+def campaign_winback(spark: SparkSession, folder: str) -> DataFrame:
+    """Show whether campaigns bring lapsing households back, comparing the enrolled with the others by recency."""
+    star = StarSchema(spark, folder)
+    return campaigns.campaign_winback(star.sales, star.enrollment, star.campaigns)
+
+
 def campaign_pre_post(spark: SparkSession, folder: str) -> DataFrame:
     """Give each campaign's cohort sizes and their sales in the 30 days before and after it."""
     star = StarSchema(spark, folder)

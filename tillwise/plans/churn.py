@@ -1,6 +1,7 @@
 """Reports on shopping rhythm, which back the churn threshold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.config import Rules
 from tillwise.frames.concurrency import together
@@ -19,10 +20,12 @@ def churn_threshold_study(
     """
     star = open_job(spark, folder, output, rules)
     ensure_stored(star)
+    trip_sales = F.sum("sales_value").alias("sales_value")
+    trips = materialize(star.sales.groupBy("household_key", "date", "basket_id").agg(trip_sales))
     frequencies, metrics = together(
         spark,
-        lambda: materialize(_gap_frequencies(star)),
-        lambda: rfm.rfm_metrics(rfm.household_totals(star.sales)),
+        lambda: materialize(intervals.gap_frequencies(intervals.purchase_intervals(trips))),
+        lambda: rfm.rfm_metrics(rfm.household_totals(trips)),
     )
     lapses = metrics.select(metrics.recency_days.alias("current_lapsed_days"))
     publish_reports(

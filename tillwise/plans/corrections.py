@@ -1,22 +1,37 @@
 """Jobs that merge `transaction_updates` into stored tables.
 
 Each first stores, from the log alone, the tables it needs that `output` does not hold yet. Each can be
-stopped and run again, and running it twice leaves the same tables as running it once.
-Add new updates to the earlier ones in `folder`, so that an old update that arrives late cannot win.
+stopped and run again, and running it twice leaves the same tables as running it once. The processed folder
+remembers every update it has received, so deliveries may come in any order, overlap or come again.
 """
 
+from datetime import datetime, timezone
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import Rules
-from tillwise.frames.changes import INSERT, SAME, compare_versions
-from tillwise.frames.concurrency import for_each, together
+from tillwise.frames.changes import INSERT, SAME, UPDATE, compare_versions
+from tillwise.frames.concurrency import together
 from tillwise.frames.scratch import materialize
-from tillwise.operators.corrections import Touched, corrected_snapshots, corrected_totals, fact_changes, touched_by
+from tillwise.frames.small import stack
+from tillwise.functions.labels import AT_RISK
+from tillwise.operators.cleaning import day_to_date
+from tillwise.operators.corrections import (
+    Touched,
+    corrected_log,
+    corrected_snapshots,
+    corrected_totals,
+    fact_changes,
+    touched_by,
+)
 from tillwise.operators.dimensions import dim_calendar, dim_household
 from tillwise.operators.lifecycle import with_current_status
 from tillwise.operators.rfm import score_households
+from tillwise.plans.refresh import refresh_star_schema, table_summary
 from tillwise.plans.support import ensure_stored, open_job
+from tillwise.sources.raw import RawFolder
 from tillwise.sources.tables import (
     DIM_CALENDAR,
     DIM_CUSTOMER_CURRENT,
@@ -25,65 +40,144 @@ from tillwise.sources.tables import (
     FACT_MONTHLY_SNAPSHOTS,
     FACT_TRANSACTIONS,
     HH_DEMOGRAPHIC,
+    LINE_KEY,
+    MODEL_TABLES,
+    RECEIVED_UPDATES,
     TRANSACTION_UPDATES,
+    Table,
 )
+from tillwise.sources.warehouse import Warehouse
 from tillwise.star import StarSchema
 
+# When the first of two deliveries of updates closes.
+FIRST_DELIVERY_END = datetime(2025, 12, 17, tzinfo=timezone.utc)
+
+_STATUS_COLUMN = {DIM_RFM: "lifecycle_stage", DIM_CUSTOMER_CURRENT: "current_status", FACT_MONTHLY_SNAPSHOTS: "status"}
+
 
 def upsert_fact_transactions(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, updates: str | None = None
 ) -> DataFrame:
-    """Merge late and corrected lines into the stored sales fact by its key, and return the fact.
+    """Merge a delivery of late and corrected lines into the stored sales fact by its key, and return the fact.
 
-    Stored dimensions, scores and snapshots are brought up to date first, because afterwards the fact
-    no longer shows which household a corrected line was taken from.
+    The delivery lies in the raw `folder`, or in the folder `updates`. The dimensions, scores, current state
+    and snapshots that are stored beside the fact end as a full load of the corrected log would leave them.
     """
-    star, changes = _open(spark, folder, output, rules)
-    _extend_dimensions(star, changes)
-    dependents = {_merge_scores: (DIM_RFM, DIM_CUSTOMER_CURRENT), _merge_snapshots: (FACT_MONTHLY_SNAPSHOTS,)}
-    if merges := [merge for merge, tables in dependents.items() if any(map(star.warehouse.has, tables))]:
-        touched = touched_by(changes, star.sales)
-        for_each(spark, lambda merge: merge(star, touched), merges)
-    star.warehouse.merge(FACT_TRANSACTIONS, changes)
-    return star.sales
+    corrections = _open(spark, folder, output, rules, updates)
+    corrections.apply_everywhere()
+    return corrections.star.sales
 
 
 def incremental_rfm_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, updates: str | None = None
 ) -> DataFrame:
     """Update the stored scores and current state for the corrections; return every household's `change`.
 
     Scores are ranks, so a household without a correction of its own can change too.
     """
-    star, changes = _open(spark, folder, output, rules)
-    return _merge_scores(star, touched_by(changes, star.sales))
+    corrections = _open(spark, folder, output, rules, updates)
+    return _merge_scores(corrections.star, corrections.touched)
 
 
 def restate_monthly_snapshots(
-    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, updates: str | None = None
 ) -> DataFrame:
     """Update the stored month-end history for the corrections; return the rows inserted, updated or deleted."""
-    star, changes = _open(spark, folder, output, rules)
-    return _merge_snapshots(star, touched_by(changes, star.sales))
+    corrections = _open(spark, folder, output, rules, updates)
+    return _merge_snapshots(corrections.star, corrections.touched)
+
 
+def correct_star_schema(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    rules: Rules | None = None,
+    first_delivery_end: datetime = FIRST_DELIVERY_END,
+) -> DataFrame:
+    """Load the model, apply the updates in two deliveries, and describe the nine stored tables after each run.
 
-def _open(spark: SparkSession, folder: str, output: str | None, rules: Rules | None) -> tuple[StarSchema, DataFrame]:
+    It shows how far each delivery moves rows, sales and the households at risk.
+    """
+    output = Warehouse.at(spark, output).folder
+    updates, is_early = _delivery(spark, folder), F.col("issued_at") < first_delivery_end
+    refresh_star_schema(spark, folder, output, rules)
     star = open_job(spark, folder, output, rules)
-    star.raw.require(TRANSACTION_UPDATES)
+    states = [_describe(star, 0)]
+    for run_no, delivery in enumerate([updates.filter(is_early), updates.filter(~is_early)], 1):
+        _Corrections(star, delivery).apply_everywhere()
+        states.append(_describe(star, run_no))
+    return stack(states)
+
+
+class _Corrections:
+    """A delivery taken into a warehouse: all `updates` of the lines that wait for one, and the fact's `changes`."""
+
+    def __init__(self, star: StarSchema, delivery: DataFrame):
+        self.star = star
+        star.warehouse.open(RECEIVED_UPDATES)
+        arrived = day_to_date(delivery, star.rules).distinct()
+        new = arrived.join(star.table(RECEIVED_UPDATES), list(RECEIVED_UPDATES.key), "left_anti")
+        star.warehouse.merge(RECEIVED_UPDATES, new.withColumns({"is_pending": F.lit(True), "change": F.lit(INSERT)}))
+        received = star.table(RECEIVED_UPDATES)
+        self.updates = materialize(received.join(received.filter("is_pending"), list(LINE_KEY), "left_semi"))
+        self.changes = materialize(fact_changes(self.updates, star.products, star.rules))
+
+    @cached_property
+    def touched(self) -> Touched:
+        return touched_by(self.changes, self.updates, self.star.sales)
+
+    def apply_everywhere(self) -> None:
+        """The fact comes after the other tables, since it then no longer shows whom a line was taken from."""
+        star, warehouse = self.star, self.star.warehouse
+        merges = {DIM_HOUSEHOLD: self._merge_households, DIM_CALENDAR: self._extend_calendar}
+        steps = [merge for table, merge in merges.items() if warehouse.has(table)]
+        if warehouse.has(DIM_RFM) or warehouse.has(DIM_CUSTOMER_CURRENT):
+            steps.append(partial(_merge_scores, star, self.touched))
+        if warehouse.has(FACT_MONTHLY_SNAPSHOTS):
+            steps.append(partial(_merge_snapshots, star, self.touched))
+        together(star.spark, *steps)
+        warehouse.merge(FACT_TRANSACTIONS, self.changes)
+        settled = self.updates.filter("is_pending").withColumns({"is_pending": F.lit(False), "change": F.lit(UPDATE)})
+        warehouse.merge(RECEIVED_UPDATES, settled)
+
+    def _merge_households(self) -> None:
+        """Households come from the raw log, where one may also lose its only line."""
+        star = self.star
+        ensure_stored(star, DIM_HOUSEHOLD)
+        lines = corrected_log(star.lines, star.table(RECEIVED_UPDATES))
+        shoppers = lines.select("household_key").distinct().withColumn("is_listed", F.lit(True))
+        listed = star.households.select("household_key", F.lit(True).alias("is_listed"))
+        changes = materialize(compare_versions(listed, shoppers, DIM_HOUSEHOLD.key).filter(F.col("change") != SAME))
+        households = dim_household(changes, star.raw.read_with_undeclared(HH_DEMOGRAPHIC, reserved=["change"]))
+        marked = households.join(changes.select("household_key", "change"), "household_key")
+        star.warehouse.merge(DIM_HOUSEHOLD, marked, undeclared=households.columns[len(DIM_HOUSEHOLD.columns) :])
+
+    def _extend_calendar(self) -> None:
+        star = self.star
+        ensure_stored(star, DIM_CALENDAR)
+        days = dim_calendar(self.changes.select("day_no").union(star.calendar.select("day_no")), star.rules)
+        missing = days.join(star.calendar, "date", "left_anti")
+        star.warehouse.merge(DIM_CALENDAR, missing.withColumn("change", F.lit(INSERT)))
+
+
+def _open(spark: SparkSession, folder: str, output: str | None, rules: Rules | None, updates: str | None):
+    delivery, star = _delivery(spark, updates or folder), open_job(spark, folder, output, rules)
     ensure_stored(star)
-    return star, materialize(fact_changes(star.raw.read(TRANSACTION_UPDATES), star.products, star.rules))
-
-
-def _extend_dimensions(star: StarSchema, changes: DataFrame) -> None:
-    """Add the households and the days that only the corrections bring."""
-    extensions = {
-        DIM_HOUSEHOLD: lambda: dim_household(changes, star.raw.read(HH_DEMOGRAPHIC)),
-        DIM_CALENDAR: lambda: dim_calendar(changes.select("day_no").union(star.calendar.select("day_no")), star.rules),
-    }
-    for table in filter(star.warehouse.has, extensions):
-        ensure_stored(star, table)
-        missing = extensions[table]().join(star.table(table), list(table.key), "left_anti")
-        star.warehouse.merge(table, missing.withColumn("change", F.lit(INSERT)))
+    return _Corrections(star, delivery)
+
+
+def _delivery(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawFolder(spark, folder)
+    raw.require(TRANSACTION_UPDATES)
+    return raw.read(TRANSACTION_UPDATES)
+
+
+def _describe(star: StarSchema, run_no: int) -> DataFrame:
+    def summary(table: Table) -> DataFrame:
+        at_risk = F.count_if(F.col(_STATUS_COLUMN[table]) == AT_RISK) if table in _STATUS_COLUMN else F.lit(None)
+        return table_summary(star, table, at_risk.cast("long").alias("at_risk_rows"))
+
+    return materialize(stack([summary(table) for table in MODEL_TABLES]).select(F.lit(run_no).alias("run_no"), "*"))
 
 
 def _merge_scores(star: StarSchema, touched: Touched) -> DataFrame:

@@ -1,18 +1,26 @@
 """Jobs that take in or hand over CSV files."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.config import Rules
+from tillwise.frames.changes import INSERT
 from tillwise.frames.concurrency import for_each
+from tillwise.frames.joins import join_lookup
 from tillwise.frames.scratch import materialize
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import total_money
+from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.profiling import table_census
+from tillwise.operators.promotions import is_unpromoted, tracked_sales
 from tillwise.operators.till_exports import parse_till_exports
+from tillwise.plans.refresh import refresh_star_schema
+from tillwise.plans.support import RESERVED_LINE_NAMES, ensure_stored, open_job, store
 from tillwise.sources import tables
-from tillwise.sources.csv_files import scan_csv, scan_csv_columns, sink_csv
+from tillwise.sources.csv_files import plain_name, scan_csv, scan_csv_columns, sink_csv
 from tillwise.sources.raw import RawFolder
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
@@ -20,6 +28,8 @@ from tillwise.star import StarSchema
 
 log = logging.getLogger(__name__)
 
+_MOST_UNDECLARED = 1000
+
 
 def ingest_transaction_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Type the lines of CSV till exports by their own headers and quarantine those that break the schema.
@@ -28,7 +38,7 @@ def ingest_transaction_files(spark: SparkSession, folder: str, output: str | Non
     """
     warehouse = Warehouse.at(spark, output)
     is_rejected = F.col("reject_reason").isNotNull()
-    parsed = parse_till_exports(RawFolder(spark, folder).till_exports())
+    parsed = parse_till_exports(RawFolder(spark, folder).till_exports()).drop("undeclared")
     lines = materialize(parsed.withColumn("raw_text", F.when(is_rejected, F.col("raw_text"))))
     destinations = {tables.INGESTED_TRANSACTIONS: ~is_rejected, tables.INGEST_QUARANTINE: is_rejected}
     for_each(spark, lambda table: warehouse.write(table, lines.filter(destinations[table])), destinations)
@@ -39,6 +49,32 @@ def ingest_transaction_files(spark: SparkSession, folder: str, output: str | Non
     return stack(stored).select("file_name", "accepted", *tables.LINE_COLUMNS)
 
 
+def append_till_exports(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
+) -> DataFrame:
+    """Add the clean lines of new CSV till exports to the stored sales fact; return it with `file_name` and `till_note`.
+
+    Undeclared columns are stored with their lines. Lines that break the schema or a cleaning rule go to a quarantine.
+    A file is noted as loaded only at the very end, and until then its lines replace those of an earlier attempt.
+    """
+    star = open_job(spark, folder, output, rules)
+    warehouse, is_clean = star.warehouse, F.col("reject_reason").isNull()
+    ensure_stored(star)
+    for_each(spark, warehouse.open, (tables.APPENDED_FILES, tables.APPEND_QUARANTINE))
+    exports = join_lookup(star.raw.till_exports(), star.table(tables.APPENDED_FILES), ["file_name"], "left_anti")
+    lines = materialize(_judged_lines(star, exports).withColumn("change", F.lit(INSERT)))
+
+    undeclared = _undeclared_columns(lines.filter(is_clean))
+    sales = lines.filter(is_clean).withColumns(undeclared)
+    warehouse.merge(tables.FACT_TRANSACTIONS, sales, key=["file_name"], undeclared=["file_name", *undeclared])
+    warehouse.merge(tables.APPEND_QUARANTINE, lines.filter(~is_clean))
+    warehouse.merge(tables.APPENDED_FILES, exports.select("file_name", F.lit(INSERT).alias("change")))
+
+    stored = warehouse.scan(tables.FACT_TRANSACTIONS)
+    shown = {name: F.col(name) if name in stored.columns else F.lit(None) for name in ("file_name", "till_note")}
+    return stored.select(*tables.FACT_TRANSACTIONS.columns, *(shown[name].cast("string").alias(name) for name in shown))
+
+
 def dim_product(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the product dimension as CSV with all its text intact, and return it as read back."""
     path = _export(StarSchema(spark, folder), tables.DIM_PRODUCT, Warehouse.at(spark, output))
@@ -65,13 +101,69 @@ def fact_csv_reload(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def export_star_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the nine model tables as CSV for the reporting tool; return the rows and columns in the files."""
-    star, target = StarSchema(spark, folder), Warehouse.at(spark, output)
+    """Export the eleven tables of the model as CSV for the reporting tool; return the rows and columns in the files."""
+    delivered = _export_model(StarSchema(spark, folder, share_passes=True), Warehouse.at(spark, output))
+    return table_census({table.name: rows for table, rows in delivered.items()})
 
-    def export(table: Table) -> tuple[str, DataFrame]:
-        return table.name, _read_back(spark, table, _export(star, table, target))
 
-    return table_census(dict(for_each(spark, export, tables.MODEL_TABLES)))
+def publish_report_model(
+    spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
+) -> DataFrame:
+    """Load all eleven tables that the measures need, hand them over as CSV, and check the delivered files.
+
+    Returns each table's rows as read back, with a `control_total` of the sales, coupons sent and baseline units.
+    """
+    output = Warehouse.at(spark, output).folder
+    star = open_job(spark, folder, output, rules, reloads_sales=True)
+    star.raw.require(tables.CAMPAIGN_TABLE, tables.CAUSAL_DATA)
+    refresh_star_schema(spark, folder, output, rules)
+    for_each(spark, partial(store, star), (tables.FACT_CAMPAIGN_ENROLLMENT, tables.DIM_PROMOTION))
+    delivered = _export_model(star, star.warehouse)
+
+    sales, unpromoted = delivered[tables.FACT_TRANSACTIONS], delivered[tables.DIM_PROMOTION].filter(is_unpromoted())
+    sent = delivered[tables.FACT_CAMPAIGN_ENROLLMENT].groupBy("campaign").count()
+    amounts = {
+        tables.FACT_TRANSACTIONS: sales.select("sales_value"),
+        tables.FACT_CAMPAIGN_ENROLLMENT: sent.join(delivered[tables.DIM_CAMPAIGN], "campaign", "semi").select("count"),
+        tables.DIM_PROMOTION: tracked_sales(sales, unpromoted).select("units"),
+    }
+
+    def summary(table: Table) -> DataFrame:
+        rows = delivered[table].agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        if table not in amounts:
+            return rows
+        return rows.withColumn("control_total", amounts[table].toDF("amount").agg(total_money("amount")).scalar())
+
+    return stack([summary(table) for table in delivered])
+
+
+def _judged_lines(star: StarSchema, exports: DataFrame) -> DataFrame:
+    """All lines of `exports` with the fact's columns; those that cannot be loaded keep their text and a reason."""
+    parsed = parse_till_exports(exports).withColumnRenamed("reject_reason", "fault")
+    reason = F.coalesce("fault", "reject_reason")
+    labelled = label_rejects(parsed, star.products, star.rules)
+    return labelled.withColumns({"reject_reason": reason, "raw_text": F.when(reason.isNotNull(), F.col("raw_text"))})
+
+
+def _undeclared_columns(lines: DataFrame) -> dict[str, Column]:
+    """The columns that hold the `undeclared` values of `lines`, by the names they are stored under."""
+    headers = lines.select(F.explode(F.map_keys("undeclared"))).distinct().take(_MOST_UNDECLARED + 1)
+    if len(headers) > _MOST_UNDECLARED:
+        raise ValueError(f"The exports have more than {_MOST_UNDECLARED} undeclared columns")
+    columns = {}
+    for (header,) in sorted(headers, key=lambda row: (row[0] != plain_name(row[0]), row[0])):
+        name = plain_name(header)
+        while name in columns or name in RESERVED_LINE_NAMES:
+            name += "_"
+        columns[name] = F.try_element_at("undeclared", F.lit(header))
+    return columns
+
+
+def _export_model(star: StarSchema, target: Warehouse) -> dict[Table, DataFrame]:
+    def export(table: Table) -> tuple[Table, DataFrame]:
+        return table, _read_back(star.spark, table, _export(star, table, target))
+
+    return dict(for_each(star.spark, export, tables.REPORT_TABLES))
 
 
 def _export(star: StarSchema, table: Table, target: Warehouse) -> str:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.measures.selection import SALES_ATTRIBUTES, Dimensions, Filters, Selection
 from tillwise.operators import lifecycle, snapshots
+from tillwise.sources.warehouse import Warehouse
 from tillwise.star import StarSchema
 
 
@@ -12,10 +14,30 @@ def at_risk_gross_sales(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.at_risk_gross_sales(star.sales, star.calendar)
 
 
-def at_risk_drillthrough(spark: SparkSession, folder: str) -> DataFrame:
-    """List all purchases of the households now at risk, for the stores that will approach them."""
-    star = StarSchema(spark, folder)
-    return lifecycle.at_risk_drillthrough(star.sales, star.current)
+def at_risk_drillthrough(spark: SparkSession, folder: str, where: Filters | None = None) -> DataFrame:
+    """List the purchases of the households now at risk, for the stores that will approach them.
+
+    `where` selects stores, dates, products or households. It narrows the purchases shown, never who is at risk.
+    """
+    return _purchases_at_risk(StarSchema(spark, folder), where)
+
+
+def at_risk_store_lists(
+    spark: SparkSession, folder: str, output: str | None = None, where: Filters | None = None
+) -> DataFrame:
+    """Give each store its households at risk with what they spent there, under the selection `where`.
+
+    The lists and the purchases behind them are written to `output`, in one folder per store.
+    """
+    star, target = StarSchema(spark, folder), Warehouse.at(spark, output).folder
+
+    def deliver(name: str, rows: DataFrame) -> DataFrame:
+        by_store = rows.hint("rebalance", "store_id").write.partitionBy("store_id")
+        by_store.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{target}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{target}/{name}").select(*rows.columns)
+
+    purchases = deliver("at_risk_store_lines", _purchases_at_risk(star, where))
+    return deliver("at_risk_store_lists", lifecycle.store_lists(purchases, star.calendar))
 
 
 def churn_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +75,9 @@ def spend_decline_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each month's new households: how many of them shop in later months, and for how much."""
     return snapshots.cohort_retention(StarSchema(spark, folder).sales)
+
+
+def _purchases_at_risk(star: StarSchema, where: Filters | None) -> DataFrame:
+    dimensions, chosen = Dimensions(star), Selection.of(where=where).within(SALES_ATTRIBUTES)
+    purchases = lifecycle.at_risk_drillthrough(dimensions.sales(chosen), star.current)
+    return dimensions.slice(purchases, chosen).select(*purchases.columns)

@@ -1,7 +1,7 @@
 """The jobs that write the star schema, one step each. Every table replaces its earlier version.
 
 The customer tables are built from the stored sales fact. Given a processed folder they use the one that
-is there; given a raw folder they store it first.
+is there, under its rules; given a raw folder they store it first.
 """
 
 import logging
@@ -35,7 +35,7 @@ def clean_transactions(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write the sales fact: the till log without fuel, points, outliers, surcharges and the unfinished month."""
-    star = open_job(spark, folder, output, rules)
+    star = open_job(spark, folder, output, rules, reloads_sales=True)
     store(star, tables.FACT_TRANSACTIONS)
     return star.sales
 
@@ -44,7 +44,7 @@ def build_dimensions(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Write the household, product, campaign and calendar dimensions and the redemptions; return their sizes."""
-    star = open_job(spark, folder, output, rules)
+    star = open_job(spark, folder, output, rules, share_passes=True)
     star.raw.require(*tables.LOAD_INPUTS)
     for_each(spark, partial(store, star), _DATE_COLUMNS)
     log.info("%d households have a known age", star.households.filter(F.col("age_desc") != UNKNOWN).count())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.small import stack
-from tillwise.operators import cleaning, integrity, profiling
+from tillwise.operators import cleaning, dimensions, integrity, profiling
 from tillwise.operators.integrity import ForeignKeys
 from tillwise.operators.reconciliation import reconcile
 from tillwise.plans.support import publish_reports
@@ -122,13 +122,12 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count what would violate the declared primary keys and required columns of the six base tables."""
     star = StarSchema(spark, folder)
     loads = {table: star.table(table) for table in tables.BASE_TABLES}
-    # The product dimension is handed over as CSV, where an empty text is a missing one.
-    loads[tables.DIM_PRODUCT] = star.products.replace("", None)
+    loads[tables.DIM_PRODUCT] = dimensions.dim_product(star.products)
     return stack([integrity.constraint_audit(rows, table) for table, rows in loads.items()])
 
 
 def reconcile_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Check household by household that the sales fact is clean and that scores, state and snapshots agree with it."""
-    star = StarSchema(spark, folder)
+    star = StarSchema(spark, folder, share_passes=True)
     derived = for_each(spark, star.table, [tables.DIM_HOUSEHOLD, *tables.CUSTOMER_TABLES])
     return reconcile(cleaning.label_rejects(star.sales, star.products, star.rules), *derived)

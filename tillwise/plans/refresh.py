@@ -4,7 +4,7 @@ import json
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import Rules
@@ -34,7 +34,7 @@ def refresh_star_schema(
     A run that stopped is taken up where it left off, provided that the inputs and rules are unchanged.
     A table counts as done only once its write has finished and the run has noted that.
     """
-    star = open_job(spark, folder, output, rules)
+    star = open_job(spark, folder, output, rules, reloads_sales=True, share_passes=True)
     star.raw.require(*tables.LOAD_INPUTS)
     notes = f"{star.warehouse.folder}/_refresh"
     run = _start_or_resume(star, f"{notes}/open_run.json")
@@ -50,7 +50,17 @@ def refresh_star_schema(
     for stage in (tables.BASE_TABLES, tables.CUSTOMER_TABLES):
         for_each(spark, build, stage)
     files.write_note(spark, f"{notes}/open_run.json", "")
-    return stack([_summary(star, table) for table in tables.MODEL_TABLES])
+    return stack([table_summary(star, table) for table in tables.MODEL_TABLES])
+
+
+def table_summary(star: StarSchema, table: Table, *further: Column) -> DataFrame:
+    """One row on a stored table: its name, rows, households and sales, and any `further` aggregates."""
+    figures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
+    if "household_key" in table.columns:
+        figures.append(F.countDistinct("household_key").alias("households"))
+    if table in _SALES_COLUMN:
+        figures.append(total_money(_SALES_COLUMN[table]).alias("gross_sales"))
+    return star.table(table).agg(*figures, *further)
 
 
 def _start_or_resume(star: StarSchema, note: str) -> str:
@@ -66,12 +76,3 @@ def _start_or_resume(star: StarSchema, note: str) -> str:
     run = uuid.uuid4().hex
     files.write_note(star.spark, note, json.dumps({"run": run, "inputs": inputs}))
     return run
-
-
-def _summary(star: StarSchema, table: Table) -> DataFrame:
-    figures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
-    if "household_key" in table.columns:
-        figures.append(F.countDistinct("household_key").alias("households"))
-    if table in _SALES_COLUMN:
-        figures.append(total_money(_SALES_COLUMN[table]).alias("gross_sales"))
-    return star.table(table).agg(*figures)

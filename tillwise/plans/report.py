@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.amounts import total_money
+from tillwise.functions.amounts import or_zero, total_money
 from tillwise.functions.labels import ACTIVE, AT_RISK, PRIVATE_BRAND
 from tillwise.measures.catalog import MEASURES, evaluate
 from tillwise.measures.selection import Dimensions, Filters, Selection
@@ -22,7 +22,7 @@ def measures_any_selection(
     where: Filters | None = None,
 ) -> DataFrame:
     """Evaluate any measures under any grouping and filters; by default all 32 by year, segment and department."""
-    return evaluate(StarSchema(spark, folder), measures, by, where)
+    return evaluate(StarSchema(spark, folder, share_passes=True), measures, by, where)
 
 
 def star_slice(
@@ -32,11 +32,12 @@ def star_slice(
     where: Filters = WEEKEND_PRIVATE_LABEL,
 ) -> DataFrame:
     """Total a slice of the sales; by default what current shoppers bought of the own brand on weekends of 2025."""
-    star, chosen = StarSchema(spark, folder), Selection.of(by, where)
-    lines = Dimensions(star).slice(star.sales, chosen)
-    return lines.groupBy(*chosen.by).agg(
-        F.count("*").alias("transactions"),
-        total_money().alias("gross_sales"),
+    dimensions, chosen = Dimensions(StarSchema(spark, folder, share_passes=True)), Selection.of(by, where)
+    dimensions.prepare(chosen)
+    baskets = dimensions.subtotals(dimensions.sales(chosen), chosen, per=["household_key", "basket_id"])
+    return baskets.groupBy(*chosen.by).agg(
+        or_zero(F.sum("lines")).alias("transactions"),
+        total_money("sales").alias("gross_sales"),
         F.countDistinct("basket_id").alias("baskets"),
         F.countDistinct("household_key").alias("households"),
     )

@@ -9,31 +9,58 @@ from pyspark.sql import functions as F
 from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
 from tillwise.functions.amounts import ratio
-from tillwise.functions.dates import date_of_day, month_start
 from tillwise.operators.cleaning import label_rejects
-from tillwise.sources.rule_files import note_rules
-from tillwise.sources.tables import FACT_TRANSACTIONS, PRODUCT, TRANSACTION_DATA, Table
-from tillwise.sources.warehouse import Warehouse
+from tillwise.operators.dimensions import dim_product
+from tillwise.sources.rule_files import binding_rules, note_rules
+from tillwise.sources.tables import (
+    APPENDED_FILES,
+    DIM_PRODUCT,
+    FACT_TRANSACTIONS,
+    PRODUCT,
+    RECEIVED_UPDATES,
+    TRANSACTION_DATA,
+    Table,
+)
+from tillwise.sources.warehouse import MONTH, Warehouse
 from tillwise.star import StarSchema
 
 log = logging.getLogger(__name__)
 
+# Names that an undeclared column of a till line cannot be stored under.
+RESERVED_LINE_NAMES = frozenset({*FACT_TRANSACTIONS.columns, "reject_reason", "change", "file_name", MONTH})
+
 _LOGGED_ROWS = 60
 
 
-def open_job(spark: SparkSession, folder: str, output: str | None, rules: Rules | None = None) -> StarSchema:
-    """The star schema that a job writes to. A processed `folder` is its own default output."""
+def open_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    rules: Rules | None = None,
+    *,
+    reloads_sales: bool = False,
+    share_passes: bool = False,
+) -> StarSchema:
+    """The star schema that a job writes to. A processed `folder` is its own default output.
+
+    Unless the job `reloads_sales`, it is bound to the rules of a sales fact that is already stored there.
+    """
     if output is None and Warehouse(spark, folder).has(FACT_TRANSACTIONS):
         output = folder
-    return StarSchema(spark, folder, rules, Warehouse.at(spark, output))
+    warehouse = Warehouse.at(spark, output)
+    if not reloads_sales and warehouse.has(FACT_TRANSACTIONS):
+        rules = binding_rules(spark, folder, warehouse.folder, rules)
+    return StarSchema(spark, folder, rules, warehouse, share_passes)
 
 
 def store(star: StarSchema, table: Table) -> None:
-    """Compute a table of the star schema afresh and write it in place of the stored one."""
+    """Compute a table of the star schema afresh and write it, with any undeclared columns of its raw input."""
     if table is FACT_TRANSACTIONS:
         _store_sales(star)
-    else:
-        star.warehouse.write(table, star.derive(table))
+        return
+    rows = star.derive(table, with_undeclared=True)
+    undeclared = [name for name in rows.columns if name not in table.columns]
+    star.warehouse.write(table, dim_product(rows) if table is DIM_PRODUCT else rows, undeclared=undeclared)
 
 
 def ensure_stored(star: StarSchema, *tables: Table) -> None:
@@ -66,9 +93,15 @@ def publish_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], Dat
 
 
 def _store_sales(star: StarSchema) -> None:
-    """Write the sales fact, and count what cleaning removes in the same pass over the log."""
+    """Write the sales fact, and count what cleaning removes in the same pass.
+
+    The log comes roughly in date order, so it is not shuffled. The new fact has had no updates or exports yet.
+    """
     star.raw.require(TRANSACTION_DATA, PRODUCT)
-    lines, totals = _spread_if_small(star.lines, star.rules), Observation()
+    for history in filter(star.warehouse.has, (RECEIVED_UPDATES, APPENDED_FILES)):
+        star.warehouse.empty(history)
+    lines = star.raw.read_with_undeclared(TRANSACTION_DATA, reserved=RESERVED_LINE_NAMES)
+    undeclared, totals = lines.columns[len(TRANSACTION_DATA.columns) :], Observation()
     is_kept, sales = F.col("reject_reason").isNull(), F.col("sales_value").cast("double")
     labelled = label_rejects(lines, star.raw.read(PRODUCT), star.rules).observe(
         totals,
@@ -76,17 +109,9 @@ def _store_sales(star: StarSchema) -> None:
         F.count_if(is_kept).alias("kept"),
         ratio(100 * F.sum(F.when(is_kept, sales)), F.sum(sales)).alias("percent"),
     )
-    star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(is_kept), rebalance=False)
+    star.warehouse.write(FACT_TRANSACTIONS, labelled.filter(is_kept), rebalance=False, undeclared=undeclared)
     note_rules(star.spark, star.warehouse.folder, star.rules)
     read, kept, percent = totals.get.values()
     log.info(
         "Cleaning read %d lines, removed %d and kept %d, with %.2f%% of the revenue", read, read - kept, kept, percent
     )
-
-
-def _spread_if_small(lines: DataFrame, rules: Rules) -> DataFrame:
-    """The log comes roughly in date order, so it is shuffled by month only if it would leave cores idle."""
-    if lines.rdd.getNumPartitions() >= lines.sparkSession.sparkContext.defaultParallelism:
-        return lines
-    months = lines.select("*", month_start(date_of_day("day_no", rules.anchor)))
-    return months.hint("rebalance", "month_start").drop("month_start")

@@ -1,5 +1,6 @@
 """Headered CSV, the format in which tables are exchanged with the tills and the reporting tool."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,8 @@ def header_schema(header: Sequence[str], types: Mapping[str, str]) -> str:
 def column_name(header_name: str) -> str:
     """The column that a name in a header stands for."""
     return HEADER_ALIASES.get(header_name.lower(), header_name.lower())
+
+
+def plain_name(name: str) -> str:
+    """The name under which an undeclared column is stored: in lower case, with '__' for each sign or space."""
+    return re.sub(r"\W", "__", name.lower()) or "__"

@@ -1,6 +1,8 @@
 """The raw delivery: a folder with one `<table>.parquet` or `<table>.csv` per table, each a file or a folder."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from tillwise.frames.concurrency import for_each
 from tillwise.sources import csv_files, files
 from tillwise.sources.tables import HH_DEMOGRAPHIC, PRODUCT, TRANSACTION_FILES, Table
 
+log = logging.getLogger(__name__)
+
 # Tables whose text may hold line breaks. As CSV, their files cannot be split between tasks.
 _FREE_TEXT_TABLES = (PRODUCT, HH_DEMOGRAPHIC, TRANSACTION_FILES)
 
@@ -24,6 +28,7 @@ class RawFolder:
 
     spark: SparkSession
     folder: str
+    _delivered: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, table: Table) -> str:
         """Where `table` lies."""
@@ -35,8 +40,21 @@ class RawFolder:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of `table`."""
-        path = self.path(table)
-        return self._load(self.spark.read, table, path, path)
+        return self._load(self.spark.read, table, self.path(table))
+
+    def read_with_undeclared(self, table: Table, reserved: Collection[str] = ()) -> DataFrame:
+        """`read`, followed by the files' other columns under plain names. Those whose name is taken are left out."""
+        delivered, kept = self._inspect(table), {}
+        for name, sql_type in delivered.dtypes:
+            plain = csv_files.plain_name(name)
+            if plain not in {*table.columns, *reserved, *kept}:
+                kept[plain] = name.replace("`", "``"), sql_type
+            elif name.lower() not in table.columns:
+                log.warning("The undeclared column %s of %s is left out, as its name is taken", name, table.name)
+        if not kept:
+            return self.read(table)
+        wanted = Table(table.name, {**table.columns, **dict(kept.values())})
+        return self._load(self.spark.read, table, self.path(table), wanted=wanted).toDF(*table.columns, *kept)
 
     def read_stream(self, table: Table, **options: str | int) -> DataFrame:
         """The rows of `table` as its files arrive; `options` go to Spark's file source."""
@@ -44,7 +62,7 @@ class RawFolder:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         parent, _, name = path.rpartition("/")
         location = f"{parent}/{{{name}}}" if files.is_file(self.spark, path) else path
-        return self._load(self.spark.readStream.options(**options), table, path, location)
+        return self._load(self.spark.readStream.options(**options), table, location)
 
     def till_exports(self) -> DataFrame:
         """One row per CSV till export: the loose files in `transaction_files/`, or the table of that name."""
@@ -57,14 +75,7 @@ class RawFolder:
 
     def as_delivered(self, *tables: Table) -> dict[str, DataFrame]:
         """`tables` by name, with the columns that their files really have, declared or not."""
-
-        def inspect(table: Table) -> tuple[str, DataFrame]:
-            path = self.path(table)
-            if path.endswith(".csv"):
-                return table.name, csv_files.scan_csv(self.spark, path, multiline=table in _FREE_TEXT_TABLES)
-            return table.name, self.spark.read.parquet(path)
-
-        return dict(for_each(self.spark, inspect, tables))
+        return dict(zip((table.name for table in tables), for_each(self.spark, self._inspect, tables)))
 
     def require(self, *tables: Table) -> dict[str, DataFrame]:
         """`as_delivered`, but failing if a declared column is missing, which Parquet would read as nulls."""
@@ -73,12 +84,26 @@ class RawFolder:
             present = {name.lower() for name in delivered[table.name].columns}
             if missing := [name for name in table.columns if name not in present]:
                 raise IncompleteDelivery(f"{table.name} in {self.folder} lacks {', '.join(missing)}")
+            if undeclared := sorted(present - table.columns.keys()):
+                log.warning("%s has the undeclared columns %s", table.name, ", ".join(undeclared))
         return delivered
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, table: Table, path: str, location: str) -> DataFrame:
+    def _inspect(self, table: Table) -> DataFrame:
+        if table not in self._delivered:
+            path = self.path(table)
+            if path.endswith(".csv"):
+                self._delivered[table] = csv_files.scan_csv(self.spark, path, multiline=table in _FREE_TEXT_TABLES)
+            else:
+                self._delivered[table] = self.spark.read.parquet(path)
+        return self._delivered[table]
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, table: Table, location: str, wanted: Table | None = None
+    ) -> DataFrame:
+        path, wanted = self.path(table), wanted or table
         if path.endswith(".parquet"):
-            return reader.schema(table.schema).parquet(location)
+            return reader.schema(wanted.schema).parquet(location)
         header = csv_files.read_header(self.spark, path)
         reader = reader.options(**csv_files.READ_OPTIONS, multiLine=table in _FREE_TEXT_TABLES)
         rows = reader.schema(csv_files.header_schema(header, table.columns)).csv(location)
-        return rows.toDF(*map(csv_files.column_name, header)).select(*table.columns)
+        return rows.toDF(*map(csv_files.column_name, header)).select(*(f"`{name}`" for name in wanted.columns))

@@ -9,14 +9,31 @@ from tillwise.sources import files
 _GIVEN, _APPLIED = "rules.json", "_rules.json"
 
 
+class ConflictingRules(Exception):
+    """A job was told to treat lines otherwise than the stored sales fact that it builds on."""
+
+
 def rules_of(spark: SparkSession, folder: str) -> Rules:
     """The rules given in `folder`, else those that its sales fact was made with, else the defaults."""
-    for name in (_GIVEN, _APPLIED):
-        if text := files.read_note(spark, f"{folder}/{name}"):
-            return Rules.from_json(text)
-    return DEFAULT_RULES
+    return _read(spark, folder, _GIVEN) or _read(spark, folder, _APPLIED) or DEFAULT_RULES
+
+
+def binding_rules(spark: SparkSession, folder: str, output: str, rules: Rules | None) -> Rules:
+    """The rules of the sales fact stored in `output`. Other `rules`, or others given in `folder`, are refused."""
+    wanted, applied = rules or _read(spark, folder, _GIVEN), _read(spark, output, _APPLIED)
+    if wanted and applied and Rules.from_json(wanted.to_json()) != applied:
+        raise ConflictingRules(
+            f"The sales fact in {output} was made with {applied.to_json()}, not with {wanted.to_json()}. "
+            "Leave the rules out, or load the fact again under the new ones."
+        )
+    return applied or wanted or rules_of(spark, folder)
 
 
 def note_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
     """Record the rules that the sales fact in `folder` was made with."""
     files.write_note(spark, f"{folder}/{_APPLIED}", rules.to_json())
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> Rules | None:
+    text = files.read_note(spark, f"{folder}/{name}")
+    return Rules.from_json(text) if text else None

@@ -19,6 +19,7 @@ class Table:
         required: further columns that should never be null.
         defaults: the text that stands in for a missing value.
         month_of: an SQL date expression; if given, the table is stored in one folder per month of it.
+        buckets: if given instead, the table is stored in so many folders by a hash of its key.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     month_of: str | None = None
+    buckets: int | None = None
 
     @property
     def schema(self) -> str:
@@ -204,6 +206,19 @@ BASE_TABLES = (FACT_TRANSACTIONS, DIM_HOUSEHOLD, DIM_PRODUCT, DIM_CAMPAIGN, DIM_
 CUSTOMER_TABLES = (DIM_RFM, DIM_CUSTOMER_CURRENT, FACT_MONTHLY_SNAPSHOTS)
 MODEL_TABLES = (*BASE_TABLES, *CUSTOMER_TABLES)
 
+# The tables that together serve every measure of the report.
+REPORT_TABLES = (*MODEL_TABLES, FACT_CAMPAIGN_ENROLLMENT, DIM_PROMOTION)
+
+# What has reached the stored sales fact since its load. An update is pending until the fact itself has it.
+
+RECEIVED_UPDATES = Table(
+    "received_updates",
+    {**TRANSACTION_UPDATES.columns, "date": "date", "is_pending": "boolean"},
+    key=("update_id", *LINE_KEY),
+    month_of="date",
+)
+APPENDED_FILES = Table("appended_files", {"file_name": "string"}, key=("file_name",))
+
 # Checked loads and what they reject
 
 FACT_TRANSACTIONS_CONFORMED = Table(
@@ -218,3 +233,4 @@ INGESTED_TRANSACTIONS = Table("ingested_transactions", {"file_name": "string", *
 INGEST_QUARANTINE = Table(
     "ingest_quarantine", {"file_name": "string", "line_no": "int", "raw_text": "string", "reject_reason": "string"}
 )
+APPEND_QUARANTINE = Table("append_quarantine", INGEST_QUARANTINE.columns, key=("file_name",))

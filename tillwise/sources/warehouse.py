@@ -1,10 +1,12 @@
 """The processed folder: plain Parquet tables that can be replaced, or merged into by key.
 
 A table has one writer at a time. Readers refuse a table whose last write or merge did not finish.
+Input columns that a table does not declare can be stored with it, and merges keep them.
 """
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,13 +15,14 @@ from pyspark.sql import functions as F
 from tillwise.frames.changes import DELETE, SAME
 from tillwise.frames.joins import Lookup, join_lookup, total_bytes
 from tillwise.frames.scratch import materialize_with, new_folder
+from tillwise.frames.small import stack
 from tillwise.sources import files
 from tillwise.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The folder column of tables stored by month.
-MONTH = "stored_month"
+# The folder columns of tables stored by month and by a hash of their key.
+MONTH, BUCKET = "stored_month", "stored_bucket"
 
 _FINISHED_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
@@ -58,31 +61,54 @@ class Warehouse:
         return written and self._pending_merge(table) is None
 
     def read(self, table: Table) -> DataFrame:
-        """The stored rows with their declared types."""
-        return self._scan(table).select(*table.columns)
+        """The stored rows with their declared columns."""
+        return self.scan(table).select(*table.columns)
 
-    def read_months_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months that `rows` fall in. Other months' files are not opened."""
-        months = _months(rows.select(_month(table)))
-        return self._scan(table).filter(F.col(MONTH).isin(months)).select(*table.columns)
+    def scan(self, table: Table) -> DataFrame:
+        """The stored rows with all columns. A filter on the folder column keeps other folders from being opened."""
+        if not self.is_finished(table):
+            raise UnfinishedTable(f"{self.path(table)} is missing or unfinished; run the job that writes it")
+        return self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+
+    def read_folders_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months or buckets that `rows` fall in."""
+        folders = _folders(table, rows.select(_folder(table)))
+        return self.scan(table).filter(F.col(_folder_name(table)).isin(folders)).select(*table.columns)
+
+    def undeclared(self, table: Table) -> dict[str, str]:
+        """The types of the further columns that are stored with `table`, by name."""
+        return _read_json(self.spark, self._columns_note(table)) or {}
 
-    def write(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Replace `table` with `rows`.
+    def write(self, table: Table, rows: DataFrame, *, rebalance: bool = True, undeclared: Sequence[str] = ()) -> None:
+        """Replace `table` with the declared and the named `undeclared` columns of `rows`.
 
-        Rows for a table stored by month are first shuffled by month, to get few and large files.
-        Rows that already come roughly in date order can do without that `rebalance`.
+        Rows for a table with folders are first shuffled by folder, to get few and large files.
+        Rows that already come roughly in that order can do without this `rebalance`.
         """
-        rows = with_month(table, rows)
-        if table.month_of and rebalance:
-            rows = rows.hint("rebalance", MONTH)
+        rows = with_folder(table, rows, undeclared)
+        if _folder_name(table) and rebalance:
+            rows = rows.hint("rebalance", _folder_name(table))
+        self._note_undeclared(table, dict(rows.select(*undeclared).dtypes))
         _overwriter(table, rows).option("partitionOverwriteMode", "static").parquet(self.path(table))
         if self._pending_merge(table):
             files.write_note(self.spark, self._journal(table), "")
 
-    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Apply rows marked with a `change`: each replaces or deletes all stored rows of its key.
+    def empty(self, table: Table) -> None:
+        """Replace `table` with no rows."""
+        self.write(table, no_rows(self.spark, table))
+
+    def open(self, table: Table) -> None:
+        """Make `table` ready for merges: complete one that stopped, or else start the table empty."""
+        self.recover(table)
+        if not self.is_finished(table):
+            self.empty(table)
+
+    def merge(
+        self, table: Table, changes: DataFrame, *, key: Sequence[str] = (), undeclared: Sequence[str] = ()
+    ) -> DataFrame:
+        """Apply rows marked with a `change`: each replaces or deletes all stored rows of its key, or of `key`.
 
-        Only the months that hold a changed key are read and rewritten. Their new content is staged
+        Only the folders that hold a changed key are read and rewritten. Their new content is staged
         in full and noted in a journal before the table is touched, so a merge that stops at any
         point loses nothing and is completed by the next one. Merging twice equals merging once.
         Returns the changes in a form that stays readable even if they were computed from `table`.
@@ -90,17 +116,17 @@ class Warehouse:
         if self._has_marker(table, _STREAM_LOG):
             raise ValueError(f"{table.name} belongs to an appending stream and cannot be merged into")
         self.recover(table)
-        is_change = F.col("change") != SAME
-        month = _month(table) if table.month_of else F.lit(None)
-        changes, changed, key_bytes, months = materialize_with(
+        key, is_change = key or table.key, F.col("change") != SAME
+        changes, changed, key_bytes, folders = materialize_with(
             changes,
             F.count_if(is_change),
-            total_bytes(changes.select(*table.key)),
-            F.concat_ws(" ", F.collect_set(F.when(is_change, month.cast("string")))),
+            total_bytes(changes.select(*key)),
+            F.concat_ws(" ", F.collect_set(F.when(is_change, _folder(table).cast("string")))),
         )
         if changed:
-            keys = Lookup(changes.filter(is_change).select(*table.key), key_bytes)
-            self._replace(table, months.split(), keys, changes.filter(is_change & (F.col("change") != DELETE)))
+            self._note_undeclared(table, dict(changes.select(*undeclared).dtypes) | self.undeclared(table))
+            new_rows = with_folder(table, changes.filter(is_change & (F.col("change") != DELETE)), undeclared)
+            self._replace(table, folders.split(), Lookup(changes.filter(is_change).select(*key), key_bytes), new_rows)
         return changes
 
     def recover(self, table: Table) -> None:
@@ -109,26 +135,38 @@ class Warehouse:
             log.warning("Completing an interrupted merge into %s from %s", table.name, pending["staging"])
             self._publish(table, **pending)
 
-    def _replace(self, table: Table, months: list[str], keys: Lookup, new_rows: DataFrame) -> None:
-        stored = self._scan(table).filter(F.col(MONTH).isin(months)) if table.month_of else self._scan(table)
-        merged = join_lookup(stored, keys, table.key, "left_anti").unionByName(with_month(table, new_rows))
+    def _replace(self, table: Table, folders: list[str], keys: Lookup, new_rows: DataFrame) -> None:
+        stored = self.scan(table)
+        if _folder_name(table):
+            stored = stored.filter(F.col(_folder_name(table)).isin(folders))
+        types = {name: kind for name, kind in self.undeclared(table).items() if name in new_rows.columns}
+        new_rows = new_rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+        merged = stack([join_lookup(stored, keys, keys.rows.columns, "left_anti"), new_rows])
         with files.working_folder(self.spark, self._merges) as staging:
             merged.write.parquet(f"{self._merges}/{staging}")
-            files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "months": months}))
-            self._publish(table, staging, months)
+            files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "folders": folders}))
+            self._publish(table, staging, folders)
 
-    def _publish(self, table: Table, staging: str, months: list[str]) -> None:
-        staged = self.spark.read.schema(_stored_schema(table)).parquet(f"{self._merges}/{staging}")
+    def _publish(self, table: Table, staging: str, folders: list[str]) -> None:
+        staged = self.spark.read.schema(self._stored_schema(table)).parquet(f"{self._merges}/{staging}")
         _overwriter(table, staged).option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        # A dynamic overwrite skips the months that have no rows left.
-        for month in set(months).difference(_months(staged)) if months else ():
-            staged.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{MONTH}={month}")
+        # A dynamic overwrite skips the folders that have no rows left.
+        column = _folder_name(table)
+        for folder in set(folders).difference(_folders(table, staged)) if folders else ():
+            staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={folder}")
         files.write_note(self.spark, self._journal(table), "")
 
-    def _scan(self, table: Table) -> DataFrame:
-        if not self.is_finished(table):
-            raise UnfinishedTable(f"{self.path(table)} is missing or unfinished; run the job that writes it")
-        return self.spark.read.schema(_stored_schema(table)).parquet(self.path(table))
+    def _stored_schema(self, table: Table) -> str:
+        folder = {MONTH: "date"} if table.month_of else {BUCKET: "int"} if table.buckets else {}
+        return Table(table.name, {**table.columns, **self.undeclared(table), **folder}).schema
+
+    def _note_undeclared(self, table: Table, columns: dict[str, str]) -> None:
+        if columns != self.undeclared(table):
+            log.info("Undeclared columns of %s: %s", table.name, ", ".join(columns) or "none")
+            files.write_note(self.spark, self._columns_note(table), json.dumps(columns))
+
+    def _columns_note(self, table: Table) -> str:
+        return f"{self.folder}/_undeclared/{table.name}.json"
 
     def _has_marker(self, table: Table, marker: str) -> bool:
         return files.exists(self.spark, f"{self.path(table)}/{marker}")
@@ -141,30 +179,42 @@ class Warehouse:
         return f"{self._merges}/{table.name}.json"
 
     def _pending_merge(self, table: Table) -> dict | None:
-        try:
-            return json.loads(files.read_note(self.spark, self._journal(table)))
-        except json.JSONDecodeError:
-            # An empty journal is a finished merge, and a torn one a merge that never touched the table.
-            return None
+        """An empty journal is a finished merge, and a torn one a merge that never touched the table."""
+        return _read_json(self.spark, self._journal(table))
+
+
+def with_folder(table: Table, rows: DataFrame, undeclared: Sequence[str] = ()) -> DataFrame:
+    """The declared and the named `undeclared` columns of `rows`, and the folder column if `table` has one."""
+    return rows.select(*table.columns, *undeclared, *([_folder(table)] if _folder_name(table) else []))
+
+
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty DataFrame with the columns of `table`."""
+    return spark.range(0).select(*(F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.columns.items()))
 
 
-def with_month(table: Table, rows: DataFrame) -> DataFrame:
-    """The declared columns of `rows`, and the folder column if `table` has one."""
-    return rows.select(*table.columns, *([_month(table)] if table.month_of else []))
+def _folder_name(table: Table) -> str | None:
+    return MONTH if table.month_of else BUCKET if table.buckets else None
 
 
-def _month(table: Table) -> Column:
-    return F.trunc(F.expr(table.month_of), "month").alias(MONTH)
+def _folder(table: Table) -> Column:
+    if table.month_of:
+        return F.trunc(F.expr(table.month_of), "month").alias(MONTH)
+    return F.pmod(F.hash(*table.key), table.buckets).alias(BUCKET) if table.buckets else F.lit(None)
 
 
-def _stored_schema(table: Table) -> str:
-    return f"{table.schema}, {MONTH} date" if table.month_of else table.schema
+def _folders(table: Table, rows: DataFrame) -> list[str]:
+    column = F.col(_folder_name(table))
+    return [folder for (folder,) in rows.select(column).distinct().select(column.cast("string")).collect()]
 
 
 def _overwriter(table: Table, rows: DataFrame) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    return writer.partitionBy(MONTH) if table.month_of else writer
+    return writer.partitionBy(_folder_name(table)) if _folder_name(table) else writer
 
 
-def _months(rows: DataFrame) -> list[str]:
-    return [month for (month,) in rows.select(MONTH).distinct().select(F.col(MONTH).cast("string")).collect()]
+def _read_json(spark: SparkSession, path: str) -> dict | None:
+    try:
+        return json.loads(files.read_note(spark, path))
+    except json.JSONDecodeError:
+        return None

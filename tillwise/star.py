@@ -1,11 +1,14 @@
 """The star schema as one object, and how each of its tables follows from the raw delivery."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cache, cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import Rules
+from tillwise.frames.scratch import materialize
+from tillwise.frames.small import materialize_with_span
 from tillwise.operators import campaigns, cleaning, dimensions, lifecycle, rfm, snapshots
 from tillwise.sources import tables
 from tillwise.sources.raw import RawFolder
@@ -13,6 +16,19 @@ from tillwise.sources.rule_files import rules_of
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 
+_LAST_PURCHASE = "last_purchase_date"
+
+
+def _once(compute: Callable) -> Callable:
+    """`compute`, run only by the first of any threads that call it."""
+    lock, cached = Lock(), cache(compute)
+
+    def result():
+        with lock:
+            return cached()
+
+    return result
+
 
 def _table(table: Table) -> property:
     return property(lambda star: star.table(table), doc=f"The table {table.name}.")
@@ -24,17 +40,26 @@ class StarSchema:
     A table that has been stored is read. Any other is derived from the raw tables when it is first
     used. So every report runs straight on a delivery, and runs without cleaning the log again on the
     output of a load. `warehouse` gives the stored tables another place than `folder`, and `rules`
-    replace the folder's own.
+    replace the folder's own. A caller that needs several household tables asks to `share_passes`: households
+    and calendar then come from one pass over the log, and scores and current state from one over the sales.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: Rules | None = None, warehouse: Warehouse | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: Rules | None = None,
+        warehouse: Warehouse | None = None,
+        share_passes: bool = False,
     ):
         self.spark = spark
         self.rules = rules or rules_of(spark, folder)
         self.raw = RawFolder(spark, folder)
         self.warehouse = warehouse or Warehouse(spark, folder)
+        self.share_passes = share_passes
         self._derived: dict[Table, DataFrame] = {}
+        self._outermost_days = _once(lambda: materialize(dimensions.outermost_days(self.lines)))
+        self._household_totals = _once(lambda: materialize_with_span(rfm.household_totals(self.sales), _LAST_PURCHASE))
 
     sales = _table(tables.FACT_TRANSACTIONS)
     redemptions = _table(tables.FACT_REDEMPTIONS)
@@ -69,31 +94,46 @@ class StarSchema:
             self._derived[table] = self.derive(table)
         return self._derived[table]
 
-    def derive(self, table: Table) -> DataFrame:
-        """Compute `table` afresh from its inputs, whether or not it is stored."""
-        return _DERIVATIONS[table](self)
+    def derive(self, table: Table, with_undeclared: bool = False) -> DataFrame:
+        """Compute `table` afresh, whether or not it is stored; if asked, with its raw input's undeclared columns."""
+        read = partial(self.raw.read_with_undeclared, reserved=table.columns) if with_undeclared else self.raw.read
+        return _DERIVATIONS[table](self, read)
 
     def create_views(self, model: Sequence[Table] = tables.MODEL_TABLES) -> None:
         """Make the tables of `model` available to `spark.sql` under their names."""
         for table in model:
             self.table(table).createOrReplaceTempView(table.name)
 
+    def _shopping_days(self) -> DataFrame:
+        return self._outermost_days() if self.share_passes else self.lines
+
+    def _scores(self) -> DataFrame:
+        totals, _, today = self._household_totals()
+        return rfm.score_households(totals, today)
+
+    def _current_state(self) -> DataFrame:
+        if not self.share_passes:
+            return lifecycle.customer_current(self.sales)
+        totals, _, today = self._household_totals()
+        return lifecycle.with_current_status(totals.select("household_key", _LAST_PURCHASE), today)
+
 
-_DERIVATIONS: dict[Table, Callable[[StarSchema], DataFrame]] = {
-    tables.FACT_TRANSACTIONS: lambda star: cleaning.clean_transactions(
-        star.lines, star.raw.read(tables.PRODUCT), star.rules
+# How each table follows from the star schema and a function that reads raw tables.
+_DERIVATIONS: dict[Table, Callable[[StarSchema, Callable[[Table], DataFrame]], DataFrame]] = {
+    tables.FACT_TRANSACTIONS: lambda star, read: cleaning.clean_transactions(
+        star.lines, read(tables.PRODUCT), star.rules
     ),
-    tables.FACT_REDEMPTIONS: lambda star: dimensions.fact_redemptions(star.raw.read(tables.COUPON_REDEMPT), star.rules),
-    tables.FACT_CAMPAIGN_ENROLLMENT: lambda star: dimensions.fact_campaign_enrollment(
-        star.raw.read(tables.CAMPAIGN_TABLE)
+    tables.FACT_REDEMPTIONS: lambda star, read: dimensions.fact_redemptions(read(tables.COUPON_REDEMPT), star.rules),
+    tables.FACT_CAMPAIGN_ENROLLMENT: lambda _, read: dimensions.fact_campaign_enrollment(read(tables.CAMPAIGN_TABLE)),
+    tables.DIM_HOUSEHOLD: lambda star, read: dimensions.dim_household(
+        star._shopping_days(), read(tables.HH_DEMOGRAPHIC)
     ),
-    tables.DIM_HOUSEHOLD: lambda star: dimensions.dim_household(star.lines, star.raw.read(tables.HH_DEMOGRAPHIC)),
-    tables.DIM_PRODUCT: lambda star: star.raw.read(tables.PRODUCT),
-    tables.DIM_CAMPAIGN: lambda star: dimensions.dim_campaign(star.raw.read(tables.CAMPAIGN_DESC), star.rules),
-    tables.DIM_CALENDAR: lambda star: dimensions.dim_calendar(star.lines, star.rules),
-    tables.DIM_PROMOTION: lambda star: dimensions.dim_promotion(star.raw.read(tables.CAUSAL_DATA)),
-    tables.DIM_RFM: lambda star: rfm.dim_rfm(star.sales),
-    tables.DIM_CUSTOMER_CURRENT: lambda star: lifecycle.customer_current(star.sales),
-    tables.DIM_STATUS_HISTORY: lambda star: lifecycle.status_history(star.sales),
-    tables.FACT_MONTHLY_SNAPSHOTS: lambda star: snapshots.monthly_snapshots(star.sales),
+    tables.DIM_PRODUCT: lambda _, read: read(tables.PRODUCT),
+    tables.DIM_CAMPAIGN: lambda star, read: dimensions.dim_campaign(read(tables.CAMPAIGN_DESC), star.rules),
+    tables.DIM_CALENDAR: lambda star, _: dimensions.dim_calendar(star._shopping_days(), star.rules),
+    tables.DIM_PROMOTION: lambda _, read: dimensions.dim_promotion(read(tables.CAUSAL_DATA)),
+    tables.DIM_RFM: lambda star, _: star._scores(),
+    tables.DIM_CUSTOMER_CURRENT: lambda star, _: star._current_state(),
+    tables.DIM_STATUS_HISTORY: lambda star, _: lifecycle.status_history(star.sales),
+    tables.FACT_MONTHLY_SNAPSHOTS: lambda star, _: snapshots.monthly_snapshots(star.sales),
 }

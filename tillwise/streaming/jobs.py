@@ -5,14 +5,16 @@ depends on the order of arrival, the size of the batches or restarts.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import Rules
 from tillwise.frames.changes import compare_versions
 from tillwise.frames.copies import thin_copies
-from tillwise.frames.small import latest, stack
+from tillwise.frames.scratch import materialize
+from tillwise.frames.small import constant_rows, stack
 from tillwise.functions.amounts import ratio, total_money
 from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.corrections import winning_update
@@ -36,8 +38,12 @@ from tillwise.streaming.tables import (
     LAST_VISITS,
     LATEST_UPDATES,
     REDEMPTION_SALES,
+    STREAM_DATES,
 )
 
+# The date of a stream that has seen no clean line yet.
+_BEFORE_ANY_SALE = date(1600, 1, 1)
+
 
 def stream_clean_transactions(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None, pace: Pace = Pace()
@@ -95,7 +101,7 @@ def stream_lapse_alerts(
     runner = StreamRunner(spark, folder, output, pace, rules)
     # A household's state is its set of shopping dates, which the calendar bounds.
     shopping_dates = runner.clean_lines().groupBy("household_key").agg(F.collect_set("date").alias("dates"))
-    runner.maintain([LAPSE_ALERTS, LAST_VISITS], shopping_dates, _update_alerts)
+    runner.maintain([LAPSE_ALERTS, LAST_VISITS, STREAM_DATES], shopping_dates, _update_alerts)
     return runner.result(LAPSE_ALERTS)
 
 
@@ -147,26 +153,56 @@ def _with_new_baskets(lines: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _update_customer_state(batch: Batch) -> None:
+    """Only a batch that moves the stream's date on changes the households that are not in it."""
     stored = batch.stored(CUSTOMER_STATE)
-    households = _overlay(stored, batch.changed, CUSTOMER_STATE.key)
-    batch.merge(CUSTOMER_STATE, compare_versions(stored, with_current_status(households), CUSTOMER_STATE.key))
+    # Every stored row was judged on the same date, so any one of them tells it.
+    previous = _latest(stored.limit(1), F.date_add("last_purchase_date", "current_lapsed_days"))
+    today = max(previous, _latest(batch.changed, "last_purchase_date"))
+    households = _overlay(stored, batch.changed, CUSTOMER_STATE.key) if today > previous else batch.changed
+    batch.upsert(CUSTOMER_STATE, with_current_status(households, today))
 
 
 def _update_alerts(batch: Batch) -> None:
-    shoppers = batch.changed.withColumn("dates", F.sort_array("dates"))
-    last_visits = shoppers.select("household_key", F.element_at("dates", -1).alias("date"))
-    known = batch.stored(LAST_VISITS)
-    is_due = F.col("alert_date") <= F.greatest(latest(known), latest(last_visits))
+    """Judge the batch's households again. The others only grow more silent, and only when the date moves on."""
+    shoppers = materialize(_with_settled_date(batch))
+    previous = _latest(batch.stored(STREAM_DATES), "date")
+    today, alert_date = max(previous, _latest(shoppers, F.array_max("dates"))), F.col("alert_date")
 
-    # Households in this batch are judged again from all their visits; the others only grow more silent.
     visits = shoppers.select("household_key", "dates", F.posexplode("dates").alias("place", "date"))
     revised = lapse_alerts(visits.withColumn("next_date", F.get("dates", F.col("place") + 1)))
-    silent = known.join(shoppers, "household_key", "left_anti").withColumn("next_date", F.lit(None).cast("date"))
-    newly_due = lapse_alerts(silent).filter(F.col("alert_date") > latest(known))
-    earlier = batch.stored(LAPSE_ALERTS).join(shoppers, "household_key", "left_semi")
-    batch.merge(LAPSE_ALERTS, compare_versions(earlier, revised.union(newly_due).filter(is_due), LAPSE_ALERTS.key))
-    # This moves the stream's date on, so it comes last: a repeated batch must find the same alerts due.
-    batch.upsert(LAST_VISITS, last_visits)
+    months = F.sequence(F.trunc(F.min("settled"), "month"), F.lit(today), F.expr("interval 1 month"))
+    stored = batch.stored(LAPSE_ALERTS, shoppers.select(F.explode(months).alias("alert_date")))
+    earlier, revised = (
+        alerts.join(shoppers, "household_key").filter(alert_date > F.col("settled")).select(*LAPSE_ALERTS.columns)
+        for alerts in (stored, revised)
+    )
+    if today > previous:
+        silent = batch.stored(LAST_VISITS).join(shoppers, "household_key", "left_anti")
+        still_away = silent.withColumn("next_date", F.lit(None).cast("date"))
+        revised = revised.unionByName(lapse_alerts(still_away).filter(alert_date > previous))
+    batch.merge(LAPSE_ALERTS, compare_versions(earlier, revised.filter(alert_date <= today), LAPSE_ALERTS.key))
+
+    # These two say what has been judged, so they come last: a repeated batch must find the same alerts due.
+    batch.upsert(LAST_VISITS, shoppers.withColumns({"date": F.array_max("dates"), "visits": F.size("dates")}))
+    batch.upsert(STREAM_DATES, constant_rows(batch.warehouse.spark, STREAM_DATES.columns, [(LAPSE_ALERTS.name, today)]))
+
+
+def _with_settled_date(batch: Batch) -> DataFrame:
+    """The batch's households with their sorted `dates`, and the date up to which their alerts are `settled`.
+
+    That is the last visit known before, unless a late line has added an earlier one.
+    """
+    known = batch.stored(LAST_VISITS, batch.changed)
+    nothing_late = F.size(F.filter("dates", lambda visit: visit <= F.col("date"))) == F.col("visits")
+    return batch.changed.join(known, "household_key", "left").select(
+        "household_key",
+        F.sort_array("dates").alias("dates"),
+        F.when(nothing_late, F.col("date")).otherwise(F.array_min("dates")).alias("settled"),
+    )
+
+
+def _latest(rows: DataFrame, day: Column | str) -> date:
+    return rows.agg(F.max(day)).first()[0] or _BEFORE_ANY_SALE
 
 
 def _update_redemption_sales(batch: Batch) -> None:

@@ -22,7 +22,7 @@ from tillwise.sources import files
 from tillwise.sources.raw import RawFolder
 from tillwise.sources.rule_files import rules_of
 from tillwise.sources.tables import PRODUCT, TRANSACTION_DATA, Table
-from tillwise.sources.warehouse import MONTH, Warehouse, with_month
+from tillwise.sources.warehouse import MONTH, Warehouse, no_rows, with_folder
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,13 +66,13 @@ class Batch:
     warehouse: Warehouse
     is_first: bool
 
-    def stored(self, table: Table, in_months_of: DataFrame | None = None) -> DataFrame:
-        """What earlier batches left in `table`, if asked only in the months that some rows fall in."""
+    def stored(self, table: Table, in_folders_of: DataFrame | None = None) -> DataFrame:
+        """What earlier batches left in `table`, if asked only in the months or buckets that some rows fall in."""
         if self.is_first:
-            return _no_rows(self.warehouse.spark, table)
-        if in_months_of is None:
+            return no_rows(self.warehouse.spark, table)
+        if in_folders_of is None:
             return self.warehouse.read(table)
-        return self.warehouse.read_months_of(table, in_months_of)
+        return self.warehouse.read_folders_of(table, in_folders_of)
 
     def merge(self, table: Table, changes: DataFrame) -> None:
         """Apply rows marked with a `change`. A stream's first batch replaces whatever the table held."""
@@ -114,7 +114,7 @@ class StreamRunner:
             path = self.warehouse.path(table)
             if self.warehouse.has(table) and not files.exists(self.spark, self._checkpoint(table)):
                 raise ValueError(f"{path} was not written by this stream; use another folder")
-            writer = self._paced(with_month(table, rows), table).format("parquet").option("path", path)
+            writer = self._paced(with_folder(table, rows), table).format("parquet").option("path", path)
             writers.append(writer.partitionBy(MONTH) if table.month_of else writer)
         self._run(writers)
 
@@ -132,7 +132,7 @@ class StreamRunner:
 
     def result(self, table: Table) -> DataFrame:
         """The rows of `table`; none if no file has arrived yet."""
-        return self.warehouse.read(table) if self.warehouse.has(table) else _no_rows(self.spark, table)
+        return self.warehouse.read(table) if self.warehouse.has(table) else no_rows(self.spark, table)
 
     def _checkpoint(self, table: Table) -> str:
         return f"{self.warehouse.folder}/_checkpoints/{table.name}"
@@ -162,10 +162,6 @@ class StreamRunner:
                 query.stop()
 
 
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.columns.items()))
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those `settings` that the session leaves open, for as long as it takes a stream to copy them."""

@@ -3,6 +3,9 @@
 from tillwise.config import DEFAULT_RULES
 from tillwise.sources.tables import FACT_TRANSACTIONS, LINE_KEY, TOTAL, TRANSACTION_UPDATES, Table
 
+# A batch rewrites only the buckets of its own households.
+HOUSEHOLD_BUCKETS = 32
+
 CLEANING_QUARANTINE = Table("cleaning_quarantine", {**FACT_TRANSACTIONS.columns, "reject_reason": "string"})
 DAILY_STORE_SALES = Table(
     "daily_store_sales",
@@ -15,6 +18,7 @@ DAILY_STORE_SALES = Table(
         "average_order_value": "double",
     },
     key=("store_id", "date"),
+    month_of="date",
 )
 CUSTOMER_STATE = Table(
     "customer_state",
@@ -27,6 +31,7 @@ CUSTOMER_STATE = Table(
         "current_status": "string",
     },
     key=("household_key",),
+    buckets=HOUSEHOLD_BUCKETS,
 )
 LAPSE_ALERTS = Table(
     "lapse_alerts",
@@ -34,7 +39,13 @@ LAPSE_ALERTS = Table(
     key=("household_key", "alert_date"),
     month_of="alert_date",
 )
-LAST_VISITS = Table("last_visits", {"household_key": "bigint", "date": "date"}, key=("household_key",))
+LAST_VISITS = Table(
+    "last_visits",
+    {"household_key": "bigint", "date": "date", "visits": "int"},
+    key=("household_key",),
+    buckets=HOUSEHOLD_BUCKETS,
+)
+STREAM_DATES = Table("stream_dates", {"stream": "string", "date": "date"}, key=("stream",))
 REDEMPTION_SALES = Table(
     "redemption_sales",
     {
