@@ -1,12 +1,11 @@
 """Connected components: of a small graph inside a task, and of a graph of any size."""
 
-from itertools import count
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize, materialize_with
+from tillwise.frames.scratch import materialize
+from tillwise.llm.workspace import workspace
 
 
 def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,22 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step merges the nodes that choose the same node of their neighbourhood. Choosing the smallest folds a
     star at once; choosing by a hash in every second step shrinks a long chain by a constant factor.
     """
-    choices = []
-    for step in count():
-        priority = F.xxhash64("other", F.lit(step)) if step % 2 else F.col("other")
-        ends = F.array("node", "other")
-        neighbours = edges.select(F.explode(ends).alias("end"), ends.alias("ends")).select(
-            F.col("end").alias("node"), F.explode("ends").alias("other")
-        )
-        choices.append(materialize(neighbours.groupBy("node").agg(F.min_by("other", priority).alias("component"))))
-        merged = _renamed(_renamed(edges, "node", choices[-1]), "other", choices[-1])
-        edges, remaining = materialize_with(merged.filter("node != other").distinct(), F.count("*"))
-        if not remaining:
-            break
-    components = choices.pop()
-    for earlier in reversed(choices):
-        components = _renamed(earlier, "component", components)
-    return components
+    with workspace(edges.sparkSession) as store:
+        choices = []
+        while not choices or not edges.isEmpty():
+            priority = F.xxhash64("other", F.lit(len(choices))) if len(choices) % 2 else F.col("other")
+            choices.append(store(_choose(edges, priority)))
+            merged = _renamed(_renamed(edges, "node", choices[-1]), "other", choices[-1])
+            edges = store(merged.filter("node != other").distinct())
+        components = choices.pop()
+        for earlier in reversed(choices):
+            components = _renamed(earlier, "component", components)
+        return materialize(components)
+
+
+def _choose(edges: DataFrame, priority: Column) -> DataFrame:
+    """For each node, the `component` of least priority among itself and its neighbours."""
+    ends = edges.select(F.array("node", "other").alias("ends")).withColumn("node", F.explode("ends"))
+    neighbours = ends.select("node", F.explode("ends").alias("other"))
+    return neighbours.groupBy("node").agg(F.min_by("other", priority).alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
