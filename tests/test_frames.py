@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, rows_of
 from tests.deliveries import frame
 from tillwise.frames.changes import compare_versions
-from tillwise.frames.codes import greatest_codes
 from tillwise.frames.joins import join_lookup
 from tillwise.frames.ordering import describe, neighbours, with_rank
 from tillwise.frames.scratch import shared_folder
@@ -87,14 +86,6 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed):
     assert max(rows_per_task) < 0.25 * sum(rows_per_task)
 
 
-@pytest.mark.parametrize("most", [2, 100])
-def test_the_greatest_code_is_taken_in_byte_order_whether_codes_are_few_or_many(spark, most):
-    texts = [(1, "10"), (1, "9"), (2, "a"), (2, "Z"), (3, "\uffff"), (3, "😀"), (4, ""), (4, None), (5, None)]
-    rows = frame(spark, Table("codes", {"id": "int", "code": "string"}), texts)
-    greatest = rows.groupBy("id").agg(*greatest_codes(rows, ["code"], most))
-    assert rows_of(greatest) == [(1, "9"), (2, "a"), (3, "😀"), (4, ""), (5, None)]
-
-
 def test_versions_are_compared_with_nulls_equal(spark):
     old = frame(spark, VALUES, [(1, None, None), (2, 1, None), (3, 1, 1)])
     new = frame(spark, VALUES, [(1, None, None), (2, 1, 0), (4, None, None)])

@@ -279,6 +279,15 @@ CASES = {
         },
         [(JAN, 30, 2, 4, 1, 15, 4, 2.75), (FEB, 9, 1, 0, 0, 9, 0, 0)],
     ),
+    "build_dim_promotion": (
+        {
+            "causal_data": [
+                *[(1, 1, 1, "10", "a"), (1, 1, 1, "9", "Z"), (2, 1, 1, "\uffff", ""), (2, 1, 1, "😀", "")],
+                *[(2, 1, 1, None, "z"), (3, 1, 1, "0", None)],
+            ]
+        },
+        [(1, 1, 1, "9", "a"), (2, 1, 1, "😀", "")],
+    ),
     "fact_csv_reload": (
         {"transaction_data": [*(line(1, 1, 0.1, basket_id=2**62 + step) for step in (0, 1, 1)), line(2, 1, None)]},
         [(JAN, 4, 2, 3, 1, Decimal("0.30"))],

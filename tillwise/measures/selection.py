@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.concurrency import together
+from tillwise.frames.concurrency import for_each, together
 from tillwise.frames.joins import Lookup, join_dimension, join_lookup
 from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
@@ -156,7 +156,8 @@ class Dimensions:
         names = frozenset(attributes) - {"household_key"}
         if names not in self._households:
             needed = [table for table in _HOUSEHOLD_TABLES if table.columns.keys() & names] or [tables.DIM_HOUSEHOLD]
-            joined = reduce(lambda left, right: left.join(right, "household_key", "full"), map(self.star.table, needed))
+            parts = for_each(self.star.spark, self.star.table, needed)
+            joined = reduce(lambda left, right: left.join(right, "household_key", "full"), parts)
             self._households[names] = Lookup.of(joined.select("household_key", *sorted(names)))
         return self._households[names]
 

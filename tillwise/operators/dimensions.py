@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
-from tillwise.frames.codes import greatest_codes
 from tillwise.functions.dates import date_of_day
 from tillwise.functions.labels import OTHER_CAMPAIGN_TYPE
 from tillwise.operators.cleaning import apply_cutoff, day_to_date
@@ -80,7 +79,7 @@ def dim_promotion(causal_data: DataFrame) -> DataFrame:
     """
     codes = ["display", "mailer"]
     complete = causal_data.dropna(subset=codes)
-    return complete.groupBy(*DIM_PROMOTION.key).agg(*greatest_codes(complete, codes))
+    return complete.groupBy(*DIM_PROMOTION.key).agg(*(F.max(code).alias(code) for code in codes))
 
 
 def fact_redemptions(coupon_redempt: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -20,6 +20,7 @@ from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.corrections import winning_update
 from tillwise.operators.dimensions import fact_redemptions
 from tillwise.operators.lifecycle import lapse_alerts, with_current_status
+from tillwise.sources.rule_files import note_rules
 from tillwise.sources.tables import (
     COUPON_REDEMPT,
     FACT_TRANSACTIONS,
@@ -53,6 +54,7 @@ def stream_clean_transactions(
     labelled = label_rejects(runner.source(TRANSACTION_DATA), runner.raw.read(PRODUCT), runner.rules)
     is_clean = F.col("reject_reason").isNull()
     outputs = {FACT_TRANSACTIONS: labelled.filter(is_clean), CLEANING_QUARANTINE: labelled.filter(~is_clean)}
+    note_rules(spark, runner.warehouse.folder, runner.rules)
     runner.append(outputs)
     return stack([runner.result(table) for table in outputs])
 

@@ -20,7 +20,7 @@ from tillwise.frames.small import stack
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.sources import files
 from tillwise.sources.raw import RawFolder
-from tillwise.sources.rule_files import rules_of
+from tillwise.sources.rule_files import binding_rules
 from tillwise.sources.tables import PRODUCT, TRANSACTION_DATA, Table
 from tillwise.sources.warehouse import MONTH, Warehouse, no_rows, with_folder
 
@@ -92,9 +92,9 @@ class StreamRunner:
     def __init__(self, spark: SparkSession, folder: str, output: str | None, pace: Pace, rules: Rules | None = None):
         self.spark = spark
         self.pace = pace
-        self.rules = rules or rules_of(spark, folder)
         self.raw = RawFolder(spark, folder)
         self.warehouse = Warehouse.at(spark, output)
+        self.rules = binding_rules(spark, folder, self.warehouse.folder, rules)
 
     def source(self, table: Table) -> DataFrame:
         """A raw table as a stream."""
