@@ -57,8 +57,17 @@ def test_large_groups_chains_and_a_passage_that_many_share(spark, monkeypatch, a
     chain = [counting(0, first, first + 100) for first in range(0, 200, 8)]
     quoting = [f"{prose(1, 60)} {prose(seed, 50)}" for seed in range(100, 220)]
     rows = numbered(edited + chain + quoting)
-    result = similarity_classes(frame(spark, rows), search=PathSearch(small_bucket=16))
-    assert bag(result, "*") == brute_force(rows)
+    docs, expected = frame(spark, rows), brute_force(rows)
+    assert bag(similarity_classes(docs, search=PathSearch(small_bucket=16)), "*") == expected
+    assert bag(drop_near_copies(docs), "doc_id") == Counter({(class_id,) for _, class_id, _, _ in expected})
+
+
+def test_a_tight_family_is_compared_only_with_its_centre(spark, monkeypatch):
+    compared, tiles = [], jaccard_tiles._tiles
+    monkeypatch.setattr(jaccard_tiles, "_tiles", lambda *frames: compared.append(tiles(*frames)) or compared[-1])
+    docs = frame(spark, numbered(f"{prose(0, 100)} visitor {number}" for number in range(3000)))
+    assert bag(similarity_classes(docs), "class_id", "n_links") == {(0, 2999): 3000}
+    assert compared[0].isEmpty()
 
 
 def test_another_threshold(spark):

@@ -29,26 +29,26 @@ def similarity_classes(docs: DataFrame, width: int = 5, search: PathSearch = Pat
     that reach the threshold, exact copies among them.
     """
     class_id = F.nullif(F.col("first.id"), F.lit(LAST_ID)).alias("class_id")
-    return _classified(docs, width, search).select("doc_id", class_id, "n_links", "class_size")
+    return _classified(docs, width, search, count_links=True).select("doc_id", class_id, "n_links", "class_size")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, search: PathSearch = PathSearch()) -> DataFrame:
     """One row of `docs` for each class, unchanged: the one with the smallest id."""
     stays = (F.col("doc_key") == F.col("first")).alias("stays")
-    verdicts = _classified(docs, width, search).filter("class_size > 1").select("doc_key", stays).distinct()
-    touched, untouched = join_notes(docs, verdicts)
+    related = _classified(docs, width, search, count_links=False).filter("class_size > 1")
+    touched, untouched = join_notes(docs, related.select("doc_key", stays).distinct())
     staying = touched.filter("stays IS NOT FALSE").dropDuplicates(["doc_key"])
     return untouched.select("row.*").union(staying.select("row.*"))
 
 
-def _classified(docs: DataFrame, width: int, search: PathSearch) -> DataFrame:
+def _classified(docs: DataFrame, width: int, search: PathSearch, count_links: bool) -> DataFrame:
     signed = materialize(_signatures(docs, width))
     sets = materialize(
         signed.groupBy("digest", "shingles", "sketch")
         .agg(F.min("doc_key").alias("doc_key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    checked = check_clusters(docs, sets.drop("sketch"), candidate_clusters(sets, search), width, search.threshold)
+    checked = check_clusters(docs, sets, candidate_clusters(sets, search), width, search.threshold, count_links)
     components = connected_components(checked.filter("node != other").select("node", "other"))
     links = checked.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
 

@@ -3,62 +3,124 @@
 Every candidate belongs to one cell of bounded size, together with its likely neighbours. A tile is two cells that
 meet in some cluster. Each pair of texts thus lies in at most one tile, however many clusters hold it, and a huge
 cluster becomes many tiles. A tile returns only each text's number of links and one edge that keeps it connected.
+
+A family of near copies too large for one cell is first compared with its most central text. Those close enough to
+that centre are its core, and need no tiles among themselves, so a tight family costs its size and not its square.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize
+from tillwise.frames.scratch import materialize, materialize_with
 from tillwise.llm.arrays import group, owners
 from tillwise.llm.components import smallest_connected
 from tillwise.llm.documents import doc_id, join_notes, text
 from tillwise.llm.words import Words
 
-CELL_TEXTS = 500
+CELL_TEXTS = 250
 CELL_SHINGLES = 400_000
 
 _COLUMNS_AT_ONCE = 4096
 
 
-def check_clusters(docs: DataFrame, sets: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Rows of a `node`, the documents it `links` to in one tile, and an `other` node of its group there."""
-    cells = materialize(_cells(sets, members))
-    met = members.join(cells.select("node", "cell"), "node").select("cluster", "cell").distinct()
-    partners = met.join(met.withColumnRenamed("cell", "partner"), "cluster").select("cell", "partner").distinct()
+def check_clusters(
+    docs: DataFrame, sets: DataFrame, members: DataFrame, width: int, threshold: float, count_links: bool
+) -> DataFrame:
+    """Rows of a `node`, some of the documents it `links` to, and an `other` node that it is connected with.
 
-    touched, _ = join_notes(docs.select(doc_id(), text()), cells)
-    texts = touched.dropna(subset="node").dropDuplicates(["doc_key"]).select("cell", "node", "copies", "row.text")
-    tiles = texts.join(partners, "cell").withColumns(
-        {"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")}
-    )
-    links = tiles.groupBy("low", "high").applyInArrow(
+    One minus the similarity is a metric, so texts within half the allowed distance of a centre are all linked.
+    Unless the caller will `count_links`, it is enough that the core is connected, and the whole distance will do.
+    """
+    texts, most_parts = materialize_with(_candidate_texts(docs, sets, members), F.max("parts"))
+    if (most_parts or 1) > 1:
+        cores = _cores(texts.filter("parts > 1"), width, (1 + threshold) / 2 if count_links else threshold)
+        divided = texts.drop("parts").join(cores, "node", "left")
+        texts = materialize(_with_parts(divided, F.xxhash64("leader", "centre")))
+    else:
+        texts = texts.withColumn("centre", F.lit(None).cast("long"))
+
+    links = _tiles(texts, members).groupBy("low", "high").applyInArrow(
         lambda tile: _check_tile(tile, width, threshold), "node long, links long, other long"
     )
-    return materialize(links)
+    core = texts.dropna(subset="centre").select("node", "centre", "copies")
+    totals = core.groupBy("centre").agg(F.sum("copies").alias("documents"), F.min("node").alias("other"))
+    return materialize(links.union(core.join(totals, "centre").selectExpr("node", "documents - copies", "other")))
+
+
+def _candidate_texts(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each candidate with its text. Those that follow the same smallest node, their `leader`, are a family."""
+    led = members.groupBy("node").agg(F.min("head").alias("leader"), F.count("*").alias("clusters"))
+    candidates = _with_parts(led.join(sets.select("node", "doc_key", "copies", "shingles"), "node"), F.col("leader"))
+    touched, _ = join_notes(docs.select(doc_id(), text()), candidates)
+    found = touched.dropna(subset="node").dropDuplicates(["doc_key"])
+    return found.select("node", "leader", "family", "parts", "clusters", "copies", "shingles", "row.text")
+
+
+def _with_parts(nodes: DataFrame, family: Column) -> DataFrame:
+    """Add the `family` and the number of cells, or `parts`, that it needs."""
+    nodes, load = nodes.withColumn("family", family), F.greatest("shingles", F.lit(CELL_SHINGLES // CELL_TEXTS))
+    return nodes.join(nodes.groupBy("family").agg(F.ceil(F.sum(load) / CELL_SHINGLES).alias("parts")), "family")
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("node"), "parts").alias("part")
+
+
+def _each_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
 
 
-def _cells(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Candidates that follow the same smallest node share a cell, or several if they are many or long."""
-    led = members.groupBy("node").agg(F.min("head").alias("leader")).join(sets, "node")
-    load = F.greatest(F.col("shingles") / CELL_SHINGLES, F.lit(1 / CELL_TEXTS))
-    parts = led.groupBy("leader").agg(F.ceil(F.sum(load)).alias("parts"))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts"))
-    return led.join(parts, "leader").select("doc_key", "node", "copies", cell.alias("cell"))
+def _cores(texts: DataFrame, width: int, least_similarity: float) -> DataFrame:
+    """The nodes that are close to their family's `centre`: its most copied text, or that in the most clusters."""
+
+    def near_centre(part: pa.Table, centre: pa.Table) -> pa.Table:
+        near = part.filter(_similarities(pa.concat_tables([centre, part])["text"], width)[0, 1:] >= least_similarity)
+        return pa.table({"node": near["node"], "centre": pa.repeat(centre["node"][0], len(near))})
+
+    central = F.max_by(F.struct("node", "text"), F.struct("copies", "clusters", "node")).alias("central")
+    centres = texts.groupBy("family", "parts").agg(central).withColumn("part", _each_part("parts"))
+    parts = texts.select("family", _own_part(), "node", "text").groupBy("family", "part")
+    with_centre = parts.cogroup(centres.select("family", "part", "central.*").groupBy("family", "part"))
+    return materialize(with_centre.applyInArrow(near_centre, "node long, centre long"))
+
+
+def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each text once for every `partner` cell that its own `cell` must be compared with."""
+    met = members.join(texts, "node").select("cluster", "family", "parts", "centre").distinct()
+    partners = (
+        met.join(met.selectExpr("cluster", "family AS other", "parts AS other_parts"), "cluster")
+        .filter("family != other OR centre IS NULL")
+        .select("family", "parts", "other", "other_parts")
+        .distinct()
+        .select("family", "other", "other_parts", _each_part("parts").alias("part"))
+    )
+    cell, partner = F.xxhash64("family", "part").alias("cell"), F.xxhash64("other", "other_part").alias("partner")
+    return (
+        texts.select("node", "copies", "text", "family", _own_part())
+        .join(partners, ["family", "part"])
+        .withColumn("other_part", _each_part("other_parts"))
+        .select("node", "copies", "text", cell, partner)
+        .withColumns({"low": F.least("cell", "partner"), "high": F.greatest("cell", "partner")})
+    )
 
 
 def _check_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, cells, partners, copies = (tile[name].to_numpy() for name in ("node", "cell", "partner", "copies"))
-    shared = _intersections(*Words.of(tile["text"].combine_chunks()).shingles(width))
-    sizes = shared.diagonal()
-    linked = (shared / (sizes[:, None] + sizes - shared) >= threshold) & (partners[:, None] == cells)
+    linked = (_similarities(tile["text"], width) >= threshold) & (partners[:, None] == cells)
     np.fill_diagonal(linked, False)
     others = nodes[smallest_connected(len(nodes), *np.nonzero(np.triu(linked)))]
     return pa.table({"node": nodes, "links": linked @ copies, "other": others}).filter(linked.any(axis=1))
 
 
+def _similarities(texts: pa.ChunkedArray, width: int) -> np.ndarray:
+    shared = _intersections(*Words.of(texts.combine_chunks()).shingles(width))
+    sizes = shared.diagonal()
+    return shared / (sizes[:, None] + sizes - shared)
+
+
 def _intersections(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How many distinct shingles each two texts share: their incidence matrix times its transpose."""
     found = group(shingles)
