@@ -58,7 +58,7 @@ def odd_documents() -> list[dict]:
         document(None, prose(9, 70)),
         document(None, prose(5, 80)),
         document(None, None, lang=None, source=None),
-        document(-(2**62), "Ünïcödé ÀB  字字 😀 \x00 \x1f </s> <|endoftext|>\r\n" * 3, source="é"),
+        document(-(2**62), "Ünïcödé\u00a0ÀB\u2003 字字 😀 \x00 \x1f </s> <|endoftext|>\r\n" * 3, source="é"),
         document(2**62, prose(7, 60).replace(" ", "\n ")),
     ]
 

@@ -19,7 +19,7 @@ def test_the_query_equals_its_sql_and_runs_no_python(spark, medium_folder):
 
 
 def test_only_runs_of_white_space_are_levelled(spark):
-    texts = ["a b", "a \t\r\n b", "a\x0bb", " a b", "\n\na b", "A b", "a b", "ab"]
+    texts = ["a b", "a \t\r\n b", "a\x0bb", " a b", "\n\na b", "A b", "a\u00a0b", "ab"]
     found = bag(find_copies(frame(spark, numbered(texts))), "doc_id", "keep_id")
     assert sorted(found) == list(enumerate([0, 0, 0, 3, 3, 5, 6, 7]))
 

@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with a public rank file. The ids equal those of the tiktoken library.
 
 Every row is handled on its own, without a shuffle, so repeated rows and null ids come back as they are.
-A null or empty text has no tokens. The strings of special tokens are ordinary text.
+A null or empty text has no tokens. The strings of special tokens are ordinary text. Characters so new that only
+one of `regex` and tiktoken knows them as letters may be split otherwise than there, and still decode exactly.
 """
 
 import base64
