@@ -2,7 +2,7 @@
 
 A task puts all its records for one destination into one row, a packet, with a binary cell per column. Spark shuffles
 the packets, and the receiving group reads each column back as one array. Answers go back in the order of the
-questions and so need no key. All of it is vectorised: at worst a packet holds one record and is an ordinary row.
+questions and so need no key. At worst a packet holds one record, and then costs about what an ordinary row does.
 """
 
 import math
@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import bounds_of, cut_bytes, flat_bytes, run_bounds
+from tillwise.llm.arrays import as_bytes, bounds_of, cut_bytes, flat_bytes, run_bounds
 from tillwise.llm.documents import doc_id, doc_key, share_package, text
 
 BLOCK_BYTES = 8 * 2**20
@@ -59,7 +60,7 @@ def pack(to: np.ndarray, sender: int, **columns: np.ndarray | pa.Array) -> pa.Ta
     """Packets of records that are grouped by their destination `to`.
 
     An int64 column takes as few bytes as its values need, and other arrays their fixed width. Of an Arrow column
-    of texts only the bytes are sent, so their lengths need a column of their own.
+    of texts only the compressed bytes are sent, so their lengths need a column of their own.
     """
     bounds = run_bounds(to)
     header = {"to": to[bounds[:-1]], "sender": np.full(len(bounds) - 1, sender), "records": np.diff(bounds)}
@@ -67,11 +68,17 @@ def pack(to: np.ndarray, sender: int, **columns: np.ndarray | pa.Array) -> pa.Ta
 
 
 def unpack(packets: pa.Table | pa.RecordBatch, column: str, dtype: type = np.int64) -> np.ndarray:
-    """A column of all records in `packets`."""
+    """A numeric column of all records in `packets`."""
     data, _ = flat_bytes(packets[column])
     return _from_varints(data) if dtype is np.int64 else data.view(dtype)
 
 
+def unpack_text(packets: pa.Table, column: str) -> np.ndarray:
+    """The bytes of a column of texts."""
+    cells = as_bytes(packets[column].combine_chunks())
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, cells)), np.uint8)
+
+
 def senders(packets: pa.Table) -> np.ndarray:
     """The sender of each record."""
     return np.repeat(packets["sender"].to_numpy(), packets["records"].to_numpy())
@@ -88,9 +95,13 @@ def as_cell(values: np.ndarray) -> pa.Array:
 
 
 def _cells(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    if isinstance(values, np.ndarray) and values.dtype != np.int64:
+    if isinstance(values, pa.Array):
+        data, places = flat_bytes(values)
+        cells = as_bytes(cut_bytes(data, places[bounds]))
+        return pa.array(list(map(zstandard.ZstdCompressor().compress, cells)), pa.binary())
+    if values.dtype != np.int64:
         return cut_bytes(np.ascontiguousarray(values).view(np.uint8), bounds * values.itemsize)
-    data, places = _to_varints(values) if isinstance(values, np.ndarray) else flat_bytes(values)
+    data, places = _to_varints(values)
     return cut_bytes(data, places[bounds])
 
 

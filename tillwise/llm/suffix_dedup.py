@@ -136,7 +136,7 @@ class _Search(NamedTuple):
     def match(self, sent: pa.Table) -> pa.Table:
         """For each piece, the span that earlier documents have. Its windows overlap, so there is at most one."""
         positions, lengths, arrays = unpack(sent, "position"), unpack(sent, "length"), unpack(sent, "array", np.uint8)
-        data = np.pad(unpack(sent, "piece", np.uint8), (0, 2 * self.window))
+        data = np.pad(packets.unpack_text(sent, "piece"), (0, 2 * self.window))
         has_text = arrays != _NO_ARRAY
         places, firsts, ends = bounds_of(lengths * has_text), lengths * has_text, lengths * ~has_text
         for array in np.unique(arrays[has_text]):

@@ -77,7 +77,7 @@ def _pack_words(words: pa.Array, shards: int, sender: int, **columns: np.ndarray
 
 def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
     asked, known = (
-        cut_bytes(unpack(rows, "word", np.uint8), bounds_of(unpack(rows, "length"))) for rows in (questions, entries)
+        cut_bytes(packets.unpack_text(rows, "word"), bounds_of(unpack(rows, "length"))) for rows in (questions, entries)
     )
     places = pc.index_in(asked, known).fill_null(len(known)).to_numpy()
     return packets.answer(questions, id=np.append(unpack(entries, "id"), UNKNOWN)[places])
