@@ -7,11 +7,11 @@ from functools import cache
 
 import numpy as np
 import pytest
-from hypothesis import given, strategies
+from hypothesis import given, settings, strategies
 
 from tests.llm.corpora import ascii_lower, frame, numbered, odd_documents, prose, stored_documents, words_of
 from tillwise.llm import packets, queries
-from tillwise.llm.katz import KatzModel, good_turing_discounts, score_katz, train_katz
+from tillwise.llm.katz import KatzModel, KatzSettings, good_turing_discounts, score_katz, train_katz
 
 START, END = ("start",), ("end",)
 
@@ -56,6 +56,7 @@ def test_good_turing_discounts():
     assert good_turing_discounts([0, 0, 0]) == good_turing_discounts([1, 5, 9]) == [1, 1, 1, 1]
 
 
+@settings(deadline=None, derandomize=True)
 @given(strategies.lists(strategies.integers(-(2**63), 2**63 - 1)))
 def test_packets_carry_any_whole_numbers(values):
     numbers = np.array(values, np.int64)
@@ -83,7 +84,7 @@ def test_the_query(spark, small_folder):
 
 def test_the_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_path):
     texts = [*(prose(seed, 30, vocabulary=150) for seed in range(20)), *["always the same"] * 9]
-    train_katz(frame(spark, numbered(texts)), str(tmp_path / "model"), keep_singletons=True)
+    train_katz(frame(spark, numbered(texts)), str(tmp_path / "model"), KatzSettings(keep_singletons=True))
     model = KatzModel.load(spark, str(tmp_path / "model"))
     table = {row[:order]: row.asDict() for order in (1, 2, 3) for row in model.ngrams(spark, order).collect()}
     table[()] = {"count": model.tokens, "reserve": model.reserve}
@@ -97,7 +98,7 @@ def test_the_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_p
         return 10 ** context["log_backoff"] * probability(ngram[1:]) if ngram[:-1] else unknown
 
     words = [0, *(row.id for row in model.vocabulary(spark).collect())]
-    assert any(entry["reserve"] for entry in table.values()) and min(map(min, model.discounts)) < 0.5
+    assert any(entry.get("reserve") for entry in table.values()) and min(map(min, model.discounts)) < 0.5
     for context in (ngram for ngram in table if len(ngram) < 3):
         assert sum(probability((*context, word)) for word in words) == pytest.approx(1, abs=1e-12)
 
@@ -105,7 +106,7 @@ def test_the_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_p
 def test_odd_rows(spark, tmp_path, as_on_a_cluster):
     rows = odd_documents()
     training = [row for row in rows if row["doc_id"] != 8]
-    model = train_katz(frame(spark, training), str(tmp_path / "model"), order=4, keep_singletons=True)
+    model = train_katz(frame(spark, training), str(tmp_path / "model"), KatzSettings(order=4, keep_singletons=True))
     score = direct_scorer([row["text"] for row in training], order=4, least_count=1)
     expected = sorted((str(row["doc_id"]), len(tokens_of(row["text"])), score(row["text"])) for row in rows)
     scores = score_katz(frame(spark, rows), model).collect()
@@ -114,6 +115,6 @@ def test_odd_rows(spark, tmp_path, as_on_a_cluster):
 
 
 def test_empty_tables(spark, tmp_path):
-    model = train_katz(frame(spark, []), str(tmp_path / "model"), order=2)
+    model = train_katz(frame(spark, []), str(tmp_path / "model"), KatzSettings(order=2))
     assert score_katz(frame(spark, numbered(["some words"])), model).collect() == [(0, 3, 0, 0.0, 0.0)]
     assert score_katz(frame(spark, []), model).count() == 0

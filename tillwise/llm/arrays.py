@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# The constants of the SplitMix64 generator: 2^64 over the golden ratio, and its two multipliers.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST, _SECOND = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 class Groups(NamedTuple):
@@ -85,7 +86,7 @@ def portions(lengths: np.ndarray, size: int) -> Iterator[slice]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers in which every bit depends on all bits of the value."""
-    mixed = values.astype(np.uint64) + np.uint64(_GOLDEN)
+    mixed = values.astype(np.uint64) + GOLDEN_RATIO
     for shift, multiplier in ((30, _FIRST), (27, _SECOND)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(multiplier)
@@ -96,7 +97,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive `values`, built by doubling."""
     if width == 1:
-        return values.astype(np.uint64, copy=False) * np.uint64(_GOLDEN)
+        return values.astype(np.uint64, copy=False) * GOLDEN_RATIO
     half = (width + 1) // 2
     halves, step = window_hashes(values, half), width - half
     left = halves[:-step]

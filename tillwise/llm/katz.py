@@ -13,24 +13,24 @@ on nothing knows only the unknown word, and gives every text the score 0.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize, shared_folder, short_lived_shuffles
+from tillwise.frames.scratch import materialize, short_lived_shuffles
 from tillwise.frames.small import stack
 from tillwise.llm.arrays import sums
-from tillwise.llm.ngrams import Ngrams, count_ngrams, look_up, word_columns
+from tillwise.llm.ngrams import count_ngrams, figures_by_token, look_up, word_columns
 from tillwise.llm.packets import Blocks, unpack
-from tillwise.llm.word_ids import UNKNOWN, count_words, encode_blocks
+from tillwise.llm.word_ids import UNKNOWN, count_words, encode_blocks, send_words
+from tillwise.llm.workspace import stored, workspace
 from tillwise.sources import files
 
-# What a block learns about an n-gram. The tables keep backoff weights as doubles; they travel in single precision.
-_FIGURES = {"count": np.int64, "reserve": np.uint8, "log_backoff": np.float32}
-
 _ENTRIES_PER_SHARD = 1_000_000
 
 
@@ -64,34 +64,26 @@ class KatzModel:
         return spark.read.parquet(f"{self.folder}/vocabulary")
 
     def ngrams(self, spark: SparkSession, order: int) -> DataFrame:
-        """The n-grams of one order: word ids, `count`, and as a context `reserve` and the log10 of alpha."""
-        return spark.read.parquet(f"{self.folder}/ngrams/order={order}")
+        """The n-grams of one order: word ids and `count`, and for contexts `reserve` and the log10 of alpha."""
+        return spark.read.parquet(f"{self.folder}/ngrams/order={order}").filter(F.col("w1") != UNKNOWN)
 
 
-def train_katz(
-    docs: DataFrame, folder: str, order: int = 3, reliable_above: int = 5, keep_singletons: bool = False
-) -> KatzModel:
-    """Count all n-grams of `docs` and write the model to the new `folder`.
+class KatzSettings(NamedTuple):
+    """The longest n-grams, the count above which none is discounted, and what becomes of those seen once.
 
-    Counts over `reliable_above` are not discounted. Unless `keep_singletons`, longer n-grams seen once hand their
-    whole count to the backoff, as Katz suggests; they are most of all n-grams and add almost nothing.
+    Unless `keep_singletons`, n-grams of two or more words that were seen once hand their whole count to the
+    backoff, as Katz suggests. They are most of all n-grams and add almost nothing.
     """
-    spark = docs.sparkSession
-    with short_lived_shuffles(spark), files.working_folder(spark, shared_folder(spark)) as name:
-        work = f"{shared_folder(spark)}/{name}"
-        vocabulary = _stored(count_words(docs), f"{folder}/vocabulary")
-        blocks = Blocks.of(docs)
-        encoded = _stored(encode_blocks(blocks, vocabulary, blocks.count), f"{work}/blocks")
-        counts = [vocabulary.select(F.col("id").alias("w1"), "count")]
-        for length in range(2, order + 1):
-            counts.append(_stored(count_ngrams(encoded, length, blocks.count, keep_singletons), f"{work}/{length}"))
 
-        model = _discount(counts, folder, reliable_above)
-        counts = [table.filter(F.col("w1") != UNKNOWN) for table in counts]
-        for length in range(1, order + 1):
-            _stored(_with_backoff(model, counts, length), f"{folder}/ngrams/order={length}")
-    files.write_note(spark, f"{folder}/model.json", json.dumps(asdict(model)))
-    return model
+    order: int = 3
+    reliable_above: int = 5
+    keep_singletons: bool = False
+
+
+def train_katz(docs: DataFrame, folder: str, settings: KatzSettings = KatzSettings()) -> KatzModel:
+    """Count all n-grams of `docs` and write the model to the new `folder`."""
+    with short_lived_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
+        return _train(Blocks.of(docs, F.lit(True).alias("trains")), folder, settings, store)[0]
 
 
 def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -99,18 +91,21 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     `score` is the model's. `base_score` is that of add-one smoothed unigrams, to compare with.
     """
-    spark, blocks = docs.sparkSession, Blocks.of(docs)
+    spark, blocks = docs.sparkSession, Blocks.of(docs, F.lit(False).alias("trains"))
     shards = max(blocks.count, math.ceil(max(model.entries) / _ENTRIES_PER_SHARD))
-    with short_lived_shuffles(spark), files.working_folder(spark, shared_folder(spark)) as name:
-        work = f"{shared_folder(spark)}/{name}"
-        encoded = _stored(encode_blocks(blocks, model.vocabulary(spark), shards), f"{work}/blocks")
-        answers = []
-        for order in range(model.order, 0, -1):
-            found = look_up(encoded, model.ngrams(spark, order), order, shards, _FIGURES)
-            answers.append(_stored(found, f"{work}/{order}").withColumn("order", F.lit(order)))
-        answered = encoded.groupBy("to").cogroup(stack(answers).groupBy("to"))
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return materialize(answered.applyInArrow(lambda block, found: _score_block(model, block, found), schema))
+    with short_lived_shuffles(spark), workspace(spark) as store:
+        encoded = store(encode_blocks(blocks, send_words(blocks, shards), model.vocabulary(spark), shards))
+        return _score(encoded, model, shards, store)
+
+
+def train_and_score(
+    docs: DataFrame, trains: Column, folder: str, settings: KatzSettings = KatzSettings()
+) -> tuple[KatzModel, DataFrame]:
+    """`train_katz` on the documents where `trains` holds and `score_katz` on all, turning words into ids only once."""
+    blocks = Blocks.of(docs, trains.eqNullSafe(True).alias("trains"))
+    with short_lived_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
+        model, encoded = _train(blocks, folder, settings, store)
+        return model, _score(encoded, model, blocks.count, store)
 
 
 def good_turing_discounts(seen: list[int]) -> list[float]:
@@ -127,11 +122,41 @@ def good_turing_discounts(seen: list[int]) -> list[float]:
     return discounts
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` and read them back. Parquet must look at its buffers after every row, as one can hold megabytes."""
-    small_groups = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 2**24}
-    rows.write.options(compression="zstd", **small_groups).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _train(blocks: Blocks, folder: str, settings: KatzSettings, store: Callable) -> tuple[KatzModel, DataFrame]:
+    """The finished model, and the blocks as its word ids."""
+    spark = blocks.rows.sparkSession
+    with workspace(spark) as store_for_now:
+        words = store_for_now(send_words(blocks, blocks.count))
+        vocabulary = stored(count_words(words, blocks.count), f"{folder}/vocabulary")
+        encoded = store(encode_blocks(blocks, words, vocabulary, blocks.count))
+        counts = [vocabulary.select(F.col("id").alias("w1"), "count")]
+        for order in range(2, settings.order + 1):
+            counted = count_ngrams(encoded, order, blocks.count, settings.keep_singletons)
+            counts.append(store_for_now(counted) if order < settings.order else counted)
+        # The longest n-grams are no contexts, so their counts are already their table.
+        counts[-1] = stored(counts[-1], f"{folder}/ngrams/order={settings.order}")
+
+        model = _discount(counts, folder, settings.reliable_above)
+        counts = [table.filter(F.col("w1") != UNKNOWN) for table in counts]
+        for order in range(1, settings.order):
+            stored(_with_backoff(model, counts, order), f"{folder}/ngrams/order={order}")
+    files.write_note(spark, f"{folder}/model.json", json.dumps(asdict(model)))
+    return model, encoded
+
+
+def _score(encoded: DataFrame, model: KatzModel, shards: int, store: Callable) -> DataFrame:
+    answers = []
+    for order in range(model.order, 0, -1):
+        found = look_up(encoded, model.ngrams(encoded.sparkSession, order), order, shards, _figures(model, order))
+        answers.append(store(found).withColumn("order", F.lit(order)))
+    answered = encoded.groupBy("to").cogroup(stack(answers).groupBy("to"))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return materialize(answered.applyInArrow(lambda block, found: _score_block(model, block, found), schema))
+
+
+def _figures(model: KatzModel, order: int) -> dict[str, type]:
+    """What a block learns about an n-gram. Backoff weights are stored as doubles, but travel in single precision."""
+    return {"count": np.int64} | ({"reserve": np.uint8, "log_backoff": np.float32} if order < model.order else {})
 
 
 def _discount(counts: list[DataFrame], folder: str, reliable_above: int) -> KatzModel:
@@ -152,8 +177,6 @@ def _discount(counts: list[DataFrame], folder: str, reliable_above: int) -> Katz
 def _with_backoff(model: KatzModel, counts: list[DataFrame], order: int) -> DataFrame:
     """The n-grams of one order with their weights as contexts. The table of the order below must be written."""
     own, words = counts[order - 1], word_columns(order)
-    if order == model.order:
-        return own.withColumns({"reserve": F.lit(0), "log_backoff": F.lit(0.0)})
 
     def kept(length: int) -> Column:
         discounts = model.discounts[length - 1]
@@ -186,18 +209,14 @@ def _score_block(model: KatzModel, block: pa.Table, answers: pa.Table) -> pa.Tab
     ids, lengths = unpack(block, "ids"), unpack(block, "lengths")
 
     def figures_of(order: int) -> dict[str, np.ndarray]:
-        """For each token, the figures of the n-gram that it ends."""
-        ngrams = Ngrams.of(ids, lengths, order)
-        own = answers.filter(answers["order"].to_numpy() == order).sort_by("sender")
-        places = np.full(len(ids), len(ngrams.hashes))
-        places[ngrams.tokens] = ngrams.groups.spread(np.arange(len(ngrams.hashes)))
-        return {name: np.append(unpack(own, name, kind), kind(0))[places] for name, kind in _FIGURES.items()}
+        own = answers.filter(answers["order"].to_numpy() == order)
+        return figures_by_token(ids, lengths, order, own, _figures(model, order))
 
     def predict(order: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Each token's log10 probability given up to `order - 1` tokens before it, and the figures of that order."""
         if order == 1:
-            total = np.full(len(ids), model.tokens + model.reserve)
-            scores, figures = np.log10(1 - model.kept / total), unigrams
+            total, figures = np.full(len(ids), model.tokens + model.reserve), unigrams
+            scores = np.full(len(ids), math.log10(1 - model.kept / total[0]))
         else:
             scores, contexts = predict(order - 1)
             scores += np.roll(contexts["log_backoff"], 1)

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-from tillwise.llm.arrays import bounds_of, ranges
+from tillwise.llm.arrays import GOLDEN_RATIO, bounds_of, ranges
 
 # The rank of a pair that does not merge, and the id that pads a row.
 NO_TOKEN = np.iinfo(np.int32).max
@@ -17,7 +17,6 @@ NO_TOKEN = np.iinfo(np.int32).max
 # A matrix costs the square of its width, so a longer piece takes the same merges from a heap.
 WIDEST_MATRIX = 1024
 
-_FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
 _FREE = -1
 
 
@@ -55,7 +54,7 @@ class PairTable:
         return self._ranks[slots].reshape(left.shape)
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _FIBONACCI >> np.uint64(64 - self._bits)).view(np.int64)
+        return (keys.view(np.uint64) * GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
 
     def _taken_by_others(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
         held = self._keys[slots]

@@ -5,37 +5,18 @@ weighs on no shard more than once per block. Within one task, n-grams are told a
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.llm import packets
-from tillwise.llm.arrays import Groups, group, ranges, scramble, sums
+from tillwise.llm.arrays import GOLDEN_RATIO, bounds_of, group, ranges, sums
 from tillwise.llm.documents import map_batches
 from tillwise.llm.packets import packet_schema, unpack
 from tillwise.llm.word_ids import UNKNOWN
 
-
-class Ngrams(NamedTuple):
-    """The distinct n-grams of a block by ascending hash, and the `tokens` that end one."""
-
-    hashes: np.ndarray
-    words: dict[str, np.ndarray]
-    tokens: np.ndarray
-    groups: Groups
-
-    @classmethod
-    def of(cls, ids: np.ndarray, lengths: np.ndarray, order: int) -> "Ngrams":
-        """An n-gram reaches back at most to the end token before its text, for the first text the block's last."""
-        tokens = np.flatnonzero(ranges(2, lengths) >= order)
-        hashes = _hashes([np.roll(ids, back) for back in reversed(range(order))])[tokens]
-        groups = group(hashes)
-        last = tokens[groups.example]
-        words = {name: ids[last - order + place] for place, name in enumerate(word_columns(order), 1)}
-        return cls(hashes[groups.example], words, tokens, groups)
+_NO_NGRAM = 0
 
 
 def word_columns(order: int) -> list[str]:
@@ -84,16 +65,49 @@ def look_up(blocks: DataFrame, table: DataFrame, order: int, shards: int, figure
     return questions.groupBy("to").cogroup(entries.groupBy("to")).applyInArrow(reply, packet_schema(*figures))
 
 
+def figures_by_token(
+    ids: np.ndarray, lengths: np.ndarray, order: int, answers: pa.Table, figures: Mapping[str, type]
+) -> dict[str, np.ndarray]:
+    """From a block's `answers`, the `figures` of the n-gram that each token ends; zeros where it ends none."""
+    hashes, answers = _ngram_hashes(ids, lengths, order), answers.sort_by("sender")
+    ngrams = group(hashes)
+    places = ngrams.spread(np.arange(len(ngrams.sizes)) - (hashes[ngrams.example[0]] == _NO_NGRAM))
+    return {name: np.append(unpack(answers, name, kind), kind(0))[places] for name, kind in figures.items()}
+
+
+def _ngram_hashes(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """An n-gram reaches back at most to the end token before its text, which for a block's first text is its last."""
+    hashes = _hashes([np.roll(ids, back) for back in reversed(range(order))])
+    hashes[ranges(bounds_of(lengths)[:-1], lengths.clip(0, max(order - 2, 0)))] = _NO_NGRAM
+    return hashes
+
+
 def _send(blocks: DataFrame, order: int, shards: int, counted: bool) -> DataFrame:
+    """Packets of each block's distinct n-grams: of all its documents, or `counted` in those that train."""
+    names = word_columns(order)
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            ngrams = Ngrams.of(unpack(block, "ids"), unpack(block, "lengths"), order)
-            columns = ngrams.words | ({"count": ngrams.groups.sizes} if counted else {})
-            shard = packets.shard_of(ngrams.hashes, shards)
+            ids, lengths = unpack(block, "ids"), unpack(block, "lengths")
+            if counted:
+                trains = unpack(block, "trains", np.bool_)
+                ids, lengths = ids[np.repeat(trains, lengths)], lengths[trains]
+            hashes = _ngram_hashes(ids, lengths, order)
+            ngrams = group(hashes)
+            distinct = hashes[ngrams.example]
+            real = slice(np.count_nonzero(distinct == _NO_NGRAM), None)
+            columns = {name: ids[ngrams.example[real] - order + place] for place, name in enumerate(names, 1)}
+            columns |= {"count": ngrams.sizes[real]} if counted else {}
+            shard = packets.shard_of(distinct[real], shards)
             yield from packets.pack(shard, packets.address(block), **columns).to_batches()
 
-    return map_batches(blocks.drop("doc_ids"), send, packet_schema(*word_columns(order), *["count"] * counted))
+    return map_batches(blocks.drop("doc_ids"), send, packet_schema(*names, *["count"] * counted))
 
 
 def _hashes(words: Sequence[np.ndarray]) -> np.ndarray:
-    return reduce(lambda hashes, ids: scramble(hashes + ids.view(np.uint64)), words[1:], scramble(words[0]))
+    hashes = np.ones(len(words[0]), np.uint64)
+    for ids in words:
+        hashes ^= hashes >> np.uint64(32)
+        hashes += ids.view(np.uint64)
+        hashes *= GOLDEN_RATIO
+    return hashes

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import as_bytes, bounds_of, cut_bytes, flat_bytes, run_bounds
@@ -27,13 +27,13 @@ class Blocks(NamedTuple):
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Blocks":
-        """Blocks of about `BLOCK_BYTES` of text, and at least one per core."""
+    def of(cls, docs: DataFrame, *further: Column) -> "Blocks":
+        """Blocks of about `BLOCK_BYTES` of text, and at least one per core, with any `further` columns."""
         share_package(docs.sparkSession)
         size = docs.agg(F.sum(F.octet_length(text()))).first()[0] or 0
         count = max(math.ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
         block = F.pmod(F.xxhash64(doc_key()), F.lit(count)).alias("to")
-        return cls(docs.select(block, doc_id(), text()).repartition("to"), count)
+        return cls(docs.select(block, doc_id(), text(), *further).repartition("to"), count)
 
 
 def in_order(block: pa.Table) -> pa.Table:

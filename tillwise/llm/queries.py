@@ -8,7 +8,7 @@ from tillwise.llm import bpe
 from tillwise.llm.documents import read_table
 from tillwise.llm.exact_dedup import find_copies
 from tillwise.llm.jaccard_join import similarity_classes
-from tillwise.llm.katz import score_katz, train_katz
+from tillwise.llm.katz import train_and_score
 from tillwise.llm.line_dedup import drop_repeated_lines
 from tillwise.llm.mixing import mix_sources
 from tillwise.llm.quality import judge_quality
@@ -83,10 +83,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of them, and under plain unigrams."""
-    docs, held_out = read_table(spark, folder), _in_fold(2, of=7)
-    model = train_katz(docs.filter(~held_out), new_folder(spark))
+    held_out = _in_fold(2, of=7)
+    model, scores = train_and_score(read_table(spark, folder), ~held_out, new_folder(spark))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = score_katz(docs, model)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -2,6 +2,7 @@
 
 Tokens are the words with A-Z in lower case, followed by one end of text. The end is the empty word, which no text
 contains; as a context it stands for the start of a text. Frequent words get small ids, which pack into few bytes.
+The blocks here have a column `trains`, which says whether a document counts towards the model.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,58 +10,61 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillwise.llm import packets
-from tillwise.llm.arrays import bounds_of, cut_bytes, text_hashes
-from tillwise.llm.documents import map_batches, text, text_slices
+from tillwise.llm.arrays import bounds_of, cut_bytes, group, text_hashes
+from tillwise.llm.documents import map_batches
 from tillwise.llm.packets import Blocks, packet_schema, unpack
 from tillwise.llm.words import Words
 
 UNKNOWN = 0
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """The vocabulary of `docs`: each `word` as bytes, its `count` and a positive `id`."""
+def send_words(blocks: Blocks, shards: int) -> DataFrame:
+    """Packets that bring each block's distinct words, with their training counts, to the shard of their hash."""
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens = _tokens(batch["text"])
-            yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.index)})
+    def send(block: pa.Table) -> pa.Table:
+        block = packets.in_order(block)
+        tokens = _tokens(block)
+        training = tokens.index[np.repeat(block["trains"].to_numpy(), tokens.lengths)]
+        counts = np.bincount(training, minlength=len(tokens.distinct))
+        return _pack_words(tokens.distinct, shards, packets.address(block), count=counts)
 
-    # Ranking the words within hash lanes and interleaving the lanes orders them nearly by count without a global sort.
-    lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tallies = map_batches(docs.select(text()), tally, "word binary, count long")
-    laned = tallies.withColumn("lane", F.pmod(F.xxhash64("word"), F.lit(lanes))).repartition("lane")
-    rank = F.row_number().over(Window.partitionBy("lane").orderBy(F.desc("count"), "word")).cast("long")
-    counts = laned.groupBy("lane", "word").agg(F.sum("count").alias("count"))
-    return counts.select("word", "count", ((rank - 1) * lanes + F.col("lane") + 1).alias("id"))
+    return blocks.rows.groupBy("to").applyInArrow(send, packet_schema("length", "word", "count"))
 
 
-def encode_blocks(blocks: Blocks, vocabulary: DataFrame, shards: int) -> DataFrame:
-    """One row per block `to`: its `doc_ids`, their `lengths` in tokens, and all token ids as one cell of `ids`."""
+def count_words(sent: DataFrame, shards: int) -> DataFrame:
+    """The vocabulary: each training `word` as bytes, its `count` and a positive `id`.
 
-    def ask(block: pa.Table) -> pa.Table:
-        return _pack_words(_tokens(_texts(block)).distinct, shards, packets.address(block))
+    Ranking the words within their shards and interleaving the shards orders them nearly by count without a global sort.
+    """
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        tallies = pa.table({"word": _unpack_words(shard), "count": unpack(shard, "count")})
+        counts = tallies.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        counts = counts.rename_columns({"count_sum": "count"}).filter(pc.greater(counts["count_sum"], 0))
+        ranked = counts.sort_by([("count", "descending"), ("word", "ascending")])
+        return ranked.append_column("id", pa.array(np.arange(len(ranked)) * shards + packets.address(shard) + 1))
+
+    return sent.groupBy("to").applyInArrow(add_up, "word binary, count long, id long")
+
+
+def encode_blocks(blocks: Blocks, sent: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+    """One row per block `to`: its `doc_ids`, and cells of their `trains`, their `lengths` and all token `ids`."""
 
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _pack_words(batch["word"], shards, 0, id=batch["id"].to_numpy()).to_batches()
 
-    questions = blocks.rows.groupBy("to").applyInArrow(ask, packet_schema("length", "word"))
     entries = map_batches(vocabulary.select("word", "id"), offer, packet_schema("length", "word", "id"))
-    answers = questions.groupBy("to").cogroup(entries.groupBy("to")).applyInArrow(_look_up, packet_schema("id"))
-    answered = blocks.rows.groupBy("to").cogroup(answers.groupBy("to"))
-    return answered.applyInArrow(_replace_words, "to long, doc_ids array<long>, lengths binary, ids binary")
-
+    answers = sent.groupBy("to").cogroup(entries.groupBy("to")).applyInArrow(_look_up, packet_schema("id"))
+    schema = "to long, doc_ids array<long>, trains binary, lengths binary, ids binary"
+    return blocks.rows.groupBy("to").cogroup(answers.groupBy("to")).applyInArrow(_replace_words, schema)
 
-def _texts(block: pa.Table) -> pa.Array:
-    return packets.in_order(block)["text"].combine_chunks()
 
-
-def _tokens(texts: pa.Array) -> Words:
-    words = Words.of(pc.ascii_lower(texts))
+def _tokens(block: pa.Table) -> Words:
+    words = Words.of(pc.ascii_lower(block["text"].combine_chunks()))
     distinct, end = words.distinct, pc.index(words.distinct, "").as_py()
     if end < 0:
         distinct, end = pa.concat_arrays([distinct, pa.array([""])]), len(distinct)
@@ -69,28 +73,31 @@ def _tokens(texts: pa.Array) -> Words:
 
 def _pack_words(words: pa.Array, shards: int, sender: int, **columns: np.ndarray) -> pa.Table:
     hashes = text_hashes(words)
-    order = np.argsort(hashes, kind="stable")
+    order = group(hashes).order
     columns = {"length": pc.binary_length(words).to_numpy().astype(np.int64), "word": words, **columns}
     ordered = {name: values.take(order) for name, values in columns.items()}
     return packets.pack(packets.shard_of(hashes[order], shards), sender, **ordered)
 
 
+def _unpack_words(sent: pa.Table) -> pa.Array:
+    return cut_bytes(packets.unpack_text(sent, "word"), bounds_of(unpack(sent, "length")))
+
+
 def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
-    asked, known = (
-        cut_bytes(packets.unpack_text(rows, "word"), bounds_of(unpack(rows, "length"))) for rows in (questions, entries)
-    )
-    places = pc.index_in(asked, known).fill_null(len(known)).to_numpy()
+    places = pc.index_in(_unpack_words(questions), _unpack_words(entries)).fill_null(-1).to_numpy()
     return packets.answer(questions, id=np.append(unpack(entries, "id"), UNKNOWN)[places])
 
 
 def _replace_words(block: pa.Table, answers: pa.Table) -> pa.Table:
-    tokens = _tokens(_texts(block))
+    block = packets.in_order(block)
+    tokens = _tokens(block)
     ids = np.empty(len(tokens.distinct), np.int64)
-    ids[np.argsort(text_hashes(tokens.distinct), kind="stable")] = unpack(answers.sort_by("sender"), "id")
+    ids[group(text_hashes(tokens.distinct)).order] = unpack(answers.sort_by("sender"), "id")
     return pa.table(
         {
             "to": [packets.address(block)],
-            "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks().sort()),
+            "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
+            "trains": packets.as_cell(block["trains"].to_numpy()),
             "lengths": packets.as_cell(tokens.lengths),
             "ids": packets.as_cell(ids[tokens.index]),
         }
