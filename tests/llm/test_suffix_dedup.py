@@ -8,6 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from tests.comparing import plan_of
 from tests.llm.corpora import bag, document, frame, numbered, odd_documents, prose, stored_documents
 from tillwise.llm import queries
 from tillwise.llm.previous_factors import longest_previous_factors
@@ -72,5 +73,12 @@ def test_odd_rows(spark, as_on_a_cluster):
     assert found(spark, rows) == brute_force(rows)
 
 
+def test_the_texts_are_shuffled_once_even_if_they_come_from_a_join(spark):
+    docs = frame(spark, numbered([prose(1, 40)] * 3)).join(spark.range(2).toDF("doc_id"), "doc_id")
+    result = drop_repeated_passages(docs)
+    assert sorted((row.doc_id, len(row.spans)) for row in result.collect()) == [(0, 0), (1, 1)]
+    assert plan_of(result).count("ReusedExchange") == 2
+
+
 def test_an_empty_table(spark):
     assert not found(spark, [])

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,11 @@ def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> Dat
     return rows.mapInArrow(run, schema)
 
 
+def cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """The groups of two tables side by side. Naming the columns anew lets one table derive from the other."""
+    return left.toDF(*left.columns).groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `SLICE_BYTES` of `text`."""
     for batch in batches:

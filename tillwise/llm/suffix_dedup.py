@@ -31,7 +31,7 @@ from tillwise.llm.arrays import (
     text_hashes,
     window_hashes,
 )
-from tillwise.llm.documents import LAST_ID
+from tillwise.llm.documents import LAST_ID, cogroup
 from tillwise.llm.packets import Blocks, packet_schema, unpack
 from tillwise.llm.previous_factors import longest_previous_factors, padded_rows
 
@@ -54,17 +54,17 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 50, frequent_anchor
     neither is earlier. Rows with a null id come after all others.
     """
     blocks = Blocks.of(docs)
-    search, texts = _Search(min_bytes, frequent_anchor, blocks.count), blocks.rows.groupBy("to")
-    anchors = texts.applyInArrow(lambda block: search.ask(block), packet_schema("anchor", "count"))
+    search = _Search(min_bytes, frequent_anchor, blocks.count)
+    anchors = blocks.rows.groupBy("to").applyInArrow(lambda block: search.ask(block), packet_schema("anchor", "count"))
     kinds = anchors.groupBy("to").applyInArrow(lambda asked: search.classify(asked), packet_schema("kind"))
-    pieces = texts.cogroup(kinds.groupBy("to")).applyInArrow(
+    pieces = cogroup(blocks.rows, kinds, "to").applyInArrow(
         lambda block, answers: search.send_pieces(block, answers),
         packet_schema("start", "length", "behind", "position", "array", "piece"),
     )
     spans = pieces.groupBy("to").applyInArrow(
         lambda sent: search.match(sent), packet_schema("start", "length", "behind")
     )
-    return texts.cogroup(spans.groupBy("to")).applyInArrow(
+    return cogroup(blocks.rows, spans, "to").applyInArrow(
         lambda block, found: search.cut(block, found),
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
