@@ -27,7 +27,7 @@ from tillwise.frames.small import stack
 from tillwise.llm.arrays import sums
 from tillwise.llm.ngrams import count_ngrams, figures_by_token, look_up, word_columns
 from tillwise.llm.packets import Blocks, unpack
-from tillwise.llm.word_ids import UNKNOWN, count_words, encode_blocks, send_words
+from tillwise.llm.word_ids import UNKNOWN, count_words, encode_blocks, split_blocks
 from tillwise.llm.workspace import stored, workspace
 from tillwise.sources import files
 
@@ -94,7 +94,9 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     spark, blocks = docs.sparkSession, Blocks.of(docs, F.lit(False).alias("trains"))
     shards = max(blocks.count, math.ceil(max(model.entries) / _ENTRIES_PER_SHARD))
     with short_lived_shuffles(spark), workspace(spark) as store:
-        encoded = store(encode_blocks(blocks, send_words(blocks, shards), model.vocabulary(spark), shards))
+        with workspace(spark) as store_for_now:
+            split = store_for_now(split_blocks(blocks, shards))
+            encoded = store(encode_blocks(split, model.vocabulary(spark), shards))
         return _score(encoded, model, shards, store)
 
 
@@ -126,9 +128,10 @@ def _train(blocks: Blocks, folder: str, settings: KatzSettings, store: Callable)
     """The finished model, and the blocks as its word ids."""
     spark = blocks.rows.sparkSession
     with workspace(spark) as store_for_now:
-        words = store_for_now(send_words(blocks, blocks.count))
-        vocabulary = stored(count_words(words, blocks.count), f"{folder}/vocabulary")
-        encoded = store(encode_blocks(blocks, words, vocabulary, blocks.count))
+        split = store_for_now(split_blocks(blocks, blocks.count))
+        vocabulary = stored(count_words(split, blocks.count), f"{folder}/vocabulary")
+        encoded = store(encode_blocks(split, vocabulary, blocks.count))
+    with workspace(spark) as store_for_now:
         counts = [vocabulary.select(F.col("id").alias("w1"), "count")]
         for order in range(2, settings.order + 1):
             counted = count_ngrams(encoded, order, blocks.count, settings.keep_singletons)
@@ -175,7 +178,11 @@ def _discount(counts: list[DataFrame], folder: str, reliable_above: int) -> Katz
 
 
 def _with_backoff(model: KatzModel, counts: list[DataFrame], order: int) -> DataFrame:
-    """The n-grams of one order with their weights as contexts. The table of the order below must be written."""
+    """The n-grams of one order with their weights as contexts. The table of the order below must be written.
+
+    A tail is an n-gram without its first word. Very many n-grams share the commonest tails; nothing depends on
+    how those joins are partitioned, so adaptive execution is free to split them.
+    """
     own, words = counts[order - 1], word_columns(order)
 
     def kept(length: int) -> Column:
@@ -221,9 +228,9 @@ def _score_block(model: KatzModel, block: pa.Table, answers: pa.Table) -> pa.Tab
             scores, contexts = predict(order - 1)
             scores += np.roll(contexts["log_backoff"], 1)
             total, figures = np.roll(contexts["count"] + contexts["reserve"], 1), figures_of(order)
-        stored = np.flatnonzero(figures["count"])
-        count = figures["count"][stored]
-        scores[stored] = np.log10(np.take(model.discounts[order - 1], count, mode="clip") * count / total[stored])
+        seen = np.flatnonzero(figures["count"])
+        count = figures["count"][seen]
+        scores[seen] = np.log10(np.take(model.discounts[order - 1], count, mode="clip") * count / total[seen])
         return scores, figures
 
     unigrams = figures_of(1)

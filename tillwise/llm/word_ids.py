@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillwise.llm import packets
 from tillwise.llm.arrays import bounds_of, cut_bytes, group, text_hashes
@@ -20,21 +20,31 @@ from tillwise.llm.words import Words
 
 UNKNOWN = 0
 
+_BLOCK_FIELDS = "doc_ids array<long>, trains binary, lengths binary, ids binary"
 
-def send_words(blocks: Blocks, shards: int) -> DataFrame:
-    """Packets that bring each block's distinct words, with their training counts, to the shard of their hash."""
 
-    def send(block: pa.Table) -> pa.Table:
-        block = packets.in_order(block)
-        tokens = _tokens(block)
-        training = tokens.index[np.repeat(block["trains"].to_numpy(), tokens.lengths)]
-        counts = np.bincount(training, minlength=len(tokens.distinct))
-        return _pack_words(tokens.distinct, shards, packets.address(block), count=counts)
+def split_blocks(blocks: Blocks, shards: int) -> DataFrame:
+    """The one pass over the texts. It gives two kinds of rows, so it must be stored before it is used.
 
-    return blocks.rows.groupBy("to").applyInArrow(send, packet_schema("length", "word", "count"))
+    Packets bring each block's distinct words, with their training counts, to the shard of their hash. One more row
+    holds the block itself, with each token's place among those words in place of its id.
+    """
+
+    def split(block: pa.Table) -> pa.Table:
+        tokens, trains, number = _tokens(block), block["trains"].to_numpy(), packets.address(block)
+        counts = np.bincount(tokens.index[np.repeat(trains, tokens.lengths)], minlength=len(tokens.distinct))
+        sent, order = _pack_words(tokens.distinct, shards, number, count=counts)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        cells = map(packets.as_cell, (trains, tokens.lengths, places[tokens.index]))
+        doc_ids = pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks())
+        itself = pa.table([[number], doc_ids, *cells], names=["to", "doc_ids", "trains", "lengths", "ids"])
+        return pa.concat_tables([sent, itself], promote_options="default")
+
+    return blocks.rows.groupBy("to").applyInArrow(split, f"{packet_schema('length', 'word', 'count')}, {_BLOCK_FIELDS}")
 
 
-def count_words(sent: DataFrame, shards: int) -> DataFrame:
+def count_words(split: DataFrame, shards: int) -> DataFrame:
     """The vocabulary: each training `word` as bytes, its `count` and a positive `id`.
 
     Ranking the words within their shards and interleaving the shards orders them nearly by count without a global sort.
@@ -47,20 +57,24 @@ def count_words(sent: DataFrame, shards: int) -> DataFrame:
         ranked = counts.sort_by([("count", "descending"), ("word", "ascending")])
         return ranked.append_column("id", pa.array(np.arange(len(ranked)) * shards + packets.address(shard) + 1))
 
-    return sent.groupBy("to").applyInArrow(add_up, "word binary, count long, id long")
+    return _words_by_shard(split).applyInArrow(add_up, "word binary, count long, id long")
 
 
-def encode_blocks(blocks: Blocks, sent: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+def encode_blocks(split: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
     """One row per block `to`: its `doc_ids`, and cells of their `trains`, their `lengths` and all token `ids`."""
 
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _pack_words(batch["word"], shards, 0, id=batch["id"].to_numpy()).to_batches()
+            yield from _pack_words(batch["word"], shards, 0, id=batch["id"].to_numpy())[0].to_batches()
 
     entries = map_batches(vocabulary.select("word", "id"), offer, packet_schema("length", "word", "id"))
-    answers = sent.groupBy("to").cogroup(entries.groupBy("to")).applyInArrow(_look_up, packet_schema("id"))
-    schema = "to long, doc_ids array<long>, trains binary, lengths binary, ids binary"
-    return blocks.rows.groupBy("to").cogroup(answers.groupBy("to")).applyInArrow(_replace_words, schema)
+    answers = _words_by_shard(split).cogroup(entries.groupBy("to")).applyInArrow(_look_up, packet_schema("id"))
+    blocks = split.filter("word IS NULL").select("to", "doc_ids", "trains", "lengths", "ids").groupBy("to")
+    return blocks.cogroup(answers.groupBy("to")).applyInArrow(_replace_places, f"to long, {_BLOCK_FIELDS}")
+
+
+def _words_by_shard(split: DataFrame) -> GroupedData:
+    return split.filter("word IS NOT NULL").select("to", "sender", "records", "length", "word", "count").groupBy("to")
 
 
 def _tokens(block: pa.Table) -> Words:
@@ -71,12 +85,13 @@ def _tokens(block: pa.Table) -> Words:
     return Words(distinct.cast(pa.binary()), np.insert(words.index, np.cumsum(words.lengths), end), words.lengths + 1)
 
 
-def _pack_words(words: pa.Array, shards: int, sender: int, **columns: np.ndarray) -> pa.Table:
+def _pack_words(words: pa.Array, shards: int, sender: int, **columns: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The packets, and the order in which they hold the words."""
     hashes = text_hashes(words)
     order = group(hashes).order
     columns = {"length": pc.binary_length(words).to_numpy().astype(np.int64), "word": words, **columns}
     ordered = {name: values.take(order) for name, values in columns.items()}
-    return packets.pack(packets.shard_of(hashes[order], shards), sender, **ordered)
+    return packets.pack(packets.shard_of(hashes[order], shards), sender, **ordered), order
 
 
 def _unpack_words(sent: pa.Table) -> pa.Array:
@@ -88,17 +103,6 @@ def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
     return packets.answer(questions, id=np.append(unpack(entries, "id"), UNKNOWN)[places])
 
 
-def _replace_words(block: pa.Table, answers: pa.Table) -> pa.Table:
-    block = packets.in_order(block)
-    tokens = _tokens(block)
-    ids = np.empty(len(tokens.distinct), np.int64)
-    ids[group(text_hashes(tokens.distinct)).order] = unpack(answers.sort_by("sender"), "id")
-    return pa.table(
-        {
-            "to": [packets.address(block)],
-            "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"].combine_chunks()),
-            "trains": packets.as_cell(block["trains"].to_numpy()),
-            "lengths": packets.as_cell(tokens.lengths),
-            "ids": packets.as_cell(ids[tokens.index]),
-        }
-    )
+def _replace_places(block: pa.Table, answers: pa.Table) -> pa.Table:
+    ids = unpack(answers.sort_by("sender"), "id")[unpack(block, "ids")]
+    return block.drop_columns("ids").append_column("ids", packets.as_cell(ids))
