@@ -25,6 +25,14 @@ def shuffles(rows) -> int:
     return plan_of(rows).count("Exchange hashpartitioning")
 
 
+def plans_behind(query, *arguments) -> str:
+    """The plans of a result and of every checkpoint made on the way to it."""
+    plans, checkpoint = [], DataFrame.checkpoint
+    with patch.object(DataFrame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)):
+        plans.append(plan_of(query(*arguments)))
+    return "\n".join(plans)
+
+
 def log_columns_read(rows) -> set[str]:
     (schema,) = re.findall(r"transaction_data.*ReadSchema: struct<(.*)>", plan_of(rows))
     return set(re.findall(r"(\w+):", schema))
@@ -39,8 +47,8 @@ def test_cleaning_filters_in_the_scan_and_shuffles_nothing(spark, small_folder):
 
 
 def test_a_choice_of_dates_reaches_the_scan(spark, small_folder):
-    march = report.star_slice(spark, small_folder, by=["store_id"], where={"year_month": "2024-03"})
-    assert "GreaterThanOrEqual(day_no,61), LessThanOrEqual(day_no,91)" in plan_of(march)
+    march = plans_behind(report.star_slice, spark, small_folder, ["store_id"], {"year_month": "2024-03"})
+    assert "GreaterThanOrEqual(day_no,61), LessThanOrEqual(day_no,91)" in march
 
 
 def test_only_the_columns_in_use_are_read(spark, small_folder):
@@ -90,14 +98,6 @@ def processed_folder(spark, odd_folder, tmp_path_factory) -> str:
     return output
 
 
-def plans_behind(query, *arguments) -> str:
-    """The plans of a result and of every checkpoint made on the way to it."""
-    plans, checkpoint = [], DataFrame.checkpoint
-    with patch.object(DataFrame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)):
-        plans.append(plan_of(query(*arguments)))
-    return "\n".join(plans)
-
-
 def steps_up_to_first_shuffle(plans: str) -> list[str]:
     """For each scan of the stored fact, the operators that its rows pass before they are shuffled."""
     lines, paths = plans.splitlines(), []
@@ -128,8 +128,8 @@ def test_measures_scan_rarely_and_shuffle_no_single_lines(spark, processed_folde
 
 
 def test_a_choice_of_dates_or_campaigns_opens_only_their_months(spark, processed_folder):
-    march = report.star_slice(spark, processed_folder, by=["store_id"], where={"year_month": "2024-03"})
-    assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2024-03-01[^]]*<= 2024-03-31", plan_of(march))
+    march = plans_behind(report.star_slice, spark, processed_folder, ["store_id"], {"year_month": "2024-03"})
+    assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2024-03-01[^]]*<= 2024-03-31", march)
     lift = plan_of(report.measures_any_selection(spark, processed_folder, ["redeemer_lift"], [], {"campaign": 2}))
     assert "GreaterThanOrEqual(day_no,370), LessThanOrEqual(day_no,470)" in lift
     assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2025-01-01", lift)

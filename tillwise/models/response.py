@@ -10,7 +10,6 @@ from tillwise.frames.joins import join_lookup
 from tillwise.frames.scratch import materialize
 from tillwise.frames.small import materialize_with_span, stack
 from tillwise.functions.amounts import or_zero, total_money
-from tillwise.functions.labels import UNKNOWN
 from tillwise.models.history import LOOKBACKS, daily_spend, history_until, log_amount, missed_visits
 from tillwise.models.linear import fit_least_squares, fit_probability, varies, weighted_sum
 from tillwise.operators.attribution import in_post_window, with_campaign

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.frames.concurrency import together
+from tillwise.frames.scratch import materialize
 from tillwise.functions.amounts import or_zero, total_money
 from tillwise.functions.labels import ACTIVE, AT_RISK, PRIVATE_BRAND
 from tillwise.measures.catalog import MEASURES, evaluate
-from tillwise.measures.selection import Dimensions, Filters, Selection
+from tillwise.measures.selection import HOUSEHOLD, Dimensions, Filters, Selection, add_subtotals
 from tillwise.star import StarSchema
 
 WEEKEND_PRIVATE_LABEL = {"year": 2025, "is_weekend": True, "brand": PRIVATE_BRAND, "lifecycle_stage": (ACTIVE, AT_RISK)}
@@ -33,9 +35,19 @@ def star_slice(
 ) -> DataFrame:
     """Total a slice of the sales; by default what current shoppers bought of the own brand on weekends of 2025."""
     dimensions, chosen = Dimensions(StarSchema(spark, folder, share_passes=True)), Selection.of(by, where)
-    dimensions.prepare(chosen)
-    baskets = dimensions.subtotals(dimensions.sales(chosen), chosen, per=["household_key", "basket_id"])
-    return baskets.groupBy(*chosen.by).agg(
+    of_households = chosen.within(HOUSEHOLD - {"household_key"})
+    of_lines, basket = chosen.without(of_households.attributes), ["household_key", "basket_id"]
+
+    def total_baskets() -> DataFrame:
+        subtotals = dimensions.subtotals(dimensions.sales(of_lines), of_lines, per=basket)
+        return materialize(subtotals.groupBy(*dict.fromkeys([*of_lines.by, *basket])).agg(*add_subtotals()))
+
+    def prepare_households() -> None:
+        if of_households.attributes:
+            dimensions.households(of_households.attributes)
+
+    baskets, _ = together(spark, total_baskets, prepare_households)
+    return dimensions.slice(baskets, of_households).groupBy(*chosen.by).agg(
         or_zero(F.sum("lines")).alias("transactions"),
         total_money("sales").alias("gross_sales"),
         F.countDistinct("basket_id").alias("baskets"),
