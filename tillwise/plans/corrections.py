@@ -29,8 +29,8 @@ from tillwise.operators.corrections import (
 from tillwise.operators.dimensions import dim_calendar, dim_household
 from tillwise.operators.lifecycle import with_current_status
 from tillwise.operators.rfm import score_households
-from tillwise.plans.refresh import refresh_star_schema, table_summary
-from tillwise.plans.support import ensure_stored, open_job
+from tillwise.plans.refresh import refresh_star_schema
+from tillwise.plans.support import ensure_stored, open_job, table_summary
 from tillwise.sources.raw import RawFolder
 from tillwise.sources.tables import (
     DIM_CALENDAR,

@@ -4,27 +4,18 @@ import json
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.small import stack
-from tillwise.functions.amounts import total_money
-from tillwise.plans.support import open_job, store
+from tillwise.plans.support import open_job, store, table_summary
 from tillwise.sources import files, tables
 from tillwise.sources.tables import Table
 from tillwise.star import StarSchema
 
 log = logging.getLogger(__name__)
 
-# The three tables that each account for all sales, and the column in which they do.
-_SALES_COLUMN = {
-    tables.FACT_TRANSACTIONS: "sales_value",
-    tables.DIM_RFM: "monetary",
-    tables.FACT_MONTHLY_SNAPSHOTS: "monthly_spend",
-}
-
 
 def refresh_star_schema(
     spark: SparkSession, folder: str, output: str | None = None, rules: Rules | None = None
@@ -53,16 +44,6 @@ def refresh_star_schema(
     return stack([table_summary(star, table) for table in tables.MODEL_TABLES])
 
 
-def table_summary(star: StarSchema, table: Table, *further: Column) -> DataFrame:
-    """One row on a stored table: its name, rows, households and sales, and any `further` aggregates."""
-    figures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
-    if "household_key" in table.columns:
-        figures.append(F.countDistinct("household_key").alias("households"))
-    if table in _SALES_COLUMN:
-        figures.append(total_money(_SALES_COLUMN[table]).alias("gross_sales"))
-    return star.table(table).agg(*figures, *further)
-
-
 def _start_or_resume(star: StarSchema, note: str) -> str:
     """The id of the unfinished run over the same inputs, or else of a new run."""
     stamp = files.version_stamp(star.spark, [star.raw.path(table) for table in tables.LOAD_INPUTS])

@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import Rules
 from tillwise.frames.concurrency import for_each
-from tillwise.functions.amounts import ratio
+from tillwise.functions.amounts import ratio, total_money
 from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.dimensions import dim_product
 from tillwise.sources.rule_files import binding_rules, note_rules
 from tillwise.sources.tables import (
     APPENDED_FILES,
     DIM_PRODUCT,
+    DIM_RFM,
+    FACT_MONTHLY_SNAPSHOTS,
     FACT_TRANSACTIONS,
     PRODUCT,
     RECEIVED_UPDATES,
@@ -29,6 +31,13 @@ log = logging.getLogger(__name__)
 # Names that an undeclared column of a till line cannot be stored under.
 RESERVED_LINE_NAMES = frozenset({*FACT_TRANSACTIONS.columns, "reject_reason", "change", "file_name", MONTH})
 
+# The three tables that each account for all sales, and the column in which they do.
+_SALES_COLUMN = {
+    FACT_TRANSACTIONS: "sales_value",
+    DIM_RFM: "monetary",
+    FACT_MONTHLY_SNAPSHOTS: "monthly_spend",
+}
+
 _LOGGED_ROWS = 60
 
 
@@ -92,6 +101,16 @@ def publish_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], Dat
     return dict(zip(reports, for_each(warehouse.spark, publish, reports)))
 
 
+def table_summary(star: StarSchema, table: Table, *further: Column) -> DataFrame:
+    """One row on a stored table: its name, rows, households and sales, and any `further` aggregates."""
+    figures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
+    if "household_key" in table.columns:
+        figures.append(F.countDistinct("household_key").alias("households"))
+    if table in _SALES_COLUMN:
+        figures.append(total_money(_SALES_COLUMN[table]).alias("gross_sales"))
+    return star.table(table).agg(*figures, *further)
+
+
 def _store_sales(star: StarSchema) -> None:
     """Write the sales fact, and count what cleaning removes in the same pass.
 
