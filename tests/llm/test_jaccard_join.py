@@ -75,7 +75,8 @@ def test_another_threshold(spark):
     assert bag(similarity_classes(frame(spark, rows), search=PathSearch(0.5)), "*") == brute_force(rows, 0.5)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch, small_batches):
+    monkeypatch.setattr(jaccard_tiles, "CELL_SHINGLES", 10_000)
     rows = [*odd_documents(), document(30, prose(4, 40_000)[5000:]), document(31, "two words"), document(32, "two")]
     docs, expected = frame(spark, rows), brute_force(rows)
     assert bag(similarity_classes(docs), "*") == expected

@@ -103,7 +103,7 @@ def test_the_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_p
         assert sum(probability((*context, word)) for word in words) == pytest.approx(1, abs=1e-12)
 
 
-def test_odd_rows(spark, tmp_path, as_on_a_cluster):
+def test_odd_rows(spark, tmp_path, as_on_a_cluster, small_batches):
     rows = odd_documents()
     training = [row for row in rows if row["doc_id"] != 8]
     model = train_katz(frame(spark, training), str(tmp_path / "model"), KatzSettings(order=4, keep_singletons=True))

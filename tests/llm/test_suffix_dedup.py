@@ -68,7 +68,7 @@ def test_texts_that_are_full_of_repeats(spark, window, frequent_anchor):
     assert found(spark, rows, min_bytes=window, frequent_anchor=frequent_anchor) == brute_force(rows, window)
 
 
-def test_odd_rows(spark, as_on_a_cluster):
+def test_odd_rows(spark, as_on_a_cluster, small_batches):
     rows = [*odd_documents(), document(30, prose(4, 40_000)[999:]), document(31, "y" + "x" * 700)]
     assert found(spark, rows) == brute_force(rows)
 
