@@ -21,7 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
 # Python sees about this much text at a time, and never less than a whole document.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -61,8 +63,14 @@ def join_notes(docs: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def map_texts(rows: DataFrame, measure: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
-    """Replace the `text` of `rows` by the columns of `schema`, which `measure` computes for a slice of texts."""
-    carried = rows.drop("text").schema
+    """Replace the `text` of `rows` by the columns of `schema`, which `measure` computes for a slice of texts.
+
+    Unless the session has chosen a size for Arrow batches, it gets that of a slice from now on. Spark's own is 64 MB,
+    which a task would hold several times over outside the heap.
+    """
+    settings, carried = rows.sparkSession.conf, rows.drop("text").schema
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
