@@ -23,6 +23,7 @@ from tillwise.llm.arrays import bounds_of, owners, portions, run_bounds, scrambl
 from tillwise.llm.bloom import BloomFilter
 from tillwise.llm.components import smallest_connected
 from tillwise.llm.documents import map_batches
+from tillwise.llm.workspace import workspace
 
 SKETCH_SIZE = 128
 
@@ -108,7 +109,7 @@ def candidate_clusters(sets: DataFrame, search: PathSearch) -> DataFrame:
         partial(_compare_sketches, least_shared=search.least_shared),
         "bucket long, head long, node long",
     )
-    members = compared.union(buckets.filter("dense").select(*compared.columns))
+    members = compared.union(buckets.filter("dense").select(*compared.columns)).hint("rebalance", "node")
     return materialize(members.select(F.xxhash64("bucket", "head").alias("cluster"), "head", "node"))
 
 
@@ -119,19 +120,25 @@ def _descend(sets: DataFrame, runs: range, search: PathSearch) -> tuple[DataFram
     # After the first split most sets are alone in their bucket, and their sketches need not move.
     paths, _ = BloomFilter.of_repeats(paths, bucket).divide(paths, bucket)
 
+    levels = []
+    with workspace(sets.sparkSession) as store:
+        while True:
+            marked = join_lookup(paths, _large_buckets(paths, search), ["bucket"], "left")
+            level, unsettled = materialize_with(marked, F.count_if(~F.col("dense")))
+            levels.append(level.filter("dense IS NOT FALSE"))
+            if not unsettled:
+                return stack(levels), len(levels)
+            paths = _split(store(level.filter("NOT dense")), search)
+
+
+def _large_buckets(paths: DataFrame, search: PathSearch) -> DataFrame:
+    """Each bucket that is not small, with its smallest node `head` and whether it is `dense`."""
     # Equal tokens have the same parity and others a random one, so squared mean parities estimate the similarity.
-    leanings = F.array(*(F.avg(F.expr(f"(sketch[{position}] & 1) * 2 - 1")) for position in range(_DENSITY_POSITIONS)))
-    similarity = F.aggregate(leanings, F.lit(0.0), lambda total, leaning: total + leaning**2) / _DENSITY_POSITIONS
+    parities = (f"pow(sum((sketch[{position}] & 1) * 2 - 1), 2)" for position in range(_DENSITY_POSITIONS))
+    similarity = F.expr(" + ".join(parities)) / F.count("*") ** 2 / _DENSITY_POSITIONS
     is_dense = (similarity >= _DENSE_SHARE * search.threshold).alias("dense")
-    levels = []
-    while True:
-        sizes = paths.groupBy(bucket).agg(F.count("*").alias("sets"), F.min("node").alias("head"), is_dense)
-        large = sizes.filter(F.col("sets") > search.small_bucket).drop("sets")
-        level, unsettled = materialize_with(join_lookup(paths, large, ["bucket"], "left"), F.count_if(~F.col("dense")))
-        levels.append(level.filter("dense IS NOT FALSE"))
-        if not unsettled:
-            return stack(levels), len(levels)
-        paths = _split(level.filter("NOT dense"), search)
+    sizes = paths.groupBy("bucket").agg(F.count("*").alias("sets"), F.min("node").alias("head"), is_dense)
+    return sizes.filter(F.col("sets") > search.small_bucket).drop("sets")
 
 
 def _split(paths: DataFrame, search: PathSearch) -> DataFrame:

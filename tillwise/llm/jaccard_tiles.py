@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize, materialize_with
+from tillwise.frames.joins import Lookup, join_lookup
+from tillwise.frames.scratch import materialize
 from tillwise.llm.arrays import group, owners
 from tillwise.llm.components import smallest_connected
-from tillwise.llm.documents import doc_id, join_notes, text
+from tillwise.llm.documents import cogroup, doc_id, join_notes, text
 from tillwise.llm.words import Words
 
 CELL_TEXTS = 250
@@ -33,13 +34,14 @@ def check_clusters(
     One minus the similarity is a metric, so texts within half the allowed distance of a centre are all linked.
     Unless the caller will `count_links`, it is enough that the core is connected, and the whole distance will do.
     """
-    texts, most_parts = materialize_with(_candidate_texts(docs, sets, members), F.max("parts"))
-    if (most_parts or 1) > 1:
-        cores = _cores(texts.filter("parts > 1"), width, (1 + threshold) / 2 if count_links else threshold)
-        divided = texts.drop("parts").join(cores, "node", "left")
-        texts = materialize(_with_parts(divided, F.xxhash64("leader", "centre")))
+    texts = materialize(_candidate_texts(docs, sets, members))
+    large = Lookup.of(_large_families(texts))
+    if large.size_in_bytes:
+        cores = _cores(join_lookup(texts, large, ["family"]), width, (1 + threshold) / 2 if count_links else threshold)
+        divided = join_lookup(texts, cores, ["node"], "left").withColumn("family", F.xxhash64("family", "centre"))
+        texts = materialize(join_lookup(divided, _large_families(divided), ["family"], "left").fillna({"parts": 1}))
     else:
-        texts = texts.withColumn("centre", F.lit(None).cast("long"))
+        texts = texts.withColumns({"centre": F.lit(None).cast("long"), "parts": F.lit(1).cast("long")})
 
     links = _tiles(texts, members).groupBy("low", "high").applyInArrow(
         lambda tile: _check_tile(tile, width, threshold), "node long, links long, other long"
@@ -50,18 +52,18 @@ def check_clusters(
 
 
 def _candidate_texts(docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Each candidate with its text. Those that follow the same smallest node, their `leader`, are a family."""
-    led = members.groupBy("node").agg(F.min("head").alias("leader"), F.count("*").alias("clusters"))
-    candidates = _with_parts(led.join(sets.select("node", "doc_key", "copies", "shingles"), "node"), F.col("leader"))
-    touched, _ = join_notes(docs.select(doc_id(), text()), candidates)
+    """Each candidate with its text. Those whose clusters have the same smallest node are a `family`."""
+    candidates = members.groupBy("node").agg(F.min("head").alias("family"), F.count("*").alias("clusters"))
+    notes = candidates.join(sets.select("node", "doc_key", "copies", "shingles"), "node")
+    touched, _ = join_notes(docs.select(doc_id(), text()), notes)
     found = touched.dropna(subset="node").dropDuplicates(["doc_key"])
-    return found.select("node", "leader", "family", "parts", "clusters", "copies", "shingles", "row.text")
+    return found.select("node", "family", "clusters", "copies", "shingles", "row.text")
 
 
-def _with_parts(nodes: DataFrame, family: Column) -> DataFrame:
-    """Add the `family` and the number of cells, or `parts`, that it needs."""
-    nodes, load = nodes.withColumn("family", family), F.greatest("shingles", F.lit(CELL_SHINGLES // CELL_TEXTS))
-    return nodes.join(nodes.groupBy("family").agg(F.ceil(F.sum(load) / CELL_SHINGLES).alias("parts")), "family")
+def _large_families(texts: DataFrame) -> DataFrame:
+    """The families that need more than one cell, with the number of these `parts`."""
+    load = F.greatest("shingles", F.lit(CELL_SHINGLES // CELL_TEXTS))
+    return texts.groupBy("family").agg(F.ceil(F.sum(load) / CELL_SHINGLES).alias("parts")).filter("parts > 1")
 
 
 def _own_part() -> Column:
@@ -81,14 +83,14 @@ def _cores(texts: DataFrame, width: int, least_similarity: float) -> DataFrame:
 
     central = F.max_by(F.struct("node", "text"), F.struct("copies", "clusters", "node")).alias("central")
     centres = texts.groupBy("family", "parts").agg(central).withColumn("part", _each_part("parts"))
-    parts = texts.select("family", _own_part(), "node", "text").groupBy("family", "part")
-    with_centre = parts.cogroup(centres.select("family", "part", "central.*").groupBy("family", "part"))
-    return materialize(with_centre.applyInArrow(near_centre, "node long, centre long"))
+    parts = texts.select("family", _own_part(), "node", "text")
+    with_centre = cogroup(parts, centres.select("family", "part", "central.*"), "family", "part")
+    return with_centre.applyInArrow(near_centre, "node long, centre long")
 
 
 def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Each text once for every `partner` cell that its own `cell` must be compared with."""
-    met = members.join(texts, "node").select("cluster", "family", "parts", "centre").distinct()
+    met = materialize(members.join(texts, "node").select("cluster", "family", "parts", "centre").distinct())
     partners = (
         met.join(met.selectExpr("cluster", "family AS other", "parts AS other_parts"), "cluster")
         .filter("family != other OR centre IS NULL")
