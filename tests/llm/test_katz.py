@@ -65,6 +65,17 @@ def test_packets_carry_any_whole_numbers(values):
     assert packets.unpack(packed[1:], "number").tolist() == values[3:]
 
 
+@pytest.mark.parametrize("records", [1, 1000, 2**14, 10**6])
+@pytest.mark.parametrize("bits", [7, 8, 16, 32, 64])
+def test_each_packet_of_a_long_column_can_be_read_alone(records, bits):
+    chance = np.random.default_rng(bits)
+    shifts = chance.integers(64 - bits, 64, 3 * 2**14, dtype=np.uint64)
+    numbers = (chance.integers(2**64, size=len(shifts), dtype=np.uint64) >> shifts).view(np.int64)
+    packed = packets.pack(np.arange(len(numbers)) // records, 0, number=numbers)
+    assert np.array_equal(packets.unpack(packed, "number"), numbers)
+    assert np.array_equal(packets.unpack(packed[1:2], "number"), numbers[records : 2 * records])
+
+
 def test_the_query(spark, small_folder):
     texts = {row["doc_id"]: row["text"] for row in stored_documents(small_folder)}
     training = {doc_id: text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2}

@@ -34,7 +34,11 @@ def group(hashes: np.ndarray) -> Groups:
     sort then mends, in linear time, the few places where those bits mattered.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
     ordered = hashes[order]
     if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, kind="stable")

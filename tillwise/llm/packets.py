@@ -19,6 +19,9 @@ from tillwise.llm.documents import doc_id, doc_key, share_package, text
 
 BLOCK_BYTES = 8 * 2**20
 
+# Numbers are coded so many at a time that the temporary arrays stay in the processor's cache and are never paged in.
+_NUMBERS_AT_ONCE = 2**14
+
 
 class Blocks(NamedTuple):
     """Documents dealt by a hash `to` one of `count` blocks, so that a block is the same whenever it is computed."""
@@ -101,31 +104,47 @@ def _cells(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
         return pa.array(list(map(zstandard.ZstdCompressor().compress, cells)), pa.binary())
     if values.dtype != np.int64:
         return cut_bytes(np.ascontiguousarray(values).view(np.uint8), bounds * values.itemsize)
-    data, places = _to_varints(values)
-    return cut_bytes(data, places[bounds])
+    return cut_bytes(*_to_varints(values, bounds))
+
 
+def _to_varints(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of `values`, and where in them the `bounds` between values fall.
 
-def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits to a byte, lowest first; the eighth bit says that more follow."""
-    rest, sizes = values.view(np.uint64), np.ones(len(values), np.uint8)
-    for shift in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << shift
-    places = bounds_of(sizes)
-    data, at = np.empty(places[-1], np.uint8), places[:-1]
-    while len(rest):
-        more = rest > 127
-        data[at] = rest.astype(np.uint8) | more.view(np.uint8) << 7
-        longer = np.flatnonzero(more)
-        at, rest = at[longer] + 1, rest[longer] >> 7
-    return data, places
+    Seven bits go to a byte, lowest first; the eighth bit says that more follow.
+    """
+    coded, cuts, written = [np.zeros(0, np.uint8)], np.zeros(len(bounds), np.int64), 0
+    for first in range(0, len(values), _NUMBERS_AT_ONCE):
+        numbers = values[first : first + _NUMBERS_AT_ONCE]
+        data, places = _code_numbers(numbers.view(np.uint64))
+        inside = slice(*np.searchsorted(bounds, [first, first + len(numbers)], side="right"))
+        cuts[inside] = written + places[bounds[inside] - first]
+        coded.append(data)
+        written += len(data)
+    return np.concatenate(coded), cuts
+
+
+def _code_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    greatest = int(numbers.max())
+    numbers, width = numbers.astype(np.min_scalar_type(greatest)), math.ceil(greatest.bit_length() / 7) or 1
+    goes_on = [(numbers >= 1 << 7 * (byte + 1)).view(np.uint8) for byte in range(width)]
+    places = bounds_of(sum(goes_on, start=np.uint8(1)))
+    data = np.empty(places[-1] + width, np.uint8)
+    # What a short number writes beyond its end is overwritten by the lower bytes of the numbers after it.
+    for byte in reversed(range(width)):
+        data[byte:][places[:-1]] = (numbers >> 7 * byte).astype(np.uint8) | goes_on[byte] << 7
+    return data[: places[-1]], places
 
 
 def _from_varints(data: np.ndarray) -> np.ndarray:
-    at = np.flatnonzero(data < 128)
-    values, which = data[at].astype(np.int64), np.arange(len(at))
-    while len(at):
-        at -= 1
-        longer = np.flatnonzero(data[at] > 127)
-        at, which = at[longer], which[longer]
-        values[which] = values[which] << 7 | data[at] & 127
+    # Each number takes the place of the position of its last byte.
+    values, previous_end = np.flatnonzero(data < 128), -1
+    for first in range(0, len(values), _NUMBERS_AT_ONCE):
+        ends = values[first : first + _NUMBERS_AT_ONCE]
+        starts, previous_end = np.append(previous_end, ends[:-1]) + 1, ends[-1]
+        sizes = (ends - starts).astype(np.uint8) + 1
+        numbers = (data.take(starts) & 127).astype(np.int64)
+        for byte in range(1, sizes.max()):
+            bits = (data[byte:].take(starts, mode="clip") & 127) * (sizes > byte)
+            numbers |= bits.astype(np.int64) << 7 * byte
+        ends[:] = numbers
     return values
