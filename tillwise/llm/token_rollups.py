@@ -87,12 +87,26 @@ class TokenRollup:
         files.write_note(self._spark, self._note(len(commits)), json.dumps(commit) + "\n")
         return True
 
+    def compact(self) -> None:
+        """Rewrite the ledger without the entries that cancel out. The totals and the known batch ids stay as they are.
+
+        Later batches then read one entry per living document and tokenizer instead of the whole history.
+        """
+        commits, commit = self._commits(), {"batch_id": None, "attempt": uuid.uuid4().hex, "whole_ledger": True}
+        _net(self._ledger(commits), "doc_id", *GROUPS).write.parquet(self._path("ledger", commit))
+        self.totals().write.parquet(self._path("totals", commit))
+        files.write_note(self._spark, self._note(len(commits)), json.dumps(commit) + "\n")
+
+    def _ledger(self, commits: list[dict]) -> DataFrame:
+        """The entries from the last compaction on."""
+        first = max((place for place, commit in enumerate(commits) if commit.get("whole_ledger")), default=0)
+        return self._read("ledger", commits[first:], _LEDGER_SCHEMA)
+
     def _undo(self, commits: list[dict], counts: DataFrame, deleted: DataFrame) -> DataFrame:
         """The ledger's entries for the revised and deleted documents with the opposite sign. No others are shuffled."""
         touched = stack([counts.select("doc_id", "tokenizer"), deleted]).distinct().toDF("id", "only_for")
         touched, size = materialize_with(touched, F.count("*"))
-        ledger = self._read("ledger", commits, _LEDGER_SCHEMA)
-        suspects, _ = BloomFilter.of(touched, F.col("id"), size).divide(ledger, F.col("doc_id"))
+        suspects, _ = BloomFilter.of(touched, F.col("id"), size).divide(self._ledger(commits), F.col("doc_id"))
         entries = suspects.join(touched, F.expr("doc_id <=> id AND (tokenizer = only_for) IS NOT FALSE"), "left_semi")
         return entries.withColumns({name: -F.col(name) for name in MEASURES})
 
