@@ -12,6 +12,7 @@ from tests.comparing import plan_of, rows_of
 from tillwise.frames.copies import thin_copies
 from tillwise.frames.joins import DIMENSION_BYTES, _hot_keys, join_dimension, join_lookup
 from tillwise.operators.lifecycle import last_purchases
+from tillwise.operators.rfm import fm_scores_ranked
 from tillwise.plans import churn, exchange, promotions, report, sales, tiles
 from tillwise.star import StarSchema
 
@@ -135,6 +136,12 @@ def test_a_choice_of_dates_or_campaigns_opens_only_their_months(spark, processed
     assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2025-01-01", lift)
 
 
+def test_scores_join_other_households_without_being_shuffled_again(spark, as_on_a_cluster):
+    metrics = spark.range(50).selectExpr("id AS household_key", "id % 7 AS frequency", "id % 5 AS monetary")
+    scores, others = fm_scores_ranked(metrics), spark.range(9).selectExpr("2 * id AS household_key")
+    assert shuffles(scores.join(others, "household_key", "full")) == shuffles(scores) + 1
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark):
     key = F.when(F.col("id") % 3 > 0, F.col("id") % 2)
     thinned = thin_copies(spark.range(9000, numPartitions=2).select(key.alias("key")))

@@ -72,7 +72,8 @@ def fm_scores_ranked(metrics: DataFrame) -> DataFrame:
     """
     ranked = with_rank(_by_measure(metrics, metrics.columns), ["_value", "household_key"], ["_measure"])
     quartile = F.expr("greatest(1, (4 * (rank - 1) + group_size - 2) div greatest(1, group_size - 1))").cast("int")
-    return ranked.groupBy(*metrics.columns).agg(
+    # Dealt by household alone, the scores join other household tables without a further shuffle.
+    return ranked.repartition("household_key").groupBy(*metrics.columns).agg(
         *(F.max(F.when(F.col("_measure") == measure, quartile)).alias(score) for measure, score in _SCORE_OF.items())
     )
 
