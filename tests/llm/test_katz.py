@@ -80,7 +80,7 @@ def test_the_query(spark, small_folder):
     texts = {row["doc_id"]: row["text"] for row in stored_documents(small_folder)}
     training = {doc_id: text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2}
     counts = Counter(token for text in training.values() for token in tokens_of(text))
-    score, total = direct_scorer(list(training.values()), order=3, least_count=2), counts.total()
+    score, total = direct_scorer(list(training.values()), order=3, least_count=1), counts.total()
 
     rows = queries.language_model_scores(spark, small_folder).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
@@ -93,6 +93,16 @@ def test_the_query(spark, small_folder):
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+@pytest.mark.parametrize("chosen, least_count", [(KatzSettings(), 1), (KatzSettings(keep_singletons=False), 2)])
+def test_ngrams_seen_once_are_dropped_only_on_request(spark, tmp_path, chosen, least_count):
+    texts = ["a b c", "a b d", "e f"]
+    docs = frame(spark, numbered(texts))
+    model = train_katz(docs, str(tmp_path / "model"), chosen)
+    assert model.entries == {1: [7, 9, 7], 2: [7, 2, 1]}[least_count]
+    score = direct_scorer(texts, order=3, least_count=least_count)
+    assert [row.score for row in sorted(score_katz(docs, model).collect())] == pytest.approx(list(map(score, texts)))
+
+
 def test_the_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_path):
     texts = [*(prose(seed, 30, vocabulary=150) for seed in range(20)), *["always the same"] * 9]
     train_katz(frame(spark, numbered(texts)), str(tmp_path / "model"), KatzSettings(keep_singletons=True))

@@ -71,13 +71,13 @@ class KatzModel:
 class KatzSettings(NamedTuple):
     """The longest n-grams, the count above which none is discounted, and what becomes of those seen once.
 
-    Unless `keep_singletons`, n-grams of two or more words that were seen once hand their whole count to the
-    backoff, as Katz suggests. They are most of all n-grams and add almost nothing.
+    Without `keep_singletons`, n-grams of two or more words that were seen once hand their whole count to the
+    backoff. They are most of all n-grams, so such a model is far smaller, but it predicts much worse.
     """
 
     order: int = 3
     reliable_above: int = 5
-    keep_singletons: bool = False
+    keep_singletons: bool = True
 
 
 def train_katz(docs: DataFrame, folder: str, settings: KatzSettings = KatzSettings()) -> KatzModel:
