@@ -46,7 +46,7 @@ def test_the_automata_find_exactly_the_near_terms(edits, words):
         [place, number, edit_distance(word, term)]
         for place, word in enumerate(words)
         for number, term in enumerate(edits)
-        if word[:1] == term[0] and edit_distance(word, term) <= edits[term]
+        if edit_distance(word, term) <= edits[term]
     ]
 
 
@@ -69,6 +69,21 @@ def test_misspelled_and_disguised_terms_are_caught(spark, untrained):
     assert max(scores_of(spark, untrained, "Boron is an element, you know.", "You are kind.")) < 0.1
 
 
+def test_an_edit_of_the_first_letter_matches_but_weighs_less(spark, untrained):
+    docs = frame(spark, numbered(["ztupid", "tupid", "astupid", "ldiot", "*diot"]))
+    assert [row.n_matches for row in score_toxicity(docs, untrained).collect()] == [1] * 5
+    inner, first, rhyme, clean = scores_of(spark, untrained, "you stupyd", "you ztupid", "you ldiot", "you there")
+    assert inner > first >= 0.7 > rhyme > clean
+
+
+def test_labels_tell_rhymes_from_misspellings(spark):
+    endings = ["idiot"] * 15 + ["ldiot"] + ["dastard"] * 60
+    docs = frame(spark, numbered(f"{prose(seed, 60)} {ending}" for seed, ending in enumerate(endings)))
+    model = fit_toxicity(docs, labels_of(spark, [(doc_id, int(doc_id < 16)) for doc_id in range(len(endings))]))
+    misspelled, lookalike, clean = scores_of(spark, model, "you ldiot", "you dastard", "you there")
+    assert misspelled >= 0.7 and lookalike == clean
+
+
 def test_quotation_weighs_less_than_abuse(spark, untrained):
     filler = prose(0, 30)
     aimed, plain, reported, quoted, between_quotes = scores_of(

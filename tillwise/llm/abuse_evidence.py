@@ -21,6 +21,9 @@ CUE_WINDOW, QUOTE_WINDOW = 4, 40
 # What is left of a match's weight for each edit, in a quotation, after a reporting word, and when aimed at someone.
 EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, AIMED_FACTOR = 0.7, 0.15, 0.3, 1.5
 
+# What is left, besides, where the first letter differs. Short terms rhyme with many ordinary words, long ones with few.
+FIRST_LETTER_FACTOR, RHYME_FACTOR, LONGEST_RHYME = 0.7, 0.05, 5
+
 # Quotation marks, words that report or discuss speech, and pronouns of address, in English, German, French and Spanish.
 QUOTE_MARKS = '"“”„«»'
 REPORTING_WORDS = """
@@ -87,10 +90,13 @@ def trie_of(lexicon: tuple[Term, ...]) -> LexiconTrie:
 
 
 def _weights(words: pa.Array, lexicon: tuple[Term, ...]) -> np.ndarray:
-    """Each word's weight by its nearest term; of equally near ones, the heaviest."""
+    """Each word's weight by its nearest term, if possible of the same first letter; of equal ones, the heaviest."""
     word, term, distance = trie_of(lexicon).search(words)
     found = np.array([entry.weight for entry in lexicon])[term] * EDIT_FACTOR**distance
-    order = np.lexsort([-found, distance, word])
+    names = pa.array([entry.word for entry in lexicon], pa.string()).take(term)
+    differs = pc.not_equal(*(pc.utf8_slice_codeunits(side, 0, 1) for side in (words.take(word), names))).to_numpy(False)
+    found *= np.where(pc.utf8_length(names).to_numpy() <= LONGEST_RHYME, RHYME_FACTOR, FIRST_LETTER_FACTOR) ** differs
+    order = np.lexsort([-found, distance, differs, word])
     best = order[run_bounds(word[order])[:-1]]
     weights = np.zeros(len(words))
     weights[word[best]] = found[best]

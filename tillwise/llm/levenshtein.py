@@ -1,9 +1,8 @@
 """Finding the lexicon terms near many words at once, by intersecting Levenshtein automata with a trie.
 
 A word's automaton has a state for every number of letters read and edits made, and is held as one bit row per
-number of edits (Wu and Manber, 1992). All automata walk down the trie together, level by level, and a branch is left
-as soon as an automaton has no live state in it. The first letter must be right: misspellings rarely touch it, while
-ordinary words often differ from a term only there.
+number of edits (Wu and Manber, 1992). Many automata walk down from the trie's root together, so an edit may fall on
+any letter. A branch is left as soon as an automaton has no live state in it, or no term in it has a fitting length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tillwise.llm.arrays import bounds_of, code_points, owners, ranges
+from tillwise.llm.arrays import bounds_of, code_points, owners, portions, ranges
 
 MOST_EDITS = 2
 
@@ -20,6 +19,9 @@ LONGEST_TERM = 63 - MOST_EDITS
 
 _WORDS_AT_ONCE = 1024
 
+# Near the root every branch is live, so the steps of a level are taken in portions that stay in the processor's cache.
+_STEPS_AT_ONCE = 2**14
+
 
 class LexiconTrie:
     """Distinct `terms`, each to be matched with up to its number of `edits`. Nodes are numbered level by level."""
@@ -36,14 +38,17 @@ class LexiconTrie:
         parents = np.array([node_of[prefix[:-1]] for prefix in prefixes], np.int64)
         self._children = np.bincount(parents, minlength=len(node_of))
         self._first_child = bounds_of(self._children) + 1
-        self._top_node = np.zeros(len(alphabet) + 1, np.int64)
-        self._top_node[self._symbol[1 : self._children[0] + 1]] = np.arange(1, self._children[0] + 1)
+        self._symbols = len(alphabet) + 1
 
         self._edits = np.array(edits, np.int64)
         self._term, self._slack = np.full(len(node_of), -1), np.zeros(len(node_of), np.int64)
+        # A bit for each length that a word near a term below the node can have.
+        self._fitting = np.zeros(len(node_of), np.uint64)
         for number, (term, most) in enumerate(zip(terms, edits)):
-            self._term[node_of[term]] = number
-            np.maximum.at(self._slack, [node_of[term[:end]] for end in range(len(term) + 1)], most)
+            path = np.array([node_of[term[:end]] for end in range(len(term) + 1)])
+            self._term[path[-1]] = number
+            self._slack[path] = np.maximum(self._slack[path], most)
+            self._fitting[path] |= np.uint64((2 << len(term) + most) - (1 << max(len(term) - most, 0)))
 
     def search(self, words: pa.Array) -> np.ndarray:
         """Three rows with a column per match: the number of the word, that of the term, and their distance."""
@@ -55,26 +60,33 @@ class LexiconTrie:
 
     def _walk(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         symbols, one = self._symbol_of.take(letters, mode="clip"), np.uint64(1)
-        places = np.zeros((len(lengths), len(self._top_node)), np.uint64)
+        places = np.zeros((len(lengths), self._symbols), np.uint64)
         bits = one << ranges(1, lengths).view(np.uint64)
         np.add.at(places.ravel(), owners(lengths) * places.shape[1] + symbols, bits)
         accepting = one << lengths.astype(np.uint64)
 
-        word = np.flatnonzero((lengths > 0) & (lengths <= LONGEST_TERM + MOST_EDITS))
-        node = self._top_node[symbols[bounds_of(lengths)[word]]]
-        word, node = word[node > 0], node[node > 0]
-        states = [np.full(len(word), (4 << edits) - 2, np.uint64) for edits in range(MOST_EDITS + 1)]
-        while len(word):
+        word = np.flatnonzero(lengths <= LONGEST_TERM + MOST_EDITS)
+        states = [np.full(len(word), (2 << edits) - 1, np.uint64) for edits in range(MOST_EDITS + 1)]
+        waiting = list(self._portions(word, np.zeros_like(word), states))
+        while waiting:
+            word, node, states = waiting.pop()
+            parent, node = owners(self._children[node]), ranges(self._first_child[node], self._children[node])
+            fits = np.flatnonzero(self._fitting[node] & accepting[word][parent] != 0)
+            parent, node = parent[fits], node[fits]
+            word = word[parent]
+            states = _step([row[parent] for row in states], places.take(word * self._symbols + self._symbol[node]))
+            live = np.flatnonzero(np.choose(self._slack[node], states) & (accepting[word] << one) - one != 0)
+            word, node, states = word[live], node[live], [row[live] for row in states]
+            waiting += self._portions(word, node, states)
+
             ending = np.flatnonzero(self._term[node] >= 0)
             distance = sum((row[ending] & accepting[word[ending]]) == 0 for row in states)
             near = distance <= self._edits[self._term[node[ending]]]
             yield word[ending[near]], self._term[node[ending[near]]], distance[near]
 
-            parent = owners(self._children[node])
-            word, node = word[parent], ranges(self._first_child[node], self._children[node])
-            states = _step([row[parent] for row in states], places[word, self._symbol[node]])
-            live = np.flatnonzero(np.choose(self._slack[node], states) & (accepting[word] << one) - one)
-            word, node, states = word[live], node[live], [row[live] for row in states]
+    def _portions(self, word: np.ndarray, node: np.ndarray, states: list[np.ndarray]) -> Iterator[tuple]:
+        for part in portions(self._children[node], _STEPS_AT_ONCE):
+            yield word[part], node[part], [row[part] for row in states]
 
 
 def _step(states: list[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
