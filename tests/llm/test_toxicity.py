@@ -1,7 +1,9 @@
 """Toxicity scores. The insults and their misspellings here are made up for the tests."""
 
+import random
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -50,6 +52,17 @@ def test_the_automata_find_exactly_the_near_terms(edits, words):
     ]
 
 
+@pytest.mark.parametrize("term", ["a", "abcd", "abcdef", "abcdefgh", "abcdefghijk"])
+@pytest.mark.parametrize("edits", [0, 1, 2])
+def test_edits_may_fall_anywhere(term, edits):
+    words = {term}
+    for _ in range(edits):
+        cuts = [(word[:at], word[at + gap :]) for word in words for at in range(len(word) + 1) for gap in (0, 1)]
+        words = {head + letter + tail for head, tail in cuts for letter in ("", "a", "字")}
+    found, _, _ = LexiconTrie([term], [edits]).search(pa.array(sorted(words)))
+    assert sorted(found) == list(range(len(words)))
+
+
 def test_held_out_accuracy(spark, large_folder):
     rows = queries.toxicity_scores(spark, large_folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
@@ -109,6 +122,20 @@ def test_terms_and_harmless_lookalikes_are_learned(spark):
     assert misspelled >= 0.7 and max(lookalike, bystander) < 0.1
 
 
+def test_the_lexicon_holds_every_term_and_lookalike(spark):
+    chance = random.Random(0)
+    terms = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(5100)]
+    lookalikes = [f"{term}s" for term in terms]
+    # Each of these is too rare to be believed on its own.
+    family = ["grobnik", "grobnic", "grobnyk", "krobnik", "grobnick", "grobnok"]
+    toxic = [" ".join([*chance.sample(terms, len(terms)), form]) for form in family]
+    clean = [" ".join(chance.sample(lookalikes, len(terms))), *(prose(seed, 20) for seed in range(60))]
+    labels = labels_of(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))])
+    lexicon = fit_toxicity(frame(spark, numbered(toxic + clean)), labels, seeds=()).lexicon
+    assert {term.word for term in lexicon if term.weight} == {*terms, *family}
+    assert {term.word for term in lexicon if not term.weight} == {*lookalikes}
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), document(30, prose(4, 40_000) + " you stupid idiot, you moron" * 3)]
     docs = frame(spark, rows)

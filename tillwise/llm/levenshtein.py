@@ -3,14 +3,19 @@
 A word's automaton has a state for every number of letters read and edits made, and is held as one bit row per
 number of edits (Wu and Manber, 1992). Many automata walk down from the trie's root together, so an edit may fall on
 any letter. A branch is left as soon as an automaton has no live state in it, or no term in it has a fitting length.
+
+Near the root every branch is live, so words that cannot match do not set out. If a word is within k edits of a term,
+the first 6 + k letters of both, padded if need be, have six in common in the same order. Such a choice is a signature.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillwise.llm.arrays import bounds_of, code_points, owners, portions, ranges
+from tillwise.llm.arrays import GOLDEN_RATIO, bounds_of, code_points, owners, portions, ranges
 
 MOST_EDITS = 2
 
@@ -19,9 +24,12 @@ LONGEST_TERM = 63 - MOST_EDITS
 
 _WORDS_AT_ONCE = 1024
 
-# Near the root every branch is live, so the steps of a level are taken in portions that stay in the processor's cache.
+# The steps of a level are taken in portions that stay in the processor's cache.
 _STEPS_AT_ONCE = 2**14
 
+# Signatures whose hashes collide cost time and change no result.
+_SIGNATURE_LETTERS, _SIGNATURE_BITS = 6, 23
+
 
 class LexiconTrie:
     """Distinct `terms`, each to be matched with up to its number of `edits`. Nodes are numbered level by level."""
@@ -50,12 +58,19 @@ class LexiconTrie:
             self._slack[path] = np.maximum(self._slack[path], most)
             self._fitting[path] |= np.uint64((2 << len(term) + most) - (1 << max(len(term) - most, 0)))
 
+        self._edits_by_signature = np.full(1 << _SIGNATURE_BITS, -1, np.int8)
+        for skipped, hashes in _signatures(pa.array(terms, pa.string())):
+            allowed = self._edits >= skipped
+            np.maximum.at(self._edits_by_signature, hashes[allowed], self._edits[allowed].astype(np.int8))
+
     def search(self, words: pa.Array) -> np.ndarray:
         """Three rows with a column per match: the number of the word, that of the term, and their distance."""
-        matches = [np.zeros((3, 0), np.int64)]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            found = self._walk(*code_points(words[first : first + _WORDS_AT_ONCE]))
-            matches += ([word + first, term, distance] for word, term, distance in found)
+        shared = [self._edits_by_signature.take(hashes) >= skipped for skipped, hashes in _signatures(words)]
+        possible, matches = np.flatnonzero(np.any(shared, axis=0)), [np.zeros((3, 0), np.int64)]
+        for first in range(0, len(possible), _WORDS_AT_ONCE):
+            chosen = possible[first : first + _WORDS_AT_ONCE]
+            found = self._walk(*code_points(words.take(chosen)))
+            matches += ([chosen[word], term, distance] for word, term, distance in found)
         return np.hstack(matches)
 
     def _walk(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
@@ -89,6 +104,19 @@ class LexiconTrie:
             yield word[part], node[part], [row[part] for row in states]
 
 
+def _signatures(words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """For each way to choose a signature, how many letters it skips and its hash in every word."""
+    width = _SIGNATURE_LETTERS + MOST_EDITS
+    heads, _ = code_points(pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, width), width))
+    letters = heads.reshape(-1, width).T.astype(np.uint64, order="C")
+    for chosen in combinations(range(width), _SIGNATURE_LETTERS):
+        hashes = np.zeros(len(words), np.uint64)
+        for place in chosen:
+            hashes += letters[place]
+            hashes *= GOLDEN_RATIO
+        yield chosen[-1] + 1 - _SIGNATURE_LETTERS, (hashes >> np.uint64(64 - _SIGNATURE_BITS)).view(np.int64)
+
+
 def _step(states: list[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
     """Read one letter of a term, which each word has at `places`: a match, or an insertion, change or deletion."""
     following = [states[0] << 1 & places]

@@ -6,13 +6,14 @@ it give the log odds between the two. Near spellings pool their odds, so that a
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.scratch import materialize, materialize_with
+from tillwise.frames.scratch import materialize_with
 from tillwise.llm.abuse_evidence import Term, plain_tokens, trie_of
 from tillwise.llm.arrays import group, owners, scramble
 from tillwise.llm.documents import map_batches, text_slices
@@ -28,27 +29,38 @@ _SEED_ODDS = 4.0
 # The shortest terms that allow one and two edits: by default, and where the labels support it.
 _USUAL_LENGTHS, _LEAST_LENGTHS = (5, 8), (4, 6)
 
+# Words are pooled in bands of falling odds. After the first band a belief can only fall, so a candidate that is
+# no longer believed need not be compared with the many rare words of the later ones.
+_ODDS_BANDS = (math.inf, 0, -300, -30, -math.inf)
 
-def learn_lexicon(examples: DataFrame, toxic_share: float, seeds: Sequence[str], most_terms: int) -> tuple[Term, ...]:
-    """The likely terms among `seeds` and the `most_terms` best words, and up to as many harmless words near them."""
+
+def learn_lexicon(examples: DataFrame, toxic_share: float, seeds: Sequence[str]) -> tuple[Term, ...]:
+    """The likely terms among `seeds` and all words that lean towards toxic texts, and all harmless words near them."""
     words, vocabulary = materialize_with(_word_odds(examples, toxic_share), F.count("*"))
-    best = words.filter((F.col("odds") > 0) & F.length("word").between(2, LONGEST_TERM)).orderBy(F.desc("odds"), "word")
-    names = sorted({*seeds, *(row.word for row in best.take(most_terms))})
-    spellings = materialize(_spellings(words, tuple(Term(name, _edits(name, _LEAST_LENGTHS), 1) for name in names)))
+    leaning = words.filter((F.col("odds") > 0) & F.length("word").between(2, LONGEST_TERM))
+    by_distance = {name: np.zeros(MOST_EDITS + 1) for name in sorted({*seeds, *_names(leaning)})}
+
+    def belief(name: str) -> float:
+        prior = _SEED_ODDS if name in seeds else -math.log(max(vocabulary / _EXPECTED_TERMS, 1))
+        return by_distance[name].cumsum().max() + prior
+
+    for most, least in pairwise(_ODDS_BANDS):
+        names, band = list(by_distance), words.filter((F.col("odds") > least) & (F.col("odds") <= most))
+        pooled = _spellings(band, names).groupBy("term", "distance").agg(F.round(F.sum("odds"), 6))
+        for term, distance, odds in pooled.collect():
+            by_distance[names[term]][distance] += odds
+        by_distance = {name: odds for name, odds in by_distance.items() if belief(name) > 0}
+
+    terms = [
+        Term(name, max(int(odds.cumsum().argmax()), _edits(name, _USUAL_LENGTHS)), 1 / (1 + math.exp(-belief(name))))
+        for name, odds in by_distance.items()
+    ]
+    harmless = _names(_spellings(words.filter(F.col("odds") < 0), list(by_distance))) - {*seeds}
+    return *terms, *(Term(word, 0, 0.0) for word in sorted(harmless) if len(word) <= LONGEST_TERM)
 
-    by_distance = np.zeros((len(names), MOST_EDITS + 1))
-    for term, distance, odds in spellings.groupBy("term", "distance").agg(F.round(F.sum("odds"), 6)).collect():
-        by_distance[term, distance] = odds
-    terms = {}
-    for number, (name, odds) in enumerate(zip(names, by_distance.cumsum(axis=1))):
-        belief = odds.max() + (_SEED_ODDS if name in seeds else -math.log(max(vocabulary / _EXPECTED_TERMS, 1)))
-        if belief > 0:
-            edits = max(int(odds.argmax()), _edits(name, _USUAL_LENGTHS))
-            terms[number] = Term(name, edits, 1 / (1 + math.exp(-belief)))
 
-    lookalikes = spellings.filter(F.col("term").isin(list(terms)) & (F.col("odds") < 0)).select("word", "odds")
-    harmless = {row.word for row in lookalikes.distinct().orderBy("odds", "word").take(most_terms)} - {*names}
-    return *terms.values(), *(Term(word, 0, 0.0) for word in sorted(harmless) if len(word) <= LONGEST_TERM)
+def _names(words: DataFrame) -> set[str]:
+    return set(words.select("word").distinct().toArrow()["word"].to_pylist())
 
 
 def _edits(term: str, least_lengths: tuple[int, int]) -> int:
@@ -72,12 +84,15 @@ def _word_odds(examples: DataFrame, toxic_share: float) -> DataFrame:
     return tallies.groupBy("word").agg((F.sum("toxic") * for_toxic + F.sum("clean") * for_clean).alias("odds"))
 
 
-def _spellings(words: DataFrame, candidates: tuple[Term, ...]) -> DataFrame:
-    """The rows of `words` that are near a candidate, with its number `term` and the `distance`."""
+def _spellings(words: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of `words` that are near one of `names`, with its number `term` and the `distance`."""
+    candidates = tuple(Term(name, _edits(name, _LEAST_LENGTHS), 1) for name in names)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, term, distance = trie_of(candidates).search(batch["word"])
             yield batch.take(word).append_column("term", pa.array(term)).append_column("distance", pa.array(distance))
 
-    return map_batches(words, search, "word string, odds double, term long, distance long")
+    # Words are few bytes but much work, so Spark would leave them to too few tasks.
+    spread = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
+    return map_batches(spread, search, "word string, odds double, term long, distance long")

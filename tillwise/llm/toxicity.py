@@ -43,11 +43,10 @@ def fit_toxicity(
     labels: DataFrame,
     seeds: Sequence[str] = SEED_TERMS,
     most_examples: int = 200_000,
-    most_terms: int = 5000,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks with `toxic` 0 or 1: at most `most_examples`, chosen by a hash."""
     examples, count, toxic = materialize_with(_examples(docs, labels, most_examples), F.count("*"), F.count_if("toxic"))
-    lexicon = learn_lexicon(examples, min((toxic + 1) / (count + 2), 0.9), seeds, most_terms)
+    lexicon = learn_lexicon(examples, min((toxic + 1) / (count + 2), 0.9), seeds)
     sample = _with_evidence(examples, lexicon).select(F.col("toxic").cast("double"), *_features()).toArrow()
     outcomes, *features = (column.to_numpy() for column in sample.columns)
     return ToxicityModel(lexicon, tuple(_fit_curve(np.column_stack(features), outcomes).round(6).tolist()))
