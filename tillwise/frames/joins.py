@@ -2,13 +2,16 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillwise.frames.bloom import BloomFilter
 from tillwise.frames.scratch import materialize_with
+from tillwise.frames.small import stack
 
 # Hot keys are found in a sample. The sample decides only where rows are joined, never which rows.
 _PROBE_FRACTION = 0.01
@@ -22,6 +25,9 @@ _FIELD_BYTES = 16
 # The largest dimension that is broadcast. It exceeds Spark's own limit because the other side is so large.
 DIMENSION_BYTES = 32 * 2**20
 
+# A filter of join keys holds no more bits than such a dimension. With more keys it only lets more rows through.
+_SIEVE_WORDS = DIMENSION_BYTES // 8
+
 
 class Lookup(NamedTuple):
     """A materialized table with its measured size, ready to be joined any number of times."""
@@ -71,6 +77,31 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str]
     return salted_join(rows, table, keys, how)
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_lookup` for `rows` that are cheap to read twice and of which few find a partner.
+
+    However large the lookup is, only the rows that pass a `sieve` of its keys are shuffled.
+    """
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if lookup.size_in_bytes <= _broadcast_threshold(rows.sparkSession):
+        return join_lookup(rows, lookup, keys, how)
+    candidates, unmatched = sieve(rows, lookup.rows, keys)
+    joined = salted_join(candidates, lookup.rows, keys, how)
+    return stack([joined, unmatched]) if how in ("left", "left_anti") else joined
+
+
+def sieve(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may have a partner in `listed`, and those that have none. Neither is shuffled.
+
+    `listed` is read twice, so it should be stored or materialized.
+    """
+    # Equal values hash alike only if they have the same type.
+    listed_key = F.struct(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    probed, found = BloomFilter.of(listed, listed_key, listed.count(), _SIEVE_WORDS).probe(rows, F.struct(*keys))
+    may_match = reduce(lambda so_far, name: so_far & F.col(name).isNotNull(), keys, found)
+    return probed.filter(may_match).select(*rows.columns), probed.filter(~may_match).select(*rows.columns)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that splits each hot key in proportion to its share and repeats its lookup rows."""
     keys = list(keys)

@@ -1,84 +1,5 @@
-"""Blocked Bloom filters made of DataFrame aggregates: a hash sets a few bits in one 64-bit word.
+"""The Bloom filter of the corpus operators, which they share with the retail joins."""
 
-A filter only decides which rows take part in a shuffle. It never misses a hash, and an exact step follows it,
-so a filter that is too small for its hashes costs time and changes no result.
-"""
+from tillwise.frames.bloom import MOST_WORDS, BloomFilter
 
-from functools import reduce
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.frames.scratch import materialize, materialize_with
-
-# A filter is folded to at most this many words before it is broadcast: 128 MB of bits, for some 100 million hashes.
-MOST_WORDS = 2**24
-
-_BITS_PER_HASH = 3
-_WORDS_PER_PAGE = 16
-
-# The most hashes per word while looking for repeats, and in a filter that is handed out.
-_SEEN_PER_WORD, _KEPT_PER_WORD = 2, 4
-
-
-class BloomFilter(NamedTuple):
-    """A filter that is `size` words long, as `pages` that each hold an array of words."""
-
-    pages: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: Column, count: int, most_words: int = MOST_WORDS) -> "BloomFilter":
-        """A filter of the `key` of all `count` rows."""
-        hashed = F.xxhash64(key)
-        words = rows.select(hashed.alias("word"), _mask(hashed).alias("bits"))
-        return cls._folded(words, min(_power_of_two_over(count // _KEPT_PER_WORD), most_words))
-
-    @classmethod
-    def of_repeats(cls, rows: DataFrame, key: Column, most_words: int = MOST_WORDS) -> "BloomFilter":
-        """A filter of the keys that two or more `rows` have.
-
-        The filter of bits seen once grows with the rows and stays spread over the cluster; tasks combine their
-        words before sending them. Only the sparse filter of bits seen twice is folded and handed out.
-        """
-        hashes, count = materialize_with(rows.select(F.xxhash64(key).alias("hash")), F.count("*"))
-        size, mask = _power_of_two_over(count // _SEEN_PER_WORD), _mask(F.col("hash"))
-        seen = hashes.groupBy(F.pmod("hash", F.lit(size)).alias("word")).agg(
-            F.bit_or(mask).alias("once"), F.bit_xor(mask).alias("odd"), F.sum(F.bit_count(mask)).alias("hits")
-        )
-        # Bits hit an even number of times were seen twice. If hits remain unexplained, any bit may have had three.
-        even = F.col("once").bitwiseXOR(F.col("odd"))
-        twice = F.when(F.col("hits") == F.bit_count("once") + F.bit_count(even), even).otherwise(F.col("once"))
-        words, filled = materialize_with(seen.select("word", twice.alias("bits")).filter("bits != 0"), F.count("*"))
-        return cls._folded(words, min(_power_of_two_over(filled // _KEPT_PER_WORD), size, most_words))
-
-    @classmethod
-    def _folded(cls, words: DataFrame, size: int) -> "BloomFilter":
-        page, place = _address(F.col("word"), size)
-        bits = (F.bit_or(F.when(place == own, F.col("bits")).otherwise(0)) for own in range(_WORDS_PER_PAGE))
-        return cls(materialize(words.groupBy(page.alias("_page")).agg(F.array(*bits).alias("_words"))), size)
-
-    def divide(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The `rows` whose `key` may be in the filter, and those whose key is not. Neither is shuffled."""
-        (page, place), mask = _address(F.col("_hash"), self.size), _mask(F.col("_hash"))
-        probed = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(self.pages), page == F.col("_page"), "left")
-        found = F.coalesce(F.get("_words", place), F.lit(0)).bitwiseAND(mask) == mask
-        return probed.filter(found).select(*rows.columns), probed.filter(~found).select(*rows.columns)
-
-
-def _power_of_two_over(count: int) -> int:
-    """All sizes are powers of two, so that a longer filter folds onto a shorter one."""
-    return 1 << count.bit_length()
-
-
-def _address(hashed: Column, size: int) -> tuple[Column, Column]:
-    word = F.pmod(hashed, F.lit(size))
-    return F.floor(word / _WORDS_PER_PAGE), (word % _WORDS_PER_PAGE).cast("int")
-
-
-def _mask(hashed: Column) -> Column:
-    """The low bits of a hash choose its word, and the high ones its bits in that word."""
-    places = (F.shiftrightunsigned(hashed, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_HASH))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+__all__ = ["MOST_WORDS", "BloomFilter"]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, Rules
 from tillwise.frames.changes import DELETE, UPDATE
-from tillwise.frames.joins import Lookup, join_lookup
+from tillwise.frames.joins import Lookup, join_sparse, sieve
+from tillwise.frames.scratch import materialize
 from tillwise.frames.small import date_span, stack
 from tillwise.operators.cleaning import label_rejects
 from tillwise.operators.rfm import household_totals
@@ -20,10 +21,13 @@ from tillwise.sources.tables import LINE_COLUMNS, LINE_KEY, TRANSACTION_UPDATES
 
 
 class Touched(NamedTuple):
-    """The `households` that gain, lose or change a line, and all their clean `lines` after the corrections."""
+    """The `households` that gain, lose or change a line, and the sales of all their `trips` after the corrections.
+
+    The trips may include some of other households, which are cheaper to drop once they have been totalled.
+    """
 
     households: DataFrame
-    lines: DataFrame
+    trips: DataFrame
 
 
 def winning_update() -> Column:
@@ -47,7 +51,7 @@ def corrected_log(lines: DataFrame, updates: DataFrame) -> DataFrame:
     winners = Lookup.of(winning_lines(updates))
     first, last = winners.rows.agg(F.min("day_no"), F.max("day_no")).first()
     in_span = F.col("day_no").between(first, last).eqNullSafe(True)
-    uncorrected = join_lookup(lines.filter(in_span), winners.select(*LINE_KEY), LINE_KEY, "left_anti")
+    uncorrected = join_sparse(lines.filter(in_span), winners.select(*LINE_KEY), LINE_KEY, "left_anti")
     return stack([lines.filter(~in_span), uncorrected, winners.rows])
 
 
@@ -60,29 +64,35 @@ def touched_by(changes: DataFrame, updates: DataFrame, fact: DataFrame) -> Touch
     keys = Lookup.of(changes.select(*LINE_KEY))
     # Corrections are mostly recent, and this range lets the scan skip all older files.
     corrected_days = fact.filter(F.col("date").between(*date_span(changes)))
-    losers = join_lookup(corrected_days, keys, LINE_KEY, "left_semi")
-    households = Lookup.of(losers.select("household_key").union(updates.select("household_key")).distinct())
+    losers = join_sparse(corrected_days, keys, LINE_KEY, "left_semi")
+    households = materialize(losers.select("household_key").union(updates.select("household_key")).distinct())
     needed = [*LINE_KEY, "household_key", "date", "sales_value"]
-    their_lines = join_lookup(fact.select(*needed), households, ["household_key"], "left_semi")
+    their_lines, _ = sieve(fact.select(*needed), households, ["household_key"])
     added = changes.filter(F.col("change") != DELETE).select(*needed)
-    return Touched(households.rows, join_lookup(their_lines, keys, LINE_KEY, "left_anti").unionByName(added))
+    lines = join_sparse(their_lines, keys, LINE_KEY, "left_anti").unionByName(added)
+    trips = lines.groupBy("household_key", "basket_id", "date").agg(F.sum("sales_value").alias("sales_value"))
+    return Touched(households, materialize(trips))
 
 
 def corrected_totals(rfm: DataFrame, current: DataFrame, touched: Touched) -> DataFrame:
     """Every household's last purchase, frequency and spend after the corrections."""
-    recomputed = household_totals(touched.lines)
+    recomputed = _touched(household_totals(touched.trips), touched)
     stored = _untouched(rfm, touched).join(current, "household_key")
     return recomputed.unionByName(stored.select(*recomputed.columns))
 
 
 def corrected_snapshots(snapshots: DataFrame, touched: Touched) -> DataFrame:
     """All monthly snapshots after the corrections, which can also lengthen or shorten the range of months."""
-    recomputed = shopping_months(touched.lines)
+    recomputed = _touched(shopping_months(touched.trips), touched)
     stored = _untouched(snapshots.filter(F.col("monthly_visits") > 0), touched).withColumn(
         "last_purchase_date", F.date_sub("month_end", "lapsed_days")
     )
     return snapshots_from_activity(recomputed.unionByName(stored.select(*recomputed.columns)))
 
 
+def _touched(rows: DataFrame, touched: Touched) -> DataFrame:
+    return rows.join(touched.households, "household_key", "left_semi")
+
+
 def _untouched(rows: DataFrame, touched: Touched) -> DataFrame:
     return rows.join(touched.households, "household_key", "left_anti")
