@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, defined, rows_of
 from tests.deliveries import deliver, line, update
 from tillwise.frames import joins
+from tillwise.frames.labelling import labeller
 from tillwise.operators.corrections import corrected_log
+from tillwise.plans import report
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -81,3 +83,22 @@ def test_correcting_the_log_leaves_other_lines_in_place(spark, busy_folder, with
     work = work_of(spark, lambda: corrected_log(star.lines, star.raw.read(tables.TRANSACTION_UPDATES)).toArrow())
     assert rows_of(work.result) == rows_of(defined(busy_folder, "corrected_log"), *tables.LINE_COLUMNS)
     assert work.shuffled_rows < LINES / 10
+
+
+def test_packed_labels_equal_a_left_join_and_move_no_rows(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    rows = spark.range(LINES).selectExpr("nullif(id % 400 - 50, 9) AS key", "id")
+    lookup = spark.range(300).selectExpr("nullif(id - 20, 7) AS key", "string(nullif(id % 3, 0)) AS a", "id % 2 AS b")
+    work = work_of(spark, lambda: labeller(joins.Lookup.of(lookup), "key")(rows).toArrow())
+    assert_same(work.result, rows.join(lookup, "key", "left"))
+    assert work.shuffled_rows < LINES / 10
+    assert labeller(joins.Lookup.of(lookup.union(lookup)), "key") is None
+    assert labeller(joins.Lookup.of(lookup.withColumn("b", F.col("key"))), "key") is None
+
+
+def test_measures_by_segment_move_few_lines_when_households_outgrow_a_broadcast(spark, busy_folder, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "500b"})
+    measures, by = ["total_transactions", "baseline_units"], ["rfm_segment"]
+    work = work_of(spark, lambda: report.measures_any_selection(spark, busy_folder, measures, by).toArrow())
+    assert [sum(work.result[name].to_pylist()) for name in measures] == [LINES + 1, 1]
+    assert work.shuffled_rows < LINES / 10

@@ -40,10 +40,13 @@ class Lookup(NamedTuple):
         """Compute and measure `frame`."""
         return cls(*materialize_with(frame, total_bytes(frame)))
 
+    def fits(self) -> bool:
+        """Whether the rows are within the session's broadcast threshold."""
+        return self.size_in_bytes <= _broadcast_threshold(self.rows.sparkSession)
+
     def joinable(self) -> DataFrame:
         """The rows, marked for broadcast if they fit. For joins to aggregates, whose hot keys are already reduced."""
-        fits = self.size_in_bytes <= _broadcast_threshold(self.rows.sparkSession)
-        return F.broadcast(self.rows) if fits else self.rows
+        return F.broadcast(self.rows) if self.fits() else self.rows
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the columns, perhaps renamed, for which the measured size is an upper bound."""
@@ -83,7 +86,7 @@ def join_sparse(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str]
     However large the lookup is, only the rows that pass a `sieve` of its keys are shuffled.
     """
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
-    if lookup.size_in_bytes <= _broadcast_threshold(rows.sparkSession):
+    if lookup.fits():
         return join_lookup(rows, lookup, keys, how)
     candidates, unmatched = sieve(rows, lookup.rows, keys)
     joined = salted_join(candidates, lookup.rows, keys, how)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import ATTRIBUTION_DAYS, TRAILING_DAYS
-from tillwise.frames.joins import join_dimension, join_lookup, spread
+from tillwise.frames.joins import Lookup, join_dimension, join_lookup, sieve, spread
+from tillwise.frames.labelling import labeller
 from tillwise.frames.scratch import materialize
 from tillwise.functions.labels import AT_RISK, PRIVATE_BRAND
 from tillwise.measures.selection import (
@@ -30,8 +31,9 @@ from tillwise.measures.selection import (
 )
 from tillwise.operators.attribution import in_post_window, in_pre_window
 from tillwise.operators.lifecycle import status_counts
-from tillwise.operators.promotions import NO_PROMOTION
+from tillwise.operators.promotions import NO_PROMOTION, is_unpromoted
 from tillwise.operators.rfm import rfm_averages, score_display
+from tillwise.sources.tables import DIM_PROMOTION
 
 _COUPON_KEYS = ("household_key", "campaign")
 
@@ -78,7 +80,9 @@ class Aggregates:
         """Units sold with a record of no display and no mailer, whichever promotion was chosen."""
         selection = self.selection.within(SALES_ATTRIBUTES - PROMOTION)
         baseline = Selection.of(selection.by, {**selection.where, **dict.fromkeys(PROMOTION, NO_PROMOTION)})
-        weeks = self.dimensions.subtotals(self.dimensions.sales(selection).dropna(subset="quantity"), baseline)
+        unpromoted = self.dimensions.promotions.rows.filter(is_unpromoted())
+        sales, _ = sieve(self.dimensions.sales(selection).dropna(subset="quantity"), unpromoted, DIM_PROMOTION.key)
+        weeks = self.dimensions.subtotals(sales, baseline)
         return weeks.groupBy(*selection.by).agg(F.sum("units").alias("unpromoted"))
 
     def period(self) -> DataFrame:
@@ -141,7 +145,7 @@ class Aggregates:
         campaigns = self.selection.within(CAMPAIGN)
         span = F.struct(F.min("start_date").alias("start"), F.max("end_date").alias("end")).alias("span")
         redemptions = self.dimensions.slice(self.star.redemptions.select(*_COUPON_KEYS), campaigns)
-        redeemers = spread(
+        spans = spread(
             redemptions.select("household_key", *campaigns.by).distinct(),
             campaigns.aggregate(self.dimensions.campaigns, span),
             campaigns.by,
@@ -151,11 +155,15 @@ class Aggregates:
         reach = F.min(F.array_min(edges)) - ATTRIBUTION_DAYS, F.max(F.array_max(edges)) + ATTRIBUTION_DAYS
         sales = self.dimensions.sales_between(*campaigns.filter(self.dimensions.campaigns).agg(*reach).first())
         day = list(dict.fromkeys(["household_key", "date", *undated.by]))
-        days = self.dimensions.subtotals(sales, undated, per=day[:2]).groupBy(*day).agg(F.sum("sales").alias("sales"))
+        sales, redeemers = self.dimensions.subtotals(sales, undated, per=day[:2]), Lookup.of(spans)
+        # Grouped by campaign a household has several spans, and its lines are reduced before they are multiplied.
+        if label := None if campaigns.by else labeller(redeemers, "household_key"):
+            spanned = label(sales)
+        else:
+            spanned = sales.groupBy(*day).agg(F.sum("sales").alias("sales")).join(redeemers.joinable(), "household_key")
         is_pre, is_post = in_pre_window(start="span.start"), in_post_window(end="span.end")
         return (
-            days.join(redeemers, "household_key")
-            .filter(is_pre | is_post)
+            spanned.filter(is_pre | is_post)
             .groupBy(*campaigns.by, *undated.by)
             .agg(_sum_if("sales", is_pre).alias("pre"), _sum_if("sales", is_post).alias("post"))
         )

@@ -5,7 +5,7 @@ way, from a dimension to the facts that point to it: choosing a product or a dat
 not the households or the coupons.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property, reduce
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.frames.concurrency import for_each
 from tillwise.frames.joins import Lookup, join_dimension, join_lookup
+from tillwise.frames.labelling import labeller
 from tillwise.frames.scratch import materialize
 from tillwise.functions.dates import month_start
 from tillwise.functions.labels import UNKNOWN_CATEGORY
@@ -86,6 +87,7 @@ class Dimensions:
     def __init__(self, star: StarSchema):
         self.star = star
         self._households: dict[frozenset[str], Lookup] = {}
+        self._labellers: dict[frozenset[str], Callable[[DataFrame], DataFrame] | None] = {}
 
     def slice(self, fact: DataFrame, selection: Selection) -> DataFrame:
         """The selected rows of `fact`, labelled with the selection's attributes.
@@ -102,10 +104,10 @@ class Dimensions:
     def subtotals(self, sales: DataFrame, selection: Selection, per: Sequence[str] = ()) -> DataFrame:
         """Like `slice`, but with partial totals of the selection's groups and the columns `per` in place of lines.
 
-        The totals are `sales`, `lines`, `units` and `last_sale`. They are taken before households or promotions are
-        joined, so no single line is shuffled for those joins, and a hot card or product is already reduced.
+        The totals are `sales`, `lines`, `units` and `last_sale`. They are taken before any join that needs a
+        shuffle, so no single line is shuffled for it, and a hot card or product is already reduced.
         """
-        rows = self._with_small_dimensions(sales, selection)
+        rows = self._with_household_labels(self._with_small_dimensions(sales, selection), selection)
         wanted = selection.without(rows.columns)
         large = self._large_dimensions(wanted)
         rows = rows.withColumns(
@@ -144,6 +146,11 @@ class Dimensions:
         """The campaigns with all their selectable attributes."""
         return self.star.campaigns.select("*", campaign_type())
 
+    @cached_property
+    def promotions(self) -> Lookup:
+        """The display and mailer of each product, store and week that has a record."""
+        return Lookup.of(self.star.promotions)
+
     def households(self, attributes: Collection[str]) -> Lookup:
         """Households with `attributes`, from only those of the three household tables that hold them."""
         names = frozenset(attributes) - {"household_key"}
@@ -167,13 +174,22 @@ class Dimensions:
             rows = label_departments(join_dimension(rows, products, "product_id", "left"))
         return wanted.within(rows.columns).filter(rows)
 
+    def _with_household_labels(self, rows: DataFrame, selection: Selection) -> DataFrame:
+        """The rows of the selected households with their attributes if that needs no shuffle, else just `rows`."""
+        wanted = selection.without(rows.columns).within(HOUSEHOLD)
+        names = frozenset(wanted.attributes)
+        if names and names not in self._labellers:
+            self._labellers[names] = labeller(self.households(names), "household_key")
+        label = self._labellers.get(names)
+        return wanted.filter(label(rows)) if label else rows
+
     def _large_dimensions(self, wanted: Selection) -> list[tuple[Sequence[str], Lookup]]:
         """The keys and rows of those dimensions that grow with the log and hold wanted attributes."""
         large = []
         if names := wanted.within(HOUSEHOLD).attributes:
             large.append((tables.DIM_HOUSEHOLD.key, self.households(names)))
         if wanted.within(PROMOTION).attributes:
-            large.append((tables.DIM_PROMOTION.key, self._promotions))
+            large.append((tables.DIM_PROMOTION.key, self.promotions))
         return large
 
     @cached_property
@@ -182,10 +198,6 @@ class Dimensions:
         warehouse = self.star.warehouse
         return warehouse.scan(tables.FACT_TRANSACTIONS) if warehouse.has(tables.FACT_TRANSACTIONS) else self.star.sales
 
-    @cached_property
-    def _promotions(self) -> Lookup:
-        return Lookup.of(self.star.promotions)
-
 
 def add_subtotals() -> list[Column]:
     """The aggregates that add up rows of `Dimensions.subtotals`."""
