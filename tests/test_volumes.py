@@ -13,7 +13,7 @@ from tests.deliveries import deliver, line, update
 from tillwise.frames import joins
 from tillwise.frames.labelling import labeller
 from tillwise.operators.corrections import corrected_log
-from tillwise.plans import report
+from tillwise.plans import corrections, report
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -102,3 +102,9 @@ def test_measures_by_segment_move_few_lines_when_households_outgrow_a_broadcast(
     work = work_of(spark, lambda: report.measures_any_selection(spark, busy_folder, measures, by).toArrow())
     assert [sum(work.result[name].to_pylist()) for name in measures] == [LINES + 1, 1]
     assert work.shuffled_rows < LINES / 10
+
+
+def test_an_upsert_leaves_other_lines_in_place(spark, busy_folder, without_broadcasts):
+    work = work_of(spark, lambda: corrections.upsert_fact_transactions(spark, busy_folder))
+    assert_same(work.result, defined(busy_folder, "upsert_fact_transactions"))
+    assert work.shuffled_rows < LINES / 10

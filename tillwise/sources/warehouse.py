@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.frames.changes import DELETE, SAME
-from tillwise.frames.joins import Lookup, join_lookup, total_bytes
+from tillwise.frames.joins import Lookup, join_sparse, total_bytes
 from tillwise.frames.scratch import materialize_with, new_folder
 from tillwise.frames.small import stack
 from tillwise.sources import files
@@ -141,7 +141,7 @@ class Warehouse:
             stored = stored.filter(F.col(_folder_name(table)).isin(folders))
         types = {name: kind for name, kind in self.undeclared(table).items() if name in new_rows.columns}
         new_rows = new_rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
-        merged = stack([join_lookup(stored, keys, keys.rows.columns, "left_anti"), new_rows])
+        merged = stack([join_sparse(stored, keys, keys.rows.columns, "left_anti"), new_rows])
         with files.working_folder(self.spark, self._merges) as staging:
             merged.write.parquet(f"{self._merges}/{staging}")
             files.write_note(self.spark, self._journal(table), json.dumps({"staging": staging, "folders": folders}))
