@@ -13,7 +13,7 @@ from tests.deliveries import deliver, line, update
 from tillwise.frames import joins
 from tillwise.frames.labelling import labeller
 from tillwise.operators.corrections import corrected_log
-from tillwise.plans import corrections, report
+from tillwise.plans import corrections, loads, report
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -108,3 +108,16 @@ def test_an_upsert_leaves_other_lines_in_place(spark, busy_folder, without_broad
     work = work_of(spark, lambda: corrections.upsert_fact_transactions(spark, busy_folder))
     assert_same(work.result, defined(busy_folder, "upsert_fact_transactions"))
     assert work.shuffled_rows < LINES / 10
+
+
+def test_a_checked_load_shuffles_the_keys_once_and_no_sound_line(spark, busy_folder, without_broadcasts):
+    work = work_of(spark, lambda: loads.conform_fact_transactions(spark, busy_folder))
+    assert_same(work.result, defined(busy_folder, "conform_fact_transactions"))
+    assert work.shuffled_rows < LINES * 1.1
+
+
+def test_a_checked_load_does_not_gather_the_copies_of_a_hot_line(spark, tmp_path):
+    folder = deliver(tmp_path, transaction_data=[*[line(1)] * LINES, line(2), line(3), line(3, sales=2)])
+    work = work_of(spark, lambda: loads.conform_fact_transactions(spark, folder))
+    assert rows_of(work.result, "household_key") == [(1,), (2,)]
+    assert work.shuffled_rows < LINES / 10

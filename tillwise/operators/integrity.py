@@ -6,14 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.frames.joins import join_lookup
+from tillwise.frames.joins import Lookup, join_lookup, join_sparse
 from tillwise.frames.scratch import materialize, materialize_with
+from tillwise.frames.sizing import deal
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import or_zero
 from tillwise.sources.tables import Table
 
 CONFLICTING_KEY = "conflicting_key"
 
+# The sample decides only where keys are counted, never which of them repeat.
+_PROBE_FRACTION = 0.001
+
 
 class ForeignKeys(NamedTuple):
     """The `columns` of a fact that should each point to a row of a dimension."""
@@ -46,7 +50,8 @@ def enforce_constraints(rows: DataFrame, table: Table) -> Conformed:
     """
     rows = conform_schema(rows, table)
     missing = _first_missing_column(table)
-    marked = join_lookup(rows, _repeated_keys(rows.filter(missing.isNull()), table), table.key, "left")
+    keys = rows.filter(missing.isNull()).select(*table.key)
+    marked = join_sparse(rows, _repeats_among_many(keys, table), table.key, "left")
     is_suspect = missing.isNotNull() | F.col("_repeated").isNotNull()
 
     suspects = materialize(marked.filter(is_suspect).select(*table.columns))
@@ -102,5 +107,17 @@ def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     return rows.groupBy(*table.key).agg((F.count("*") > 1).alias("_repeated")).filter("_repeated")
 
 
+def _repeats_among_many(keys: DataFrame, table: Table) -> DataFrame:
+    """`_repeated_keys` where nearly all are distinct, so that counting before the shuffle would only fill memory.
+
+    A key that repeats even within a sample is settled, and is kept out of the shuffle, where it could swamp a task.
+    """
+    sample = keys.sample(_PROBE_FRACTION, seed=0).groupBy(*table.key).count()
+    counts, sampled = materialize_with(sample, or_zero(F.sum("count")))
+    frequent = Lookup.of(counts.filter(F.col("count") > 1).select(*table.key, F.lit(True).alias("_repeated")))
+    others = deal(join_sparse(keys, frequent, table.key, "left_anti"), sampled / _PROBE_FRACTION, *table.key)
+    return stack([frequent.rows, _repeated_keys(others, table)])
+
+
 def _first_missing_column(table: Table) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), name) for name in (*table.key, *table.required)))

@@ -129,7 +129,8 @@ def conform_fact_transactions(
     outputs = {tables.FACT_TRANSACTIONS_CONFORMED: conformed.loaded, tables.CONFORM_QUARANTINE: conformed.quarantined}
 
     def write_and_count(table: tables.Table) -> int:
-        star.warehouse.write(table, outputs[table])
+        # All but the few lines with a repeated key are still in the order of the log.
+        star.warehouse.write(table, outputs[table], rebalance=False)
         return star.table(table).count()
 
     counts = for_each(spark, write_and_count, outputs)
