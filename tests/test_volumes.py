@@ -13,7 +13,7 @@ from tests.deliveries import deliver, line, update
 from tillwise.frames import joins
 from tillwise.frames.labelling import labeller
 from tillwise.operators.corrections import corrected_log
-from tillwise.plans import corrections, loads, report
+from tillwise.plans import corrections, exchange, loads, report
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -121,3 +121,9 @@ def test_a_checked_load_does_not_gather_the_copies_of_a_hot_line(spark, tmp_path
     work = work_of(spark, lambda: loads.conform_fact_transactions(spark, folder))
     assert rows_of(work.result, "household_key") == [(1,), (2,)]
     assert work.shuffled_rows < LINES / 10
+
+
+def test_appending_leaves_the_lines_of_the_log_in_place(spark, busy_folder, without_broadcasts):
+    work = work_of(spark, lambda: exchange.append_till_exports(spark, busy_folder))
+    assert dict(work.result.groupBy("file_name").count().collect()) == {None: LINES + 1, "a.csv": 2}
+    assert work.shuffled_rows < LINES / 10

@@ -116,7 +116,7 @@ class Warehouse:
         if self._has_marker(table, _STREAM_LOG):
             raise ValueError(f"{table.name} belongs to an appending stream and cannot be merged into")
         self.recover(table)
-        key, is_change = key or table.key, F.col("change") != SAME
+        has_shared_keys, key, is_change = bool(key), key or table.key, F.col("change") != SAME
         changes, changed, key_bytes, folders = materialize_with(
             changes,
             F.count_if(is_change),
@@ -126,7 +126,10 @@ class Warehouse:
         if changed:
             self._note_undeclared(table, dict(changes.select(*undeclared).dtypes) | self.undeclared(table))
             new_rows = with_folder(table, changes.filter(is_change & (F.col("change") != DELETE)), undeclared)
-            self._replace(table, folders.split(), Lookup(changes.filter(is_change).select(*key), key_bytes), new_rows)
+            keys = Lookup(changes.filter(is_change).select(*key), key_bytes)
+            if has_shared_keys and not keys.fits():
+                keys = Lookup.of(keys.rows.distinct())
+            self._replace(table, folders.split(), keys, new_rows)
         return changes
 
     def recover(self, table: Table) -> None:
