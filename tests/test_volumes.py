@@ -127,3 +127,10 @@ def test_appending_leaves_the_lines_of_the_log_in_place(spark, busy_folder, with
     work = work_of(spark, lambda: exchange.append_till_exports(spark, busy_folder))
     assert dict(work.result.groupBy("file_name").count().collect()) == {None: LINES + 1, "a.csv": 2}
     assert work.shuffled_rows < LINES / 10
+
+
+def test_restating_snapshots_shuffles_trips_instead_of_lines(spark, busy_folder, without_broadcasts):
+    work = work_of(spark, lambda: corrections.restate_monthly_snapshots(spark, busy_folder))
+    raised = work.result.filter(F.col("monthly_spend") == len(PRODUCTS) + 6)
+    assert rows_of(raised, "household_key") == [(who,) for who in HOUSEHOLDS[1:]]
+    assert work.shuffled_rows < LINES / 10
