@@ -134,3 +134,10 @@ def test_restating_snapshots_shuffles_trips_instead_of_lines(spark, busy_folder,
     raised = work.result.filter(F.col("monthly_spend") == len(PRODUCTS) + 6)
     assert rows_of(raised, "household_key") == [(who,) for who in HOUSEHOLDS[1:]]
     assert work.shuffled_rows < LINES / 10
+
+
+def test_refreshing_scores_shuffles_trips_instead_of_lines(spark, busy_folder, without_broadcasts):
+    work = work_of(spark, lambda: corrections.incremental_rfm_refresh(spark, busy_folder))
+    totals = [(who, len(DAYS), len(DAYS) * len(PRODUCTS) + (1 if who == 1 else 6)) for who in HOUSEHOLDS]
+    assert rows_of(work.result, "household_key", "frequency", "monetary") == totals
+    assert work.shuffled_rows < LINES / 10
