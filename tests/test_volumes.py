@@ -141,3 +141,10 @@ def test_refreshing_scores_shuffles_trips_instead_of_lines(spark, busy_folder, w
     totals = [(who, len(DAYS), len(DAYS) * len(PRODUCTS) + (1 if who == 1 else 6)) for who in HOUSEHOLDS]
     assert rows_of(work.result, "household_key", "frequency", "monetary") == totals
     assert work.shuffled_rows < LINES / 10
+
+
+def test_control_totals_shuffle_only_lines_that_may_be_unpromoted(spark, busy_folder, without_broadcasts):
+    work = work_of(spark, lambda: exchange.publish_report_model(spark, busy_folder).collect())
+    totals = {row.table_name: row.control_total for row in work.result}
+    assert (totals["fact_transactions"], totals["dim_promotion"]) == (LINES + 1, 1)
+    assert work.shuffled_rows < LINES / 10

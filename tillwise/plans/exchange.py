@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.config import Rules
 from tillwise.frames.changes import INSERT
 from tillwise.frames.concurrency import for_each
-from tillwise.frames.joins import join_lookup
+from tillwise.frames.joins import join_lookup, sieve
 from tillwise.frames.scratch import materialize
 from tillwise.frames.small import stack
 from tillwise.functions.amounts import total_money
@@ -120,12 +120,14 @@ def publish_report_model(
     for_each(spark, partial(store, star), (tables.FACT_CAMPAIGN_ENROLLMENT, tables.DIM_PROMOTION))
     delivered = _export_model(star, star.warehouse)
 
-    sales, unpromoted = delivered[tables.FACT_TRANSACTIONS], delivered[tables.DIM_PROMOTION].filter(is_unpromoted())
+    sales = delivered[tables.FACT_TRANSACTIONS]
+    unpromoted = materialize(delivered[tables.DIM_PROMOTION].filter(is_unpromoted()))
+    baseline_sales, _ = sieve(sales, unpromoted, tables.DIM_PROMOTION.key)
     sent = delivered[tables.FACT_CAMPAIGN_ENROLLMENT].groupBy("campaign").count()
     amounts = {
         tables.FACT_TRANSACTIONS: sales.select("sales_value"),
         tables.FACT_CAMPAIGN_ENROLLMENT: sent.join(delivered[tables.DIM_CAMPAIGN], "campaign", "semi").select("count"),
-        tables.DIM_PROMOTION: tracked_sales(sales, unpromoted).select("units"),
+        tables.DIM_PROMOTION: tracked_sales(baseline_sales, unpromoted).select("units"),
     }
 
     def summary(table: Table) -> DataFrame:
