@@ -148,3 +148,20 @@ def test_control_totals_shuffle_only_lines_that_may_be_unpromoted(spark, busy_fo
     totals = {row.table_name: row.control_total for row in work.result}
     assert (totals["fact_transactions"], totals["dim_promotion"]) == (LINES + 1, 1)
     assert work.shuffled_rows < LINES / 10
+
+
+def memory_of_writing_sales(spark: SparkSession, job: Callable, folder: str) -> int:
+    """The bytes that tasks reserve while they store the sales fact, in a session that has written nothing yet."""
+    work = work_of(spark, lambda: job(spark.newSession(), folder))
+    (stage,) = (stage for stage in work.stages if stage.outputRecords() == LINES + 1)
+    return stage.peakExecutionMemory()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.build_customer_current,
+    ],
+)
+def test_storing_the_sales_does_not_hold_their_lines(spark, busy_folder, job):
+    assert memory_of_writing_sales(spark, job, busy_folder) < LINES * 8 * len(tables.FACT_TRANSACTIONS.columns)

@@ -8,9 +8,11 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.frames.changes import DELETE, SAME
 from tillwise.frames.joins import Lookup, join_sparse, total_bytes
@@ -21,12 +23,20 @@ from tillwise.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
+
 # The folder columns of tables stored by month and by a hash of their key.
 MONTH, BUCKET = "stored_month", "stored_bucket"
 
 _FINISHED_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
 
+# A task keeps a file open in up to three years of monthly folders. Spark sorts its remaining rows if it meets more.
+_OPEN_FILES_SETTING, _MOST_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 37
+
+# Each open file buffers one row group.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 class UnfinishedTable(Exception):
     """A table is missing, half written or in the middle of a merge."""
@@ -191,6 +201,18 @@ def with_folder(table: Table, rows: DataFrame, undeclared: Sequence[str] = ()) -
     return rows.select(*table.columns, *undeclared, *([_folder(table)] if _folder_name(table) else []))
 
 
+def into_folders(spark: SparkSession, table: Table, writer: Writer) -> Writer:
+    """`writer`, set to fill the folders of `table`, if it has any, as the rows come.
+
+    By default a task first sorts all its rows by folder. This is turned off in a session that has not chosen.
+    """
+    if not _folder_name(table):
+        return writer
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+    return writer.partitionBy(_folder_name(table)).option("parquet.block.size", _ROW_GROUP_BYTES)
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty DataFrame with the columns of `table`."""
     return spark.range(0).select(*(F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.columns.items()))
@@ -213,7 +235,7 @@ def _folders(table: Table, rows: DataFrame) -> list[str]:
 
 def _overwriter(table: Table, rows: DataFrame) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    return writer.partitionBy(_folder_name(table)) if _folder_name(table) else writer
+    return into_folders(rows.sparkSession, table, writer)
 
 
 def _read_json(spark: SparkSession, path: str) -> dict | None:
