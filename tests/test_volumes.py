@@ -164,6 +164,7 @@ def memory_of_writing_sales(spark: SparkSession, job: Callable, folder: str) ->
         loads.build_dim_rfm,
         loads.build_monthly_snapshots,
         churn.churn_threshold_study,
+        loads.clean_transactions,
     ],
 )
 def test_storing_the_sales_does_not_hold_their_lines(spark, busy_folder, job):
