@@ -13,7 +13,7 @@ from tests.deliveries import deliver, line, update
 from tillwise.frames import joins
 from tillwise.frames.labelling import labeller
 from tillwise.operators.corrections import corrected_log
-from tillwise.plans import churn, corrections, exchange, loads, report
+from tillwise.plans import churn, corrections, exchange, loads, refresh, report
 from tillwise.sources import tables
 from tillwise.star import StarSchema
 
@@ -165,6 +165,7 @@ def memory_of_writing_sales(spark: SparkSession, job: Callable, folder: str) ->
         loads.build_monthly_snapshots,
         churn.churn_threshold_study,
         loads.clean_transactions,
+        refresh.refresh_star_schema,
     ],
 )
 def test_storing_the_sales_does_not_hold_their_lines(spark, busy_folder, job):
