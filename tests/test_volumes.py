@@ -16,6 +16,7 @@ from tillwise.operators.corrections import corrected_log
 from tillwise.plans import churn, corrections, exchange, loads, refresh, report
 from tillwise.sources import tables
 from tillwise.star import StarSchema
+from tillwise.streaming.jobs import stream_clean_transactions
 
 HOUSEHOLDS, DAYS, PRODUCTS = range(1, 21), (5, 40), range(1, 501)
 LINES = len(HOUSEHOLDS) * len(DAYS) * len(PRODUCTS)
@@ -170,3 +171,8 @@ def memory_of_writing_sales(spark: SparkSession, job: Callable, folder: str) ->
 )
 def test_storing_the_sales_does_not_hold_their_lines(spark, busy_folder, job):
     assert memory_of_writing_sales(spark, job, busy_folder) < LINES * 8 * len(tables.FACT_TRANSACTIONS.columns)
+
+
+def test_streaming_the_sales_does_not_hold_their_lines(spark, busy_folder):
+    held = memory_of_writing_sales(spark, stream_clean_transactions, busy_folder)
+    assert held < LINES * 8 * len(tables.FACT_TRANSACTIONS.columns)

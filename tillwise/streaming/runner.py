@@ -22,7 +22,7 @@ from tillwise.sources import files
 from tillwise.sources.raw import RawFolder
 from tillwise.sources.rule_files import binding_rules
 from tillwise.sources.tables import PRODUCT, TRANSACTION_DATA, Table
-from tillwise.sources.warehouse import MONTH, Warehouse, no_rows, with_folder
+from tillwise.sources.warehouse import Warehouse, into_folders, no_rows, with_folder
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -115,7 +115,7 @@ class StreamRunner:
             if self.warehouse.has(table) and not files.exists(self.spark, self._checkpoint(table)):
                 raise ValueError(f"{path} was not written by this stream; use another folder")
             writer = self._paced(with_folder(table, rows), table).format("parquet").option("path", path)
-            writers.append(writer.partitionBy(MONTH) if table.month_of else writer)
+            writers.append(into_folders(self.spark, table, writer))
         self._run(writers)
 
     def maintain(self, tables: Sequence[Table], aggregates: DataFrame, apply: Callable[[Batch], None]) -> None:
