@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, defined, rows_of
 from tests.deliveries import deliver, line, update
-from tillwise.frames import joins
+from tillwise.frames import joins, sizing
 from tillwise.frames.labelling import labeller
+from tillwise.models.recommendations import recommend_products
 from tillwise.operators.corrections import corrected_log
 from tillwise.plans import churn, corrections, exchange, loads, refresh, report
 from tillwise.sources import tables
@@ -176,3 +177,14 @@ def test_storing_the_sales_does_not_hold_their_lines(spark, busy_folder, job):
 def test_streaming_the_sales_does_not_hold_their_lines(spark, busy_folder):
     held = memory_of_writing_sales(spark, stream_clean_transactions, busy_folder)
     assert held < LINES * 8 * len(tables.FACT_TRANSACTIONS.columns)
+
+
+def test_recommendations_take_more_tasks_for_more_purchases(spark, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 9
+    history = spark.range(10 * tasks).selectExpr("id div 5 AS household_key", "id % 23 AS product_id")
+    product = spark.range(23).selectExpr("id AS product_id", "string(id % 3) AS department")
+    expected = recommend_products(history, product).toArrow()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    offers = recommend_products(history, product)
+    assert offers.rdd.getNumPartitions() == tasks
+    assert_same(offers, expected)

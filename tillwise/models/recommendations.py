@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.frames.joins import Lookup, join_lookup
 from tillwise.frames.ordering import with_rank
 from tillwise.frames.scratch import materialize_with
+from tillwise.frames.sizing import deal
 from tillwise.operators.cleaning import with_category
 
 # A household's taste in departments is mixed with everyone's, which weighs as this many products.
@@ -27,7 +28,7 @@ def recommend_products(history: DataFrame, product: DataFrame, count: int = 10)
     shelves = Lookup.of(_shelves(owned, purchases, product))
     taken = (
         # A household has at most one row per product, and all that follows is per household.
-        join_lookup(owned.repartition("household_key"), shelves, ["product_id"])
+        join_lookup(deal(owned, purchases, "household_key"), shelves, ["product_id"])
         .groupBy("household_key", "shelf")
         .agg(F.collect_list("rank").alias("ranks"))
         .withColumn("owned", F.size("ranks").cast("long"))
