@@ -8,10 +8,12 @@ from functools import cache
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ascii_lower, frame, numbered, odd_documents, prose, stored_documents, words_of
+from tests.test_volumes import work_of
 from tillwise.llm import packets, queries
-from tillwise.llm.katz import KatzModel, KatzSettings, good_turing_discounts, score_katz, train_katz
+from tillwise.llm.katz import KatzModel, KatzSettings, good_turing_discounts, score_katz, train_and_score, train_katz
 
 START, END = ("start",), ("end",)
 
@@ -124,6 +126,17 @@ def test_the_stored_probabilities_add_up_to_one_after_every_context(spark, tmp_p
         assert sum(probability((*context, word)) for word in words) == pytest.approx(1, abs=1e-12)
 
 
+@pytest.mark.parametrize("chosen", [KatzSettings(), KatzSettings(order=1), KatzSettings(keep_singletons=False)])
+def test_training_moves_no_row_per_ngram_and_scores_like_the_stored_model(spark, tmp_path, chosen):
+    documents, words = 60, 1000
+    docs = frame(spark, numbered([prose(seed, words, vocabulary=3000) for seed in range(documents)]))
+    work = work_of(spark, lambda: train_and_score(docs, F.col("doc_id") % 4 > 0, str(tmp_path / "model"), chosen))
+    model, scores = work.result
+    assert sorted(scores.collect()) == sorted(score_katz(docs, model).collect())
+    assert [model.ngrams(spark, order + 1).count() for order in range(chosen.order)] == model.entries
+    assert work.shuffled_rows < documents * words / 10
+
+
 def test_odd_rows(spark, tmp_path, as_on_a_cluster, small_batches):
     rows = odd_documents()
     training = [row for row in rows if row["doc_id"] != 8]

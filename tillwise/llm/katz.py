@@ -9,12 +9,16 @@ unigrams give up goes to the one unknown word. A context that has nothing to giv
 
 A null or empty text is just its end token. Repeated rows count each time and get the same score. A model trained
 on nothing knows only the unknown word, and gives every text the score 0.
+
+In a text an n-gram stands next to its context and to the shorter n-gram that it backs off to. So training sends the
+counts back to the blocks of texts and sums the backoff weights from there, and never joins one order to another.
 """
 
 import json
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +29,32 @@ from pyspark.sql import functions as F
 from tillwise.frames.scratch import materialize, short_lived_shuffles
 from tillwise.frames.small import stack
 from tillwise.llm.arrays import sums
-from tillwise.llm.ngrams import count_ngrams, figures_by_token, look_up, word_columns
-from tillwise.llm.packets import Blocks, unpack
+from tillwise.llm.ngrams import (
+    LATER,
+    ONLY,
+    BlockNgrams,
+    add_up,
+    count_ngrams,
+    look_up,
+    map_blocks,
+    with_answers,
+    word_columns,
+)
+from tillwise.llm.packets import Blocks, address, packet_schema, unpack
 from tillwise.llm.word_ids import UNKNOWN, count_words, encode_blocks, split_blocks
 from tillwise.llm.workspace import stored, workspace
 from tillwise.sources import files
 
 _ENTRIES_PER_SHARD = 1_000_000
 
+# The blocks meet their masses in so many waves, so that the disks never hold a shuffled copy of all of them.
+_WAVES = 3
+
+# The discounted counts of the words that follow a context: after all of it, and after all but its first word.
+_MASSES = ("kept", "kept_below")
+
+_SCORE_FIELDS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -103,11 +125,12 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
 def train_and_score(
     docs: DataFrame, trains: Column, folder: str, settings: KatzSettings = KatzSettings()
 ) -> tuple[KatzModel, DataFrame]:
-    """`train_katz` on the documents where `trains` holds and `score_katz` on all, turning words into ids only once."""
+    """`train_katz` on the documents where `trains` holds and `score_katz` on all, without reading the model back."""
     blocks = Blocks.of(docs, trains.eqNullSafe(True).alias("trains"))
     with short_lived_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
-        model, encoded = _train(blocks, folder, settings, store)
-        return model, _score(encoded, model, blocks.count, store)
+        model, weighed = _train(blocks, folder, settings, store)
+        scores = map_blocks(weighed, lambda block: _CountedBlock(block, model, settings).scores(), _SCORE_FIELDS)
+        return model, materialize(scores)
 
 
 def good_turing_discounts(seen: list[int]) -> list[float]:
@@ -124,27 +147,140 @@ def good_turing_discounts(seen: list[int]) -> list[float]:
     return discounts
 
 
+class _CountedBlock:
+    """A block with the training counts of its n-grams. Each n-gram is owned by one block, the first that holds it.
+
+    `entries` and `scores` also need the totals of the masses that the block `shares` with others.
+    """
+
+    def __init__(self, block: pa.RecordBatch, model: KatzModel, settings: KatzSettings):
+        self._block, self._model, self._settings = block, model, settings
+        self._ids, self._lengths = unpack(block, "ids"), unpack(block, "lengths")
+        self._counted: dict[int, tuple[BlockNgrams, np.ndarray]] = {}
+        self._weighed: dict[int, dict[str, np.ndarray]] = {}
+
+    def shares(self, order: int, shards: int) -> pa.Table:
+        """Packets with this block's part of the masses of those contexts that other blocks hold too."""
+        (contexts, _), wanted = self._ngrams(order), self._wanted(order)
+        return contexts.send(address(self._block), shards, self._shared(order), wanted=wanted, **self._masses(order))
+
+    def entries(self, order: int) -> pa.Table:
+        """The model's rows for the n-grams that this block owns. Sorted by first word they take less room."""
+        owned = self._owned(order)
+        words = self._ngrams(order)[0].words(owned)
+        figures = {name: values[owned] for name, values in self._weights(order).items()}
+        return pa.table(words | figures).take(np.argsort(words["w1"]))
+
+    def scores(self) -> pa.Table:
+        """The rows that `score_katz` gives for the block's documents."""
+
+        def figures_of(order: int) -> dict[str, np.ndarray]:
+            weights, kinds = self._weights(order), _figures(self._model, order)
+            return self._ngrams(order)[0].by_token({name: weights[name].astype(kind) for name, kind in kinds.items()})
+
+        return _score_tokens(self._model, self._block, self._ids, figures_of)
+
+    def _ngrams(self, order: int) -> tuple[BlockNgrams, np.ndarray]:
+        """The n-grams of one order and their counts, 0 for those that the model does not store."""
+        if order not in self._counted:
+            counts = unpack(self._block, f"count{order}")
+            if order > 1 and not self._settings.keep_singletons:
+                counts[counts == 1] = 0
+            self._counted[order] = BlockNgrams(self._ids, self._lengths, order), counts
+        return self._counted[order]
+
+    def _owned(self, order: int) -> np.ndarray:
+        return np.flatnonzero((self._ngrams(order)[1] > 0) & (unpack(self._block, f"role{order}", np.uint8) != LATER))
+
+    def _shared(self, order: int) -> np.ndarray:
+        return np.flatnonzero((self._ngrams(order)[1] > 0) & (unpack(self._block, f"role{order}", np.uint8) != ONLY))
+
+    def _wanted(self, order: int) -> np.ndarray:
+        """Whether the block needs a context's total masses: to store it, to back off from it, or for its reserve.
+
+        A context that is followed by a discounted n-gram has no reserve, whatever follows it in other blocks.
+        """
+        (contexts, counts), (followers, follower_counts) = self._ngrams(order), self._ngrams(order + 1)
+        context, wanted = contexts.places[followers.ends - 1], np.ones(len(counts), np.bool_)
+        wanted[context[np.take(self._model.discounts[order], follower_counts, mode="clip") < 1]] = False
+        wanted[context[follower_counts == 0]] = wanted[self._owned(order)] = True
+        return wanted
+
+    def _masses(self, order: int) -> dict[str, np.ndarray]:
+        """For each context of one order, the masses of the longer n-grams that this block owns."""
+        (contexts, counts), (followers, follower_counts) = self._ngrams(order), self._ngrams(order + 1)
+        owned = self._owned(order + 1)
+        ends = followers.ends[owned]
+        context, tail = contexts.places[ends - 1], contexts.places[ends]
+
+        def mass(length: int, count: np.ndarray) -> np.ndarray:
+            kept = count * np.take(self._model.discounts[length - 1], count, mode="clip")
+            return np.bincount(context, kept, len(counts)).astype(np.float64, copy=False)
+
+        return {"kept": mass(order + 1, follower_counts[owned]), "kept_below": mass(order, counts[tail])}
+
+    def _weights(self, order: int) -> dict[str, np.ndarray]:
+        """The `count` of each n-gram, and for all but the longest its `reserve` and `log_backoff` as a context."""
+        if order not in self._weighed:
+            backoff = self._backoff(order) if order < self._model.order else {}
+            self._weighed[order] = {"count": self._ngrams(order)[1], **backoff}
+        return self._weighed[order]
+
+    def _backoff(self, order: int) -> dict[str, np.ndarray]:
+        (contexts, counts), masses, shared = self._ngrams(order), self._masses(order), self._shared(order)
+        for name, values in masses.items():
+            values[shared] = unpack(self._block, f"{name}{order}", np.float64)
+        followed = np.flatnonzero(masses["kept"])
+        kept, kept_below = (masses[name][followed] for name in _MASSES)
+        if order == 1:
+            total_below = self._model.tokens + self._model.reserve
+        else:
+            below, tail = self._weights(order - 1), self._ngrams(order - 1)[0].places[contexts.ends[followed]]
+            total_below = (below["count"] + below["reserve"])[tail]
+
+        reserve, log_backoff = np.zeros(len(counts), np.int32), np.zeros(len(counts))
+        reserve[followed] = kept == counts[followed]
+        log_backoff[followed] = np.log10((1 - kept / (counts + reserve)[followed]) / (1 - kept_below / total_below))
+        return {"reserve": reserve, "log_backoff": log_backoff}
+
+
 def _train(blocks: Blocks, folder: str, settings: KatzSettings, store: Callable) -> tuple[KatzModel, DataFrame]:
-    """The finished model, and the blocks as its word ids."""
-    spark = blocks.rows.sparkSession
+    """The finished model, and the blocks as its word ids with the counts and masses of their n-grams."""
+    spark, shards = blocks.rows.sparkSession, blocks.count
     with workspace(spark) as store_for_now:
-        split = store_for_now(split_blocks(blocks, blocks.count))
-        vocabulary = stored(count_words(split, blocks.count), f"{folder}/vocabulary")
-        encoded = store(encode_blocks(split, vocabulary, blocks.count))
-    with workspace(spark) as store_for_now:
-        counts = [vocabulary.select(F.col("id").alias("w1"), "count")]
-        for order in range(2, settings.order + 1):
-            counted = count_ngrams(encoded, order, blocks.count, settings.keep_singletons)
-            counts.append(store_for_now(counted) if order < settings.order else counted)
-        # The longest n-grams are no contexts, so their counts are already their table.
-        counts[-1] = stored(counts[-1], f"{folder}/ngrams/order={settings.order}")
-
-        model = _discount(counts, folder, settings.reliable_above)
-        counts = [table.filter(F.col("w1") != UNKNOWN) for table in counts]
-        for order in range(1, settings.order):
-            stored(_with_backoff(model, counts, order), f"{folder}/ngrams/order={order}")
+        counted = _count(blocks, folder, settings, store_for_now)
+        model = _discount(counted, folder, settings)
+        opened = partial(_CountedBlock, model=model, settings=settings)
+        masses = [store_for_now(_shared_masses(counted, opened, order, shards)) for order in range(1, model.order)]
+        waves = (F.col("to") % _WAVES == wave for wave in range(_WAVES))
+        weighed = stack([store(with_answers(counted, masses, where=wave)) for wave in waves])
+    for order in range(1, model.order + 1):
+        stored(_entries(weighed, opened, order, order < model.order), f"{folder}/ngrams/order={order}")
     files.write_note(spark, f"{folder}/model.json", json.dumps(asdict(model)))
-    return model, encoded
+    return model, weighed
+
+
+def _count(blocks: Blocks, folder: str, settings: KatzSettings, store: Callable) -> DataFrame:
+    """Write the vocabulary, and return the blocks as its word ids with the counts of their n-grams."""
+    spark, shards = blocks.rows.sparkSession, blocks.count
+    with workspace(spark) as store_for_counting:
+        with workspace(spark) as store_for_now:
+            split = store_for_now(split_blocks(blocks, shards))
+            vocabulary = stored(count_words(split, shards), f"{folder}/vocabulary")
+            encoded = store_for_counting(encode_blocks(split, vocabulary, shards))
+        counts = [store_for_counting(count_ngrams(encoded, order, shards)) for order in range(1, settings.order + 1)]
+        return store(with_answers(encoded, counts))
+
+
+def _shared_masses(counted: DataFrame, opened: Callable, order: int, shards: int) -> DataFrame:
+    schema = packet_schema(*word_columns(order), "wanted", *_MASSES)
+    return add_up(map_blocks(counted, lambda block: opened(block).shares(order, shards), schema), order, _MASSES)
+
+
+def _entries(weighed: DataFrame, opened: Callable, order: int, are_contexts: bool) -> DataFrame:
+    fields = [f"{name} long" for name in [*word_columns(order), "count"]]
+    fields += ["reserve int", "log_backoff double"] if are_contexts else []
+    return map_blocks(weighed, lambda block: opened(block).entries(order), ", ".join(fields))
 
 
 def _score(encoded: DataFrame, model: KatzModel, shards: int, store: Callable) -> DataFrame:
@@ -153,8 +289,7 @@ def _score(encoded: DataFrame, model: KatzModel, shards: int, store: Callable) -
         found = look_up(encoded, model.ngrams(encoded.sparkSession, order), order, shards, _figures(model, order))
         answers.append(store(found).withColumn("order", F.lit(order)))
     answered = encoded.groupBy("to").cogroup(stack(answers).groupBy("to"))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return materialize(answered.applyInArrow(lambda block, found: _score_block(model, block, found), schema))
+    return materialize(answered.applyInArrow(lambda block, found: _score_block(model, block, found), _SCORE_FIELDS))
 
 
 def _figures(model: KatzModel, order: int) -> dict[str, type]:
@@ -162,62 +297,47 @@ def _figures(model: KatzModel, order: int) -> dict[str, type]:
     return {"count": np.int64} | ({"reserve": np.uint8, "log_backoff": np.float32} if order < model.order else {})
 
 
-def _discount(counts: list[DataFrame], folder: str, reliable_above: int) -> KatzModel:
-    pooled, count = F.col("w1") == UNKNOWN, F.col("count")
-    times = F.when(pooled, 1).otherwise(F.least(count, F.lit(reliable_above + 2)))
-    tagged = stack([table.withColumn("order", F.lit(order)) for order, table in enumerate(counts)])
-    distinct = F.sum(F.when(pooled, count).otherwise(1))
-    figures = tagged.groupBy("order", times).agg(distinct, F.count_if(~pooled), F.sum(count))
+def _discount(counted: DataFrame, folder: str, settings: KatzSettings) -> KatzModel:
+    orders, classes = range(1, settings.order + 1), settings.reliable_above + 3
 
-    seen, entries, tokens = np.zeros((3, len(counts), reliable_above + 3), np.int64)
-    for order, times_seen, *row in figures.collect():
-        seen[order, times_seen], entries[order, times_seen], tokens[order, times_seen] = row
-    discounts = [good_turing_discounts(own[1:-1]) for own in seen.tolist()]
-    total, kept = int(tokens[0].sum()), float(tokens[0] @ [*discounts[0], 1.0])
-    return KatzModel(folder, total, int(kept == total), kept, entries.sum(axis=1).tolist(), discounts)
-
-
-def _with_backoff(model: KatzModel, counts: list[DataFrame], order: int) -> DataFrame:
-    """The n-grams of one order with their weights as contexts. The table of the order below must be written.
-
-    A tail is an n-gram without its first word. Very many n-grams share the commonest tails; nothing depends on
-    how those joins are partitioned, so adaptive execution is free to split them.
-    """
-    own, words = counts[order - 1], word_columns(order)
+    def tally(block: pa.RecordBatch, order: int) -> pa.Table:
+        counts = unpack(block, f"count{order}")[unpack(block, f"role{order}", np.uint8) != LATER]
+        times = counts.clip(max=classes - 1)
+        seen, tokens = (np.bincount(times, weights, classes).astype(np.int64) for weights in (None, counts))
+        return pa.table({"order": np.full(classes, order), "times": np.arange(classes), "seen": seen, "tokens": tokens})
 
-    def kept(length: int) -> Column:
-        discounts = model.discounts[length - 1]
-        return F.col("count") * F.get(F.lit(discounts), F.least("count", F.lit(len(discounts) - 1)).cast("int"))
-
-    def joined_to_tails(ngrams: DataFrame, length: int, tails: DataFrame, figure: Column) -> DataFrame:
-        tail = word_columns(length)[1:]
-        renamed = (F.col(name).alias(later) for name, later in zip(word_columns(length - 1), tail))
-        return ngrams.join(tails.select(*renamed, figure).hint("shuffle_hash"), tail)
-
-    followers = joined_to_tails(counts[order], order + 1, own, kept(order).alias("kept_below"))
-    masses = followers.groupBy(*words).agg(
-        F.sum(kept(order + 1)).alias("kept"), F.sum("kept_below").alias("kept_below")
-    )
-    if order == 1:
-        masses = masses.withColumn("total_below", F.lit(model.tokens + model.reserve))
-    else:
-        below = model.ngrams(own.sparkSession, order - 1)
-        masses = joined_to_tails(masses, order, below, (F.col("count") + F.col("reserve")).alias("total_below"))
-    masses = masses.select(*words, "kept", (1 - F.col("kept_below") / F.col("total_below")).alias("free_below"))
-
-    reserve = F.col("kept").eqNullSafe(F.col("count")).cast("int")
-    alpha = (1 - F.col("kept") / (F.col("count") + reserve)) / F.col("free_below")
-    return own.join(masses.hint("shuffle_hash"), words, "left").select(
-        *words, "count", reserve.alias("reserve"), F.coalesce(F.log10(alpha), F.lit(0.0)).alias("log_backoff")
+    tallies = map_blocks(
+        counted.select(*(f"{name}{order}" for name in ("count", "role") for order in orders)),
+        lambda block: pa.concat_tables(tally(block, order) for order in orders),
+        "order long, times long, seen long, tokens long",
     )
+    seen, tokens = np.zeros((2, settings.order, classes), np.int64)
+    for order, times, *row in tallies.filter("times > 0").groupBy("order", "times").sum("seen", "tokens").collect():
+        seen[order - 1, times], tokens[order - 1, times] = row
+    discounts = [good_turing_discounts(own[1:-1]) for own in seen.tolist()]
+    entries = seen.sum(axis=1)
+    if not settings.keep_singletons:
+        entries[1:] -= seen[1:, 1]
+    total, kept = int(tokens[0].sum()), float(tokens[0] @ [*discounts[0], 1.0])
+    return KatzModel(folder, total, int(kept == total), kept, entries.tolist(), discounts)
 
 
 def _score_block(model: KatzModel, block: pa.Table, answers: pa.Table) -> pa.Table:
     ids, lengths = unpack(block, "ids"), unpack(block, "lengths")
 
     def figures_of(order: int) -> dict[str, np.ndarray]:
-        own = answers.filter(answers["order"].to_numpy() == order)
-        return figures_by_token(ids, lengths, order, own, _figures(model, order))
+        own = answers.filter(answers["order"].to_numpy() == order).sort_by("sender")
+        found = {name: unpack(own, name, kind) for name, kind in _figures(model, order).items()}
+        return BlockNgrams(ids, lengths, order).by_token(found)
+
+    return _score_tokens(model, block, ids, figures_of)
+
+
+def _score_tokens(
+    model: KatzModel, block: pa.Table | pa.RecordBatch, ids: np.ndarray, figures_of: Callable[[int], dict]
+) -> pa.Table:
+    """A block's scores, from the figures of the n-gram of each order that each of its tokens ends."""
+    lengths = unpack(block, "lengths")
 
     def predict(order: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Each token's log10 probability given up to `order - 1` tokens before it, and the figures of that order."""

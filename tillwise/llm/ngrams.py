@@ -4,19 +4,52 @@ A block sends each of its distinct n-grams once, to the shard of the n-gram's ha
 weighs on no shard more than once per block. Within one task, n-grams are told apart by that 64-bit hash.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
+from tillwise.frames.small import stack
 from tillwise.llm import packets
-from tillwise.llm.arrays import GOLDEN_RATIO, bounds_of, group, ranges, sums
+from tillwise.llm.arrays import GOLDEN_RATIO, Groups, bounds_of, cut_bytes, flat_bytes, group, ranges, sums
 from tillwise.llm.documents import map_batches
 from tillwise.llm.packets import packet_schema, unpack
-from tillwise.llm.word_ids import UNKNOWN
+
+# A block is the only one that holds an n-gram, or the first or a later one of several.
+ONLY, FIRST, LATER = range(3)
 
 _NO_NGRAM = 0
+_ROWS_PER_BATCH = 2**16
+
+
+class BlockNgrams:
+    """The distinct n-grams of one order in a block, by ascending hash.
+
+    `ends` has for each n-gram a token that ends it, and `places` for each token the n-gram that it ends, or -1.
+    """
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, order: int):
+        hashes = _ngram_hashes(ids, lengths, order)
+        groups = group(hashes)
+        first = int(hashes[groups.example[0]] == _NO_NGRAM)
+        self.ends, self.places = groups.example[first:], groups.spread(np.arange(len(groups.sizes)) - first)
+        self._ids, self._order, self._hashes = ids, order, hashes[self.ends]
+
+    def words(self, chosen: np.ndarray | slice) -> dict[str, np.ndarray]:
+        """The word ids of the `chosen` n-grams."""
+        starts = self.ends[chosen] - self._order + 1
+        return {name: self._ids[starts + place] for place, name in enumerate(word_columns(self._order))}
+
+    def send(self, sender: int, shards: int, chosen: np.ndarray | slice, **figures: np.ndarray) -> pa.Table:
+        """Packets that take the `chosen` n-grams with their `figures` to their shards."""
+        columns = self.words(chosen) | {name: values[chosen] for name, values in figures.items()}
+        return packets.pack(packets.shard_of(self._hashes[chosen], shards), sender, **columns)
+
+    def by_token(self, figures: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """The `figures` of the n-gram that each token ends; zeros where it ends none."""
+        return {name: np.append(values, values.dtype.type(0))[self.places] for name, values in figures.items()}
 
 
 def word_columns(order: int) -> list[str]:
@@ -24,26 +57,85 @@ def word_columns(order: int) -> list[str]:
     return [f"w{place}" for place in range(1, order + 1)]
 
 
-def count_ngrams(blocks: DataFrame, order: int, shards: int, keep_singletons: bool) -> DataFrame:
-    """The word ids and `count` of each n-gram. Singletons that are not kept are pooled in rows of unknown words."""
-    names = word_columns(order)
+def map_blocks(blocks: DataFrame, compute: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    """The rows that `compute` makes of each block, where it lies."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            yield from compute(block).to_batches(_ROWS_PER_BATCH)
+
+    return map_batches(blocks, run, schema)
+
+
+def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    """Packets that tell each block the training `count<order>` of its n-grams, and its `role<order>` for each."""
+
+    def send(block: pa.RecordBatch) -> pa.Table:
+        lengths = unpack(block, "lengths")
+        ngrams = BlockNgrams(unpack(block, "ids"), lengths, order)
+        trained = ngrams.places[np.repeat(unpack(block, "trains", np.bool_), lengths)]
+        counts = np.bincount(trained[trained >= 0], minlength=len(ngrams.ends))
+        return ngrams.send(packets.address(block), shards, slice(None), count=counts)
+
+    def reply(sent: pa.Table) -> pa.Table:
+        sent, groups = _equal_ngrams(sent, order)
+        counts = groups.spread(sums(unpack(sent, "count")[groups.order], groups.sizes))
+        roles = np.full(len(counts), LATER, np.uint8)
+        roles[groups.example] = np.where(groups.sizes > 1, FIRST, ONLY)
+        return packets.answer(sent, **{f"count{order}": counts, f"role{order}": roles})
+
+    questions = map_blocks(blocks.drop("doc_ids"), send, packet_schema(*word_columns(order), "count"))
+    return questions.groupBy("to").applyInArrow(reply, packet_schema(f"count{order}", f"role{order}"))
 
-    def add_up(sent: pa.Table) -> pa.Table:
-        words = [unpack(sent, name) for name in names]
-        groups = group(_hashes(words))
-        counts = sums(unpack(sent, "count")[groups.order], groups.sizes)
-        kept = np.flatnonzero((counts > 1) | keep_singletons)
-        columns = [np.append(ids[groups.example[kept]], UNKNOWN) for ids in words]
-        return pa.table([*columns, np.append(counts[kept], len(counts) - len(kept))], names=[*names, "count"])
 
-    schema = ", ".join(f"{name} long" for name in [*names, "count"])
-    return _send(blocks, order, shards, counted=True).groupBy("to").applyInArrow(add_up, schema)
+def add_up(shares: DataFrame, order: int, names: Sequence[str]) -> DataFrame:
+    """Packets that answer the blocks' `shares` of some doubles with each n-gram's totals, as `<name><order>`.
+
+    Where a share says that the totals are not `wanted`, zeros go back, which take next to no room.
+    """
+
+    def reply(sent: pa.Table) -> pa.Table:
+        sent, groups = _equal_ngrams(sent, order)
+
+        def totals(name: str) -> np.ndarray:
+            added = sums(unpack(sent, name, np.float64)[groups.order], groups.sizes)
+            return groups.spread(added) * unpack(sent, "wanted", np.bool_)
+
+        return packets.answer(sent, **{f"{name}{order}": totals(name) for name in names})
+
+    return shares.groupBy("to").applyInArrow(reply, packet_schema(*(f"{name}{order}" for name in names)))
+
+
+def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], where: Column | str = "true") -> DataFrame:
+    """The `blocks` with one more cell for each column of their `answers`, in the order in which they asked.
+
+    `where` is a condition on `to` that chooses some of the blocks.
+    """
+    blocks = blocks.filter(where)
+    if not answers:
+        return blocks
+    received = stack(answers).filter(where).drop("records")
+    added = received.drop("to", "sender").schema
+
+    def attach(block: pa.Table, own: pa.Table) -> pa.Table:
+        own = own.sort_by("sender")
+        for name in added.names:
+            data, _ = flat_bytes(own[name].drop_null())
+            block = block.append_column(name, cut_bytes(data, np.array([0, len(data)])))
+        return block
+
+    schema = StructType(blocks.schema.fields + added.fields)
+    return blocks.groupBy("to").cogroup(received.groupBy("to")).applyInArrow(attach, schema)
 
 
 def look_up(blocks: DataFrame, table: DataFrame, order: int, shards: int, figures: Mapping[str, type]) -> DataFrame:
     """Packets that give each block the `figures` that `table` has for its distinct n-grams, or zeros."""
     names = word_columns(order)
 
+    def ask(block: pa.RecordBatch) -> pa.Table:
+        ngrams = BlockNgrams(unpack(block, "ids"), unpack(block, "lengths"), order)
+        return ngrams.send(packets.address(block), shards, slice(None))
+
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = {name: batch[name].to_numpy().astype(figures.get(name, np.int64)) for name in batch.column_names}
@@ -61,18 +153,14 @@ def look_up(blocks: DataFrame, table: DataFrame, order: int, shards: int, figure
         return packets.answer(questions, **found)
 
     entries = map_batches(table.select(*names, *figures), offer, packet_schema(*names, *figures))
-    questions = _send(blocks, order, shards, counted=False)
+    questions = map_blocks(blocks.drop("doc_ids"), ask, packet_schema(*names))
     return questions.groupBy("to").cogroup(entries.groupBy("to")).applyInArrow(reply, packet_schema(*figures))
 
 
-def figures_by_token(
-    ids: np.ndarray, lengths: np.ndarray, order: int, answers: pa.Table, figures: Mapping[str, type]
-) -> dict[str, np.ndarray]:
-    """From a block's `answers`, the `figures` of the n-gram that each token ends; zeros where it ends none."""
-    hashes, answers = _ngram_hashes(ids, lengths, order), answers.sort_by("sender")
-    ngrams = group(hashes)
-    places = ngrams.spread(np.arange(len(ngrams.sizes)) - (hashes[ngrams.example[0]] == _NO_NGRAM))
-    return {name: np.append(unpack(answers, name, kind), kind(0))[places] for name, kind in figures.items()}
+def _equal_ngrams(sent: pa.Table, order: int) -> tuple[pa.Table, Groups]:
+    """A shard's packets by sender, so that no result depends on how they arrived, and the groups of their records."""
+    sent = sent.sort_by("sender")
+    return sent, group(_hashes([unpack(sent, name) for name in word_columns(order)]))
 
 
 def _ngram_hashes(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
@@ -82,28 +170,6 @@ def _ngram_hashes(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarra
     return hashes
 
 
-def _send(blocks: DataFrame, order: int, shards: int, counted: bool) -> DataFrame:
-    """Packets of each block's distinct n-grams: of all its documents, or `counted` in those that train."""
-    names = word_columns(order)
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            ids, lengths = unpack(block, "ids"), unpack(block, "lengths")
-            if counted:
-                trains = unpack(block, "trains", np.bool_)
-                ids, lengths = ids[np.repeat(trains, lengths)], lengths[trains]
-            hashes = _ngram_hashes(ids, lengths, order)
-            ngrams = group(hashes)
-            distinct = hashes[ngrams.example]
-            real = slice(np.count_nonzero(distinct == _NO_NGRAM), None)
-            columns = {name: ids[ngrams.example[real] - order + place] for place, name in enumerate(names, 1)}
-            columns |= {"count": ngrams.sizes[real]} if counted else {}
-            shard = packets.shard_of(distinct[real], shards)
-            yield from packets.pack(shard, packets.address(block), **columns).to_batches()
-
-    return map_batches(blocks.drop("doc_ids"), send, packet_schema(*names, *["count"] * counted))
-
-
 def _hashes(words: Sequence[np.ndarray]) -> np.ndarray:
     hashes = np.ones(len(words[0]), np.uint64)
     for ids in words:
