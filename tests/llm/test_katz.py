@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ascii_lower, frame, numbered, odd_documents, prose, stored_documents, words_of
 from tests.test_volumes import work_of
-from tillwise.llm import packets, queries
+from tillwise.llm import katz, packets, queries
 from tillwise.llm.katz import KatzModel, KatzSettings, good_turing_discounts, score_katz, train_and_score, train_katz
 
 START, END = ("start",), ("end",)
@@ -137,6 +137,28 @@ def test_training_moves_no_row_per_ngram_and_scores_like_the_stored_model(spark,
     assert work.shuffled_rows < documents * words / 10
 
 
+def test_a_block_is_weighed_once_for_both_the_model_and_the_scores(spark, tmp_path, monkeypatch):
+    opened, weighed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class WatchedBlock(katz._CountedBlock):
+        def __init__(self, *arguments, **named):
+            opened.add(1)
+            super().__init__(*arguments, **named)
+
+        def _backoff(self, order):
+            weighed.add(1)
+            return super()._backoff(order)
+
+    monkeypatch.setattr(katz, "_CountedBlock", WatchedBlock)
+    texts = [prose(seed, 20_000 if seed == 1 else 50, vocabulary=300) for seed in range(12)]
+    docs = frame(spark, numbered(texts))
+    model, scores = train_and_score(docs, F.col("doc_id") % 2 > 0, str(tmp_path / "model"))
+    score = direct_scorer(texts[1::2], order=3, least_count=1)
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(score, texts)), rel=1e-7)
+    blocks = packets.Blocks.of(docs).rows.select("to").distinct().count()
+    assert (opened.value, weighed.value) == (2 * blocks, (model.order - 1) * blocks)
+
+
 def test_odd_rows(spark, tmp_path, as_on_a_cluster, small_batches):
     rows = odd_documents()
     training = [row for row in rows if row["doc_id"] != 8]

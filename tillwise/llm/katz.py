@@ -12,13 +12,14 @@ on nothing knows only the unknown word, and gives every text the score 0.
 
 In a text an n-gram stands next to its context and to the shorter n-gram that it backs off to. So training sends the
 counts back to the blocks of texts and sums the backoff weights from there, and never joins one order to another.
+A block works its weights out once, and both the model's rows and the block's scores come from that one pass.
 """
 
 import json
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillwise.frames.scratch import materialize, short_lived_shuffles
 from tillwise.frames.small import stack
-from tillwise.llm.arrays import sums
+from tillwise.llm.arrays import as_lists, sums
 from tillwise.llm.ngrams import (
     LATER,
     ONLY,
@@ -36,11 +37,12 @@ from tillwise.llm.ngrams import (
     add_up,
     count_ngrams,
     look_up,
+    map_answered,
     map_blocks,
-    with_answers,
     word_columns,
+    words_ending,
 )
-from tillwise.llm.packets import Blocks, address, packet_schema, unpack
+from tillwise.llm.packets import Blocks, address, as_cell, packet_schema, unpack
 from tillwise.llm.word_ids import UNKNOWN, count_words, encode_blocks, split_blocks
 from tillwise.llm.workspace import stored, workspace
 from tillwise.sources import files
@@ -54,6 +56,17 @@ _WAVES = 3
 _MASSES = ("kept", "kept_below")
 
 _SCORE_FIELDS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_TALLY_FIELDS = "order long, times long, seen long, tokens long"
+
+# How the model stores the figures of an n-gram.
+_STORED_AS = {"count": np.int64, "reserve": np.int32, "log_backoff": np.float64}
+_SQL_TYPES = {np.int64: "long", np.int32: "int", np.float64: "double"}
+
+# Parquet's second version packs ids and counts into the bits they need, which leaves far less to compress.
+_MODEL_OPTIONS = {"parquet.writer.version": "v2", "parquet.size.statistics.enabled": False}
+
+# From an order, a figure's name and some of a block's tokens to that figure of the n-grams that they end.
+_FigureAt = Callable[[int, str, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -105,7 +118,7 @@ class KatzSettings(NamedTuple):
 def train_katz(docs: DataFrame, folder: str, settings: KatzSettings = KatzSettings()) -> KatzModel:
     """Count all n-grams of `docs` and write the model to the new `folder`."""
     with short_lived_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
-        return _train(Blocks.of(docs, F.lit(True).alias("trains")), folder, settings, store)[0]
+        return _train(Blocks.of(docs, F.lit(True).alias("trains")), folder, settings, store, scoring=False)[0]
 
 
 def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -128,9 +141,8 @@ def train_and_score(
     """`train_katz` on the documents where `trains` holds and `score_katz` on all, without reading the model back."""
     blocks = Blocks.of(docs, trains.eqNullSafe(True).alias("trains"))
     with short_lived_shuffles(docs.sparkSession), workspace(docs.sparkSession) as store:
-        model, weighed = _train(blocks, folder, settings, store)
-        scores = map_blocks(weighed, lambda block: _CountedBlock(block, model, settings).scores(), _SCORE_FIELDS)
-        return model, materialize(scores)
+        model, weighed = _train(blocks, folder, settings, store, scoring=True)
+        return model, materialize(weighed.select(F.inline("scores")))
 
 
 def good_turing_discounts(seen: list[int]) -> list[float]:
@@ -150,35 +162,46 @@ def good_turing_discounts(seen: list[int]) -> list[float]:
 class _CountedBlock:
     """A block with the training counts of its n-grams. Each n-gram is owned by one block, the first that holds it.
 
-    `entries` and `scores` also need the totals of the masses that the block `shares` with others.
+    To be `weighed` it also needs the totals of the masses that the block `shares` with others.
     """
 
-    def __init__(self, block: pa.RecordBatch, model: KatzModel, settings: KatzSettings):
+    def __init__(self, block: pa.Table | pa.RecordBatch, model: KatzModel, settings: KatzSettings):
         self._block, self._model, self._settings = block, model, settings
         self._ids, self._lengths = unpack(block, "ids"), unpack(block, "lengths")
         self._counted: dict[int, tuple[BlockNgrams, np.ndarray]] = {}
+        self._linked: dict[int, np.ndarray] = {}
         self._weighed: dict[int, dict[str, np.ndarray]] = {}
 
-    def shares(self, order: int, shards: int) -> pa.Table:
-        """Packets with this block's part of the masses of those contexts that other blocks hold too."""
-        (contexts, _), wanted = self._ngrams(order), self._wanted(order)
-        return contexts.send(address(self._block), shards, self._shared(order), wanted=wanted, **self._masses(order))
-
-    def entries(self, order: int) -> pa.Table:
-        """The model's rows for the n-grams that this block owns. Sorted by first word they take less room."""
-        owned = self._owned(order)
-        words = self._ngrams(order)[0].words(owned)
-        figures = {name: values[owned] for name, values in self._weights(order).items()}
-        return pa.table(words | figures).take(np.argsort(words["w1"]))
-
-    def scores(self) -> pa.Table:
-        """The rows that `score_katz` gives for the block's documents."""
+    def shares(self, shards: int) -> pa.Table:
+        """Packets with this block's part of the masses of those contexts that other blocks hold too, longest first."""
+        sent = [self._shares(order, shards) for order in range(self._model.order - 1, 0, -1)]
+        return pa.concat_tables(sent, promote_options="default")
 
-        def figures_of(order: int) -> dict[str, np.ndarray]:
-            weights, kinds = self._weights(order), _figures(self._model, order)
-            return self._ngrams(order)[0].by_token({name: weights[name].astype(kind) for name, kind in kinds.items()})
+    def weighed(self, scoring: bool) -> pa.Table:
+        """One row with the token `ids`, the `_entry_cells` of every order and, if `scoring`, the documents' `scores`.
 
-        return _score_tokens(self._model, self._block, self._ids, figures_of)
+        `owned<order>` has a bit for each token, set at one end of each owned n-gram. Their figures follow that order.
+        """
+        cells = {"ids": self._block["ids"]}
+        for order in range(1, self._model.order + 1):
+            ngrams, is_end = self._ngrams(order)[0], np.zeros(len(self._ids), np.bool_)
+            is_end[ngrams.ends[self._owned(order)]] = True
+            owned = ngrams.places[np.flatnonzero(is_end)]
+            cells[f"owned{order}"] = as_cell(np.packbits(is_end))
+            cells |= {f"{name}{order}": as_cell(values.take(owned)) for name, values in self._weights(order).items()}
+        if scoring:
+            cells["scores"] = _nested(_score_tokens(self._model, self._block, self._ids, self._figure_at))
+        return pa.table(cells)
+
+    def _shares(self, order: int, shards: int) -> pa.Table:
+        contexts, is_shared = self._ngrams(order)[0], self._is_shared(order)
+        figures = {"wanted": self._wanted(order), **self._masses(order, is_shared)}
+        sent = contexts.send(address(self._block), shards, np.flatnonzero(is_shared), **figures)
+        return sent.append_column("order", pa.array(np.full(len(sent), order)))
+
+    def _figure_at(self, order: int, name: str, tokens: np.ndarray) -> np.ndarray:
+        kind = _figures(self._model, order)[name]
+        return self._ngrams(order)[0].at(tokens, self._weights(order)[name].astype(kind, copy=False))
 
     def _ngrams(self, order: int) -> tuple[BlockNgrams, np.ndarray]:
         """The n-grams of one order and their counts, 0 for those that the model does not store."""
@@ -192,32 +215,38 @@ class _CountedBlock:
     def _owned(self, order: int) -> np.ndarray:
         return np.flatnonzero((self._ngrams(order)[1] > 0) & (unpack(self._block, f"role{order}", np.uint8) != LATER))
 
-    def _shared(self, order: int) -> np.ndarray:
-        return np.flatnonzero((self._ngrams(order)[1] > 0) & (unpack(self._block, f"role{order}", np.uint8) != ONLY))
+    def _is_shared(self, order: int) -> np.ndarray:
+        return (self._ngrams(order)[1] > 0) & (unpack(self._block, f"role{order}", np.uint8) != ONLY)
+
+    def _contexts(self, order: int) -> np.ndarray:
+        """For each n-gram of the next order, its context among those of this order."""
+        if order not in self._linked:
+            self._linked[order] = self._ngrams(order)[0].places.take(self._ngrams(order + 1)[0].ends - 1)
+        return self._linked[order]
 
     def _wanted(self, order: int) -> np.ndarray:
         """Whether the block needs a context's total masses: to store it, to back off from it, or for its reserve.
 
         A context that is followed by a discounted n-gram has no reserve, whatever follows it in other blocks.
         """
-        (contexts, counts), (followers, follower_counts) = self._ngrams(order), self._ngrams(order + 1)
-        context, wanted = contexts.places[followers.ends - 1], np.ones(len(counts), np.bool_)
-        wanted[context[np.take(self._model.discounts[order], follower_counts, mode="clip") < 1]] = False
+        counts, follower_counts = self._ngrams(order)[1], self._ngrams(order + 1)[1]
+        context, wanted = self._contexts(order), np.ones(len(counts), np.bool_)
+        wanted[context.compress(np.less(self._model.discounts[order], 1).take(follower_counts, mode="clip"))] = False
         wanted[context[follower_counts == 0]] = wanted[self._owned(order)] = True
         return wanted
 
-    def _masses(self, order: int) -> dict[str, np.ndarray]:
-        """For each context of one order, the masses of the longer n-grams that this block owns."""
+    def _masses(self, order: int, is_chosen: np.ndarray) -> dict[str, np.ndarray]:
+        """For each chosen context of one order, the masses of the longer n-grams that this block owns; else 0."""
         (contexts, counts), (followers, follower_counts) = self._ngrams(order), self._ngrams(order + 1)
         owned = self._owned(order + 1)
-        ends = followers.ends[owned]
-        context, tail = contexts.places[ends - 1], contexts.places[ends]
+        owned = owned.compress(is_chosen.take(self._contexts(order)[owned]))
+        context, tail = self._contexts(order)[owned], contexts.places.take(followers.ends[owned])
 
         def mass(length: int, count: np.ndarray) -> np.ndarray:
             kept = count * np.take(self._model.discounts[length - 1], count, mode="clip")
             return np.bincount(context, kept, len(counts)).astype(np.float64, copy=False)
 
-        return {"kept": mass(order + 1, follower_counts[owned]), "kept_below": mass(order, counts[tail])}
+        return {"kept": mass(order + 1, follower_counts[owned]), "kept_below": mass(order, counts.take(tail))}
 
     def _weights(self, order: int) -> dict[str, np.ndarray]:
         """The `count` of each n-gram, and for all but the longest its `reserve` and `log_backoff` as a context."""
@@ -227,10 +256,12 @@ class _CountedBlock:
         return self._weighed[order]
 
     def _backoff(self, order: int) -> dict[str, np.ndarray]:
-        (contexts, counts), masses, shared = self._ngrams(order), self._masses(order), self._shared(order)
+        (contexts, counts), is_shared = self._ngrams(order), self._is_shared(order)
+        masses = self._masses(order, ~is_shared)
+        answered = np.flatnonzero(is_shared).compress(unpack(self._block, f"wanted{order}", np.bool_))
         for name, values in masses.items():
-            values[shared] = unpack(self._block, f"{name}{order}", np.float64)
-        followed = np.flatnonzero(masses["kept"])
+            values[answered] = unpack(self._block, f"{name}{order}", np.float64)
+        followed = np.flatnonzero(masses["kept"] > 0)
         kept, kept_below = (masses[name][followed] for name in _MASSES)
         if order == 1:
             total_below = self._model.tokens + self._model.reserve
@@ -244,43 +275,90 @@ class _CountedBlock:
         return {"reserve": reserve, "log_backoff": log_backoff}
 
 
-def _train(blocks: Blocks, folder: str, settings: KatzSettings, store: Callable) -> tuple[KatzModel, DataFrame]:
-    """The finished model, and the blocks as its word ids with the counts and masses of their n-grams."""
-    spark, shards = blocks.rows.sparkSession, blocks.count
+def _train(
+    blocks: Blocks, folder: str, settings: KatzSettings, store: Callable, scoring: bool
+) -> tuple[KatzModel, DataFrame]:
+    """The finished model, and the weighed blocks, which if `scoring` hold the `scores` of their documents."""
+    spark, shards, orders = blocks.rows.sparkSession, blocks.count, range(1, settings.order + 1)
     with workspace(spark) as store_for_now:
         counted = _count(blocks, folder, settings, store_for_now)
         model = _discount(counted, folder, settings)
         opened = partial(_CountedBlock, model=model, settings=settings)
-        masses = [store_for_now(_shared_masses(counted, opened, order, shards)) for order in range(1, model.order)]
-        waves = (F.col("to") % _WAVES == wave for wave in range(_WAVES))
-        weighed = stack([store(with_answers(counted, masses, where=wave)) for wave in waves])
-    for order in range(1, model.order + 1):
-        stored(_entries(weighed, opened, order, order < model.order), f"{folder}/ngrams/order={order}")
+        masses = [store_for_now(_shared_masses(counted, opened, orders[:-1], shards))] if model.order > 1 else []
+        fields = ["ids binary", *(f"{name} binary" for order in orders for name in _entry_cells(model, order))]
+        fields += [f"scores array<struct<{_SCORE_FIELDS}>>"] if scoring else []
+
+        def weigh(wave: int) -> DataFrame:
+            own, schema = counted.filter(F.col("wave") == wave).drop("wave", "tallies"), ", ".join(fields)
+            return map_answered(own, masses, lambda block: opened(block).weighed(scoring), schema, _wave() == wave)
+
+        weighed = stack([store(weigh(wave)) for wave in range(_WAVES)])
+    for order in orders:
+        stored(_entries(weighed, model, order), f"{folder}/ngrams/order={order}", options=_MODEL_OPTIONS)
     files.write_note(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model, weighed
 
 
 def _count(blocks: Blocks, folder: str, settings: KatzSettings, store: Callable) -> DataFrame:
-    """Write the vocabulary, and return the blocks as its word ids with the counts of their n-grams."""
-    spark, shards = blocks.rows.sparkSession, blocks.count
+    """Write the vocabulary, and return the blocks as its word ids with the counts of their n-grams and `tallies`."""
+    spark, shards, orders = blocks.rows.sparkSession, blocks.count, range(1, settings.order + 1)
     with workspace(spark) as store_for_counting:
         with workspace(spark) as store_for_now:
             split = store_for_now(split_blocks(blocks, shards))
             vocabulary = stored(count_words(split, shards), f"{folder}/vocabulary")
             encoded = store_for_counting(encode_blocks(split, vocabulary, shards))
-        counts = [store_for_counting(count_ngrams(encoded, order, shards)) for order in range(1, settings.order + 1)]
-        return store(with_answers(encoded, counts))
+        counts = [store_for_counting(count_ngrams(encoded, order, shards)) for order in orders]
+        cells = (f"{name}{order} binary" for order in orders for name in ("count", "role"))
+        schema = ", ".join([encoded.schema.toDDL(), *cells, f"tallies array<struct<{_TALLY_FIELDS}>>"])
+        counted = map_answered(encoded, counts, partial(_with_tallies, settings=settings), schema)
+        return store(counted.withColumn("wave", _wave()), by="wave")
+
+
+def _wave() -> Column:
+    return F.col("to") % _WAVES
+
+
+def _with_tallies(block: pa.Table, settings: KatzSettings) -> pa.Table:
+    """Add how many of the n-grams that the block owns were `seen` so many `times`, and the `tokens` that they end."""
+    classes = settings.reliable_above + 3
+
+    def tally(order: int) -> pa.Table:
+        counts = unpack(block, f"count{order}").compress(unpack(block, f"role{order}", np.uint8) != LATER)
+        times = counts.clip(max=classes - 1)
+        seen, tokens = (np.bincount(times, weights, classes).astype(np.int64) for weights in (None, counts))
+        return pa.table({"order": np.full(classes, order), "times": np.arange(classes), "seen": seen, "tokens": tokens})
 
+    return block.append_column("tallies", _nested(pa.concat_tables(map(tally, range(1, settings.order + 1)))))
 
-def _shared_masses(counted: DataFrame, opened: Callable, order: int, shards: int) -> DataFrame:
-    schema = packet_schema(*word_columns(order), "wanted", *_MASSES)
-    return add_up(map_blocks(counted, lambda block: opened(block).shares(order, shards), schema), order, _MASSES)
 
+def _nested(rows: pa.Table) -> pa.Array:
+    """One cell with all `rows`, which Spark can `inline` without reading the rest of the block."""
+    return as_lists(rows.to_struct_array().combine_chunks(), np.array([len(rows)]))
 
-def _entries(weighed: DataFrame, opened: Callable, order: int, are_contexts: bool) -> DataFrame:
-    fields = [f"{name} long" for name in [*word_columns(order), "count"]]
-    fields += ["reserve int", "log_backoff double"] if are_contexts else []
-    return map_blocks(weighed, lambda block: opened(block).entries(order), ", ".join(fields))
+
+def _shared_masses(counted: DataFrame, opened: Callable, orders: range, shards: int) -> DataFrame:
+    schema = packet_schema(*word_columns(max(orders)), "wanted", *_MASSES) + ", order long"
+    return add_up(map_blocks(counted, lambda block: opened(block).shares(shards), schema), orders, _MASSES)
+
+
+def _entry_cells(model: KatzModel, order: int) -> list[str]:
+    return [f"{name}{order}" for name in ("owned", *_figures(model, order))]
+
+
+def _entries(weighed: DataFrame, model: KatzModel, order: int) -> DataFrame:
+    """The model's rows for the n-grams that each block owns. Sorted by first word they take less room."""
+    kinds = {name: _STORED_AS[name] for name in _figures(model, order)}
+
+    def rows_of(block: pa.RecordBatch) -> pa.Table:
+        is_end = np.unpackbits(unpack(block, f"owned{order}", np.uint8)).view(np.bool_)
+        words = words_ending(unpack(block, "ids"), np.flatnonzero(is_end), order)
+        figures = {name: unpack(block, f"{name}{order}", kind) for name, kind in kinds.items()}
+        by_word = np.argsort(words["w1"])
+        return pa.table({name: values[by_word] for name, values in (words | figures).items()})
+
+    columns = dict.fromkeys(word_columns(order), np.int64) | kinds
+    schema = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in columns.items())
+    return map_blocks(weighed.select("ids", *_entry_cells(model, order)), rows_of, schema)
 
 
 def _score(encoded: DataFrame, model: KatzModel, shards: int, store: Callable) -> DataFrame:
@@ -298,20 +376,8 @@ def _figures(model: KatzModel, order: int) -> dict[str, type]:
 
 
 def _discount(counted: DataFrame, folder: str, settings: KatzSettings) -> KatzModel:
-    orders, classes = range(1, settings.order + 1), settings.reliable_above + 3
-
-    def tally(block: pa.RecordBatch, order: int) -> pa.Table:
-        counts = unpack(block, f"count{order}")[unpack(block, f"role{order}", np.uint8) != LATER]
-        times = counts.clip(max=classes - 1)
-        seen, tokens = (np.bincount(times, weights, classes).astype(np.int64) for weights in (None, counts))
-        return pa.table({"order": np.full(classes, order), "times": np.arange(classes), "seen": seen, "tokens": tokens})
-
-    tallies = map_blocks(
-        counted.select(*(f"{name}{order}" for name in ("count", "role") for order in orders)),
-        lambda block: pa.concat_tables(tally(block, order) for order in orders),
-        "order long, times long, seen long, tokens long",
-    )
-    seen, tokens = np.zeros((2, settings.order, classes), np.int64)
+    tallies = counted.select(F.inline("tallies"))
+    seen, tokens = np.zeros((2, settings.order, settings.reliable_above + 3), np.int64)
     for order, times, *row in tallies.filter("times > 0").groupBy("order", "times").sum("seen", "tokens").collect():
         seen[order - 1, times], tokens[order - 1, times] = row
     discounts = [good_turing_discounts(own[1:-1]) for own in seen.tolist()]
@@ -325,42 +391,48 @@ def _discount(counted: DataFrame, folder: str, settings: KatzSettings) -> KatzMo
 def _score_block(model: KatzModel, block: pa.Table, answers: pa.Table) -> pa.Table:
     ids, lengths = unpack(block, "ids"), unpack(block, "lengths")
 
-    def figures_of(order: int) -> dict[str, np.ndarray]:
+    @cache
+    def found(order: int) -> tuple[BlockNgrams, dict[str, np.ndarray]]:
         own = answers.filter(answers["order"].to_numpy() == order).sort_by("sender")
-        found = {name: unpack(own, name, kind) for name, kind in _figures(model, order).items()}
-        return BlockNgrams(ids, lengths, order).by_token(found)
+        figures = {name: unpack(own, name, kind) for name, kind in _figures(model, order).items()}
+        return BlockNgrams(ids, lengths, order), figures
 
-    return _score_tokens(model, block, ids, figures_of)
+    def figure_at(order: int, name: str, tokens: np.ndarray) -> np.ndarray:
+        ngrams, figures = found(order)
+        return ngrams.at(tokens, figures[name])
+
+    return _score_tokens(model, block, ids, figure_at)
 
 
 def _score_tokens(
-    model: KatzModel, block: pa.Table | pa.RecordBatch, ids: np.ndarray, figures_of: Callable[[int], dict]
+    model: KatzModel, block: pa.Table | pa.RecordBatch, ids: np.ndarray, figure_at: _FigureAt
 ) -> pa.Table:
-    """A block's scores, from the figures of the n-gram of each order that each of its tokens ends."""
-    lengths = unpack(block, "lengths")
-
-    def predict(order: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Each token's log10 probability given up to `order - 1` tokens before it, and the figures of that order."""
-        if order == 1:
-            total, figures = np.full(len(ids), model.tokens + model.reserve), unigrams
-            scores = np.full(len(ids), math.log10(1 - model.kept / total[0]))
-        else:
-            scores, contexts = predict(order - 1)
-            scores += np.roll(contexts["log_backoff"], 1)
-            total, figures = np.roll(contexts["count"] + contexts["reserve"], 1), figures_of(order)
-        seen = np.flatnonzero(figures["count"])
-        count = figures["count"][seen]
-        scores[seen] = np.log10(np.take(model.discounts[order - 1], count, mode="clip") * count / total[seen])
-        return scores, figures
-
-    unigrams = figures_of(1)
-    add_one = np.log10((unigrams["count"] + 1) / (model.tokens + model.entries[0] + 1))
+    """A block's scores, from the figures of the n-grams that its tokens end."""
+    lengths, tokens = unpack(block, "lengths"), np.arange(len(ids))
+    add_one = np.log10((figure_at(1, "count", tokens) + 1) / (model.tokens + model.entries[0] + 1))
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": lengths,
             "n_known": sums(ids != UNKNOWN, lengths),
             "base_score": sums(add_one, lengths),
-            "score": sums(predict(model.order)[0], lengths),
+            "score": sums(_predict(model, figure_at, model.order, tokens), lengths),
         }
     )
+
+
+def _predict(model: KatzModel, figure_at: _FigureAt, order: int, tokens: np.ndarray) -> np.ndarray:
+    """The log10 probability of each of the `tokens`, given up to `order - 1` before it. Only the unseen back off."""
+    counts, scores = figure_at(order, "count", tokens), np.empty(len(tokens))
+    is_seen = counts > 0
+    if order == 1:
+        total = model.tokens + model.reserve
+        scores[~is_seen] = math.log10(1 - model.kept / total)
+    else:
+        below, unseen = order - 1, tokens[~is_seen]
+        scores[~is_seen] = _predict(model, figure_at, below, unseen) + figure_at(below, "log_backoff", unseen - 1)
+        contexts = tokens[is_seen] - 1
+        total = figure_at(below, "count", contexts) + figure_at(below, "reserve", contexts)
+    counts = counts[is_seen]
+    scores[is_seen] = np.log10(np.take(model.discounts[order - 1], counts, mode="clip") * counts / total)
+    return scores

@@ -4,12 +4,13 @@ A block sends each of its distinct n-grams once, to the shard of the n-gram's ha
 weighs on no shard more than once per block. Within one task, n-grams are told apart by that 64-bit hash.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
 
 from tillwise.frames.small import stack
 from tillwise.llm import packets
@@ -23,6 +24,9 @@ ONLY, FIRST, LATER = range(3)
 _NO_NGRAM = 0
 _ROWS_PER_BATCH = 2**16
 
+# N-grams are hashed so many at a time that the temporary arrays stay in the processor's cache.
+_HASHES_AT_ONCE = 2**14
+
 
 class BlockNgrams:
     """The distinct n-grams of one order in a block, by ascending hash.
@@ -31,25 +35,24 @@ class BlockNgrams:
     """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, order: int):
-        hashes = _ngram_hashes(ids, lengths, order)
-        groups = group(hashes)
-        first = int(hashes[groups.example[0]] == _NO_NGRAM)
-        self.ends, self.places = groups.example[first:], groups.spread(np.arange(len(groups.sizes)) - first)
-        self._ids, self._order, self._hashes = ids, order, hashes[self.ends]
-
-    def words(self, chosen: np.ndarray | slice) -> dict[str, np.ndarray]:
-        """The word ids of the `chosen` n-grams."""
-        starts = self.ends[chosen] - self._order + 1
-        return {name: self._ids[starts + place] for place, name in enumerate(word_columns(self._order))}
-
-    def send(self, sender: int, shards: int, chosen: np.ndarray | slice, **figures: np.ndarray) -> pa.Table:
+        groups, first = _token_groups(ids, lengths, order)
+        numbers = np.arange(-first, len(groups.sizes) - first, dtype=np.int32)
+        self.ends, self.places = groups.example[first:], groups.spread(numbers)
+        self._ids, self._order = ids, order
+
+    def send(self, sender: int, shards: int, chosen: np.ndarray, **figures: np.ndarray) -> pa.Table:
         """Packets that take the `chosen` n-grams with their `figures` to their shards."""
-        columns = self.words(chosen) | {name: values[chosen] for name, values in figures.items()}
-        return packets.pack(packets.shard_of(self._hashes[chosen], shards), sender, **columns)
+        words = words_ending(self._ids, self.ends[chosen], self._order)
+        return _send(words, sender, shards, **{name: values[chosen] for name, values in figures.items()})
+
+    def at(self, tokens: np.ndarray, figures: np.ndarray) -> np.ndarray:
+        """The figure of the n-gram that each of the `tokens` ends; zero where it ends none."""
+        return np.append(figures, figures.dtype.type(0)).take(self.places[tokens])
+
 
-    def by_token(self, figures: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-        """The `figures` of the n-gram that each token ends; zeros where it ends none."""
-        return {name: np.append(values, values.dtype.type(0))[self.places] for name, values in figures.items()}
+def words_ending(ids: np.ndarray, ends: np.ndarray, order: int) -> dict[str, np.ndarray]:
+    """The word ids of the n-grams whose last tokens are at `ends`."""
+    return {name: ids[ends - back] for back, name in zip(reversed(range(order)), word_columns(order))}
 
 
 def word_columns(order: int) -> list[str]:
@@ -61,6 +64,7 @@ def map_blocks(blocks: DataFrame, compute: Callable[[pa.RecordBatch], pa.Table],
     """The rows that `compute` makes of each block, where it lies."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             yield from compute(block).to_batches(_ROWS_PER_BATCH)
 
@@ -71,15 +75,14 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """Packets that tell each block the training `count<order>` of its n-grams, and its `role<order>` for each."""
 
     def send(block: pa.RecordBatch) -> pa.Table:
-        lengths = unpack(block, "lengths")
-        ngrams = BlockNgrams(unpack(block, "ids"), lengths, order)
-        trained = ngrams.places[np.repeat(unpack(block, "trains", np.bool_), lengths)]
-        counts = np.bincount(trained[trained >= 0], minlength=len(ngrams.ends))
-        return ngrams.send(packets.address(block), shards, slice(None), count=counts)
+        ids, lengths = unpack(block, "ids"), unpack(block, "lengths")
+        groups, first = _token_groups(ids, lengths, order)
+        counts = _group_counts(np.repeat(unpack(block, "trains", np.bool_), lengths), groups)[first:]
+        return _send(words_ending(ids, groups.example[first:], order), packets.address(block), shards, count=counts)
 
     def reply(sent: pa.Table) -> pa.Table:
         sent, groups = _equal_ngrams(sent, order)
-        counts = groups.spread(sums(unpack(sent, "count")[groups.order], groups.sizes))
+        counts = groups.spread(_group_counts(unpack(sent, "count"), groups))
         roles = np.full(len(counts), LATER, np.uint8)
         roles[groups.example] = np.where(groups.sizes > 1, FIRST, ONLY)
         return packets.answer(sent, **{f"count{order}": counts, f"role{order}": roles})
@@ -88,44 +91,56 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     return questions.groupBy("to").applyInArrow(reply, packet_schema(f"count{order}", f"role{order}"))
 
 
-def add_up(shares: DataFrame, order: int, names: Sequence[str]) -> DataFrame:
+def add_up(shares: DataFrame, orders: Sequence[int], names: Sequence[str]) -> DataFrame:
     """Packets that answer the blocks' `shares` of some doubles with each n-gram's totals, as `<name><order>`.
 
-    Where a share says that the totals are not `wanted`, zeros go back, which take next to no room.
+    Each packet of shares names its `order`, and its answer is null for the other `orders`.
+    Totals go back only for the shares that say they are `wanted`, and `wanted<order>` repeats which those were.
     """
+    columns = [f"{name}{order}" for order in orders for name in ("wanted", *names)]
 
     def reply(sent: pa.Table) -> pa.Table:
+        order = sent["order"][0].as_py()
         sent, groups = _equal_ngrams(sent, order)
+        wanted = unpack(sent, "wanted", np.bool_)
+        asking = np.flatnonzero(wanted)
+        numbers = groups.spread(np.arange(len(groups.sizes)))
+        asked, bounds = numbers[asking], np.searchsorted(asking, bounds_of(sent["records"].to_numpy()))
 
-        def totals(name: str) -> np.ndarray:
-            added = sums(unpack(sent, name, np.float64)[groups.order], groups.sizes)
-            return groups.spread(added) * unpack(sent, "wanted", np.bool_)
+        answers = packets.answer(sent, **{f"wanted{order}": wanted})
+        for name in names:
+            totals = np.bincount(numbers, unpack(sent, name, np.float64))[asked]
+            cells = cut_bytes(totals.view(np.uint8), bounds * totals.itemsize)
+            answers = answers.append_column(f"{name}{order}", cells)
+        blank = dict.fromkeys(columns, pa.nulls(len(answers), pa.binary()))
+        return pa.table(blank | dict(zip(answers.column_names, answers.columns)))
 
-        return packets.answer(sent, **{f"{name}{order}": totals(name) for name in names})
+    return shares.groupBy("to", "order").applyInArrow(reply, packet_schema(*columns))
 
-    return shares.groupBy("to").applyInArrow(reply, packet_schema(*(f"{name}{order}" for name in names)))
 
+def map_answered(
+    blocks: DataFrame, answers: Sequence[DataFrame], compute: Callable, schema: str, where: Column | str = "true"
+) -> DataFrame:
+    """The rows that `compute` makes of each block, in the task in which it meets its `answers`.
 
-def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], where: Column | str = "true") -> DataFrame:
-    """The `blocks` with one more cell for each column of their `answers`, in the order in which they asked.
-
+    The block then has one more cell for each column of the answers, in the order in which it asked.
     `where` is a condition on `to` that chooses some of the blocks.
     """
     blocks = blocks.filter(where)
     if not answers:
-        return blocks
+        return map_blocks(blocks, compute, schema)
     received = stack(answers).filter(where).drop("records")
-    added = received.drop("to", "sender").schema
+    added = received.drop("to", "sender").columns
 
     def attach(block: pa.Table, own: pa.Table) -> pa.Table:
         own = own.sort_by("sender")
-        for name in added.names:
+        for name in added:
             data, _ = flat_bytes(own[name].drop_null())
             block = block.append_column(name, cut_bytes(data, np.array([0, len(data)])))
         return block
 
-    schema = StructType(blocks.schema.fields + added.fields)
-    return blocks.groupBy("to").cogroup(received.groupBy("to")).applyInArrow(attach, schema)
+    met = blocks.groupBy("to").cogroup(received.groupBy("to"))
+    return met.applyInArrow(lambda block, own: compute(attach(block, own)), schema)
 
 
 def look_up(blocks: DataFrame, table: DataFrame, order: int, shards: int, figures: Mapping[str, type]) -> DataFrame:
@@ -133,8 +148,9 @@ def look_up(blocks: DataFrame, table: DataFrame, order: int, shards: int, figure
     names = word_columns(order)
 
     def ask(block: pa.RecordBatch) -> pa.Table:
-        ngrams = BlockNgrams(unpack(block, "ids"), unpack(block, "lengths"), order)
-        return ngrams.send(packets.address(block), shards, slice(None))
+        ids = unpack(block, "ids")
+        groups, first = _token_groups(ids, unpack(block, "lengths"), order)
+        return _send(words_ending(ids, groups.example[first:], order), packets.address(block), shards)
 
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,6 +173,29 @@ def look_up(blocks: DataFrame, table: DataFrame, order: int, shards: int, figure
     return questions.groupBy("to").cogroup(entries.groupBy("to")).applyInArrow(reply, packet_schema(*figures))
 
 
+@cache
+def _freeze_imports() -> None:
+    """Keep the loaded libraries out of the full garbage collection that a reused worker runs after every task."""
+    gc.freeze()
+
+
+def _send(words: Mapping[str, np.ndarray], sender: int, shards: int, **figures: np.ndarray) -> pa.Table:
+    """Packets that take n-grams, given by ascending hash, to their shards."""
+    return packets.pack(packets.shard_of(_hashes(list(words.values())), shards), sender, **words, **figures)
+
+
+def _token_groups(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[Groups, int]:
+    """A block's tokens grouped by the n-gram that they end, and the first group of tokens that do end one."""
+    hashes = _ngram_hashes(ids, lengths, order)
+    groups = group(hashes)
+    return groups, int(hashes[groups.example[0]] == _NO_NGRAM)
+
+
+def _group_counts(counts: np.ndarray, groups: Groups) -> np.ndarray:
+    """The sum of each group's `counts`. Most groups have one member, so one running sum beats a sum for each."""
+    return np.diff(bounds_of(counts[groups.order])[bounds_of(groups.sizes)])
+
+
 def _equal_ngrams(sent: pa.Table, order: int) -> tuple[pa.Table, Groups]:
     """A shard's packets by sender, so that no result depends on how they arrived, and the groups of their records."""
     sent = sent.sort_by("sender")
@@ -165,15 +204,18 @@ def _equal_ngrams(sent: pa.Table, order: int) -> tuple[pa.Table, Groups]:
 
 def _ngram_hashes(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """An n-gram reaches back at most to the end token before its text, which for a block's first text is its last."""
-    hashes = _hashes([np.roll(ids, back) for back in reversed(range(order))])
+    padded = np.concatenate([np.repeat(ids[-1:], order - 1), ids])
+    hashes = _hashes([padded[place : place + len(ids)] for place in range(order)])
     hashes[ranges(bounds_of(lengths)[:-1], lengths.clip(0, max(order - 2, 0)))] = _NO_NGRAM
     return hashes
 
 
 def _hashes(words: Sequence[np.ndarray]) -> np.ndarray:
     hashes = np.ones(len(words[0]), np.uint64)
-    for ids in words:
-        hashes ^= hashes >> np.uint64(32)
-        hashes += ids.view(np.uint64)
-        hashes *= GOLDEN_RATIO
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        portion = hashes[first : first + _HASHES_AT_ONCE]
+        for ids in words:
+            portion ^= portion >> np.uint64(32)
+            portion += ids[first : first + _HASHES_AT_ONCE].view(np.uint64)
+            portion *= GOLDEN_RATIO
     return hashes

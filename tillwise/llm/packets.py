@@ -22,6 +22,9 @@ BLOCK_BYTES = 8 * 2**20
 # Numbers are coded so many at a time that the temporary arrays stay in the processor's cache and are never paged in.
 _NUMBERS_AT_ONCE = 2**14
 
+# Four bytes are coded in one step, as a word. It holds so many bits of a number, and these bits that say more follow.
+_WORD_BITS, _MORE = 28, np.uint32(0x80808080)
+
 
 class Blocks(NamedTuple):
     """Documents dealt by a hash `to` one of `count` blocks, so that a block is the same whenever it is computed."""
@@ -115,36 +118,54 @@ def _to_varints(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     coded, cuts, written = [np.zeros(0, np.uint8)], np.zeros(len(bounds), np.int64), 0
     for first in range(0, len(values), _NUMBERS_AT_ONCE):
         numbers = values[first : first + _NUMBERS_AT_ONCE]
-        data, places = _code_numbers(numbers.view(np.uint64))
         inside = slice(*np.searchsorted(bounds, [first, first + len(numbers)], side="right"))
-        cuts[inside] = written + places[bounds[inside] - first]
+        data, places = _code_numbers(numbers.view(np.uint64), bounds[inside] - first)
+        cuts[inside] = written + places
         coded.append(data)
         written += len(data)
     return np.concatenate(coded), cuts
 
 
-def _code_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    greatest = int(numbers.max())
-    numbers, width = numbers.astype(np.min_scalar_type(greatest)), math.ceil(greatest.bit_length() / 7) or 1
-    goes_on = [(numbers >= 1 << 7 * (byte + 1)).view(np.uint8) for byte in range(width)]
-    places = bounds_of(sum(goes_on, start=np.uint8(1)))
-    data = np.empty(places[-1] + width, np.uint8)
-    # What a short number writes beyond its end is overwritten by the lower bytes of the numbers after it.
-    for byte in reversed(range(width)):
-        data[byte:][places[:-1]] = (numbers >> 7 * byte).astype(np.uint8) | goes_on[byte] << 7
-    return data[: places[-1]], places
+def _code_numbers(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    width = math.ceil(int(numbers.max()).bit_length() / _WORD_BITS) or 1
+    words = np.empty((len(numbers), width), "<u4")
+    for place in range(width):
+        bits = numbers.astype(np.uint32)
+        bits = bits & 0x3FFF | bits << 2 & 0x3FFF0000
+        bits += bits & 0x3F803F80
+        above = bits >> 8 | bits >> 16 | bits >> 24
+        if place + 1 < width:
+            numbers = numbers >> _WORD_BITS
+            above[numbers > 0] = ~_MORE
+        # Adding 127 carries into the eighth bit of each byte that has any bits above it.
+        words[:, place] = bits | (above + ~_MORE) & _MORE
+    data = words.view(np.uint8).ravel()
+    is_used = data != 0
+    is_used[:: 4 * width] = True
+    used = np.flatnonzero(is_used)
+    return data.take(used), np.searchsorted(used, bounds * 4 * width)
 
 
 def _from_varints(data: np.ndarray) -> np.ndarray:
+    words = np.ndarray(len(data), "<u4", np.concatenate([data, np.zeros(3, np.uint8)]), strides=(1,))
     # Each number takes the place of the position of its last byte.
-    values, previous_end = np.flatnonzero(data < 128), -1
+    values, read = np.flatnonzero(data < 128), 0
     for first in range(0, len(values), _NUMBERS_AT_ONCE):
         ends = values[first : first + _NUMBERS_AT_ONCE]
-        starts, previous_end = np.append(previous_end, ends[:-1]) + 1, ends[-1]
-        sizes = (ends - starts).astype(np.uint8) + 1
-        numbers = (data.take(starts) & 127).astype(np.int64)
-        for byte in range(1, sizes.max()):
-            bits = (data[byte:].take(starts, mode="clip") & 127) * (sizes > byte)
-            numbers |= bits.astype(np.int64) << 7 * byte
-        ends[:] = numbers
+        portion = words[read : ends[-1] + 1].copy()
+        ends[:] = _read_numbers(portion, np.append(0, ends[:-1] + (1 - read)))
+        read += len(portion)
     return values
+
+
+def _read_numbers(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The numbers that begin at `starts`, given the word that begins at each byte."""
+    bits = words.take(starts)
+    stops = ~bits & _MORE
+    bits &= stops ^ (stops - 1)
+    bits = bits & 0x007F007F | bits >> 1 & 0x3F803F80
+    numbers = bits & 0x3FFF | bits >> 2 & 0x0FFFC000
+    if not stops.all():
+        numbers, longer = numbers.astype(np.int64), np.flatnonzero(stops == 0)
+        numbers[longer] |= _read_numbers(words, starts[longer] + 4).astype(np.int64) << _WORD_BITS
+    return numbers

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, for operators that take many steps."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,14 @@ _PARQUET_OPTIONS = {
 }
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` to the new folder `path` and read them back."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+def stored(rows: DataFrame, path: str, by: str | None = None, options: Mapping | None = None) -> DataFrame:
+    """Write `rows` to the new folder `path` and read them back; if asked, in subfolders `by` a column."""
+    rows.write.options(**{**_PARQUET_OPTIONS, **(options or {})}).parquet(path, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A function that stores a table until the work is done.
 
     Unlike a checkpoint, such a table is removed at a known time, and Spark knows its true size. A checkpoint inherits
@@ -34,4 +34,4 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     """
     parent = shared_folder(spark)
     with files.working_folder(spark, parent) as name:
-        yield lambda rows: stored(rows, f"{parent}/{name}/{uuid.uuid4().hex}")
+        yield lambda rows, by=None: stored(rows, f"{parent}/{name}/{uuid.uuid4().hex}", by)
